@@ -44,6 +44,9 @@ def frequent_values(frame: DataFrame, value: Column | str, share: float, error:
     values = frame.select(as_column(value).alias("value")).dropna()
     groups = values.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group")
     sketches = groups.agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.expr("count(*) AS n"))
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total")
-    top = merged.where("total > 0").selectExpr("total", f"inline(approx_top_k_estimate(sketch, {most}))")
+    # Sketches cannot be combined from no input. A constant key makes that no row instead of an error.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) AS total")
+    )
+    top = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {most}))")
     return top.where(f"count >= {share - error / 2} * total").selectExpr("item AS value", "count AS estimate")

@@ -11,7 +11,13 @@ from millrace.operators.csv_text import infer_types
 from millrace.operators.joins import override_audit
 from millrace.plans.claims import intake
 from millrace.plans.claims.likelihood import score_policies
-from millrace.plans.claims.master import broker_totals, enrich, unmatched_policies, update_current_claims
+from millrace.plans.claims.master import (
+    broker_conflicts,
+    broker_totals,
+    enrich,
+    unmatched_policies,
+    update_current_claims,
+)
 from millrace.plans.claims.schema import CLAIM_KEY, IS_CLAIM, POLICY_KEY
 from millrace.plans.claims.subsets import LARGE_ABOVE, claim_subsets
 from millrace.sinks.fanout import write_together
@@ -89,6 +95,11 @@ def claims_without_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_policies(_master(spark, data_dir), _policies(spark, data_dir))
 
 
+def claim_broker_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The policies whose claims were filed under another broker, which enrichment would silently correct."""
+    return broker_conflicts(_master(spark, data_dir), _policies(spark, data_dir))
+
+
 def broker_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current claims and payments per broker and status, with each claim counted once."""
     return broker_totals(_master(spark, data_dir), _policies(spark, data_dir), LARGE_ABOVE)

@@ -48,6 +48,16 @@ SELECT policy_number, count(*) AS row_count, count(DISTINCT claim_reference) AS
 FROM claims ANTI JOIN policies USING (policy_number) GROUP BY policy_number
 """
 
+CLAIM_BROKER_CONFLICTS = f"""
+WITH {_INPUTS}
+SELECT policy_number, broker_id, count(*) AS row_count, max(date_loaded) AS last_loaded, broker_id_of_policy
+FROM claims JOIN (
+    SELECT policy_number, any_value(broker_id) AS broker_id_of_policy FROM policies
+    GROUP BY policy_number HAVING count(DISTINCT broker_id) = 1
+) USING (policy_number)
+WHERE broker_id <> broker_id_of_policy GROUP BY ALL
+"""
+
 BROKER_CLAIM_TOTALS = f"""
 WITH {_INPUTS}
 SELECT coalesce((SELECT min(broker_id) FROM policies p WHERE p.policy_number = c.policy_number), c.broker_id)

@@ -44,5 +44,5 @@ def reconcile_orders(lines: DataFrame) -> DataFrame:
     orders = first_per_key(purchases.select(*fields, *ARRIVAL_ORDER), ["order_id"], ARRIVAL_ORDER)
     carts = cart_contents(lines).select(*CART_KEY, F.col("value_cents").alias("cart_cents"))
     compared = lookup(orders.withColumn("total_cents", cents("total_amount")), carts, CART_KEY)
-    outcome = "CASE WHEN cart_cents IS NULL THEN 'no_cart' WHEN cart_cents = total_cents THEN 'match' ELSE 'mismatch' END"
-    return compared.selectExpr("order_id", *CART_KEY, "currency", "total_cents", "cart_cents", f"{outcome} AS outcome")
+    outcome = F.expr("IF(cart_cents IS NULL, 'no_cart', IF(cart_cents = total_cents, 'match', 'mismatch')) AS outcome")
+    return compared.select("order_id", *CART_KEY, "currency", "total_cents", "cart_cents", outcome)

@@ -13,10 +13,16 @@ from millrace.operators.ordering import in_total_order, read_numbered
 from millrace.operators.profile import with_provenance
 from millrace.operators.sessions import compare_gaps, number_sessions, tag_events
 from millrace.operators.sketches import rolling_distinct
-from millrace.plans.logs.feeds import EVENT_COLUMNS
+from millrace.plans.logs.feeds import EVENT_COLUMNS, log_events
 from millrace.plans.shoppers.purchase_model import score_sessions
 from millrace.plans.shoppers.segments import segment_shoppers
-from millrace.plans.shoppers.sessions import SHOPPING, daily_funnel, measure_sessions, summarize_shoppers
+from millrace.plans.shoppers.sessions import (
+    SHOPPING,
+    daily_funnel,
+    measure_sessions,
+    number_and_measure_sessions,
+    summarize_shoppers,
+)
 from millrace.sinks.fanout import write_together
 from millrace.sinks.files import STAMP, export, export_runs
 from millrace.sources.files import read_files
@@ -47,6 +53,12 @@ def session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_sessions(_events(spark, data_dir))
 
 
+def session_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered session table, rebuilt in one pass from the history and all archived log lines."""
+    logged = log_events(load_table(spark, data_dir, "activity_logs")).select(*EVENT_COLUMNS)
+    return number_and_measure_sessions(stack(_events(spark, data_dir), logged))
+
+
 def session_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many sessions browse, add to a cart and buy, and how soon they buy."""
     return daily_funnel(_events(spark, data_dir))
@@ -100,7 +112,8 @@ def row_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_event_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the history in one total order by shopper and time, and read it back with row numbers."""
-    ordered = in_total_order(_history(spark, data_dir), ["user_id", "event_time", "event_id", "user_action", "loaded_at"])
+    order = ["user_id", "event_time", "event_id", "user_action", "loaded_at"]
+    ordered = in_total_order(_history(spark, data_dir), order)
     path = export(ordered, output_dir or scratch_folder(spark, "events"), "sorted_events", "parquet")
     return read_numbered(spark, path)
 

@@ -1,5 +1,7 @@
 """The event history queries in DuckDB's SQL, as an independent statement of their results."""
 
+from millrace.plans.logs.sql import PARSED_LINES
+
 
 def measured_sessions(events: str, gap_minutes: int = 30, purchase_exempt: bool = True) -> str:
     """The steps ``tagged``, one row per event, and ``measured``, one per session, by a plain window."""
@@ -58,6 +60,15 @@ FROM tagged
 
 SESSION_METRICS = f"WITH {_SESSIONS} SELECT * EXCLUDE (first_purchase_at, steps) FROM measured"
 
+SESSION_METRICS_BACKFILL = f"""
+WITH {PARSED_LINES},
+all_events AS (FROM event_history UNION ALL BY NAME FROM parsed),
+{measured_sessions("all_events")}
+SELECT row_number() OVER (ORDER BY user_id, session_seq) AS session, user_id, COLUMNS('^count_of_'),
+    time_to_purchase, total_session_time
+FROM measured
+"""
+
 SESSION_FUNNEL_DAILY = f"""
 WITH {_SESSIONS}
 SELECT session_start::DATE AS session_day, count(*) AS sessions, count(DISTINCT user_id) AS shoppers,

@@ -2,9 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans.trips.demand import demand_by_weather, expected_demand
+from millrace.plans.trips.demand import demand_by_weather, expected_demand, with_weather
 from millrace.plans.trips.metrics import daily_metrics, duration_quantiles
-from millrace.plans.trips.weather import latest_days, payload_days, update_daily_weather, usable_payloads
+from millrace.plans.trips.weather import (
+    in_report_units,
+    latest_days,
+    payload_days,
+    update_daily_weather,
+    usable_payloads,
+)
 from millrace.sources.tables import load_table
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.tables import VersionedTable
@@ -23,6 +29,12 @@ def daily_trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_metrics(_trips(spark, data_dir))
 
 
+def daily_trips_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily metrics of all trips, of any year, beside the latest known weather of each day."""
+    weather = in_report_units(latest_days(_payloads(spark, data_dir)))
+    return with_weather(daily_metrics(_trips(spark, data_dir)), weather)
+
+
 def approx_trip_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme trip times per pickup zone, which outliers would hide in a mean."""
     return duration_quantiles(_trips(spark, data_dir))

@@ -41,6 +41,12 @@ def daily_metrics_of(trips: str) -> str:
 
 DAILY_TRIP_METRICS = daily_metrics_of("taxi_trips")
 
+DAILY_TRIPS_WITH_WEATHER = f"""
+WITH {WEATHER_DAYS}
+SELECT * EXCLUDE (date, fetched_at) FROM ({DAILY_TRIP_METRICS})
+LEFT JOIN (FROM report_days WHERE fetched_at = (SELECT max(fetched_at) FROM usable)) ON date = pickup_day
+"""
+
 WEATHER_PAYLOAD_ROWS = f"WITH {WEATHER_DAYS} FROM payload_days"
 
 UPSERT_DAILY_WEATHER = f"""

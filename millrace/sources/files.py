@@ -1,8 +1,9 @@
 """Read landed CSV, JSON and Parquet files."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import date
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -56,6 +57,25 @@ def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
     return answers.select(file_modified().alias("fetched_at"), F.col("value").alias("payload"))
 
 
+def decode_files(
+    spark: SparkSession, folder: str, glob: str, decode: Callable[[bytes], pd.DataFrame], schema: StructType | str
+) -> DataFrame:
+    """Read a format that Spark has no reader for. Tasks call ``decode`` on the bytes of each file.
+
+    The rows have the columns of ``schema``, followed by their ``file_name``.
+    """
+    schema = as_schema(schema)
+
+    def decode_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, content in zip(batch["file_name"], batch["content"]):
+                yield decode(content)[schema.names].assign(file_name=name)
+
+    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=glob, recursiveFileLookup=True)
+    files = files.select(file_name().alias("file_name"), "content")
+    return files.mapInPandas(decode_all, StructType([*schema, StructField("file_name", StringType())]))
+
+
 def finished_months(run_date: date) -> list[str]:
     """The months of the run's year that are over, as ``yyyy-MM``. January has none."""
     return [f"{run_date.year:04d}-{month:02d}" for month in range(1, run_date.month)]
