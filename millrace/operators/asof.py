@@ -1,55 +1,29 @@
 """Join each row to the latest earlier row of another table."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import EPOCH, elapsed, time_literal
 from millrace.operators.columns import other_columns, stack
-from millrace.operators.joins import lookup
+from millrace.operators.ordering import greatest_before
+from millrace.operators.skew import crowded_keys
 from millrace.storage.scratch import materialize
 
 
-def as_of_join(
-    rows: DataFrame,
-    marks: DataFrame,
-    keys: Sequence[str],
-    row_time: str,
-    mark_time: str,
-    period: timedelta = timedelta(hours=1),
-) -> DataFrame:
+def as_of_join(rows: DataFrame, marks: DataFrame, keys: Sequence[str], row_time: str, mark_time: str) -> DataFrame:
     """Add to each row the columns of its key's latest mark at or before its time, or nulls.
 
     Among marks at the same time, the greatest by their other columns wins. Null keys and null times
-    match nothing.
-
-    No pairs are formed. Both tables are laid on one timeline, which is sorted per key and ``period``
-    so that a busy key spreads over many tasks. A row with no earlier mark in its own period takes
-    the last one of the periods before, found from one row per period. The length of a period
-    changes only how the work is spread, never the result.
+    match nothing. No pairs are formed: both tables are laid on one timeline per key, along which
+    the latest mark is carried forward.
     """
-    mark = F.struct(mark_time, *other_columns(marks, [*keys, mark_time]))
+    mark = F.struct(mark_time, *other_columns(marks, [*keys, mark_time])).alias("_mark")
+    row = F.struct(*other_columns(rows, keys)).alias("_row")
     timeline = stack(
-        marks.dropna(subset=[*keys, mark_time]).select(*keys, F.col(mark_time).alias("_at"), mark.alias("_mark")),
-        rows.select(*keys, F.col(row_time).alias("_at"), F.struct(*other_columns(rows, keys)).alias("_row")),
-    ).withColumn("_period", elapsed(time_literal(EPOCH), "_at", period))
-
-    in_period = Window.partitionBy(*keys, "_period").orderBy("_at", F.isnotnull("_row"))
-    swept = timeline.select(
-        *keys,
-        "_period",
-        "_row",
-        F.max("_mark").over(in_period.rowsBetween(Window.unboundedPreceding, 0)).alias("_mark"),
-        F.isnull(F.lead("_period").over(in_period)).alias("_ends_period"),
-    )
-    swept = materialize(swept.where("_row IS NOT NULL OR _ends_period"))
-
-    earlier_periods = Window.partitionBy(*keys).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
-    carried = swept.where("_ends_period AND _period IS NOT NULL").select(
-        *keys, "_period", F.max("_mark").over(earlier_periods).alias("_carried")
+        marks.dropna(subset=[*keys, mark_time]).select(*keys, F.col(mark_time).alias("_at"), mark),
+        rows.select(*keys, F.col(row_time).alias("_at"), row),
     )
-    matched = lookup(swept.where("_row IS NOT NULL"), carried, [*keys, "_period"])
-    matched = matched.select(*keys, "_row.*", F.coalesce("_mark", "_carried").alias("_mark"))
-    return matched.select(*rows.columns, "_mark.*")
+    timeline = materialize(timeline).withColumn("_is_row", F.isnotnull("_row"))
+    swept = greatest_before(timeline, crowded_keys(timeline, keys), ["_at", "_is_row"], "_mark", "_latest")
+    return swept.where("_is_row").select(*keys, "_row.*", "_latest").select(*rows.columns, "_latest.*")

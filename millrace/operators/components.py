@@ -15,8 +15,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import lookup
 from millrace.operators.local_components import propose_leaders
+from millrace.operators.skew import crowded_keys, salted_join
 from millrace.storage.scratch import materialize
 
 
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Later passes are smaller, so going backwards joins each table only once.
     components = passes.pop().toDF("node", "component")
     for leaders in reversed(passes):
-        resolved = lookup(leaders, components.toDF("leader", "component"), ["leader"])
+        resolved = salted_join(leaders, components.toDF("leader", "component"), ["leader"], "left")
         components = resolved.selectExpr("node", "coalesce(component, leader) AS component")
     return components
 
@@ -45,7 +45,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = lookup(edges, leaders.toDF(end, f"leader_{end}"), [end], "inner").drop(end)
+    hubs = {end: crowded_keys(edges, [end]) for end in ("a", "b")}
+    for end, crowded in hubs.items():
+        edges = crowded.join(crowded.salt(edges), leaders.toDF(end, f"leader_{end}"))
     between = edges.where("leader_a != leader_b")
     return between.selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b").distinct()

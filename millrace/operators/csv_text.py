@@ -13,9 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
-from millrace.functions.names import as_column
+from millrace.functions.names import as_column, quoted
 from millrace.functions.text import read_as
 from millrace.operators.columns import other_columns
 
@@ -49,51 +49,65 @@ def conform_records(documents: DataFrame, schema: StructType) -> DataFrame:
 
     A value is null if the document lacks the column or if it cannot be read as the column's type.
     """
-    records = _records(documents, F.lit(schema.names))
-    values = (
-        read_as(F.get("_values", place), field.dataType).alias(field.name) for place, field in enumerate(schema)
-    )
-    return records.select(*other_columns(records, ["_values"]), *values)
+    texts = _named_texts(documents, schema.names)
+    return texts.withColumns({field.name: read_as(field.name, field.dataType) for field in _typed(schema)})
+
+
+def unreadable_values(documents: DataFrame, schema: StructType) -> DataFrame:
+    """One row per field that ``conform_records`` cannot read: ``record_no``, ``column_name``, ``value``."""
+
+    def fault(field: StructField) -> Column:
+        text = as_column(field.name)
+        found = F.struct(F.lit(field.name).alias("column_name"), text.alias("value"))
+        return F.when(text.isNotNull() & read_as(text, field.dataType).isNull(), found)
+
+    typed = _typed(schema)
+    faults = F.array(*map(fault, typed)).cast("array<struct<column_name: string, value: string>>")
+    texts = _named_texts(documents, typed.names)
+    return texts.select(*other_columns(texts, typed.names), F.inline(faults)).dropna(subset="column_name")
 
 
 def named_records(documents: DataFrame) -> DataFrame:
-    """One row per record, with its ``record_no``, ``header`` and a map ``fields`` of name to text.
+    """One row per record, with its ``header``, its ``record_no`` and a map ``fields`` of name to text.
 
     A document without records keeps one row, whose ``record_no`` and ``fields`` are null.
     """
-    with_names = documents.withColumns({"_header": F.col("header"), "_names": F.array_distinct("header")})
-    records = _records(with_names, F.col("_names"), keep_empty=True)
+    with_names = documents.withColumn("_names", F.array_distinct("header"))
+    records = _records(with_names, F.expr("transform(_names, name -> array_position(header, name))"))
     fields = F.expr("IF(record_no IS NULL, NULL, map_from_arrays(_names, _values))")
-    return records.withColumn("fields", fields).drop("_names", "_values").withColumnRenamed("_header", "header")
+    return records.withColumn("fields", fields).drop("_names", "_values")
 
 
-def unreadable_values(documents: DataFrame, schema: StructType) -> DataFrame:
-    """One row per field that ``conform_records`` cannot read: ``record_no``, ``column_name``, ``value``."""
-    typed = [field for field in schema if not isinstance(field.dataType, StringType)]
-    records = _records(documents, F.lit([field.name for field in typed]).cast("array<string>"))
-    texts = [F.get("_values", place) for place in range(len(typed))]
-    faults = [
-        F.when(text.isNotNull() & read_as(text, field.dataType).isNull(), F.struct(F.lit(field.name), text))
-        for field, text in zip(typed, texts)
-    ]
-    found = F.array(*faults).cast("array<struct<column_name: string, value: string>>")
-    return records.select(*other_columns(records, ["_values"]), F.inline(found)).dropna(subset="column_name")
+def infer_types(documents: DataFrame) -> DataFrame:
+    """One row per document and column, with the narrowest type that reads all of its values.
 
+    The columns are ``column_no``, ``column_name``, ``inferred_type`` and ``value_count``. A type is
+    given up at the first value that it cannot read.
+    """
 
-def infer_types(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per document and column, the narrowest type that reads all of its values, and their number.
+    def if_all_readable(data_type: DataType) -> Column:
+        readable = F.forall("_values", lambda value: read_as(value, data_type).isNotNull())
+        return F.when((F.size("_values") > 0) & readable, data_type.simpleString())
 
-    ``keys`` identify a document. Its records stay in one task, so only the verdicts are shuffled.
-    """
-    records = _records(documents.selectExpr(*keys, "header AS _header", "header", "records"), None, True)
-    cells = records.select(*keys, "_header", F.posexplode("_values").alias("_place", "_value"))
-    fits = [
-        F.when(F.count(read_as("_value", data_type)) == F.count("_value"), data_type.simpleString())
-        for data_type in INFERRED_TYPES
-    ]
-    inferred = F.coalesce(F.when(F.count("_value") > 0, F.coalesce(*fits)), F.lit("string"))
-    by_column = cells.groupBy(*keys, F.expr("_place + 1 AS column_no"), F.expr("_header[_place] AS column_name"))
-    return by_column.agg(inferred.alias("inferred_type"), F.count("_value").alias("value_count"))
+    kept = other_columns(documents, ["header", "records"])
+    values = f"array_compact(transform(_rows, _fields -> {_text_at('place')}))"
+    column = f"named_struct('column_no', place + 1, 'column_name', name, '_values', {values})"
+    parsed = documents.withColumn("_rows", F.transform("records", _fields))
+    return parsed.selectExpr(*kept, f"inline(transform(header, (name, place) -> {column}))").select(
+        *kept,
+        "column_no",
+        "column_name",
+        F.coalesce(*map(if_all_readable, INFERRED_TYPES), F.lit("string")).alias("inferred_type"),
+        F.expr("bigint(size(_values)) AS value_count"),
+    )
+
+
+def _typed(schema: StructType) -> StructType:
+    return StructType([field for field in schema if not isinstance(field.dataType, StringType)])
+
+
+def _text_at(place: str) -> str:
+    return f"IF(get(_fields, {place}) = '', NULL, get(_fields, {place}))"
 
 
 def _fields(record: Column) -> Column:
@@ -107,22 +121,23 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(record, ","))
 
 
-def _records(documents: DataFrame, names: Column | None, keep_empty: bool = False) -> DataFrame:
-    """One row per record, with ``_values``: the text under each of ``names``, or under the whole header."""
-    kept = other_columns(documents, ["header", "records"])
-    # Where each name stands is looked up once per document, not once per record.
-    if names is None:
-        places = F.expr("transform(header, (name, place) -> place)")
-    else:
-        places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+def _records(documents: DataFrame, places: Column) -> DataFrame:
+    """One row per record, with its ``record_no`` and the ``_values`` at the given places, counted from 1.
+
+    The places are worked out once per document. A document without records has a null ``record_no``.
+    """
+    kept = other_columns(documents, ["records"])
     # For a plain explode, Spark would add a filter that splits every document a second time.
-    records = documents.select(*kept, "records", places.alias("_places")).select(
-        *kept, "_places", F.posexplode_outer("records").alias("_index", "_record")
+    records = documents.withColumn("_places", places).selectExpr(
+        *kept, "_places", "posexplode_outer(records) AS (_index, _record)"
     )
-    records = records if keep_empty else records.where("_index IS NOT NULL")
-    records = records.select(*kept, "_places", "_index", _fields(F.col("_record")).alias("_fields"))
-    return records.selectExpr(
-        *kept,
-        "_index + 1L AS record_no",
-        "transform(_places, place -> IF(get(_fields, place) = '', NULL, get(_fields, place))) AS _values",
+    return records.withColumn("_fields", _fields(F.col("_record"))).selectExpr(
+        *kept, "_index + 1L AS record_no", f"transform(_places, place -> {_text_at('int(place) - 1')}) AS _values"
     )
+
+
+def _named_texts(documents: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per record, with a column of text for each name."""
+    records = _records(documents, F.array(*(F.array_position("header", name) for name in names)))
+    texts = (f"_values[{number}] AS {quoted(name)}" for number, name in enumerate(names))
+    return records.where("record_no IS NOT NULL").selectExpr(*other_columns(records, ["header", "_values"]), *texts)

@@ -1,7 +1,7 @@
 """Joins of facts to dimensions.
 
 None of them forces a broadcast, because dimensions grow with the data. Spark broadcasts a side
-that it has measured to be small, and otherwise splits the partition of a hot key over many tasks.
+that it knows to be small. Otherwise the rows of a hot key are spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from millrace.frames import constant_table
 from millrace.functions.names import as_column, quoted
 from millrace.operators.columns import conform, other_columns, pick, rename_columns, stack
+from millrace.operators.skew import salted_join
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, whose keys may be skewed, to a ``table`` on keys where null equals null.
+    """Join ``rows`` to a ``table`` on keys where null equals null, leaving hot keys to adaptive execution.
 
-    Spark splits a hot key only where both sides of a join come straight from a shuffle. With plain
-    equality, a table that was just grouped by the keys skips that shuffle and so pins all rows of
-    the hot key to one task. The null-safe comparison gives the table a shuffle of its own.
+    That splits a hot key only where both sides come straight from a shuffle. With plain equality,
+    a table that was just grouped by the keys would skip its shuffle; here it gets one of its own.
+    Rows that may be copies of each other need ``salted_join`` instead.
     """
     table_keys = {key: f"_key{place}" for place, key in enumerate(keys)}
     same = " AND ".join(f"{quoted(key)} <=> {table_key}" for key, table_key in table_keys.items())
@@ -37,7 +38,7 @@ def join_with_suffix(
 ) -> DataFrame:
     """Join on equal, non-null keys. Left columns keep their order; right ones that clash get a suffix."""
     right = rename_columns(right, {name: name + suffix for name in shared_columns(left, right, keys)})
-    return pick(left.join(right, list(keys), how), [*left.columns, *other_columns(right, keys)])
+    return pick(salted_join(left, right, keys, how), [*left.columns, *other_columns(right, keys)])
 
 
 def override_from(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,9 @@ read from files, it broadcasts their keys, and the stored table is scanned but n
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from millrace.functions.names import quoted
 from millrace.operators.columns import pick
 from millrace.operators.joins import lookup
 
@@ -29,5 +31,7 @@ def not_yet_stored(incoming: DataFrame, stored: DataFrame | None, keys: Sequence
     """The incoming rows whose key the stored table does not hold. Stored keys may repeat at will."""
     if stored is None:
         return incoming
-    known = lookup(pick(stored, keys).distinct(), pick(incoming, keys), keys, "left_semi")
-    return lookup(incoming, known, keys, "left_anti")
+    # As one struct, keys compare null-safely and both joins reuse the shuffle that removes the repeats.
+    key = F.struct(*map(quoted, keys)).alias("_key")
+    known = stored.select(key).distinct().join(incoming.select(key), "_key", "left_semi")
+    return incoming.select("*", key).join(known, "_key", "left_anti").drop("_key")

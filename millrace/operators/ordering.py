@@ -1,7 +1,8 @@
-"""Numbers that follow one total order across a whole table, without bringing it into one task.
+"""Work that follows an order over many rows, without bringing them into one task.
 
-Rows are split into ranges of the order. Each range is numbered on its own, and shifted by the
-total of the ranges before it. Only those totals, one per range, are ever collected.
+Rows are split into ranges of the order, of about equal size. Each range is handled on its own, and
+then corrected by a summary of the ranges before it. Only those summaries, one per range, are ever
+collected or broadcast.
 """
 
 from collections.abc import Sequence
@@ -10,8 +11,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.names import as_column, quoted
 from millrace.frames import constant_table
+from millrace.functions.names import as_column, quoted
+from millrace.operators.joins import lookup
+from millrace.operators.skew import CrowdedKeys
 from millrace.storage.scratch import materialize
 
 # Spark numbers part files with five digits, so more files would not sort by name.
@@ -20,23 +23,39 @@ MAX_RANGES = 100_000
 
 def running_total(frame: DataFrame, order: Sequence[str], weight: Column, name: str) -> DataFrame:
     """Add the sum of a whole-number ``weight`` over all rows up to each one. ``order`` must be unique."""
-    order = [quoted(column) for column in order]
-    ranged = frame.withColumn(name, weight.cast("bigint")).repartitionByRange(*order)
-    # Range bounds come from a sample, so the rows are pinned to their ranges before being read twice.
-    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    ranged = _in_ranges(frame.withColumn(name, weight.cast("bigint")), order)
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = ranged.withColumn(name, F.sum(quoted(name)).over(so_far))
-    return _shifted(within, ranged.groupBy("_range").agg(F.sum(quoted(name))), name)
+    within = ranged.withColumn(name, F.sum(name).over(so_far))
+    return _shifted(within, ranged.groupBy("_range").agg(F.sum(name)), name)
 
 
-def in_total_order(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort for a write, so that the files hold the rows in order when read by name.
+def greatest_before(frame: DataFrame, crowded: CrowdedKeys, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the greatest ``value`` among the earlier rows with the same key; null for the first.
 
-    Rows that tie are further split by the input partition they came from. Otherwise one range
-    would have to take all copies of a frequent row.
+    For most keys this is a plain window. The ``crowded`` ones are cut into ranges instead, even if
+    all of their rows are equal.
     """
-    tagged = frame.withColumn("_origin", F.spark_partition_id())
-    return tagged.orderBy(*map(as_column, order), "_origin").drop("_origin")
+    keys = crowded.columns
+
+    def look_back(rows: DataFrame, group: Sequence[str], along: Sequence[str], into: str) -> DataFrame:
+        earlier = Window.partitionBy(*group).orderBy(*along).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn(into, F.max(value).over(earlier))
+
+    if not crowded.pieces:
+        return look_back(frame, keys, order, name)
+
+    ranged, piece = _in_ranges(frame.where(crowded.holds()), [*keys, *order]), [*keys, "_range"]
+    pieces = ranged.groupBy(*piece).agg(F.max(value).alias(value))
+    carried = look_back(pieces, keys, ["_range"], "_carried").drop(value)
+    # There is one piece per range, plus one for each crowded key that starts within a range.
+    split = lookup(look_back(ranged, piece, order, name), F.broadcast(carried), piece)
+    split = split.withColumn(name, F.greatest(name, "_carried")).drop("_range", "_carried")
+    return look_back(frame.where(~crowded.holds()), keys, order, name).unionByName(split)
+
+
+def in_total_order(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort for a write, so that the files hold the rows in order when read by name."""
+    return _with_origin(frame).orderBy(*map(as_column, order), "_origin").drop("_origin")
 
 
 def read_numbered(spark: SparkSession, path: str, name: str = "row_no") -> DataFrame:
@@ -54,6 +73,17 @@ def top_rows(frame: DataFrame, order: Sequence[Column | str], count: int, name:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
 
 
+def _with_origin(frame: DataFrame) -> DataFrame:
+    """Add a last sort key that lets copies of one row span several ranges, and is the same in a retry."""
+    return frame.withColumn("_origin", F.spark_partition_id())
+
+
+def _in_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``_range``. The bounds come from a sample, so the result is stored before any use."""
+    ranged = _with_origin(frame).repartitionByRange(*order, "_origin").drop("_origin")
+    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
+
+
 def _shifted(rows: DataFrame, totals: DataFrame, name: str) -> DataFrame:
     """Add to the column ``name`` the ``totals`` of all ranges before each row's own."""
     sizes = totals.orderBy("_range").take(MAX_RANGES + 1)

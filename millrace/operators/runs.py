@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.names import as_column
 from millrace.functions.times import time_literal
+from millrace.storage.scratch import materialize
 
 MAX_RUNS = 100_000
+MAX_RESCANS = 3
 
 
 def list_runs(frame: DataFrame, column: str) -> list:
@@ -17,6 +19,8 @@ def list_runs(frame: DataFrame, column: str) -> list:
     runs = [row[0] for row in frame.select(as_column(column)).distinct().orderBy(1).take(MAX_RUNS + 1)]
     if len(runs) > MAX_RUNS:
         raise ValueError(f"{column} has more than {MAX_RUNS} values, so it does not name runs")
+    if None in runs:
+        raise ValueError(f"{column} is null in some rows, which therefore belong to no run")
     return runs
 
 
@@ -32,6 +36,17 @@ def run_calendar(frame: DataFrame, column: str, runs: Sequence | None = None) ->
 
 
 def each_run(frame: DataFrame, column: str) -> Iterator[tuple]:
-    """``(run, its rows)`` for each run, oldest first. The filter reaches the scan."""
-    for run in list_runs(frame, column):
-        yield run, frame.where(as_column(column).eqNullSafe(run_literal(run)))
+    """``(run, its rows)`` for each run, oldest first.
+
+    Picking out one run can take a scan of the whole table. So unless the runs are very few, one
+    pass first sorts the rows into a folder per run.
+    """
+    runs = list_runs(frame, column)
+    if len(runs) <= MAX_RESCANS:
+        for run in runs:
+            yield run, frame.where(as_column(column) == run_literal(run))
+        return
+    numbered = frame.withColumn("_run", F.array_position(run_calendar(frame, column, runs), as_column(column)))
+    folders = materialize(numbered, partition_by="_run")
+    for number, run in enumerate(runs, 1):
+        yield run, folders.where(F.col("_run") == number).drop("_run")

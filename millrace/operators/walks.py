@@ -9,9 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.columns import stack
-from millrace.operators.joins import lookup
 from millrace.frames import constant_table
+from millrace.operators.columns import stack
+from millrace.operators.skew import CrowdedKeys, crowded_keys, salted_join
 from millrace.storage.scratch import materialize
 
 STEPS_PER_CYCLE = 10
@@ -61,10 +61,12 @@ def solve_fixed_point(nodes: DataFrame, flows: DataFrame, tolerance: float) -> D
     """
     # A node's row to itself brings its base into every step, and carries its earlier values along.
     edges = materialize(stack(flows, nodes.selectExpr("node AS giver", "node AS taker", "base")))
+    hubs = crowded_keys(edges, ["giver"])
+    edges = materialize(hubs.salt(edges)) if hubs.pieces else edges
     values = nodes.selectExpr("node", "base AS x0")
     for _ in range(MAX_CYCLES):
         for step in range(STEPS_PER_CYCLE):
-            values = _advance(values, edges, step)
+            values = _advance(values, edges, hubs, step)
         values = materialize(values)
         weights, change = _best_mix(values)
         mix = " + ".join(f"{weight!r}D * x{step}" for step, weight in enumerate(weights, 1))
@@ -76,12 +78,12 @@ def solve_fixed_point(nodes: DataFrame, flows: DataFrame, tolerance: float) -> D
 
 def _with_shares(moves: DataFrame) -> DataFrame:
     totals = moves.groupBy("source").agg(F.sum("weight").alias("total"))
-    return lookup(moves, totals, ["source"], "inner").selectExpr("source", "target", "weight / total AS share")
+    return salted_join(moves, totals, ["source"]).selectExpr("source", "target", "weight / total AS share")
 
 
-def _advance(values: DataFrame, edges: DataFrame, step: int) -> DataFrame:
+def _advance(values: DataFrame, edges: DataFrame, hubs: CrowdedKeys, step: int) -> DataFrame:
     """From the columns ``x0`` to ``x<step>``, compute one more."""
-    given = lookup(edges, values.withColumnRenamed("node", "giver"), ["giver"], "inner")
+    given = hubs.join(edges, values.withColumnRenamed("node", "giver"))
     earlier = (F.expr(f"max(IF(base IS NULL, NULL, x{k})) AS x{k}") for k in range(step + 1))
     following = F.expr(f"sum(coalesce(base, factor * x{step})) AS x{step + 1}")
     return given.groupBy(F.expr("taker AS node")).agg(*earlier, following)

@@ -50,7 +50,7 @@ FROM claims ANTI JOIN policies USING (policy_number) GROUP BY policy_number
 
 CLAIM_BROKER_CONFLICTS = f"""
 WITH {_INPUTS}
-SELECT policy_number, broker_id, count(*) AS row_count, max(date_loaded) AS last_loaded, broker_id_of_policy
+SELECT policy_number, broker_id, broker_id_of_policy, count(*) AS row_count, max(date_loaded) AS last_loaded
 FROM claims JOIN (
     SELECT policy_number, any_value(broker_id) AS broker_id_of_policy FROM policies
     GROUP BY policy_number HAVING count(DISTINCT broker_id) = 1

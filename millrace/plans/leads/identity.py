@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import ascii_lower
 from millrace.operators.components import connected_components
-from millrace.operators.joins import lookup
+from millrace.operators.skew import salted_join
 from millrace.storage.scratch import materialize
 
 # The prefix keeps addresses and numbers apart, and lets either phone column match the other.
@@ -24,13 +24,13 @@ def cluster_leads(leads: DataFrame) -> DataFrame:
     entries = materialize(entries.withColumn("node", F.get("contacts", 0)))
 
     links = entries.select("node", F.explode("contacts").alias("other")).where("node != other")
-    located = lookup(entries.drop("contacts"), connected_components(links), ["node"])
+    located = salted_join(entries.drop("contacts"), connected_components(links), ["node"], "left")
     located = materialize(located.withColumn("component", F.coalesce("component", "node")))
 
     clusters = located.where("node IS NOT NULL").groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.sum("count").alias("total")
     )
-    return lookup(located, clusters, ["component"]).selectExpr(
+    return salted_join(located, clusters, ["component"], "left").selectExpr(
         *CONTACT_PREFIXES, "cluster_id", "coalesce(total, count) AS cluster_size"
     )
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from millrace.frames import constant_table
 from millrace.functions.times import time_literal
-from millrace.operators.joins import lookup
 from millrace.operators.sessions import SessionRule, activity_slots, count_of, link_slots, with_slot
-from millrace.plans.shoppers.sessions import IS_PURCHASE, SESSION_KEY, SHOPPING, SLOT_KEY
+from millrace.operators.skew import salted_join
+from millrace.plans.shoppers.sessions import IS_PURCHASE, SESSION_KEY, SHOPPING
 from millrace.storage.scratch import materialize
 
 OPENING_EVENTS = 3
@@ -31,12 +31,12 @@ def session_openings(events: DataFrame, rule: SessionRule = SHOPPING) -> DataFra
     session = Window.partitionBy(*SESSION_KEY)
     measures = {"events": count_of(), "purchases": count_of(IS_PURCHASE)}
     slots = link_slots(activity_slots(events, rule, measures), rule).select(
-        *SLOT_KEY,
+        *rule.slot_key,
         F.min("first_event.at").over(session).alias("session_start"),
         (F.sum("purchases").over(session) > 0).alias("purchased"),
         (F.sum("events").over(session.orderBy("slot")) - F.col("events")).alias("events_before"),
     )
-    early = lookup(with_slot(events, rule), slots.where(f"events_before < {OPENING_EVENTS}"), SLOT_KEY, "inner")
+    early = salted_join(with_slot(events, rule), slots.where(f"events_before < {OPENING_EVENTS}"), rule.slot_key)
     # Spark applies the limit on this rank before the shuffle too, so a long session sends little.
     place = F.row_number().over(Window.partitionBy("user_id", "session_start").orderBy(rule.time, *rule.tie_break))
     first = early.withColumn("place", place).where(f"place <= {OPENING_EVENTS}")

@@ -12,7 +12,6 @@ from millrace.functions.numbers import round_significant
 from millrace.functions.times import since_epoch, valid_date
 from millrace.operators.merge import upsert
 from millrace.operators.runs import each_run
-from millrace.storage.scratch import materialize
 from millrace.storage.tables import VersionedTable
 
 # The archive's names for the measures.
@@ -59,6 +58,6 @@ def in_report_units(days: DataFrame) -> DataFrame:
 
 def update_daily_weather(payloads: DataFrame, table: VersionedTable) -> DataFrame:
     """Merge, oldest first, the payloads that the stored table has not seen. Each replaces the days it lists."""
-    days = materialize(in_report_units(payload_days(usable_payloads(payloads))))
+    days = in_report_units(payload_days(usable_payloads(payloads)))
     fetches = ((since_epoch(fetched_at), rows) for fetched_at, rows in each_run(days, "fetched_at"))
     return table.catch_up(fetches, lambda stored, rows: upsert(stored, rows, ["date"])) or days

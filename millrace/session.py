@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterations and micro-batches repeat their stages, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets larger methods, which Spark generates for wide tables.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -25,7 +25,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{context.applicationId}/{label}-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``frame`` once into the shared folder and continue from there.
 
     This cuts the lineage as a checkpoint does. Being Parquet, the copy also lets later steps read
@@ -33,5 +33,5 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, "step")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)

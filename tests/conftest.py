@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.frames import constant_table
+from millrace.operators import skew
 from millrace.session import build_session
 from millrace.sources.database import Database
 from tests.odd_tables import write_odd_tables
@@ -22,6 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("millrace tests", "local[4,2]", settings)
@@ -92,6 +94,21 @@ def stop_once(monkeypatch) -> Callable[[type, str], None]:
     return arm
 
 
+@pytest.fixture
+def as_if_huge(configure, monkeypatch) -> None:
+    """Treat small tables as huge ones: nothing is broadcast or merged, and any frequent key is crowded."""
+    monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "MIN_CROWDED_ROWS", 1)
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "12",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.enabled": "false",
+        }
+    )
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""

@@ -59,8 +59,10 @@ def test_deltas_of_new_vanished_and_null_categories(table):
     assert_rows(count_delta(new, None, "status"), [("kept", 2, 0), ("new", 1, 0), (None, 0, None)])
 
 
-@pytest.mark.parametrize("period", [timedelta(seconds=1), timedelta(hours=1), timedelta(days=400)])
-def test_as_of_join_equals_a_search_of_all_marks(table, period):
+@pytest.mark.parametrize("crowded", [False, True])
+def test_as_of_join_equals_a_search_of_all_marks(table, request, crowded):
+    if crowded:
+        request.getfixturevalue("as_if_huge")
     random = Random(5)
     times = [None, *(datetime(1970, 1, 1) + timedelta(minutes=20 * step) for step in range(-12, 12))]
     rows = [(random.choice("abc") if number % 9 else None, random.choice(times), number) for number in range(150)]
@@ -76,6 +78,5 @@ def test_as_of_join_equals_a_search_of_all_marks(table, period):
         ["key"],
         "at",
         "marked_at",
-        period,
     )
     assert_rows(joined, [(*row, *latest(*row[:2])) for row in rows])

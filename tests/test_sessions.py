@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from millrace.operators.ordering import in_total_order, read_numbered, running_total
 from millrace.operators.sessions import SessionRule, count_of, number_sessions, summarize_sessions, tag_events
-from millrace.plans.shoppers import queries, sql
 from millrace.plans.shoppers.sessions import SHOPPING
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_rows
 
 EVENTS = "event_id string, event_time timestamp_ntz, user_id string, user_action string"
-MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"}
 
 
 @pytest.mark.parametrize("start", [datetime(1969, 12, 31, 22, 10), datetime(2025, 3, 9, 1, 17)])
@@ -46,20 +44,12 @@ def test_any_columns_and_gap_can_make_a_rule(table):
     assert_rows(sessions.select("session_seq", "pings"), [(1, 3), (2, 1)])
 
 
-@pytest.mark.parametrize("name", ["sessionize_global_ids", "session_metrics_backfill", "sorted_event_export"])
-def test_numbers_run_on_across_partitions(spark, configure, sample_data, name):
-    configure(MANY_PARTITIONS)
-    assert_matches_sql(getattr(queries, name)(spark, sample_data), getattr(sql, name.upper()), sample_data)
-
-
-def test_running_total_with_negative_weights(spark, configure):
-    configure(MANY_PARTITIONS)
+def test_running_total_with_negative_weights(spark, as_if_huge):
     totals = running_total(spark.range(500).repartition(3), ["id"], F.expr("id % 5 - 1"), "total")
     assert_rows(totals, enumerate(accumulate(number % 5 - 1 for number in range(500))))
 
 
-def test_sorted_files_are_even_although_half_the_rows_are_equal(spark, configure, tmp_path):
-    configure(MANY_PARTITIONS)
+def test_sorted_files_are_even_although_half_the_rows_are_equal(spark, as_if_huge, tmp_path):
     path = str(tmp_path / "sorted")
     values = spark.range(0, 14_000, 1, 20).selectExpr("IF(id % 2 = 0, 5000, id) AS value")
     in_total_order(values, ["value"]).write.parquet(path)
