@@ -1,6 +1,6 @@
 """Find the keys that have more rows than one task should take, and spread them.
 
-Adaptive execution also splits hot keys, but only in joins, and it judges them by compressed bytes,
+Adaptive execution also splits hot keys, but only in joins, and it measures them in compressed bytes,
 which hides a key whose rows are copies of each other. Here rows are counted, in a sample. The
 sample affects only how the work is spread, never a result.
 """
@@ -60,7 +60,7 @@ class CrowdedKeys:
 
 def crowded_keys(frame: DataFrame, keys: Sequence[str]) -> CrowdedKeys:
     """The keys that would each fill half a shuffle partition or more. This reads the key columns once."""
-    if _is_small(frame):
+    if frame.isStreaming or _is_small(frame):
         return CrowdedKeys(keys, {})
     # The rollup's grand total is the largest count, so it comes first.
     counts = frame.select(_key_hash(keys).alias("key")).sample(SAMPLED_SHARE, seed=0).rollup("key").count()

@@ -11,7 +11,7 @@ from millrace.plans.claims.schema import POLICY_KEY
 from millrace.storage.scratch import materialize
 
 FEATURES = ["months_insured", "items_insured"]
-# A fifth of the policies, the same in every run, is kept out of training to judge the model by.
+# A fifth of the policies, the same in every run, is kept out of training to test the model on.
 IS_HELD_OUT = "right(policy_number, 1) IN ('0', '5')"
 
 

@@ -76,7 +76,7 @@ def claim_schema_drift(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each column of each mailed claim file, judged by all of its values."""
+    """The type of each column of each mailed claim file, inferred from all of its values."""
     return infer_types(intake.claim_files(_mails(spark, data_dir)).drop("received_at", "file_name"))
 
 

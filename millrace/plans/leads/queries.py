@@ -1,4 +1,4 @@
-"""Queries on the lead list ``customer_leads`` and the weekly pulls in ``lead_reports``."""
+"""Queries on the lead list ``customer_leads``, the weekly pulls in ``lead_reports`` and ``sheet_exports``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from millrace.operators.deltas import count_delta_history
 from millrace.operators.ordering import top_rows
 from millrace.plans.leads.identity import cluster_leads
+from millrace.plans.leads.jobs import append_lead_loads, load_visitor_sheets
 from millrace.plans.leads.statuses import PULLED_AT, conversion_chances, count_transitions
+from millrace.sources.database import Database
 from millrace.sources.tables import load_table
+from millrace.storage.embedded import scratch_database
+from millrace.storage.scratch import scratch_folder
 
 
 def status_delta_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +39,21 @@ def top_leads_preview(spark: SparkSession, data_dir: str, count: int = 10) -> Da
     ties = ["email", "last_name", "first_name", "company_name"]
     leads = load_table(spark, data_dir, "customer_leads").select("deal_value", *ties)
     return top_rows(leads, [F.desc("deal_value"), *ties], count)
+
+
+def database_append_loads(spark: SparkSession, data_dir: str, destination: Database | None = None) -> DataFrame:
+    """A database table after each new load of leads was appended. By default it is a throwaway one."""
+    leads = load_table(spark, data_dir, "customer_leads")
+    return append_lead_loads(spark, leads=leads, destination=destination or scratch_database(spark))
+
+
+def booth_sheets_to_database(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, destination: Database | None = None
+) -> DataFrame:
+    """A database table with the records of all visitor sheets. By default it is a throwaway one."""
+    return load_visitor_sheets(
+        spark,
+        sheets=load_table(spark, data_dir, "sheet_exports", spread=True),
+        destination=destination or scratch_database(spark),
+        tables_dir=output_dir or scratch_folder(spark, "leads"),
+    )

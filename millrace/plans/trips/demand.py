@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import month_text
 from millrace.operators.regression import linear_fit
-from millrace.plans.trips.metrics import PICKUP, pickup_day, trip_minutes
+from millrace.plans.trips.metrics import PICKUP, daily_sums, pickup_day
 from millrace.plans.trips.weather import MEASURES
 from millrace.storage.scratch import materialize
 
@@ -19,23 +19,17 @@ def with_weather(days: DataFrame, weather: DataFrame) -> DataFrame:
 
 def demand_by_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Trips per day, and amount and minutes per trip, on wet and dry days in each band of temperature."""
-    days = trips.where(f"{PICKUP} IS NOT NULL").withColumn("minutes", trip_minutes()).groupBy(pickup_day()).agg(
-        F.expr("count(*) AS trips"),
-        F.expr("sum(total_amount) AS amount"),
-        F.expr("count(total_amount) AS trips_with_amount"),
-        F.expr("sum(minutes) AS minutes"),
-        F.expr("count(minutes) AS trips_with_minutes"),
-    )
+    days = daily_sums(trips.where(f"{PICKUP} IS NOT NULL"))
     by_band = with_weather(days, weather).groupBy(
         F.expr("precipitation_hours > 0 AS is_wet"),
         F.expr(f"int(floor(temperature_2m_mean / {BAND_DEGREES}) * {BAND_DEGREES}) AS temperature_band"),
     )
     return by_band.agg(
         F.expr("count(*) AS day_count"),
-        F.expr("sum(trips) AS trip_count"),
-        F.expr("avg(trips) AS trips_per_day"),
-        F.expr("try_divide(sum(amount), sum(trips_with_amount)) AS mean_amount"),
-        F.expr("try_divide(sum(minutes), sum(trips_with_minutes)) AS mean_trip_minutes"),
+        F.expr("sum(total_trips) AS trip_count"),
+        F.expr("avg(total_trips) AS trips_per_day"),
+        F.expr("try_divide(sum(total_amount), sum(trips_with_amount)) AS mean_amount"),
+        F.expr("try_divide(sum(total_driving_time), sum(trips_with_time)) AS mean_trip_minutes"),
     )
 
 

@@ -20,21 +20,34 @@ def pickup_day() -> Column:
     return F.expr(f"date({PICKUP}) AS pickup_day")
 
 
-def trip_minutes() -> Column:
-    """A trip's whole minutes, cut toward zero."""
-    return elapsed(PICKUP, DROPOFF, MINUTE)
-
-
-def daily_metrics(trips: DataFrame) -> DataFrame:
-    """Revenue, trips and driving minutes per pickup day, of a table or of a stream."""
+def daily_sums(trips: DataFrame) -> DataFrame:
+    """Sums and counts per pickup day. Minutes are cut toward zero for each trip, before they are summed."""
+    minutes = elapsed(PICKUP, DROPOFF, MINUTE)
     return trips.groupBy(pickup_day()).agg(
         F.sum("total_amount").alias("total_amount"),
         F.count(PICKUP).alias("total_trips"),
-        F.sum(trip_minutes()).alias("total_driving_time"),
-        F.avg(trip_minutes()).alias("average_trip_time"),
+        F.sum(minutes).alias("total_driving_time"),
+        F.count("total_amount").alias("trips_with_amount"),
+        F.count(minutes).alias("trips_with_time"),
     )
 
 
+def add_up_days(sums: DataFrame) -> DataFrame:
+    """Combine the ``daily_sums`` of several batches into those of all their trips."""
+    return sums.groupBy("pickup_day").sum().toDF(*sums.columns)
+
+
+def metrics_from_sums(sums: DataFrame) -> DataFrame:
+    """The published columns of ``daily_sums``."""
+    average = "try_divide(total_driving_time, trips_with_time) AS average_trip_time"
+    return sums.selectExpr("pickup_day", "total_amount", "total_trips", "total_driving_time", average)
+
+
+def daily_metrics(trips: DataFrame) -> DataFrame:
+    """Revenue, trips and driving minutes per pickup day."""
+    return metrics_from_sums(daily_sums(trips))
+
+
 def audit_months(trips: DataFrame, months: Sequence[str]) -> DataFrame:
     """For each expected month, whether its file is ``present`` and how many of its rows are doubtful."""
     checks = {

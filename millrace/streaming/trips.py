@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.frames import empty_table
-from millrace.operators.merge import upsert
-from millrace.plans.trips.metrics import daily_metrics
-from millrace.storage.scratch import materialize
+from millrace.frames import as_schema, empty_table
+from millrace.operators.columns import stack
+from millrace.plans.trips.metrics import TRIP_SCHEMA, add_up_days, daily_sums, metrics_from_sums
 from millrace.storage.tables import VersionedTable
 from millrace.streaming.batches import run_batches
 
@@ -13,15 +12,13 @@ from millrace.streaming.batches import run_batches
 def maintain_daily_metrics(spark: SparkSession, *, trip_stream: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the daily trip metrics current. A late trip updates its day, however long ago that was.
 
-    Spark's state store holds the running sums, one row per day, and hands over the days that changed.
+    The stored table has sums and counts, one row per day, to which each batch adds its own. Earlier
+    trips are never read again.
     """
-    table = VersionedTable(spark, tables_dir, "running_trip_metrics")
-    metrics = daily_metrics(trip_stream)
+    table = VersionedTable(spark, tables_dir, "daily_trip_sums")
 
-    def merge_days(changed: DataFrame, batch: int) -> None:
-        # Reading a batch is what saves its state, so it is read in full exactly once, even in a replay.
-        changed = materialize(changed)
-        table.publish(upsert(table.before(batch), changed, ["pickup_day"]), batch)
+    def add_trips(trips: DataFrame, batch: int) -> None:
+        table.publish(add_up_days(stack(daily_sums(trips), table.before(batch))), batch)
 
-    run_batches(metrics, table.root, merge_days, output_mode="update")
-    return table.latest() or empty_table(spark, metrics.schema)
+    run_batches(trip_stream.select(*as_schema(TRIP_SCHEMA).names), table.root, add_trips)
+    return metrics_from_sums(table.latest() or daily_sums(empty_table(spark, TRIP_SCHEMA)))

@@ -11,6 +11,7 @@ from millrace.frames import constant_table
 from millrace.operators import skew
 from millrace.session import build_session
 from millrace.sources.database import Database
+from millrace.storage.embedded import scratch_database
 from tests.odd_tables import write_odd_tables
 
 
@@ -28,7 +29,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     }
     session = build_session("millrace tests", "local[4,2]", settings)
     session.sparkContext.setLogLevel("FATAL")
-    session._jvm.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
     yield session
     session.stop()
 
@@ -41,7 +41,7 @@ def sample_data() -> str:
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    """Realistic tables with enough rows to judge a model or an estimate by."""
+    """Realistic tables with enough rows to test a model or an estimate on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
@@ -66,7 +66,7 @@ def table(spark) -> Callable[..., DataFrame]:
 @pytest.fixture
 def database(spark) -> Database:
     """An empty schema of an embedded database."""
-    return Database("jdbc:derby:memory:tests;create=true", {"user": f"s{uuid4().hex[:20]}"})
+    return scratch_database(spark)
 
 
 @pytest.fixture
