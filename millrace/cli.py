@@ -48,10 +48,8 @@ def commands() -> dict[str, Command]:
 
 def run(spark: SparkSession, command: Command, settings: Mapping[str, object]) -> DataFrame:
     """Call a command with settings from text, each converted to what its parameter is declared as."""
-    signature = inspect.signature(command)
-    signature.bind(spark, **settings)
-    arguments = {name: _convert(spark, signature.parameters[name], value) for name, value in settings.items()}
-    return command(spark, **arguments)
+    parameters = inspect.signature(command).parameters
+    return command(spark, **{name: _convert(spark, parameters[name], value) for name, value in settings.items()})
 
 
 def read_config(path: str) -> dict[str, object]:
@@ -85,6 +83,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     settings = read_config(options.config) if options.config else {}
     settings.update(pair.split("=", 1) for pair in options.settings)
+    try:
+        inspect.signature(command).bind("spark", **settings)
+    except TypeError as mismatch:
+        parser.error(f"{mismatch}; see 'show {options.name}'")
     result = run(SparkSession.getActiveSession() or build_session(f"millrace {options.name}"), command, settings)
     if options.output:
         print(export(result, options.output, options.name, options.format))

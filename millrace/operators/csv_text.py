@@ -34,8 +34,8 @@ def split_documents(documents: DataFrame, column: str) -> DataFrame:
 
     The other functions of this module take the result.
     """
-    kept = other_columns(documents, [column])
-    text = F.ltrim(as_column(column).cast("string"), F.lit(_BYTE_ORDER_MARK))
+    kept = _all_but(documents, [column])
+    text = F.expr(f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM string({quoted(column)}))")
     lines = documents.select(*kept, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("_lines"))
     return lines.select(
         *kept,
@@ -64,7 +64,7 @@ def unreadable_values(documents: DataFrame, schema: StructType) -> DataFrame:
     typed = _typed(schema)
     faults = F.array(*map(fault, typed)).cast("array<struct<column_name: string, value: string>>")
     texts = _named_texts(documents, typed.names)
-    return texts.select(*other_columns(texts, typed.names), F.inline(faults)).dropna(subset="column_name")
+    return texts.select(*_all_but(texts, typed.names), F.inline(faults)).dropna(subset="column_name")
 
 
 def named_records(documents: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def infer_types(documents: DataFrame) -> DataFrame:
         readable = F.forall("_values", lambda value: read_as(value, data_type).isNotNull())
         return F.when((F.size("_values") > 0) & readable, data_type.simpleString())
 
-    kept = other_columns(documents, ["header", "records"])
+    kept = _all_but(documents, ["header", "records"])
     values = f"array_compact(transform(_rows, _fields -> {_text_at('place')}))"
     column = f"named_struct('column_no', place + 1, 'column_name', name, '_values', {values})"
     parsed = documents.withColumn("_rows", F.transform("records", _fields))
@@ -102,6 +102,10 @@ def infer_types(documents: DataFrame) -> DataFrame:
     )
 
 
+def _all_but(frame: DataFrame, names: Sequence[str]) -> list[str]:
+    return [quoted(name) for name in other_columns(frame, names)]
+
+
 def _typed(schema: StructType) -> StructType:
     return StructType([field for field in schema if not isinstance(field.dataType, StringType)])
 
@@ -126,7 +130,7 @@ def _records(documents: DataFrame, places: Column) -> DataFrame:
 
     The places are worked out once per document. A document without records has a null ``record_no``.
     """
-    kept = other_columns(documents, ["records"])
+    kept = _all_but(documents, ["records"])
     # For a plain explode, Spark would add a filter that splits every document a second time.
     records = documents.withColumn("_places", places).selectExpr(
         *kept, "_places", "posexplode_outer(records) AS (_index, _record)"
@@ -140,4 +144,4 @@ def _named_texts(documents: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per record, with a column of text for each name."""
     records = _records(documents, F.array(*(F.array_position("header", name) for name in names)))
     texts = (f"_values[{number}] AS {quoted(name)}" for number, name in enumerate(names))
-    return records.where("record_no IS NOT NULL").selectExpr(*other_columns(records, ["header", "_values"]), *texts)
+    return records.where("record_no IS NOT NULL").selectExpr(*_all_but(records, ["header", "_values"]), *texts)

@@ -11,8 +11,9 @@ from millrace.functions.times import MINUTE, SECOND, elapsed, month_text
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 # The columns of a trip file that the daily report reads.
 TRIP_SCHEMA = f"{PICKUP} timestamp_ntz, {DROPOFF} timestamp_ntz, total_amount double"
+METRIC_COLUMNS = ["pickup_day", "total_amount", "total_trips", "total_driving_time", "average_trip_time"]
 # A quantile's rank is off by about one in this many trips.
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 1_000
 
 
 def pickup_day() -> Column:
@@ -32,20 +33,17 @@ def daily_sums(trips: DataFrame) -> DataFrame:
     )
 
 
-def add_up_days(sums: DataFrame) -> DataFrame:
-    """Combine the ``daily_sums`` of several batches into those of all their trips."""
-    return sums.groupBy("pickup_day").sum().toDF(*sums.columns)
-
-
-def metrics_from_sums(sums: DataFrame) -> DataFrame:
-    """The published columns of ``daily_sums``."""
-    average = "try_divide(total_driving_time, trips_with_time) AS average_trip_time"
-    return sums.selectExpr("pickup_day", "total_amount", "total_trips", "total_driving_time", average)
+def add_trips(days: DataFrame | None, trips: DataFrame) -> DataFrame:
+    """The daily sums and averages after more trips. ``days`` is what this returned for the earlier ones."""
+    sums = daily_sums(trips)
+    if days is not None:
+        sums = sums.union(days.select(*sums.columns)).groupBy("pickup_day").sum().toDF(*sums.columns)
+    return sums.withColumn("average_trip_time", F.try_divide("total_driving_time", "trips_with_time"))
 
 
 def daily_metrics(trips: DataFrame) -> DataFrame:
     """Revenue, trips and driving minutes per pickup day."""
-    return metrics_from_sums(daily_sums(trips))
+    return add_trips(None, trips).select(*METRIC_COLUMNS)
 
 
 def audit_months(trips: DataFrame, months: Sequence[str]) -> DataFrame:

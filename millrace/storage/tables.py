@@ -112,7 +112,12 @@ class HistoryTable(_NumberedDatasets):
         self._write(frame, OPENING_BATCH)
 
     def append(self, frame: DataFrame, batch: int | None = None) -> DataFrame:
-        """Store ``frame`` as this batch, or as the next, and return the batch as stored."""
+        """Store ``frame`` as this batch, or as the next, and return the batch as stored.
+
+        A batch may bring new columns. Those that it lacks stay in the table, and are null in its rows.
+        """
+        if stored := self.read(self.batches()[-1:]):
+            frame = frame.unionByName(stored.limit(0), allowMissingColumns=True)
         return self._write(frame, batch)
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame | None:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.frames import as_schema, empty_table
-from millrace.operators.columns import stack
-from millrace.plans.trips.metrics import TRIP_SCHEMA, add_up_days, daily_sums, metrics_from_sums
+from millrace.plans.trips.metrics import METRIC_COLUMNS, TRIP_SCHEMA, add_trips
 from millrace.storage.tables import VersionedTable
 from millrace.streaming.batches import run_batches
 
@@ -15,10 +14,7 @@ def maintain_daily_metrics(spark: SparkSession, *, trip_stream: DataFrame, table
     The stored table has sums and counts, one row per day, to which each batch adds its own. Earlier
     trips are never read again.
     """
-    table = VersionedTable(spark, tables_dir, "daily_trip_sums")
-
-    def add_trips(trips: DataFrame, batch: int) -> None:
-        table.publish(add_up_days(stack(daily_sums(trips), table.before(batch))), batch)
-
-    run_batches(trip_stream.select(*as_schema(TRIP_SCHEMA).names), table.root, add_trips)
-    return metrics_from_sums(table.latest() or daily_sums(empty_table(spark, TRIP_SCHEMA)))
+    table = VersionedTable(spark, tables_dir, "running_trip_metrics")
+    needed = trip_stream.select(*as_schema(TRIP_SCHEMA).names)
+    run_batches(needed, table.root, lambda trips, batch: table.publish(add_trips(table.before(batch), trips), batch))
+    return (table.latest() or add_trips(None, empty_table(spark, TRIP_SCHEMA))).select(*METRIC_COLUMNS)

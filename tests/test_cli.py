@@ -19,7 +19,7 @@ def test_every_command_is_listed_and_explained(capsys):
     assert "log_dir" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("arguments", [["run", "typo"], ["run", "session_metrics", "/data"]])
+@pytest.mark.parametrize("arguments", [["run", "typo"], ["run", "table_profile"], ["run", "table_profile", "/data"]])
 def test_mistakes_end_with_a_usage_message(arguments, capsys):
     with pytest.raises(SystemExit):
         main(arguments)

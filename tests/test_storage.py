@@ -38,6 +38,12 @@ def test_a_stopped_write_is_never_seen_and_can_be_repeated(spark, table, tmp_pat
     assert_rows(history.read(), [(1,), (2,)])
 
 
+def test_a_history_keeps_every_column_that_any_batch_had(spark, table, tmp_path):
+    for batch in (table("a int, b string", (1, "x")), table("a bigint, c int", (2**40, 3))):
+        HistoryTable(spark, str(tmp_path), "t").append(batch)
+    assert_rows(HistoryTable(spark, str(tmp_path), "t").read().select(*"abc"), [(1, "x", None), (2**40, None, 3)])
+
+
 def test_catching_up_skips_what_is_merged(spark, table, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), "t")
     inputs = [(number, table("a int", (number,))) for number in (1, 2, 3)]
