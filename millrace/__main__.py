@@ -1,6 +1,10 @@
 """``python -m millrace``, and the script to give to ``spark-submit``."""
 
+import logging
+
 from millrace.cli import main
 
 if __name__ == "__main__":
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("millrace").setLevel(logging.INFO)
     main()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.frames import constant_table
 from millrace.functions.names import as_column, quoted
 from millrace.operators.columns import conform, other_columns, pick, rename_columns, stack
-from millrace.operators.skew import salted_join
+from millrace.operators.skew import doubly_salted_join
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -38,7 +38,7 @@ def join_with_suffix(
 ) -> DataFrame:
     """Join on equal, non-null keys. Left columns keep their order; right ones that clash get a suffix."""
     right = rename_columns(right, {name: name + suffix for name in shared_columns(left, right, keys)})
-    return pick(salted_join(left, right, keys, how), [*left.columns, *other_columns(right, keys)])
+    return pick(doubly_salted_join(left, right, keys, how), [*left.columns, *other_columns(right, keys)])
 
 
 def override_from(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ collected or broadcast.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.frames import constant_table
@@ -18,15 +18,7 @@ from millrace.operators.skew import CrowdedKeys
 from millrace.storage.scratch import materialize
 
 # Spark numbers part files with five digits, so more files would not sort by name.
-MAX_RANGES = 100_000
-
-
-def running_total(frame: DataFrame, order: Sequence[str], weight: Column, name: str) -> DataFrame:
-    """Add the sum of a whole-number ``weight`` over all rows up to each one. ``order`` must be unique."""
-    ranged = _in_ranges(frame.withColumn(name, weight.cast("bigint")), order)
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = ranged.withColumn(name, F.sum(name).over(so_far))
-    return _shifted(within, ranged.groupBy("_range").agg(F.sum(name)), name)
+MAX_FILES = 100_000
 
 
 def greatest_before(frame: DataFrame, crowded: CrowdedKeys, order: Sequence[str], value: str, name: str) -> DataFrame:
@@ -44,7 +36,10 @@ def greatest_before(frame: DataFrame, crowded: CrowdedKeys, order: Sequence[str]
     if not crowded.pieces:
         return look_back(frame, keys, order, name)
 
-    ranged, piece = _in_ranges(frame.where(crowded.holds()), [*keys, *order]), [*keys, "_range"]
+    ranged = _with_origin(frame.where(crowded.holds())).repartitionByRange(*keys, *order, "_origin").drop("_origin")
+    # Range bounds come from a sample, so the rows are pinned to their ranges before they are read twice.
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    piece = [*keys, "_range"]
     pieces = ranged.groupBy(*piece).agg(F.max(value).alias(value))
     carried = look_back(pieces, keys, ["_range"], "_carried").drop(value)
     # There is one piece per range, plus one for each crowded key that starts within a range.
@@ -58,12 +53,20 @@ def in_total_order(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame
     return _with_origin(frame).orderBy(*map(as_column, order), "_origin").drop("_origin")
 
 
-def read_numbered(spark: SparkSession, path: str, name: str = "row_no") -> DataFrame:
-    """Read a Parquet folder, with each row's place from 1 when the files are read in name order."""
-    rows = spark.read.parquet(path).selectExpr(
-        f"_metadata.row_index + 1 AS {quoted(name)}", "*", "_metadata.file_name AS _range"
-    )
-    return _shifted(rows, rows.groupBy("_range").count(), name)
+def number_stored_rows(stored: DataFrame, name: str = "row_no") -> DataFrame:
+    """Put before each row of a Parquet scan its place from 1, when the files are read in name order."""
+    rows = stored.selectExpr(f"_metadata.row_index + 1 AS {quoted(name)}", "*", "_metadata.file_name AS _file")
+    sizes = dict(rows.groupBy("_file").count().orderBy("_file").take(MAX_FILES + 1))
+    if len(sizes) > MAX_FILES:
+        raise ValueError(f"A total order can be spread over at most {MAX_FILES} files")
+    starts = zip(sizes, accumulate(sizes.values(), initial=0))
+    offsets = F.broadcast(constant_table(stored.sparkSession, starts, "_file string, _offset bigint"))
+    return rows.join(offsets, "_file").withColumn(name, as_column(name) + F.col("_offset")).drop("_file", "_offset")
+
+
+def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str = "row_no") -> DataFrame:
+    """Number all rows 1..N in an order, with one shuffle."""
+    return number_stored_rows(materialize(in_total_order(frame, order)), name)
 
 
 def top_rows(frame: DataFrame, order: Sequence[Column | str], count: int, name: str = "row_no") -> DataFrame:
@@ -76,20 +79,3 @@ def top_rows(frame: DataFrame, order: Sequence[Column | str], count: int, name:
 def _with_origin(frame: DataFrame) -> DataFrame:
     """Add a last sort key that lets copies of one row span several ranges, and is the same in a retry."""
     return frame.withColumn("_origin", F.spark_partition_id())
-
-
-def _in_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add each row's ``_range``. The bounds come from a sample, so the result is stored before any use."""
-    ranged = _with_origin(frame).repartitionByRange(*order, "_origin").drop("_origin")
-    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
-
-
-def _shifted(rows: DataFrame, totals: DataFrame, name: str) -> DataFrame:
-    """Add to the column ``name`` the ``totals`` of all ranges before each row's own."""
-    sizes = totals.orderBy("_range").take(MAX_RANGES + 1)
-    if len(sizes) > MAX_RANGES:
-        raise ValueError(f"A total order can be spread over at most {MAX_RANGES} partitions or files")
-    starts = zip((size[0] for size in sizes), accumulate((size[1] or 0 for size in sizes), initial=0))
-    offsets = constant_table(rows.sparkSession, starts, f"_range {totals.dtypes[0][1]}, _offset bigint")
-    shifted = rows.join(F.broadcast(offsets), "_range").withColumn(name, as_column(name) + F.col("_offset"))
-    return shifted.drop("_range", "_offset")

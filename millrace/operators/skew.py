@@ -5,6 +5,7 @@ which hides a key whose rows are copies of each other. Here rows are counted, in
 sample affects only how the work is spread, never a result.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -16,11 +17,15 @@ from pyspark.sql.types import AtomicType
 from millrace.functions.names import quoted
 from millrace.operators.columns import pick
 
+logger = logging.getLogger(__name__)
+
 SAMPLED_SHARE = 0.01
 MIN_CROWDED_ROWS = 10_000
 # The keys become constants of the plan. Any key beyond this many has under 0.1 percent of the rows.
 MAX_CROWDED_KEYS = 1_000
 SALT = "_salt"
+# Other joins would report the repeated rows of the table as unmatched.
+_SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 @dataclass(frozen=True)
@@ -44,11 +49,9 @@ class CrowdedKeys:
         return rows.withColumn(SALT, F.when(self.holds(), piece.cast("int")).otherwise(0)) if self.pieces else rows
 
     def join(self, salted_rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows that went through ``salt`` to a table, whose crowded keys are repeated for each piece."""
+        """Inner- or left-join rows that went through ``salt``. The table's matches are repeated for each piece."""
         if not self.pieces:
             return salted_rows.join(table, list(self.columns), how)
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"A salted {how} join would report repeated rows as unmatched")
         last_piece = F.when(self.holds(), self._piece_count() - 1).otherwise(0)
         repeated = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)))
         return salted_rows.join(repeated, [*self.columns, SALT], how).drop(SALT)
@@ -68,22 +71,44 @@ def crowded_keys(frame: DataFrame, keys: Sequence[str]) -> CrowdedKeys:
     limit = total / (2 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     least = max(limit, MIN_CROWDED_ROWS * SAMPLED_SHARE)
     # Pieces are hashed to partitions, so they are made small enough for several to share one.
-    return CrowdedKeys(keys, {key: math.ceil(4 * count / limit) for key, count in largest if count >= least})
+    pieces = {key: math.ceil(4 * count / limit) for key, count in largest if count >= least}
+    logger.info("Cutting %s crowded keys of %s into %s pieces", len(pieces), keys, sum(pieces.values()))
+    return CrowdedKeys(keys, pieces)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(table, keys, how)``, with the rows of each crowded key spread over many tasks.
 
-    ``rows`` should be cheap to read twice. Nothing is done if Spark will broadcast the table, or if
-    the keys differ in type and so would not hash alike.
+    ``rows`` should be cheap to read twice. Nothing is done if Spark will broadcast the table.
     """
-    row_types, table_types = ([data_type for _, data_type in pick(side, keys).dtypes] for side in (rows, table))
-    if row_types != table_types or _is_small(table):
+    if how not in _SALTABLE_JOINS or not _hash_alike(rows, table, keys) or _is_small(table):
         return rows.join(table, list(keys), how)
     crowded = crowded_keys(rows, keys)
     return crowded.join(crowded.salt(rows), table, how)
 
 
+def doubly_salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``salted_join`` to a table without a key constraint, which may have crowded keys of its own.
+
+    Those keys are sure to find a match, so for them a left join is an inner one and can be turned around.
+    """
+    can_turn = how in ("inner", "left") and _hash_alike(rows, table, keys)
+    crowded = crowded_keys(table, keys) if can_turn else CrowdedKeys(keys, {})
+    if not crowded.pieces:
+        return salted_join(rows, table, keys, how)
+    repeats = table.where(crowded.holds())
+    turned = crowded.join(crowded.salt(repeats), rows.where(crowded.holds()))
+    # There are at most MAX_CROWDED_KEYS of these keys.
+    others = rows.join(F.broadcast(pick(repeats, keys).distinct()), list(keys), "left_anti")
+    return salted_join(others, table.where(~crowded.holds()), keys, how).unionByName(turned)
+
+
+def _hash_alike(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the keys have the same types. An int and a bigint of equal value have different hashes."""
+    row_types, table_types = ([data_type for _, data_type in pick(side, keys).dtypes] for side in (rows, table))
+    return row_types == table_types
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(quoted, keys))
 

@@ -20,9 +20,7 @@ MAX_CYCLES = 200
 MAX_DIRECT_MOVES = 2_000
 
 
-def page_rank(
-    nodes: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
-) -> DataFrame:
+def page_rank(nodes: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node`` with its long-run ``score``. Scores sum to 1.
 
     With chance ``damping`` the walk follows a move, chosen by weight. Otherwise, and always from a
@@ -112,7 +110,6 @@ def _solve_chain(moves: list, goal) -> list[tuple]:
     while found := {source for source, target, _ in moves if target in place and source not in place}:
         place.update({node: number for number, node in enumerate(sorted(found), len(place))})
     system = np.zeros((len(place), len(place)))
-    system[0, 0] = 1
     for source, target, weight in moves:
         if source in place:
             system[place[source], place[source]] += weight

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.columns import stack
 from millrace.operators.dedup import first_per_key
-from millrace.operators.ordering import in_total_order, read_numbered
+from millrace.operators.ordering import in_total_order, number_stored_rows
 from millrace.operators.profile import with_provenance
 from millrace.operators.sessions import compare_gaps, number_sessions, tag_events
 from millrace.operators.sketches import rolling_distinct
@@ -115,7 +115,7 @@ def sorted_event_export(spark: SparkSession, data_dir: str, output_dir: str | No
     order = ["user_id", "event_time", "event_id", "user_action", "loaded_at"]
     ordered = in_total_order(_history(spark, data_dir), order)
     path = export(ordered, output_dir or scratch_folder(spark, "events"), "sorted_events", "parquet")
-    return read_numbered(spark, path)
+    return number_stored_rows(read_files(spark, path, "parquet", ordered.schema))
 
 
 def stamped_event_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ see half a write, a repeated write of a finished number does nothing, and nothin
 A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Iterable
 from uuid import uuid4
 
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from millrace.storage.paths import matching_paths
 
+logger = logging.getLogger(__name__)
+
 # Streams number their batches from 0, so rows that a history starts with come before that.
 OPENING_BATCH = -1
 
@@ -46,11 +49,14 @@ class _NumberedDatasets:
         folders = self._finished()
         if number is None:
             number = max(folders, default=OPENING_BATCH) + 1
-        if number not in folders:
+        if number in folders:
+            logger.info("Keeping %s, which an earlier attempt finished", folders[number])
+        else:
             folders[number] = f"{self.root}/{number}_{uuid4().hex}"
             writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(folders[number])
             self._schemas[number] = frame.schema
+            logger.info("Stored %s", folders[number])
         return self._scan(folders, [number])
 
 

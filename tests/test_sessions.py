@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators.ordering import in_total_order, read_numbered, running_total
+from millrace.operators.ordering import in_total_order, number_rows, number_stored_rows
 from millrace.operators.sessions import SessionRule, count_of, number_sessions, summarize_sessions, tag_events
 from millrace.plans.shoppers.sessions import SHOPPING
 from tests.comparing import assert_rows
@@ -44,9 +44,10 @@ def test_any_columns_and_gap_can_make_a_rule(table):
     assert_rows(sessions.select("session_seq", "pings"), [(1, 3), (2, 1)])
 
 
-def test_running_total_with_negative_weights(spark, as_if_huge):
-    totals = running_total(spark.range(500).repartition(3), ["id"], F.expr("id % 5 - 1"), "total")
-    assert_rows(totals, enumerate(accumulate(number % 5 - 1 for number in range(500))))
+def test_numbers_run_on_across_partitions_and_files(spark, as_if_huge, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "15"})
+    numbered = number_rows(spark.range(500).repartition(3), [F.desc("id")])
+    assert_rows(numbered, enumerate(reversed(range(500)), 1))
 
 
 def test_sorted_files_are_even_although_half_the_rows_are_equal(spark, as_if_huge, tmp_path):
@@ -57,4 +58,4 @@ def test_sorted_files_are_even_although_half_the_rows_are_equal(spark, as_if_hug
     in_name_order = sum(files, [])
     assert in_name_order == sorted(in_name_order)
     assert max(map(len, files)) < 3_500
-    assert_rows(read_numbered(spark, path), enumerate(in_name_order, 1))
+    assert_rows(number_stored_rows(spark.read.parquet(path)), enumerate(in_name_order, 1))
