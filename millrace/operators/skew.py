@@ -66,7 +66,7 @@ def crowded_keys(frame: DataFrame, keys: Sequence[str]) -> CrowdedKeys:
     if frame.isStreaming or _is_small(frame):
         return CrowdedKeys(keys, {})
     # The rollup's grand total is the largest count, so it comes first.
-    counts = frame.select(_key_hash(keys).alias("key")).sample(SAMPLED_SHARE, seed=0).rollup("key").count()
+    counts = frame.sample(SAMPLED_SHARE, seed=0).select(_key_hash(keys).alias("key")).rollup("key").count()
     (_, total), *largest = counts.orderBy(F.desc("count"), "key").take(MAX_CROWDED_KEYS + 1) or [(None, 0)]
     limit = total / (2 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     least = max(limit, MIN_CROWDED_ROWS * SAMPLED_SHARE)

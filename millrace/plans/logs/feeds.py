@@ -16,14 +16,22 @@ from millrace.sources.logs import assign_feeds
 # The names of each feed's rotated files. A live file has no suffix yet, and is left alone.
 FEED_FILES = {"web": "web_*.log.*", "cart": "cart_*.log.*", "purchase": "purchase_*.log.*"}
 
-# The line format of each feed: a common start, then the feed's own fields.
-_START = "%{TIMESTAMP_ISO8601:timestamp} event_id=%{UUID:event_id} type=%{WORD:event_type} user_id=%{WORD:user_id} "
+# The line format of each feed, with the name and type of every field.
 FEED_PATTERNS = {
-    "web": _START + 'path=%{URIPATHPARAM:path} referrer=%{URIPATHPARAM:referrer} user_agent="%{DATA:user_agent}"',
-    "cart": _START + "cart_id=%{WORD:cart_id} action=%{WORD:cart_action} product_id=%{INT:product_id:int} "
-    "quantity=%{INT:quantity:int} price=%{NUMBER:price:double}",
-    "purchase": _START + "cart_id=%{WORD:cart_id} order_id=%{WORD:order_id} total=%{NUMBER:total_amount:double} "
-    "currency=%{WORD:currency} payment_method=%{WORD:payment_method}",
+    "web": (
+        "%{TIMESTAMP_ISO8601:timestamp} event_id=%{UUID:event_id} type=%{WORD:event_type} user_id=%{WORD:user_id} "
+        'path=%{URIPATHPARAM:path} referrer=%{URIPATHPARAM:referrer} user_agent="%{DATA:user_agent}"'
+    ),
+    "cart": (
+        "%{TIMESTAMP_ISO8601:timestamp} event_id=%{UUID:event_id} type=%{WORD:event_type} user_id=%{WORD:user_id} "
+        "cart_id=%{WORD:cart_id} action=%{WORD:cart_action} product_id=%{INT:product_id:int} "
+        "quantity=%{INT:quantity:int} price=%{NUMBER:price:double}"
+    ),
+    "purchase": (
+        "%{TIMESTAMP_ISO8601:timestamp} event_id=%{UUID:event_id} type=%{WORD:event_type} user_id=%{WORD:user_id} "
+        "cart_id=%{WORD:cart_id} order_id=%{WORD:order_id} total=%{NUMBER:total_amount:double} "
+        "currency=%{WORD:currency} payment_method=%{WORD:payment_method}"
+    ),
 }
 
 EVENT_COLUMNS = ["event_id", "event_time", "user_id", "user_action"]

@@ -33,12 +33,13 @@ def read_files(
     """Read ``csv``, ``jsonl`` or ``parquet`` files. Without a schema, an extra pass infers one.
 
     CSV fields may hold line breaks, which costs one task per file. Pass ``multiLine=False`` to
-    split very large files that have none.
+    split very large files that have none. Records may end in LF or CRLF. In files of the second
+    kind, a CRLF inside a field is read as LF, unless ``lineSep`` is set to CRLF.
     """
     chosen = FORMATS[file_format]
     reader = spark.read.format(chosen.source).options(**chosen.read_options)
     reader = reader.option("inferSchema", True) if schema is None else reader.schema(schema)
-    return reader.options(**options).load(path)
+    return reader.options(**{name: value for name, value in options.items() if value is not None}).load(path)
 
 
 def read_report(

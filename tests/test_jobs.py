@@ -56,6 +56,18 @@ def test_log_intake_keeps_its_tables_typed_when_nothing_arrives(spark, tmp_path,
     assert sizes == [(0, 0), (2, 2), (0, 2)]
 
 
+def test_a_restarted_intake_publishes_the_lines_of_the_stopped_run_too(spark, tmp_path, tables_dir, stop_once):
+    (logs := tmp_path / "logs").mkdir()
+    (logs / "web_a.log.1").write_text("before the stop")
+    stop_once(HistoryTable, "append")
+    with pytest.raises(StreamingQueryException):
+        take_in_logs(spark, log_dir=str(logs), tables_dir=tables_dir)
+    (logs / "web_a.log.2").write_text("after it")
+    history = take_in_logs(spark, log_dir=str(logs), tables_dir=tables_dir)
+    for lines in (history, VersionedTable(spark, tables_dir, "new_web_logs").latest()):
+        assert_rows(lines.select("message"), [("before the stop",), ("after it",)])
+
+
 def test_a_late_log_file_joins_two_published_sessions(spark, table, database, tmp_path, tables_dir, stop_once):
     (logs := tmp_path / "logs").mkdir()
     earlier = table("event_time timestamp_ntz, user_id string, user_action string", (datetime(2025, 1, 1), "7", "web"))
