@@ -167,6 +167,12 @@ def test_customer_changes_are_logged_once(spark, table, database, namespace, fol
     assert_rows(VersionedTable(spark, folders["tables_dir"], "customers_rejected").latest(), [(None, 5, "null_key")])
 
 
+def test_change_capture_refuses_to_replace_its_own_source(spark, database, namespace, folders):
+    places = {"source": database, "destination": database, "namespace": namespace, **folders}
+    with pytest.raises(ValueError, match="source table"):
+        customer_jobs.publish_customer_changes(spark, run_time=DAYS[0], **places)
+
+
 def test_accounts_are_loaded_and_published_masked(spark, odd_data, database, namespace, tmp_path):
     csv_path = export(load_table(spark, odd_data, "raw_customer_data"), str(tmp_path), "landed", "csv")
     for _ in range(2):
