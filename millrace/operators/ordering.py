@@ -36,9 +36,7 @@ def greatest_before(frame: DataFrame, crowded: CrowdedKeys, order: Sequence[str]
     if not crowded.pieces:
         return look_back(frame, keys, order, name)
 
-    ranged = _with_origin(frame.where(crowded.holds())).repartitionByRange(*keys, *order, "_origin").drop("_origin")
-    # Range bounds come from a sample, so the rows are pinned to their ranges before they are read twice.
-    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    ranged = _in_ranges(frame.where(crowded.holds()), [*keys, *order])
     piece = [*keys, "_range"]
     pieces = ranged.groupBy(*piece).agg(F.max(value).alias(value))
     carried = look_back(pieces, keys, ["_range"], "_carried").drop(value)
@@ -48,6 +46,24 @@ def greatest_before(frame: DataFrame, crowded: CrowdedKeys, order: Sequence[str]
     return look_back(frame.where(~crowded.holds()), keys, order, name).unionByName(split)
 
 
+def running_total(frame: DataFrame, group: Sequence[str], order: Sequence[str], **sums: Column) -> DataFrame:
+    """Add, under each name of ``sums``, its total over the rows of the same ``group`` up to and including this one.
+
+    A group may span any number of tasks. ``frame`` should be cheap to read twice.
+    """
+    ranged = _in_ranges(frame, [*group, *order])
+    piece = [*group, "_range"]
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = ranged.groupBy(*piece).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    before = F.struct(*(F.sum(name).over(earlier).alias(name) for name in sums))
+    carried = pieces.select(*piece, F.when(F.count("*").over(earlier) > 0, before).alias("_carried"))
+    # Only one group can reach into a range from the ranges before it.
+    rows = lookup(ranged, F.broadcast(carried.where("_carried IS NOT NULL")), piece)
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.sum(value).over(so_far) + F.zeroifnull(F.col("_carried")[name]) for name, value in sums.items()}
+    return rows.withColumns(totals).drop("_range", "_carried")
+
+
 def in_total_order(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort for a write, so that the files hold the rows in order when read by name."""
     return _with_origin(frame).orderBy(*map(as_column, order), "_origin").drop("_origin")
@@ -76,6 +92,12 @@ def top_rows(frame: DataFrame, order: Sequence[Column | str], count: int, name:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
 
 
+def _in_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``_range``. Range bounds come from a sample, so the rows are stored before they are read twice."""
+    ranged = _with_origin(frame).repartitionByRange(*order, "_origin").drop("_origin")
+    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
+
+
 def _with_origin(frame: DataFrame) -> DataFrame:
     """Add a last sort key that lets copies of one row span several ranges, and is the same in a retry."""
     return frame.withColumn("_origin", F.spark_partition_id())
