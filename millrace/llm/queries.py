@@ -6,8 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.decontamination import flag_contaminated
+from millrace.llm.html_text import extract_main_text
 from millrace.llm.licenses import scan_licenses
+from millrace.llm.minhash import Similarity
 from millrace.llm.mixing import plan_mix
+from millrace.llm.near_duplicates import group_near_duplicates
+from millrace.llm.pii import PATTERNS, scan_personal_data, train_tagger
+from millrace.llm.pii_examples import starter_examples
+from millrace.llm.quality import classify_quality
 from millrace.llm.search import quantized, top_k
 from millrace.llm.secret_scan import GENERAL_RULES, scan_secrets
 from millrace.llm.sharding import assign_shards
@@ -23,6 +29,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's personal data is, with counts and a digest of what the checked patterns find."""
+    scanned = scan_personal_data(load_table(spark, data_dir, "documents"), train_tagger(starter_examples(spark)))
+    return _span_report(scanned, F.filter("spans", lambda span: span["checked"]), list(PATTERNS))
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's license labels, where its license phrases stand, and its best match with a template."""
 
@@ -41,6 +53,12 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.85 in three-word shingles."""
+    similarity = Similarity(shingle_words=3, threshold=0.85)
+    return group_near_duplicates(load_table(spark, data_dir, "documents"), similarity).drop("doc_key")
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its shard, out of 256."""
     return assign_shards(load_table(spark, data_dir, "documents"))
@@ -59,12 +77,23 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(scanned, general, [rule.kind for rule in GENERAL_RULES])
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, as plain text."""
+    pages = extract_main_text(load_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document, with three copies at most."""
     plan = plan_mix(load_table(spark, data_dir, "documents").select("doc_id", "source", "text"), SOURCE_WEIGHTS)
     return plan.selectExpr("row.doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles those labelled as good, and whether the resampling keeps it."""
+    return classify_quality(*(load_table(spark, data_dir, name) for name in ("documents", "labels"))).drop("doc_key")
+
+
 def _span_report(scanned: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
     return scanned.select(
         "doc_id",
