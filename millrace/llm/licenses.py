@@ -14,7 +14,6 @@ What remains is counted out, so every matching block is found. Texts are read on
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +80,7 @@ def scan_licenses(
 
     ``notices`` lists the ``block`` (from 0), ``label`` and ``containment`` of each match with one of the
     ``templates``, which are given by label. ``mentions`` lists the first ``word`` (from 0) and ``label``
-    of each place where one of the lower-case ``phrases`` stands. Only A to Z are lower-cased.
+    of each place where one of the lower-case ``phrases`` stands. Case does not count.
 
     A null text is an empty one, with no words and empty lists. Rows are scanned one by one, whether
     their ids are null or repeated. Other columns are ignored, and no rows give no rows.
@@ -93,7 +92,7 @@ def scan_licenses(
     vocabulary = sorted({word for template in known for word in template.words})
     shortest = min((template.needed for template in known), default=1)
 
-    lowered = _lowered(F.coalesce(as_column(text_col), F.lit("")))
+    lowered = F.lower(F.coalesce(as_column(text_col), F.lit("")))
     split = docs.select(as_column(id_col).alias("id"), F.transform(F.split(lowered, BLOCK_END), _words).alias("blocks"))
     # A word that no template has adds nothing to any overlap.
     useful = F.transform("blocks", lambda block: F.array_distinct(F.filter(block, lambda word: word.isin(vocabulary))))
@@ -141,7 +140,7 @@ def _similarity_join(blocks: DataFrame, patterns: DataFrame, vocabulary: Sequenc
 
 def _template_sets(spark: SparkSession, templates: Mapping[str, Sequence[str]], threshold: float) -> DataFrame:
     rows = [(label, text) for label, texts in templates.items() for text in texts]
-    words = F.array_distinct(_words(_lowered(F.col("text"))))
+    words = F.array_distinct(_words(F.lower(F.col("text"))))
     sets = constant_table(spark, rows, "label string, text string").select("label", words.alias("words"))
     needed = F.ceil(F.size("words") * F.lit(threshold).cast("decimal(10, 9)")).cast("int")
     return sets.where(F.size("words") > 0).withColumn("needed", needed)
@@ -160,9 +159,5 @@ def _mentions(words: Column, phrases: Mapping[str, str]) -> Column:
     return F.sort_array(F.flatten(lists.cast("array<array<struct<word: bigint, label: string>>>")))
 
 
-def _lowered(text: Column) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
