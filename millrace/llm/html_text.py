@@ -9,6 +9,7 @@ holds them, so that its headline and short paragraphs stay. Pages are never shuf
 """
 
 from collections.abc import Iterator
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from millrace.llm.html_lines import CONTAINERS, PARAGRAPHS, Element, read_lines
 
 # The standard deviation of the smoothing, in lines.
 SIGMA = 1.0
-# The article's element holds at least this share of the dense text.
-REGION_SHARE = 0.6
+# The article's element holds at least the first share of the dense text, and a further part of it the second.
+REGION_SHARE, PART_SHARE = 0.6, 0.1
 # A list or container with more than this share of its text in links is a menu.
 MENU_SHARE = 0.7
 
@@ -100,18 +101,28 @@ def _article(elements: list[Element], dense: np.ndarray) -> list[tuple[int, int]
             return [(element.first, element.stop) for element in marked]
     holders = (element for element, share in held if element.tag in CONTAINERS and share >= REGION_SHARE * total)
     region = next((element for element in holders if element.tag != "body"), None)
-    if region:
-        # An article that adverts interrupt goes on in elements like its largest one.
-        look = (region.tag, region.classes, region.depth)
-        parts = [e for e, share in held if (e.tag, e.classes, e.depth) == look and (share or e.classes)]
-        ranges = [(part.first, part.stop) for part in parts]
-    else:
-        first, last = np.flatnonzero(dense)[[0, -1]]
-        depths = {element.depth for element, share in held if share and element.tag in PARAGRAPHS}
-        ranges = [(first, last + 1), *((e.first, e.stop) for e in elements if e.tag in PARAGRAPHS and e.depth in depths)]
+    ranges = _with_continuations(region, held, PART_SHARE * total) if region else _without_container(held, dense)
     return ranges + [(title.first, title.stop) for title in titles if title.first < ranges[0][0]][-1:]
 
 
+def _with_continuations(region: Element, held: list[tuple[Element, int]], least: float) -> list[tuple[int, int]]:
+    """An article that adverts interrupt goes on in elements that look like its largest one."""
+    look = attrgetter("tag", "classes", "depth")
+    alike = ((part, share) for part, share in held if look(part) == look(region))
+    return [(part.first, part.stop) for part, share in alike if part.classes or share >= least]
+
+
+def _without_container(held: list[tuple[Element, int]], dense: np.ndarray) -> list[tuple[int, int]]:
+    """The paragraphs on a level with dense ones, and long dense lines. Without paragraphs, all between dense lines."""
+    paragraphs = [(element, share) for element, share in held if element.tag in PARAGRAPHS]
+    if 2 * sum(share for _, share in paragraphs) < dense.sum():
+        first, last = np.flatnonzero(dense)[[0, -1]]
+        return [(first, last + 1)]
+    depths = {element.depth for element, share in paragraphs if share}
+    long_lines = [(line, line + 1) for line in np.flatnonzero(dense >= PART_SHARE * dense.max())]
+    return sorted([*long_lines, *((element.first, element.stop) for element, _ in paragraphs if element.depth in depths)])
+
+
 def _sums(elements: list[Element], values: np.ndarray) -> list[int]:
     before = [0, *np.cumsum(values).tolist()]
     return [before[element.stop] - before[element.first] for element in elements]
