@@ -5,22 +5,22 @@ is a join of the values to the edges and an aggregation, so it works for any num
 Moves are given as ``source``, ``target`` and ``weight``, with one row per distinct pair.
 """
 
+from math import ceil
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.frames import constant_table
 from millrace.operators.columns import stack
-from millrace.operators.skew import CrowdedKeys, crowded_keys, salted_join
+from millrace.operators.skew import SALT, CrowdedKeys, crowded_keys, salted_join
 from millrace.storage.scratch import materialize
 
 STEPS_PER_CYCLE = 10
-MAX_CYCLES = 200
-# A chain with at most this many distinct moves is solved directly, as one dense system.
-MAX_DIRECT_MOVES = 2_000
+EDGES_PER_TASK = 2_000_000
 
 
-def page_rank(nodes: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(nodes: DataFrame, moves: DataFrame, damping: float = 0.85, **iteration) -> DataFrame:
     """Each ``node`` with its long-run ``score``. Scores sum to 1.
 
     With chance ``damping`` the walk follows a move, chosen by weight. Otherwise, and always from a
@@ -28,11 +28,11 @@ def page_rank(nodes: DataFrame, moves: DataFrame, damping: float = 0.85, toleran
     scores, and a single division at the end takes the place of a sum over all nodes in every step.
     """
     flows = _with_shares(moves).selectExpr("source AS giver", "target AS taker", f"{damping}D * share AS factor")
-    visits = solve_fixed_point(nodes.selectExpr("node", "1D AS base"), flows, tolerance)
+    visits = solve_fixed_point(nodes.selectExpr("node", "1D AS base"), flows, **iteration)
     return visits.select("node", (F.col("value") / visits.agg(F.sum("value")).scalar()).alias("score"))
 
 
-def hitting_chance(moves: DataFrame, goal, dead_end, tolerance: float = 1e-12) -> DataFrame:
+def hitting_chance(moves: DataFrame, goal, dead_end, tolerance: float = 1e-12, **iteration) -> DataFrame:
     """Each ``node`` with the ``chance`` that a walk from it reaches ``goal`` before ``dead_end``.
 
     Nodes that have no row cannot reach the goal.
@@ -40,38 +40,43 @@ def hitting_chance(moves: DataFrame, goal, dead_end, tolerance: float = 1e-12) -
     spark, node_type = moves.sparkSession, dict(moves.dtypes)["source"]
     # Staying in place only delays a walk, so leaving those moves out changes no chance.
     onward = moves.where((F.col("source") != F.col("target")) & ~F.col("source").isin(goal, dead_end))
-    few = onward.select("source", "target", "weight").take(MAX_DIRECT_MOVES + 1)
-    if len(few) <= MAX_DIRECT_MOVES:
-        return constant_table(spark, _solve_chain(few, goal), f"node {node_type}, chance double")
     reached = constant_table(spark, [(goal, 1.0)], f"node {node_type}, base double")
     nodes = stack(reached, onward.selectExpr("source AS node", "0D AS base").distinct())
     flows = _with_shares(onward).selectExpr("target AS giver", "source AS taker", "share AS factor")
-    return solve_fixed_point(nodes, flows, tolerance).selectExpr("node", "least(greatest(value, 0), 1) AS chance")
+    chances = solve_fixed_point(nodes, flows, tolerance, **iteration)
+    return chances.selectExpr("node", "least(greatest(value, 0), 1) AS chance")
 
 
-def solve_fixed_point(nodes: DataFrame, flows: DataFrame, tolerance: float) -> DataFrame:
+def solve_fixed_point(nodes: DataFrame, flows: DataFrame, tolerance: float = 1e-9, max_steps: int = 2_000) -> DataFrame:
     """The ``value`` of each ``node`` that equals its ``base`` plus ``factor`` times each giver's value.
 
     ``flows`` has ``giver``, ``taker`` and ``factor``. Plain iteration crawls wherever a few nodes
     lead only to each other. So it runs in cycles, each ending in the mix of its steps that leaves
     the least change (reduced rank extrapolation). Finding that mix takes one small aggregate.
     Iteration ends when a further step would change no value by more than ``tolerance`` of it.
+    Rather than return rougher values after ``max_steps``, it raises an error.
     """
     # A node's row to itself brings its base into every step, and carries its earlier values along.
     edges = materialize(stack(flows, nodes.selectExpr("node AS giver", "node AS taker", "base")))
     hubs = crowded_keys(edges, ["giver"])
-    edges = materialize(hubs.salt(edges)) if hubs.pieces else edges
+    # Cached in the layout that the join needs, the edges are shuffled and sorted once for all steps.
+    layout = ["giver", SALT] if hubs.pieces else ["giver"]
+    tasks = max(ceil(edges.count() / EDGES_PER_TASK), 1)
+    edges = hubs.salt(edges).repartition(tasks, *layout).sortWithinPartitions(*layout).persist()
     values = nodes.selectExpr("node", "base AS x0")
-    for _ in range(MAX_CYCLES):
-        for step in range(STEPS_PER_CYCLE):
-            values = _advance(values, edges, hubs, step)
-        values = materialize(values)
-        weights, change = _best_mix(values)
-        mix = " + ".join(f"{weight!r}D * x{step}" for step, weight in enumerate(weights, 1))
-        values = values.selectExpr("node", f"{mix} AS x0")
-        if change <= tolerance:
-            return values.toDF("node", "value")
-    raise RuntimeError(f"No convergence within {MAX_CYCLES * STEPS_PER_CYCLE} steps")
+    try:
+        for _ in range(ceil(max_steps / STEPS_PER_CYCLE)):
+            for step in range(STEPS_PER_CYCLE):
+                values = _advance(values, edges, hubs, step)
+            values = materialize(values)
+            weights, change = _best_mix(values)
+            mix = " + ".join(f"{weight!r}D * x{step}" for step, weight in enumerate(weights, 1))
+            values = values.selectExpr("node", f"{mix} AS x0")
+            if change <= tolerance:
+                return values.toDF("node", "value")
+    finally:
+        edges.unpersist()
+    raise RuntimeError(f"No convergence within {max_steps} steps")
 
 
 def _with_shares(moves: DataFrame) -> DataFrame:
@@ -102,18 +107,3 @@ def _best_mix(values: DataFrame) -> tuple[list[float], float]:
     angles = products / np.outer(sizes, sizes) + 1e-12 * np.eye(steps)
     weights = np.linalg.solve(angles, 1 / sizes) / sizes
     return (weights / weights.sum()).tolist(), float(weights.sum() ** -0.5)
-
-
-def _solve_chain(moves: list, goal) -> list[tuple]:
-    """The exact chances of a small chain, for the nodes from which the goal can be reached."""
-    place = {goal: 0}
-    while found := {source for source, target, _ in moves if target in place and source not in place}:
-        place.update({node: number for number, node in enumerate(sorted(found), len(place))})
-    system = np.zeros((len(place), len(place)))
-    for source, target, weight in moves:
-        if source in place:
-            system[place[source], place[source]] += weight
-            if target in place:
-                system[place[source], place[target]] -= weight
-    chances = np.linalg.solve(system[1:, 1:], -system[1:, 0]).clip(0, 1)
-    return list(zip(place, [1.0, *chances.tolist()]))

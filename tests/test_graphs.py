@@ -51,10 +51,13 @@ def test_page_scores(spark, data_dir):
     assert_rows(page_visit_rank(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("tables", "direct_limit"), [("sample_data", 2_000), ("odd_data", 2_000), ("odd_data", 0)])
-def test_conversion_chances_solved_directly_and_by_iteration(spark, request, monkeypatch, tables, direct_limit):
-    monkeypatch.setattr(walks, "MAX_DIRECT_MOVES", direct_limit)
-    data_dir = request.getfixturevalue(tables)
+def test_an_iteration_that_runs_out_of_steps_says_so(table):
+    ring = table("source int, target int, weight int", *((node, node + 1, 1) for node in range(50)))
+    with pytest.raises(RuntimeError, match="within 10 steps"):
+        walks.hitting_chance(ring, goal=50, dead_end=-1, max_steps=10)
+
+
+def test_conversion_chances(spark, data_dir):
     rows = brute_force.read_rows(data_dir, "lead_reports")
     pulls = [
         {row["lead_id"]: row["status"] for row in rows if row["pulled_at"] == time and row["status"] is not None}
