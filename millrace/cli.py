@@ -121,6 +121,8 @@ def _convert(spark: SparkSession, parameter: inspect.Parameter, value) -> object
         return kind.fromisoformat(str(value))
     if kind is Sequence and isinstance(value, str):
         return [get_args(declared)[0](item) for item in value.split(",")]
+    if kind is bool and isinstance(value, str):
+        return {"true": True, "false": False}[value.lower()]
     return int(value) if kind is int else value
 
 

@@ -1,5 +1,7 @@
 """Refer to columns whose names come from outside and may hold dots, spaces or backticks."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,13 @@ def quoted(name: str) -> str:
 def as_column(column: Column | str) -> Column:
     """The column with exactly this name, or the given expression unchanged."""
     return F.col(quoted(column)) if isinstance(column, str) else column
+
+
+def storable_names(names: Iterable[str]) -> list[str]:
+    """The names as one table can have them. Spark ignores case, so a name that is taken gets ``_`` appended."""
+    taken: dict[str, str] = {}
+    for name in names:
+        while not name or name.lower() in taken:
+            name += "_"
+        taken[name.lower()] = name
+    return list(taken.values())

@@ -18,12 +18,13 @@ def as_of_join(rows: DataFrame, marks: DataFrame, keys: Sequence[str], row_time:
     match nothing. No pairs are formed: both tables are laid on one timeline per key, along which
     the latest mark is carried forward.
     """
-    mark = F.struct(mark_time, *other_columns(marks, [*keys, mark_time])).alias("_mark")
+    mark = F.max(F.struct(mark_time, *other_columns(marks, [*keys, mark_time]))).alias("_mark")
     row = F.struct(*other_columns(rows, keys)).alias("_row")
+    # A time keeps one mark, which has no number and so comes first. Numbers let equal rows span several tasks.
     timeline = stack(
-        marks.dropna(subset=[*keys, mark_time]).select(*keys, F.col(mark_time).alias("_at"), mark),
-        rows.select(*keys, F.col(row_time).alias("_at"), row),
+        marks.dropna(subset=[*keys, mark_time]).groupBy(*keys, F.col(mark_time).alias("_at")).agg(mark),
+        rows.select(*keys, F.col(row_time).alias("_at"), row, F.monotonically_increasing_id().alias("_row_no")),
     )
-    timeline = materialize(timeline).withColumn("_is_row", F.isnotnull("_row"))
-    swept = greatest_before(timeline, crowded_keys(timeline, keys), ["_at", "_is_row"], "_mark", "_latest")
-    return swept.where("_is_row").select(*keys, "_row.*", "_latest").select(*rows.columns, "_latest.*")
+    timeline = materialize(timeline)
+    swept = greatest_before(timeline, crowded_keys(timeline, keys), ["_at", "_row_no"], "_mark", "_latest")
+    return swept.where("_row_no IS NOT NULL").select(*keys, "_row.*", "_latest").select(*rows.columns, "_latest.*")

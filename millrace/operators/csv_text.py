@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
-from millrace.functions.names import as_column, quoted
+from millrace.functions.names import as_column, quoted, storable_names
 from millrace.functions.text import read_as
 from millrace.operators.columns import other_columns
 
@@ -102,6 +102,25 @@ def infer_types(documents: DataFrame) -> DataFrame:
     )
 
 
+def text_table(documents: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The records alone, with a column of text for each exact name, under its ``storable_names`` spelling."""
+    records = _records(documents, F.array(*(F.array_position("header", name) for name in names)))
+    texts = (F.col("_values")[place].alias(name) for place, name in enumerate(storable_names(names)))
+    return records.where("record_no IS NOT NULL").select(*texts)
+
+
+def with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Give each column of text the narrowest type that reads all of its values. ``texts`` is read twice."""
+
+    def inferred(name: str) -> Column:
+        text = as_column(name)
+        fits = (F.bool_and(F.when(text.isNotNull(), read_as(text, kind).isNotNull())) for kind in INFERRED_TYPES)
+        return F.array_position(F.array(*fits, F.lit(True)), True)
+
+    types = ((*INFERRED_TYPES, StringType())[place - 1] for place in texts.agg(*map(inferred, texts.columns)).first())
+    return texts.select(*(read_as(name, data_type).alias(name) for name, data_type in zip(texts.columns, types)))
+
+
 def _all_but(frame: DataFrame, names: Sequence[str]) -> list[str]:
     return [quoted(name) for name in other_columns(frame, names)]
 

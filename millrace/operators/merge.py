@@ -1,7 +1,7 @@
 """Merge incoming rows into a stored table, on keys where null equals null.
 
-Only keys are joined. When Spark can see that the incoming rows are few, as it can when they are
-read from files, it broadcasts their keys, and the stored table is scanned but never shuffled.
+To find the stored rows of incoming keys, the stored table is scanned through a Bloom filter of those
+keys. So what is shuffled follows the incoming rows, even if they are too many to broadcast.
 """
 
 from collections.abc import Sequence
@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.names import quoted
-from millrace.operators.columns import pick
+from millrace.operators.columns import conform, pick
 from millrace.operators.joins import lookup
 
+# The filter has at most this many 64-bit words. With 10 million keys it lets 5 percent of other rows through.
+FILTER_WORDS = 1 << 20
+
 
 def upsert(
     stored: DataFrame | None, incoming: DataFrame, keys: Sequence[str], deleted: Column | None = None
@@ -27,11 +30,24 @@ def upsert(
     return lookup(stored, pick(incoming, keys), keys, "left_anti").unionByName(written)
 
 
+def stored_like(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key some incoming row has. ``incoming`` should be cheap to read twice."""
+    return lookup(_prefiltered(stored, incoming, keys), pick(incoming, keys).distinct(), keys, "left_semi")
+
+
 def not_yet_stored(incoming: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key the stored table does not hold. Stored keys may repeat at will."""
     if stored is None:
         return incoming
-    # As one struct, keys compare null-safely and both joins reuse the shuffle that removes the repeats.
-    key = F.struct(*map(quoted, keys)).alias("_key")
-    known = stored.select(key).distinct().join(incoming.select(key), "_key", "left_semi")
-    return incoming.select("*", key).join(known, "_key", "left_anti").drop("_key")
+    return lookup(incoming, _prefiltered(pick(stored, keys), incoming, keys).distinct(), keys, "left_anti")
+
+
+def _prefiltered(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A key's hash picks one word of the filter, and three bits in it."""
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    word = F.expr(f"pmod({key_hash}, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (40, 46, 52)))
+    alike = conform(incoming, pick(stored, keys).schema)
+    words = alike.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return stored.join(F.broadcast(words), may_match, "left_semi")

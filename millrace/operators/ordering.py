@@ -1,24 +1,23 @@
 """Work that follows an order over many rows, without bringing them into one task.
 
 Rows are split into ranges of the order, of about equal size. Each range is handled on its own, and
-then corrected by a summary of the ranges before it. Only those summaries, one per range, are ever
-collected or broadcast.
+then corrected by a summary of the ranges before it. Only those summaries, one per range, ever
+meet in one task or are broadcast. There are at most as many ranges as the session has shuffle partitions.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.frames import constant_table
 from millrace.functions.names import as_column, quoted
 from millrace.operators.joins import lookup
 from millrace.operators.skew import CrowdedKeys
 from millrace.storage.scratch import materialize
 
-# Spark numbers part files with five digits, so more files would not sort by name.
-MAX_FILES = 100_000
+FILE_GROUP = "file_group"
+# Spark pads the numbers of part files to five digits, so they sort by name only within such a group.
+FILES_PER_GROUP = 100_000
 
 
 def greatest_before(frame: DataFrame, crowded: CrowdedKeys, order: Sequence[str], value: str, name: str) -> DataFrame:
@@ -65,24 +64,26 @@ def running_total(frame: DataFrame, group: Sequence[str], order: Sequence[str],
 
 
 def in_total_order(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort for a write, so that the files hold the rows in order when read by name."""
-    return _with_origin(frame).orderBy(*map(as_column, order), "_origin").drop("_origin")
+    """Sort for a write that is partitioned by the added ``FILE_GROUP``. Its files then hold the rows in path order."""
+    order = [as_column(column) for column in order]
+    group = F.format_string("%05d", F.floor(F.spark_partition_id() / FILES_PER_GROUP))
+    ranged = _with_origin(frame).repartitionByRange(*order, "_origin").drop("_origin")
+    return ranged.withColumn(FILE_GROUP, group).sortWithinPartitions(FILE_GROUP, *order)
 
 
 def number_stored_rows(stored: DataFrame, name: str = "row_no") -> DataFrame:
-    """Put before each row of a Parquet scan its place from 1, when the files are read in name order."""
+    """Put before each row its place from 1, in the scan of a sorted Parquet write with a file for each range."""
     rows = stored.selectExpr(f"_metadata.row_index + 1 AS {quoted(name)}", "*", "_metadata.file_name AS _file")
-    sizes = dict(rows.groupBy("_file").count().orderBy("_file").take(MAX_FILES + 1))
-    if len(sizes) > MAX_FILES:
-        raise ValueError(f"A total order can be spread over at most {MAX_FILES} files")
-    starts = zip(sizes, accumulate(sizes.values(), initial=0))
-    offsets = F.broadcast(constant_table(stored.sparkSession, starts, "_file string, _offset bigint"))
-    return rows.join(offsets, "_file").withColumn(name, as_column(name) + F.col("_offset")).drop("_file", "_offset")
+    earlier = Window.orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_file").count().select("_file", F.zeroifnull(F.sum("count").over(earlier)).alias("_offset"))
+    numbered = rows.join(F.broadcast(offsets), "_file").withColumn(name, as_column(name) + F.col("_offset"))
+    return numbered.drop("_file", "_offset")
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str = "row_no") -> DataFrame:
     """Number all rows 1..N in an order, with one shuffle."""
-    return number_stored_rows(materialize(in_total_order(frame, order)), name)
+    ordered = _with_origin(frame).orderBy(*map(as_column, order), "_origin").drop("_origin")
+    return number_stored_rows(materialize(ordered), name)
 
 
 def top_rows(frame: DataFrame, order: Sequence[Column | str], count: int, name: str = "row_no") -> DataFrame:

@@ -1,52 +1,50 @@
 """Tables that hold the rows of successive runs, told apart by a load number, date or time."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.names import as_column
 from millrace.functions.times import time_literal
+from millrace.operators.columns import pick
+from millrace.operators.skew import salted_join
 from millrace.storage.scratch import materialize
 
-MAX_RUNS = 100_000
-MAX_RESCANS = 3
+RUN_NO, NEXT_RUN = "_run_no", "_next_run"
 
 
-def list_runs(frame: DataFrame, column: str) -> list:
-    """The column's distinct values, oldest first: one per run, however large the runs are."""
-    runs = [row[0] for row in frame.select(as_column(column)).distinct().orderBy(1).take(MAX_RUNS + 1)]
-    if len(runs) > MAX_RUNS:
-        raise ValueError(f"{column} has more than {MAX_RUNS} values, so it does not name runs")
-    if None in runs:
-        raise ValueError(f"{column} is null in some rows, which therefore belong to no run")
-    return runs
+def run_calendar(frame: DataFrame, column: str) -> DataFrame:
+    """One row for each of the column's values, with its ``RUN_NO`` from 1 and the ``NEXT_RUN``, if there is one.
 
+    The calendar is stored, so Spark joins it by its true size. A null value belongs to no run, and is an error.
+    """
+    run = as_column(column)
+    checked = F.coalesce(run, F.raise_error(f"{column} is null in some rows, which therefore belong to no run"))
+    in_order = Window.orderBy(run)
+    numbers = F.row_number().over(in_order).alias(RUN_NO), F.lead(run).over(in_order).alias(NEXT_RUN)
+    return materialize(frame.select(checked.alias(column)).distinct().select(run, *numbers))
 
-def run_literal(run) -> Column:
-    """One value of ``list_runs`` as a constant."""
-    return time_literal(run) if isinstance(run, datetime) else F.lit(run)
 
+def with_calendar(frame: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add to each row the columns that the calendar has for its run."""
+    return salted_join(frame, calendar, calendar.columns[:1])
 
-def run_calendar(frame: DataFrame, column: str, runs: Sequence | None = None) -> Column:
-    """The runs as a constant array, in which a row can look up the run before or after its own."""
-    runs = list_runs(frame, column) if runs is None else runs
-    return F.array(*map(run_literal, runs)).cast(f"array<{dict(frame.dtypes)[column]}>")
 
+def latest_runs(frame: DataFrame, column: str, count: int) -> list:
+    """The column's last ``count`` values, oldest first."""
+    return sorted(row[0] for row in frame.select(as_column(column)).distinct().orderBy(as_column(column).desc()).take(count))
 
-def each_run(frame: DataFrame, column: str) -> Iterator[tuple]:
-    """``(run, its rows)`` for each run, oldest first.
 
-    Picking out one run can take a scan of the whole table. So unless the runs are very few, one
-    pass first sorts the rows into a folder per run.
-    """
-    runs = list_runs(frame, column)
-    if len(runs) <= MAX_RESCANS:
-        for run in runs:
-            yield run, frame.where(as_column(column) == run_literal(run))
-        return
-    numbered = frame.withColumn("_run", F.array_position(run_calendar(frame, column, runs), as_column(column)))
-    folders = materialize(numbered, partition_by="_run")
-    for number, run in enumerate(runs, 1):
-        yield run, folders.where(F.col("_run") == number).drop("_run")
+def run_literal(run) -> Column:
+    """A run as a constant."""
+    return time_literal(run) if isinstance(run, datetime) else F.lit(run)
+
+
+def each_run(frame: DataFrame, column: str) -> Iterator[tuple]:
+    """``(run, its rows)`` for each run, oldest first. One pass sorts the rows into a folder per run."""
+    calendar = run_calendar(frame, column)
+    folders = materialize(with_calendar(frame, calendar.drop(NEXT_RUN)), partition_by=RUN_NO)
+    for run, number, _ in calendar.coalesce(1).sortWithinPartitions(RUN_NO).toLocalIterator():
+        yield run, pick(folders.where(F.col(RUN_NO) == number), frame.columns)

@@ -23,6 +23,7 @@ from millrace.plans.claims.subsets import LARGE_ABOVE, claim_subsets
 from millrace.sinks.fanout import write_together
 from millrace.sources.mail import unread_mail
 from millrace.sources.tables import load_table
+from millrace.storage.keyed import KeyedTable
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.tables import VersionedTable
 
@@ -122,7 +123,7 @@ def route_claim_subsets(
 
 def upsert_latest_claims(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored table of every claim's current state, brought up to date load by load."""
-    table = VersionedTable(spark, output_dir or scratch_folder(spark, "claims"), "current_claims")
+    table = KeyedTable(spark, output_dir or scratch_folder(spark, "claims"), "current_claims", CLAIM_KEY)
     return update_current_claims(_master(spark, data_dir), table)
 
 

@@ -50,10 +50,12 @@ FROM claims ANTI JOIN policies USING (policy_number) GROUP BY policy_number
 
 CLAIM_BROKER_CONFLICTS = f"""
 WITH {_INPUTS}
-SELECT policy_number, broker_id, broker_id_of_policy, count(*) AS row_count, max(date_loaded) AS last_loaded
+SELECT policy_number, broker_id, broker_id_of_policy, count(*) AS row_count, max(date_loaded) AS last_loaded,
+    is_ambiguous
 FROM claims JOIN (
-    SELECT policy_number, any_value(broker_id) AS broker_id_of_policy FROM policies
-    GROUP BY policy_number HAVING count(DISTINCT broker_id) = 1
+    SELECT policy_number, broker_id AS broker_id_of_policy,
+        count(*) OVER (PARTITION BY policy_number) > 1 AS is_ambiguous
+    FROM policies WHERE broker_id IS NOT NULL GROUP BY policy_number, broker_id
 ) USING (policy_number)
 WHERE broker_id <> broker_id_of_policy GROUP BY ALL
 """

@@ -7,10 +7,11 @@ from millrace.functions.times import since_epoch
 from millrace.operators.changes import accepted_rows, field_changes, key_violations, validity_history
 from millrace.operators.columns import mask_columns, stack
 from millrace.operators.profile import profile
-from millrace.operators.runs import each_run, list_runs
+from millrace.operators.runs import each_run
 from millrace.plans.customers.accounts import PERSONAL_COLUMNS
 from millrace.plans.customers.snapshots import CUSTOMER_KEY, TAKEN_AT, change_log, latest_changes, update_replica
 from millrace.sources.tables import load_table
+from millrace.storage.keyed import KeyedTable
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.tables import VersionedTable
 
@@ -57,19 +58,19 @@ def masked_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every updated field of every customer, with its old and its new value."""
     snapshots = _snapshots(spark, data_dir)
-    changes = field_changes(accepted_rows(snapshots, _ROW_KEY), CUSTOMER_KEY, TAKEN_AT, list_runs(snapshots, TAKEN_AT))
+    changes = field_changes(accepted_rows(snapshots, _ROW_KEY), CUSTOMER_KEY, TAKEN_AT, runs=snapshots)
     return changes.withColumnRenamed(TAKEN_AT, "changed_at")
 
 
 def customer_validity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every customer, with the period in which it held."""
     snapshots = _snapshots(spark, data_dir)
-    return validity_history(accepted_rows(snapshots, _ROW_KEY), CUSTOMER_KEY, TAKEN_AT, list_runs(snapshots, TAKEN_AT))
+    return validity_history(accepted_rows(snapshots, _ROW_KEY), CUSTOMER_KEY, TAKEN_AT, runs=snapshots)
 
 
 def apply_changes_to_replica(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A stored replica of the customer table, kept current through each run's changes alone."""
-    replica = VersionedTable(spark, output_dir or scratch_folder(spark, "customers"), "customer_replica")
+    replica = KeyedTable(spark, output_dir or scratch_folder(spark, "customers"), "customer_replica", CUSTOMER_KEY)
     return update_replica(_snapshots(spark, data_dir), replica)
 
 

@@ -23,10 +23,6 @@ JOIN calendar ON calendar.step = coalesce(newer.step, older.step + 1) AND calend
 GROUP BY ALL
 """
 
-DATABASE_APPEND_LOADS = """
-SELECT first_name, last_name, company_name, email, city, web, deal_value, load_no FROM customer_leads
-"""
-
 TOP_LEADS_PREVIEW = """
 SELECT (row_number() OVER (ORDER BY deal_value DESC, email, last_name, first_name, company_name))::INTEGER AS row_no,
     deal_value, email, last_name, first_name, company_name

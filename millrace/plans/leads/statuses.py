@@ -1,12 +1,9 @@
 """How leads move between statuses, from full pulls of a report that lists each lead once."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.changes import successive_pairs
-from millrace.operators.runs import list_runs, run_literal
 from millrace.operators.walks import hitting_chance
 from millrace.storage.scratch import materialize
 
@@ -16,8 +13,7 @@ WON, LOST = "Converted", "Lost"
 
 def count_transitions(reports: DataFrame) -> DataFrame:
     """Per pull after the first, the leads that were added, removed, stayed or moved, by old and new status."""
-    pulls = list_runs(reports, PULLED_AT)
-    later = _follow_leads(reports, pulls).where(F.col(PULLED_AT) > run_literal(min(pulls, default=None)))
+    later = _follow_leads(reports).where(F.col(PULLED_AT) > reports.agg(F.min(PULLED_AT)).scalar())
     movements = later.selectExpr(
         PULLED_AT,
         """CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed'
@@ -30,7 +26,7 @@ def count_transitions(reports: DataFrame) -> DataFrame:
 
 def conversion_chances(reports: DataFrame) -> DataFrame:
     """Per status, the chance of being converted before being lost, if leads go on moving as observed."""
-    steps = _follow_leads(reports, list_runs(reports, PULLED_AT))
+    steps = _follow_leads(reports)
     pairs = materialize(steps.groupBy("before.status", "after.status").count().toDF("source", "target", "weight"))
     ends = pairs.selectExpr("stack(2, source, IF(target IS NULL, 0, weight), target, 0L) AS (status, moves)")
     statuses = ends.dropna().groupBy("status").agg(F.sum("moves").alias("move_count"))
@@ -38,5 +34,5 @@ def conversion_chances(reports: DataFrame) -> DataFrame:
     return statuses.join(chances, "status", "left").fillna({"conversion_chance": 0.0})
 
 
-def _follow_leads(reports: DataFrame, pulls: list[datetime]) -> DataFrame:
-    return successive_pairs(reports.select("lead_id", PULLED_AT, "status"), ["lead_id"], PULLED_AT, pulls)
+def _follow_leads(reports: DataFrame) -> DataFrame:
+    return successive_pairs(reports.select("lead_id", PULLED_AT, "status"), ["lead_id"], PULLED_AT)

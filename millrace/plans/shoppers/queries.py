@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.times import time_literal
 from millrace.operators.columns import stack
 from millrace.operators.dedup import first_per_key
-from millrace.operators.ordering import in_total_order, number_stored_rows
+from millrace.operators.ordering import FILE_GROUP, in_total_order, number_stored_rows
 from millrace.operators.profile import with_provenance
 from millrace.operators.sessions import compare_gaps, number_sessions, tag_events
 from millrace.operators.sketches import rolling_distinct
@@ -53,10 +54,15 @@ def session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_sessions(_events(spark, data_dir))
 
 
-def session_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered session table, rebuilt in one pass from the history and all archived log lines."""
-    logged = log_events(load_table(spark, data_dir, "activity_logs")).select(*EVENT_COLUMNS)
-    return number_and_measure_sessions(stack(_events(spark, data_dir), logged))
+def session_metrics_backfill(
+    spark: SparkSession, data_dir: str, modified_after: datetime = datetime(2025, 1, 1)
+) -> DataFrame:
+    """The published session table, rebuilt in one pass from the history and the archived log lines.
+
+    As in ``publish_sessions``, the history holds the files up to ``modified_after``, which are left out.
+    """
+    lines = load_table(spark, data_dir, "activity_logs").where(F.col("file_modified") > time_literal(modified_after))
+    return number_and_measure_sessions(stack(_events(spark, data_dir), log_events(lines).select(*EVENT_COLUMNS)))
 
 
 def session_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +120,9 @@ def sorted_event_export(spark: SparkSession, data_dir: str, output_dir: str | No
     """Export the history in one total order by shopper and time, and read it back with row numbers."""
     order = ["user_id", "event_time", "event_id", "user_action", "loaded_at"]
     ordered = in_total_order(_history(spark, data_dir), order)
-    path = export(ordered, output_dir or scratch_folder(spark, "events"), "sorted_events", "parquet")
-    return number_stored_rows(read_files(spark, path, "parquet", ordered.schema))
+    folder = output_dir or scratch_folder(spark, "events")
+    path = export(ordered, folder, "sorted_events", "parquet", partition_by=FILE_GROUP)
+    return number_stored_rows(read_files(spark, path, "parquet", ordered.schema)).drop(FILE_GROUP)
 
 
 def stamped_event_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Group shoppers by how active they are and how much they cart and buy."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -8,11 +10,12 @@ from pyspark.sql import functions as F
 from millrace.plans.shoppers.sessions import IS_PURCHASE
 from millrace.storage.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 TRAITS = ("log10(event_count)", "cart_share", "purchase_share")
 # K-means can settle on a poor grouping. It starts over while more than this share of the variance
 # is left within the segments.
 ACCEPTED_VARIANCE = 0.45
-MAX_STARTS = 8
 
 
 def shopper_traits(events: DataFrame) -> DataFrame:
@@ -25,8 +28,11 @@ def shopper_traits(events: DataFrame) -> DataFrame:
     )
 
 
-def segment_shoppers(events: DataFrame, segments: int = 4) -> DataFrame:
-    """Each shopper's traits and ``segment``, by k-means. Segments are numbered from the least active."""
+def segment_shoppers(events: DataFrame, segments: int = 4, max_starts: int = 8) -> DataFrame:
+    """Each shopper's traits and ``segment``, by k-means. Segments are numbered from the least active.
+
+    If none of ``max_starts`` groupings is as tight as ``ACCEPTED_VARIANCE``, the best one comes with a warning.
+    """
     shoppers = materialize(shopper_traits(events))
     moments = (f"array(avg({trait}), stddev_pop({trait}))" for trait in TRAITS)
     count, *moments = shoppers.selectExpr("count(*)", *moments).first()
@@ -37,17 +43,19 @@ def segment_shoppers(events: DataFrame, segments: int = 4) -> DataFrame:
     # Most shoppers share their point with many others, so k-means iterates over far fewer rows.
     points = shoppers.groupBy(F.array(*scaled).alias("point")).count()
     points = materialize(points).withColumn("point", array_to_vector("point"))
-    model = _best_of_several(points, segments, ACCEPTED_VARIANCE * count * len(scaled))
+    model = _best_of_several(points, segments, count * len(scaled), max_starts)
     return shoppers.withColumn("segment", _nearest(scaled, sorted(c.tolist() for c in model.clusterCenters())))
 
 
-def _best_of_several(points: DataFrame, segments: int, accepted_cost: float) -> KMeansModel:
-    models = []
-    for seed in range(MAX_STARTS):
-        models.append(KMeans(k=segments, seed=seed, tol=0.01, featuresCol="point", weightCol="count").fit(points))
-        if models[-1].summary.trainingCost <= accepted_cost:
-            break
-    return min(models, key=lambda model: model.summary.trainingCost)
+def _best_of_several(points: DataFrame, segments: int, variance: float, starts: int) -> KMeansModel:
+    models = {}
+    for seed in range(starts):
+        model = KMeans(k=segments, seed=seed, tol=0.01, featuresCol="point", weightCol="count").fit(points)
+        models[model.summary.trainingCost / variance] = model
+        if min(models) <= ACCEPTED_VARIANCE:
+            return model
+    logger.warning("The segments are loose: the best of %s starts leaves %.2f of the variance", starts, min(models))
+    return models[min(models)]
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:

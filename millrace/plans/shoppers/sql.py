@@ -62,7 +62,7 @@ SESSION_METRICS = f"WITH {_SESSIONS} SELECT * EXCLUDE (first_purchase_at, steps)
 
 SESSION_METRICS_BACKFILL = f"""
 WITH {PARSED_LINES},
-all_events AS (FROM event_history UNION ALL BY NAME FROM parsed),
+all_events AS (FROM event_history UNION ALL BY NAME FROM parsed WHERE file_modified > TIMESTAMP '2025-01-01'),
 {measured_sessions("all_events")}
 SELECT row_number() OVER (ORDER BY user_id, session_seq) AS session, user_id, COLUMNS('^count_of_'),
     time_to_purchase, total_session_time

@@ -7,6 +7,7 @@ from millrace.plans.trips.metrics import daily_metrics, duration_quantiles
 from millrace.plans.trips.weather import (
     in_report_units,
     latest_days,
+    newest_days,
     payload_days,
     update_daily_weather,
     usable_payloads,
@@ -31,7 +32,7 @@ def daily_trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_trips_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily metrics of all trips, of any year, beside the latest known weather of each day."""
-    weather = in_report_units(latest_days(_payloads(spark, data_dir)))
+    weather = in_report_units(newest_days(_payloads(spark, data_dir)))
     return with_weather(daily_metrics(_trips(spark, data_dir)), weather)
 
 

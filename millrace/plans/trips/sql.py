@@ -44,7 +44,7 @@ DAILY_TRIP_METRICS = daily_metrics_of("taxi_trips")
 DAILY_TRIPS_WITH_WEATHER = f"""
 WITH {WEATHER_DAYS}
 SELECT * EXCLUDE (date, fetched_at) FROM ({DAILY_TRIP_METRICS})
-LEFT JOIN (FROM report_days WHERE fetched_at = (SELECT max(fetched_at) FROM usable)) ON date = pickup_day
+LEFT JOIN (FROM report_days QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY date)) ON date = pickup_day
 """
 
 WEATHER_PAYLOAD_ROWS = f"WITH {WEATHER_DAYS} FROM payload_days"

@@ -43,6 +43,12 @@ def latest_days(payloads: DataFrame, as_of: date | None = None) -> DataFrame:
     return payload_days(latest).withColumn("date", valid_date("time"))
 
 
+def newest_days(payloads: DataFrame) -> DataFrame:
+    """Every day that any usable payload lists, as the latest payload that lists it has it."""
+    days = payload_days(usable_payloads(payloads))
+    return days.groupBy("time").agg(F.max_by(F.struct(*days.columns), "fetched_at").alias("newest")).select("newest.*")
+
+
 def in_report_units(days: DataFrame) -> DataFrame:
     """The measures under the report's names, with sunshine in hours to three significant figures."""
     return days.select(

@@ -1,16 +1,16 @@
 """Read landed CSV, JSON and Parquet files."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
+from urllib.parse import unquote
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.frames import as_schema, empty_table
 from millrace.functions.times import EPOCH, time_literal
-from millrace.operators.columns import require_columns
+from millrace.operators.columns import require_columns, stack
 from millrace.storage.formats import FORMATS
 from millrace.storage.paths import matching_paths
 
@@ -32,14 +32,28 @@ def read_files(
 ) -> DataFrame:
     """Read ``csv``, ``jsonl`` or ``parquet`` files. Without a schema, an extra pass infers one.
 
-    CSV fields may hold line breaks, which costs one task per file. Pass ``multiLine=False`` to
-    split very large files that have none. Records may end in LF or CRLF. In files of the second
-    kind, a CRLF inside a field is read as LF, unless ``lineSep`` is set to CRLF.
+    CSV fields may hold line breaks, which costs one task per file and a pass to find how each file ends
+    its records. Pass ``multiLine=False`` to split very large files that have none.
     """
     chosen = FORMATS[file_format]
-    reader = spark.read.format(chosen.source).options(**chosen.read_options)
-    reader = reader.option("inferSchema", True) if schema is None else reader.schema(schema)
-    return reader.options(**{name: value for name, value in options.items() if value is not None}).load(path)
+    given = {name: value for name, value in options.items() if value is not None}
+    options = {**chosen.read_options, "inferSchema": schema is None, **given}
+
+    def load(paths: str | list[str], **more) -> DataFrame:
+        return spark.read.load(paths, chosen.source, schema, **options, **more)
+
+    if str(options.get("multiLine")).lower() != "true" or file_format != "csv" or "lineSep" in options:
+        return load(path)
+    # Left to detect the line end itself, the parser would also rewrite the line breaks inside fields.
+    groups = _files_by_line_end(spark, path)
+    if len(groups) <= 1:
+        return load(path, lineSep=next(iter(groups), "\n"))
+    return stack(*(load(files, lineSep=line_end) for line_end, files in groups.items()))
+
+
+def read_bytes(spark: SparkSession, folder: str, glob: str) -> DataFrame:
+    """The ``path``, ``length`` and ``content`` of each matching file below a folder. Only the last opens it."""
+    return spark.read.load(folder, format="binaryFile", pathGlobFilter=glob, recursiveFileLookup=True)
 
 
 def read_report(
@@ -58,25 +72,6 @@ def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
     return answers.select(file_modified().alias("fetched_at"), F.col("value").alias("payload"))
 
 
-def decode_files(
-    spark: SparkSession, folder: str, glob: str, decode: Callable[[bytes], pd.DataFrame], schema: StructType | str
-) -> DataFrame:
-    """Read a format that Spark has no reader for. Tasks call ``decode`` on the bytes of each file.
-
-    The rows have the columns of ``schema``, followed by their ``file_name``.
-    """
-    schema = as_schema(schema)
-
-    def decode_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for name, content in zip(batch["file_name"], batch["content"]):
-                yield decode(content)[schema.names].assign(file_name=name)
-
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=glob, recursiveFileLookup=True)
-    files = files.select(file_name().alias("file_name"), "content")
-    return files.mapInPandas(decode_all, StructType([*schema, StructField("file_name", StringType())]))
-
-
 def finished_months(run_date: date) -> list[str]:
     """The months of the run's year that are over, as ``yyyy-MM``. January has none."""
     return [f"{run_date.year:04d}-{month:02d}" for month in range(1, run_date.month)]
@@ -91,3 +86,13 @@ def read_monthly_files(
     if not paths:
         return empty_table(spark, schema)
     return spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+
+
+def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files, which Spark lists on the driver anyway, by the end of their first line."""
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    ends = lines.selectExpr("_metadata.file_path", r"endswith(value, '\r') AS is_crlf", "monotonically_increasing_id() AS n")
+    groups: dict[str, list[str]] = {}
+    for file, is_crlf in ends.groupBy("file_path").agg(F.min_by("is_crlf", "n")).collect():
+        groups.setdefault("\r\n" if is_crlf else "\n", []).append(unquote(file))
+    return groups

@@ -9,15 +9,17 @@ from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.text import matches_glob
 from millrace.functions.times import since_epoch
-from millrace.sources.files import file_name
+from millrace.sources.files import file_name, read_bytes
 
 # By default a stream skips files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
+# What stays the same about a file when rotation renumbers it.
+FILE_IDENTITY = ["stem", "modified", "length", "twin_no"]
 
 
 def assign_feeds(lines: DataFrame, feeds: Mapping[str, str]) -> DataFrame:
@@ -40,15 +42,57 @@ def stream_log_lines(
 ) -> DataFrame:
     """The same lines as a stream that delivers each file once, however late it appears.
 
-    Files are remembered by path, so they must arrive whole and keep their names.
+    Files are remembered by path, so they must arrive whole and keep their names. For files that are
+    renamed, see ``list_rotated_files``.
     """
     return _lines(spark.readStream.option("maxFileAge", ANY_FILE_AGE), folder, feeds, modified_after)
 
 
+def list_rotated_files(
+    spark: SparkSession, folder: str, feeds: Mapping[str, str], modified_after: datetime | None = None
+) -> DataFrame:
+    """The present ``path`` and the ``FILE_IDENTITY`` of each file, without opening any.
+
+    The ``stem`` is the path without its last suffix. Files that agree in stem, time and length are
+    told apart by ``twin_no``, counted from the highest suffix, an order that rotation keeps.
+    """
+    files = _changed_after(read_bytes(spark, folder, _any_of(feeds)), modified_after).selectExpr(
+        "_metadata.file_path AS path",
+        r"regexp_replace(_metadata.file_path, '\\.[^./]*$', '') AS stem",
+        "unix_micros(_metadata.file_modification_time) AS modified",
+        "length",
+    )
+    twins = Window.partitionBy("stem", "modified", "length").orderBy(F.length("path").desc(), F.desc("path"))
+    return files.withColumn("twin_no", F.row_number().over(twins))
+
+
+def read_listed_files(folder: str, feeds: Mapping[str, str], files: DataFrame) -> DataFrame:
+    """``read_log_lines`` for some rows of ``list_rotated_files``, with each line's ``FILE_IDENTITY``.
+
+    Files that are older than all the listed ones are not opened.
+    """
+    (oldest,) = files.agg(F.min("modified")).first()
+    lines = files.sparkSession.read.text(folder, pathGlobFilter=_any_of(feeds), recursiveFileLookup=True)
+    recent = lines.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+    named = recent.select(F.col("_metadata.file_path").alias("path"), *_name_and_message())
+    return assign_feeds(named.join(files, "path"), feeds).select("feed", "file_name", "message", *FILE_IDENTITY)
+
+
 def _lines(reader, folder: str, feeds: Mapping[str, str], modified_after: datetime | None) -> DataFrame:
-    lines = reader.text(folder, pathGlobFilter="{" + ",".join(feeds.values()) + "}", recursiveFileLookup=True)
-    if modified_after is not None:
-        limit = F.timestamp_micros(F.lit(since_epoch(modified_after)))
-        lines = lines.where(F.col("_metadata.file_modification_time") > limit)
-    lines = lines.select(file_name().alias("file_name"), F.col("value").alias("message"))
-    return assign_feeds(lines, feeds).select("feed", "file_name", "message")
+    lines = reader.text(folder, pathGlobFilter=_any_of(feeds), recursiveFileLookup=True)
+    named = _changed_after(lines, modified_after).select(*_name_and_message())
+    return assign_feeds(named, feeds).select("feed", "file_name", "message")
+
+
+def _any_of(feeds: Mapping[str, str]) -> str:
+    return "{" + ",".join(feeds.values()) + "}"
+
+
+def _name_and_message() -> list[Column]:
+    return [file_name().alias("file_name"), F.col("value").alias("message")]
+
+
+def _changed_after(scan: DataFrame, time: datetime | None) -> DataFrame:
+    if time is None:
+        return scan
+    return scan.where(F.col("_metadata.file_modification_time") > F.timestamp_micros(F.lit(since_epoch(time))))

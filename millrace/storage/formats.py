@@ -5,6 +5,7 @@ JSON fields, split CSV records at quoted line breaks and read ``""`` as null.
 """
 
 from typing import NamedTuple
+from uuid import uuid4
 
 
 class FileFormat(NamedTuple):
@@ -30,8 +31,8 @@ FORMATS = {
             "mode": "FAILFAST",
             # Refuse a file whose header differs, rather than fill columns by position.
             "enforceSchema": "false",
-            # With a noncharacter as the null marker, only a field with nothing in it is null.
-            "nullValue": "\uffff",
+            # With a null marker that no file has, only a field with nothing in it is null.
+            "nullValue": uuid4().hex,
         },
         write_options={
             **_CSV_DIALECT,

@@ -14,6 +14,13 @@ def matching_paths(spark: SparkSession, glob: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def last_matching_path(spark: SparkSession, glob: str) -> str | None:
+    """The last of ``matching_paths`` by name, without fetching the others."""
+    file_system, location = _locate(spark, glob)
+    found = file_system.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     file_system, location = _locate(spark, path)

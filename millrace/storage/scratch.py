@@ -1,6 +1,8 @@
 """Intermediate tables that outlive the loss of any executor."""
 
+import re
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +13,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path below the shared folder that ``spark.checkpoint.dir`` names.
 
-    A local session without that setting gets a temporary folder. A cluster must name one, because
+    A session in one process without that setting gets a temporary folder. A cluster must name one, because
     its executors cannot see each other's disks. Like Spark's own checkpoints, the folders are
     grouped by application and stay until whoever runs the cluster expires them.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
-        root = context.getCheckpointDir()
+        root = _folder_of_this_process()
     return f"{root.rstrip('/')}/{context.applicationId}/{label}-{uuid4().hex}"
 
 
@@ -35,3 +36,8 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = scratch_folder(spark, "step")
     frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='millrace-')}"

@@ -8,56 +8,55 @@ A table has one writer at a time.
 
 import logging
 from collections.abc import Callable, Iterable
+from math import ceil
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.storage.paths import matching_paths
+from millrace.frames import constant_table
+from millrace.storage.paths import last_matching_path, matching_paths, stored_bytes
 
 logger = logging.getLogger(__name__)
 
 # Streams number their batches from 0, so rows that a history starts with come before that.
 OPENING_BATCH = -1
+FILE_BYTES = 128 * 1024 * 1024
+# A history counts as scattered with more batches than this since its last compaction.
+LOOSE_BATCHES = 64
 
 
 class _NumberedDatasets:
     def __init__(self, spark: SparkSession, folder: str, name: str):
         self.spark = spark
         self.root = f"{folder.rstrip('/')}/{name}"
-        self._schemas: dict[int, StructType] = {}
+        self._schemas: dict[str, StructType] = {}
 
-    def _finished(self) -> dict[int, str]:
+    def _finished(self, home: str | None = None) -> dict[int, str]:
         """The folder of each finished dataset, in order of their numbers."""
         folders: dict[int, str] = {}
-        for marker in sorted(matching_paths(self.spark, f"{self.root}/*_*/_SUCCESS")):
+        for marker in sorted(matching_paths(self.spark, f"{home or self.root}/*_*/_SUCCESS")):
             folder = marker.removesuffix("/_SUCCESS")
-            folders.setdefault(int(folder.rpartition("/")[2].partition("_")[0]), folder)
+            folders.setdefault(int(_name(folder).partition("_")[0]), folder)
         return dict(sorted(folders.items()))
 
-    def _scan(self, folders: dict[int, str], numbers: Iterable[int]) -> DataFrame | None:
-        """The chosen datasets as one table with the newest one's columns; None if none exists."""
-        numbers = [number for number in numbers if number in folders]
-        if not numbers:
+    def _scan(self, folders: Iterable[str | None]) -> DataFrame | None:
+        """These datasets as one table with the last one's columns; None if none exists."""
+        paths = [folder for folder in folders if folder]
+        if not paths:
             return None
-        newest = max(numbers)
-        if newest not in self._schemas:
-            self._schemas[newest] = self.spark.read.parquet(folders[newest]).schema
-        return self.spark.read.schema(self._schemas[newest]).parquet(*(folders[n] for n in numbers))
+        if _name(paths[-1]) not in self._schemas:
+            self._schemas[_name(paths[-1])] = self.spark.read.parquet(paths[-1]).schema
+        return self.spark.read.schema(self._schemas[_name(paths[-1])]).parquet(*paths)
 
-    def _write(self, frame: DataFrame, number: int | None) -> DataFrame:
-        folders = self._finished()
-        if number is None:
-            number = max(folders, default=OPENING_BATCH) + 1
-        if number in folders:
-            logger.info("Keeping %s, which an earlier attempt finished", folders[number])
-        else:
-            folders[number] = f"{self.root}/{number}_{uuid4().hex}"
-            writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(folders[number])
-            self._schemas[number] = frame.schema
-            logger.info("Stored %s", folders[number])
-        return self._scan(folders, [number])
+    def _write(self, frame: DataFrame, home: str, number: int) -> str:
+        folder = f"{home}/{number}_{uuid4().hex}"
+        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        self._schemas[_name(folder)] = frame.schema
+        logger.info("Stored %s", folder)
+        return folder
 
 
 class VersionedTable(_NumberedDatasets):
@@ -72,21 +71,22 @@ class VersionedTable(_NumberedDatasets):
 
     def publish(self, frame: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``frame`` as this version, or as the next, and return the version as stored."""
-        return self._write(frame, version)
+        folders = self._finished()
+        if version is None:
+            version = max(folders, default=OPENING_BATCH) + 1
+        return self._scan([folders.get(version) or self._write(frame, self.root, version)])
 
     def read(self, version: int) -> DataFrame | None:
         """The version with this number."""
-        return self._scan(self._finished(), [version])
+        return self._scan([self._finished().get(version)])
 
     def latest(self, back: int = 0) -> DataFrame | None:
         """The latest version, or the one ``back`` steps before it."""
-        folders = self._finished()
-        return self._scan(folders, list(reversed(folders))[back : back + 1])
+        return self._scan(list(reversed(self._finished().values()))[back : back + 1])
 
     def before(self, version: int) -> DataFrame | None:
         """The latest version that is older than this one."""
-        folders = self._finished()
-        return self._scan(folders, [number for number in folders if number < version][-1:])
+        return self._scan([folder for number, folder in self._finished().items() if number < version][-1:])
 
     def catch_up(
         self,
@@ -99,34 +99,108 @@ class VersionedTable(_NumberedDatasets):
         """
         folders = self._finished()
         reached = max(folders, default=None)
-        stored = self._scan(folders, list(folders)[-1:])
+        stored = self._scan([folders.get(reached)])
         for version, rows in inputs:
             if reached is None or version > reached:
                 stored = self.publish(merge(stored, rows), version)
         return stored
 
 
+class _Contents(NamedTuple):
+    """A history: where batches are added, the last compaction's ``merged`` rows, and the ``loose`` batches since."""
+
+    home: str
+    compactions: int
+    merged: str | None
+    loose: dict[int, str]
+
+    @property
+    def last_merged(self) -> int | None:
+        return int(_name(self.merged).partition("_")[0]) if self.merged else None
+
+    @property
+    def last_batch(self) -> int | None:
+        return max({*self.loose, self.last_merged} - {None}, default=None)
+
+    @property
+    def folders(self) -> list[str]:
+        return [folder for folder in (self.merged, *self.loose.values()) if folder]
+
+
 class HistoryTable(_NumberedDatasets):
-    """A table that grows by batches. An append writes its own rows and never the earlier ones."""
+    """A table that grows by batches. An append writes its own rows and never the earlier ones.
+
+    A compaction starts the history afresh in a folder below ``compacted``, with all rows so far in a
+    few files and a list of the batches that they came from. Only the latest such folder is then read.
+    """
 
     def batches(self) -> list[int]:
         """The numbers of all batches, oldest first."""
-        return list(self._finished())
+        contents = self._contents()
+        return sorted(row.batch for row in self._ledger(contents).collect()) if contents.merged else list(contents.loose)
+
+    def last_batch(self) -> int | None:
+        """The highest number of any batch."""
+        return self._contents().last_batch
 
     def open_with(self, frame: DataFrame) -> None:
         """Store the rows that the history starts with, unless an earlier run has done so."""
-        self._write(frame, OPENING_BATCH)
+        self._add(frame, OPENING_BATCH)
 
     def append(self, frame: DataFrame, batch: int | None = None) -> DataFrame:
         """Store ``frame`` as this batch, or as the next, and return the batch as stored.
 
         A batch may bring new columns. Those that it lacks stay in the table, and are null in its rows.
+        A batch that is stored already adds nothing. If it has been compacted, it is returned as given.
         """
-        if stored := self.read(self.batches()[-1:]):
-            frame = frame.unionByName(stored.limit(0), allowMissingColumns=True)
-        return self._write(frame, batch)
+        return self._add(frame, batch)
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame | None:
-        """The rows of the given batches, or of all."""
-        folders = self._finished()
-        return self._scan(folders, folders if batches is None else batches)
+        """All rows, or those of the given batches that have not been compacted."""
+        contents = self._contents()
+        return self._scan(contents.folders if batches is None else map(contents.loose.get, sorted(batches)))
+
+    def compact(self, file_bytes: int = FILE_BYTES, rewrite: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge all rows, or what ``rewrite`` makes of them, into files of about ``file_bytes``.
+
+        The rows are written last, and the compaction counts only once they are complete.
+        """
+        contents = self._contents()
+        if rows := self._scan(contents.folders):
+            files = ceil(sum(stored_bytes(self.spark, folder) for folder in contents.folders) / file_bytes)
+            home = f"{self.root}/compacted/{contents.compactions + 1:09d}-{uuid4().hex}"
+            self._ledger(contents).coalesce(1).write.parquet(f"{home}/batches")
+            self._write((rewrite(rows) if rewrite else rows).repartition(files), f"{home}/rows", contents.last_batch)
+
+    def compact_if_scattered(self, rewrite: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Keep the number of folders that a read lists within ``LOOSE_BATCHES``."""
+        if len(self._contents().loose) > LOOSE_BATCHES:
+            self.compact(rewrite=rewrite)
+
+    def _add(self, frame: DataFrame, batch: int | None) -> DataFrame:
+        contents = self._contents()
+        if batch is None:
+            batch = (OPENING_BATCH if contents.last_batch is None else contents.last_batch) + 1
+        if batch in contents.loose:
+            return self._scan([contents.loose[batch]])
+        may_be_merged = contents.merged and batch <= contents.last_merged
+        if may_be_merged and not self._ledger(contents).where(F.col("batch") == batch).isEmpty():
+            return frame
+        if stored := self._scan(contents.folders[-1:]):
+            frame = frame.unionByName(stored.limit(0), allowMissingColumns=True)
+        return self._scan([self._write(frame, contents.home, batch)])
+
+    def _contents(self) -> _Contents:
+        marker = last_matching_path(self.spark, f"{self.root}/compacted/*/rows/*/_SUCCESS")
+        if marker is None:
+            return _Contents(self.root, 0, None, self._finished())
+        home = marker.rpartition("/rows/")[0]
+        return _Contents(home, int(_name(home).partition("-")[0]), marker.removesuffix("/_SUCCESS"), self._finished(home))
+
+    def _ledger(self, contents: _Contents) -> DataFrame:
+        loose = constant_table(self.spark, zip(contents.loose), "batch bigint")
+        return loose.union(self.spark.read.parquet(f"{contents.home}/batches")) if contents.merged else loose
+
+
+def _name(folder: str) -> str:
+    return folder.rpartition("/")[2]

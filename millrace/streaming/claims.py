@@ -12,7 +12,7 @@ from millrace.plans.claims.master import enrich
 from millrace.plans.claims.schema import CLAIM_KEY
 from millrace.storage.scratch import materialize
 from millrace.storage.tables import HistoryTable, VersionedTable
-from millrace.streaming.batches import run_batches
+from millrace.streaming.batches import append_batches, run_batches
 
 
 def take_in_claim_mail(spark: SparkSession, *, mail_stream: DataFrame, tables_dir: str) -> DataFrame:
@@ -22,15 +22,15 @@ def take_in_claim_mail(spark: SparkSession, *, mail_stream: DataFrame, tables_di
     def daily_firsts(mails: DataFrame) -> DataFrame:
         return consolidate(mails, F.expr("date(received_at)"))
 
-    def append_unseen(mails: DataFrame, batch: int) -> None:
+    def unseen(mails: DataFrame) -> DataFrame:
         records, stored = daily_firsts(mails), master.read()
         if stored is not None:
             # Only the batch's own days can hold repeats, so the scan skips the files of earlier ones.
             records = materialize(records)
             stored = stored.where(F.col("date_loaded") >= records.agg(F.min("date_loaded")).first()[0])
-        master.append(not_yet_stored(records, stored, ["date_loaded", *CLAIM_KEY]), batch)
+        return not_yet_stored(records, stored, ["date_loaded", *CLAIM_KEY])
 
-    run_batches(mail_stream.where("NOT seen"), master.root, append_unseen)
+    append_batches(mail_stream.where("NOT seen"), master, unseen)
     return master.read() or daily_firsts(empty_table(spark, mail_stream.schema))
 
 
@@ -43,6 +43,7 @@ def refresh_enriched_claims(
 
     def refresh(claims: DataFrame, batch: int) -> None:
         master.append(claims, batch)
+        master.compact_if_scattered()
         enriched.publish(enrich(master.read(), read_policies()), batch)
 
     run_batches(claim_stream, master.root, refresh)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from millrace.frames import empty_table
 from millrace.functions.times import time_literal
-from millrace.operators.runs import list_runs
 from millrace.plans.customers.snapshots import CUSTOMER_KEY, TAKEN_AT, change_log
 from millrace.storage.tables import HistoryTable, VersionedTable
 from millrace.streaming.batches import run_batches
@@ -25,14 +24,15 @@ def extend_change_feed(
     last_snapshot = VersionedTable(spark, tables_dir, "last_snapshot")
 
     def capture(snapshots: DataFrame, batch: int) -> None:
-        times = list_runs(snapshots, TAKEN_AT)
-        if not times:
+        first, last = snapshots.agg(F.min(TAKEN_AT), F.max(TAKEN_AT)).first()
+        if first is None:
             return
         previous = last_snapshot.before(batch)
-        if previous is not None and previous.select(TAKEN_AT).first()[0] >= times[0]:
-            raise ValueError(f"The snapshot of {times[0]} arrived late or in parts")
-        feed.append(change_log(snapshots, keys, times, start_from=previous), batch)
-        last_snapshot.publish(snapshots.where(F.col(TAKEN_AT) == time_literal(times[-1])), batch)
+        if previous is not None and previous.select(TAKEN_AT).first()[0] >= first:
+            raise ValueError(f"The snapshot of {first} arrived late or in parts")
+        feed.append(change_log(snapshots, keys, start_from=previous), batch)
+        last_snapshot.publish(snapshots.where(F.col(TAKEN_AT) == time_literal(last)), batch)
 
     run_batches(snapshot_stream, feed.root, capture)
+    feed.compact_if_scattered()
     return feed.read() or change_log(empty_table(spark, snapshot_stream.schema), keys)

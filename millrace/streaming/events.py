@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from millrace.frames import empty_table
 from millrace.operators.columns import conform
 from millrace.operators.grok import matches
-from millrace.operators.merge import not_yet_stored
+from millrace.operators.merge import not_yet_stored, stored_like
 from millrace.operators.sessions import activity_slots, merge_slots, sessions_from_slots, summarize_sessions
 from millrace.plans.logs.feeds import EVENT_COLUMNS, FEED_FILES, FEED_PATTERNS, LINE_KEY, first_deliveries, log_events
 from millrace.plans.shoppers.sessions import SESSION_MEASURES, SHOPPING
 from millrace.sources.logs import stream_log_lines
+from millrace.storage.keyed import KeyedTable
 from millrace.storage.scratch import materialize
-from millrace.storage.tables import HistoryTable, VersionedTable
-from millrace.streaming.batches import run_batches
+from millrace.storage.tables import HistoryTable
+from millrace.streaming.batches import append_batches, run_batches
 
 LOGGED_EVENT_COLUMNS = [*EVENT_COLUMNS, *LINE_KEY]
 
@@ -27,7 +28,7 @@ def ingest_log_files(
     fits = (F.when(F.col("feed") == feed, matches("message", pattern)) for feed, pattern in FEED_PATTERNS.items())
     lines = stream_log_lines(spark, log_dir, FEED_FILES, modified_after).withColumn("well_formed", F.coalesce(*fits))
     table = HistoryTable(spark, tables_dir, "log_lines")
-    run_batches(lines, table.root, table.append)
+    append_batches(lines, table)
     return table.read() or empty_table(spark, lines.schema)
 
 
@@ -45,7 +46,7 @@ def extend_event_history(
     history = HistoryTable(spark, tables_dir, "event_history")
     if earlier_events is not None:
         history.open_with(conform(earlier_events, events.schema))
-    run_batches(events, history.root, history.append)
+    append_batches(events, history)
     return history.read() or empty_table(spark, events.schema)
 
 
@@ -53,36 +54,37 @@ def keep_first_events(spark: SparkSession, *, line_stream: DataFrame, tables_dir
     """Store each event's first line, and drop later ones however long after they come.
 
     The stored table is the memory of the ids seen, so there is no second copy of them in a state
-    store that could only grow.
+    store that could only grow. A batch scans the stored ids, but shuffles little more than its own.
     """
     table = HistoryTable(spark, tables_dir, "unique_events")
 
     def firsts(lines: DataFrame) -> DataFrame:
         return first_deliveries(lines).select(*LOGGED_EVENT_COLUMNS)
 
-    def append_unseen(lines: DataFrame, batch: int) -> None:
-        table.append(not_yet_stored(materialize(firsts(lines)), table.read(), ["event_id"]), batch)
+    def unseen(lines: DataFrame) -> DataFrame:
+        return not_yet_stored(materialize(firsts(lines)), table.read(), ["event_id"])
 
-    run_batches(line_stream, table.root, append_unseen)
+    append_batches(line_stream, table, unseen)
     return table.read() or firsts(empty_table(spark, line_stream.schema))
 
 
 def maintain_sessions(spark: SparkSession, *, event_stream: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the session table right for all events so far, as late ones extend and merge sessions.
 
-    Events are read once. What is kept of them are their activity slots, and each batch forms the
-    sessions again from the slots of just the shoppers that it holds.
+    Events are read once. What is kept of them are their activity slots. Each batch forms, and writes,
+    the sessions of just the shoppers that it holds.
     """
     slots = HistoryTable(spark, tables_dir, "activity_slots")
-    sessions = VersionedTable(spark, tables_dir, "sessions")
+    sessions = KeyedTable(spark, tables_dir, "sessions", ["user_id"])
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return merge_slots(rows, SHOPPING, SESSION_MEASURES)
 
     def fold_in(events: DataFrame, batch: int) -> None:
-        active = slots.append(activity_slots(events, SHOPPING, SESSION_MEASURES), batch).select("user_id").distinct()
-        their_slots = merge_slots(slots.read().join(active, "user_id", "left_semi"), SHOPPING, SESSION_MEASURES)
-        current = sessions_from_slots(their_slots, SHOPPING, SESSION_MEASURES)
-        if earlier := sessions.before(batch):
-            current = current.unionByName(earlier.join(active, "user_id", "left_anti"))
-        sessions.publish(current, batch)
-
-    run_batches(event_stream.select(*EVENT_COLUMNS), sessions.root, fold_in)
-    return sessions.latest() or summarize_sessions(empty_table(spark, event_stream.schema), SHOPPING, SESSION_MEASURES)
+        active = slots.append(activity_slots(events, SHOPPING, SESSION_MEASURES), batch)
+        their_slots = merged(stored_like(slots.read(), active, sessions.keys))
+        sessions.upsert(sessions_from_slots(their_slots, SHOPPING, SESSION_MEASURES), batch)
+        slots.compact_if_scattered(merged)
+
+    run_batches(event_stream.select(*EVENT_COLUMNS), sessions.history.root, fold_in)
+    return sessions.current() or summarize_sessions(empty_table(spark, event_stream.schema), SHOPPING, SESSION_MEASURES)

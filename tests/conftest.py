@@ -11,7 +11,6 @@ from millrace.frames import constant_table
 from millrace.operators import skew
 from millrace.session import build_session
 from millrace.sources.database import Database
-from millrace.storage.embedded import scratch_database
 from tests.odd_tables import write_odd_tables
 
 
@@ -65,8 +64,9 @@ def table(spark) -> Callable[..., DataFrame]:
 
 @pytest.fixture
 def database(spark) -> Database:
-    """An empty schema of an embedded database."""
-    return scratch_database(spark)
+    """An empty schema of the embedded database that Spark ships with. There, every user name has its own."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database("jdbc:derby:memory:tests;create=true", {"user": f"s{uuid4().hex[:20]}"}, max_connections=2)
 
 
 @pytest.fixture

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from millrace.plans.claims import jobs as claim_jobs
 from millrace.plans.claims.master import merge_load, update_current_claims
+from millrace.plans.claims.schema import CLAIM_KEY
 from millrace.plans.claims.sql import UPSERT_LATEST_CLAIMS
 from millrace.plans.customers import jobs as customer_jobs
 from millrace.plans.customers.snapshots import update_replica
@@ -25,6 +26,7 @@ from millrace.sinks.files import export, export_path
 from millrace.sources.database import read_table
 from millrace.sources.files import read_files
 from millrace.sources.tables import load_table
+from millrace.storage.keyed import KeyedTable
 from millrace.storage.tables import HistoryTable, VersionedTable
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows
@@ -82,7 +84,14 @@ def test_a_late_log_file_joins_two_published_sessions(spark, table, database, tm
     with pytest.raises(StreamingQueryException):
         run()
     assert_rows(run(), [(1, "7", 1, 3, 1, 1, "30m 5s", "60m 0s")])
-    assert_rows(read_table(spark, database, "sessionized_logs").select("session"), [(1,)] * 3)
+    events = read_table(spark, database, "sessionized_logs").drop("timestamp", "event_id", "user_id")
+    bought, carted = ((logs / f"{feed}_a.log.1").read_text() for feed in ("purchase", "cart"))
+    expected = [
+        (None, "web", "2025-01-01 00:00", None, False, True, True, 1),
+        (bought, "purchase", "2025-01-01 00:30", 30, False, False, False, 1),
+        (carted, "cart_add", "2025-01-01 01:00", 29, False, False, False, 1),
+    ]
+    assert_rows(events, expected)
 
 
 def test_merging_the_same_logs_again_changes_nothing(spark, odd_data, tables_dir):
@@ -128,7 +137,7 @@ def test_claim_mail_reaches_the_warehouse_once(spark, odd_data, database, namesp
 
 
 def test_current_claims_resume_after_the_last_load(spark, odd_data, tables_dir):
-    master, stored = load_table(spark, odd_data, "claim_history"), VersionedTable(spark, tables_dir, "t")
+    master, stored = load_table(spark, odd_data, "claim_history"), KeyedTable(spark, tables_dir, "t", CLAIM_KEY)
     update_current_claims(master.where("date_loaded < '2025-03-01'"), stored)
     current = update_current_claims(master, stored)
     assert_matches_sql(current, UPSERT_LATEST_CLAIMS, odd_data)
@@ -136,7 +145,7 @@ def test_current_claims_resume_after_the_last_load(spark, odd_data, tables_dir):
 
 
 def test_a_replica_resumes_without_the_snapshots_it_has_applied(spark, odd_data, tables_dir):
-    snapshots, replica = load_table(spark, odd_data, "customer_snapshots"), VersionedTable(spark, tables_dir, "t")
+    snapshots, replica = load_table(spark, odd_data, "customer_snapshots"), KeyedTable(spark, tables_dir, "t", ["seq"])
     is_early = "taken_at < TIMESTAMP_NTZ '2025-03-09 04:00:00'"
     update_replica(snapshots.where(is_early), replica)
     for given in (snapshots.where(f"NOT {is_early}"), snapshots):
@@ -167,6 +176,26 @@ def test_customer_changes_are_logged_once(spark, table, database, namespace, fol
     assert_rows(VersionedTable(spark, folders["tables_dir"], "customers_rejected").latest(), [(None, 5, "null_key")])
 
 
+def test_log_and_replica_follow_changing_columns(spark, table, tables_dir, stop_once):
+    def run(day, columns, *rows):
+        snapshot = table(columns, *rows)
+        return customer_jobs.capture_snapshot(spark, snapshot=snapshot, run_time=DAYS[day], tables_dir=tables_dir)
+
+    replica = KeyedTable(spark, tables_dir, customer_jobs.REPLICA_TABLE, ["seq"])
+    run(0, "seq int, age int", (1, 30), (2, 40), (3, 50))
+    second = partial(run, 1, "zip string, seq int", (None, 1), ("007", 2))
+    stop_once(KeyedTable, "upsert")
+    with pytest.raises(RuntimeError, match="stopped"):
+        second()
+    second()
+    assert_rows(replica.current(), [(None, 1), ("007", 2)])
+    log = run(2, "seq int, age int, zip string", (1, None, None), (2, 41, "007"))
+    assert_rows(replica.current(), [(1, None, None), (2, 41, "007")])
+    expected = [(seq, age, None, "INSERT", DAYS[0]) for seq, age in ((1, 30), (2, 40), (3, 50))]
+    expected += [(2, None, "007", "UPDATE", DAYS[1]), (3, 50, None, "DELETE", DAYS[1]), (2, 41, "007", "UPDATE", DAYS[2])]
+    assert_rows(log, expected)
+
+
 def test_change_capture_refuses_to_replace_its_own_source(spark, database, namespace, folders):
     places = {"source": database, "destination": database, "namespace": namespace, **folders}
     with pytest.raises(ValueError, match="source table"):

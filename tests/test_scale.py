@@ -2,17 +2,24 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.cli import commands
-from millrace.operators.ordering import greatest_before
+from millrace.operators import ordering
+from millrace.operators.asof import as_of_join
+from millrace.operators.changes import change_history
+from millrace.operators.merge import not_yet_stored, stored_like
+from millrace.operators.ordering import greatest_before, running_total
 from millrace.operators.sessions import activity_slots, number_sessions, tag_events
 from millrace.operators.skew import CrowdedKeys, crowded_keys, doubly_salted_join, salted_join
+from millrace.plans.logs.carts import reconcile_orders
 from millrace.plans.shoppers.sessions import SHOPPING
 from tests.comparing import assert_rows
+from tests.odd_tables import log_line
 
 ROWS = 12_000
 
@@ -27,6 +34,20 @@ def largest_task_share(frame: DataFrame) -> float:
     return tasks.value_counts(normalize=True).max()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Compute the frame, and count the rows that all its shuffles wrote."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(place)) for place in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @pytest.fixture(params=["one busy user", "copies of one event"])
 def skewed_events(spark, request) -> DataFrame:
     """Events over a week, a third of which belong together."""
@@ -91,6 +112,57 @@ def test_looking_back_crosses_the_ranges_of_crowded_keys(spark, as_if_huge):
     assert_rows(greatest_before(rows, crowded, ["id"], "value", "latest"), plainly.collect())
 
 
+def test_running_totals_cross_the_ranges_of_a_large_group(spark, as_if_huge):
+    rows = spark.range(900).selectExpr("IF(id % 3 = 0, NULL, id % 50) AS key", "id")
+    totals = running_total(rows, ["key"], ["id"], total=F.col("id"))
+    assert largest_task_share(totals) < 0.25
+    assert_rows(totals, rows.selectExpr("*", "sum(id) OVER (PARTITION BY key ORDER BY id)").collect())
+
+
+def test_copies_in_one_input_file_do_not_meet_in_one_task_of_an_as_of_join(spark, as_if_huge):
+    both = spark.range(0, ROWS, 1, 1).selectExpr("IF(id % 3 = 0, 0, id) AS key", "5 AS at")
+    joined = as_of_join(both, both.selectExpr("key", "at AS seen", "key AS page"), ["key"], "at", "seen")
+    assert largest_task_share(joined) < 0.2
+    assert_rows(joined, [(key, 5, 5, key) for key, _ in both.collect()])
+
+
+def test_a_cart_that_a_third_of_all_orders_name_is_split(spark, as_if_huge, configure):
+    adaptive = {"skewJoin.enabled": "true", "skewJoin.skewedPartitionFactor": "2", "advisoryPartitionSizeInBytes": "1k"}
+    adaptive["skewJoin.skewedPartitionThresholdInBytes"] = "1k"
+    configure({f"spark.sql.adaptive.{name}": value for name, value in adaptive.items()})
+
+    def lines(feed: str) -> DataFrame:
+        line = log_line(feed, "2025-01-01T00:00:00Z", 1, cart_id="%1$d", order_id="%2$d")
+        message = F.format_string(line, F.expr("IF(id % 3 = 0, 0, id)"), "id").alias("message")
+        rows = spark.range(0, ROWS, 1, 2).select(message, F.col("id").alias("line_no"))
+        return rows.withColumns({"file_name": F.lit(f"{feed}_a.log.1"), "file_modified": F.lit(0)})
+
+    assert largest_task_share(reconcile_orders(lines("cart").union(lines("purchase")))) < 0.2
+
+
+def test_a_one_row_batch_does_not_shuffle_the_stored_table(spark, table, as_if_huge):
+    stored, batch = spark.range(ROWS).toDF("key"), table("key bigint", (7,))
+    assert 0 < shuffled_rows(stored_like(stored, batch, ["key"])) < 10
+    assert 0 < shuffled_rows(not_yet_stored(batch, stored, ["key"])) < 10
+
+
+def test_the_plan_of_a_change_log_does_not_grow_with_the_snapshots(spark):
+    snapshots = (spark.range(ROWS).selectExpr("id AS key", f"id % {count} AS run", "1 AS value") for count in (2, 5000))
+    few, many = (len(plan_of(change_history(rows, ["key"], "run"))) for rows in snapshots)
+    assert many < 1.1 * few
+
+
+def test_a_sorted_export_stays_in_path_order_over_several_groups_of_files(
+    spark, odd_data, as_if_huge, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(ordering, "FILES_PER_GROUP", 5)
+    numbered = sorted(commands()["sorted_event_export"](spark, odd_data, str(tmp_path)).collect())
+    files = sorted(tmp_path.glob("*/*/*.parquet"))
+    assert len({file.parent for file in files}) == 3
+    stored = [tuple(row.values()) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    assert stored == [row[1:] for row in numbered]
+
+
 def test_session_numbers_survive_failing_tasks(skewed_events):
     def fail_first_attempt(batches):
         yield from batches

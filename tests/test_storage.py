@@ -6,7 +6,10 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from millrace.storage import tables
+from millrace.storage.keyed import KeyedTable
 from millrace.storage.scratch import materialize, scratch_folder
 from millrace.storage.tables import HistoryTable, VersionedTable
 from tests.comparing import assert_rows
@@ -44,6 +47,36 @@ def test_a_history_keeps_every_column_that_any_batch_had(spark, table, tmp_path)
     assert_rows(HistoryTable(spark, str(tmp_path), "t").read().select(*"abc"), [(1, "x", None), (2**40, None, 3)])
 
 
+def test_compaction_keeps_every_row_and_still_knows_its_batches(spark, table, tmp_path):
+    history = HistoryTable(spark, str(tmp_path), "t")
+    for batch in (0, 2, 3):
+        history.append(table("a int", (batch,), (batch,)), batch)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        history.compact(rewrite=lambda rows: rows.selectExpr("int(IF(a < 3, a, raise_error('lost'))) AS a"))
+    assert history.read().count() == 6
+    history.compact()
+    assert len(history.read().inputFiles()) == 1
+    for batch in (2, 1, None):
+        history.append(table("a int", (batch,)), batch)
+    history.compact(file_bytes=700)
+    assert history.batches() == [0, 1, 2, 3, 4] and len(history.read().inputFiles()) > 1
+    assert_rows(history.read(), zip([0, 0, 1, 2, 2, 3, 3, None]))
+
+
+def test_an_upsert_writes_only_its_own_rows_and_compaction_bounds_the_folders(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "LOOSE_BATCHES", 2)
+    keyed, columns = KeyedTable(spark, str(tmp_path), "t", ["key"]), "key int, value string"
+    assert keyed.current() is None
+    keyed.upsert(table(columns, (1, "a"), (1, "b"), (2, "a"), (None, "a")), 0)
+    keyed.upsert(table(columns, (None, "b")), 1)
+    assert keyed.history.read([1]).count() == 1
+    for batch, row in [(2, (2, "gone")), (3, (3, None)), (1, (2, "replayed"))]:
+        keyed.upsert(table(columns, row), batch, deleted=F.col("value") == "gone")
+    assert_rows(keyed.current(), [(1, "a"), (1, "b"), (None, "b"), (3, None)])
+    assert_rows(keyed.current(like=table("key bigint", (None,), (2,), (3,))), [(None, "b"), (3, None)])
+    assert len({file.rpartition("/")[0] for file in keyed.current().inputFiles()}) == 2
+
+
 def test_catching_up_skips_what_is_merged(spark, table, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), "t")
     inputs = [(number, table("a int", (number,))) for number in (1, 2, 3)]
@@ -58,7 +91,8 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(file.startswith(shared) for file in files)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "step")

@@ -9,14 +9,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.runs import list_runs, run_literal
-from millrace.operators.sessions import summarize_sessions
+from millrace.operators.runs import run_literal
 from millrace.plans.claims.sql import ENRICH_CLAIMS
 from millrace.plans.customers.sql import CUSTOMER_CHANGE_BACKFILL
-from millrace.plans.logs.feeds import first_deliveries, log_events
-from millrace.plans.shoppers.sessions import SESSION_MEASURES, SHOPPING
+from millrace.plans.logs.sql import PARSED_LINES
+from millrace.plans.shoppers.sql import measured_sessions
 from millrace.plans.trips.sql import DAILY_TRIP_METRICS
 from millrace.sources.tables import load_table
+from millrace.storage import tables
+from millrace.storage.keyed import KeyedTable
 from millrace.storage.tables import HistoryTable, VersionedTable
 from millrace.streaming import claims, customers, events, trips
 from tests.brute_force import first_claims, read_rows
@@ -24,6 +25,7 @@ from tests.comparing import assert_matches_sql, assert_rows
 from tests.odd_tables import log_line
 
 AFTER_APPEND, AFTER_PUBLISH = (HistoryTable, "append"), (VersionedTable, "publish")
+LOGGED_EVENT = "event_id, event_time, user_id, user_action, file_name, line_no"
 
 
 @pytest.fixture
@@ -37,7 +39,7 @@ def stream_through(spark, odd_data, tmp_path, stop_once):
 
     def run(name: str, order: str, job: Callable[[DataFrame], DataFrame], stop=AFTER_APPEND) -> DataFrame:
         rows, inbox = load_table(spark, odd_data, name), str(tmp_path / "inbox")
-        values = list_runs(rows, order)
+        values = sorted({row[order] for row in read_rows(odd_data, name)})
         is_early = F.col(order) < run_literal(values[len(values) // 2])
         rows.where(is_early).write.parquet(inbox)
         stream = spark.readStream.schema(rows.schema).parquet(inbox)
@@ -75,8 +77,8 @@ def test_event_history(spark, odd_data, tables_dir, stream_through):
         return events.extend_event_history(spark, line_stream=stream, tables_dir=tables_dir, earlier_events=earlier)
 
     history = stream_through("activity_logs", "line_no", job)
-    logged = log_events(load_table(spark, odd_data, "activity_logs")).select(*history.columns)
-    assert_rows(history, [*((*row, None, None) for row in earlier.collect()), *logged.collect()])
+    both = "FROM event_history UNION ALL BY NAME FROM parsed"
+    assert_matches_sql(history, f"WITH {PARSED_LINES} SELECT {LOGGED_EVENT} FROM ({both})", odd_data)
 
 
 def test_first_events(spark, odd_data, tables_dir, stream_through):
@@ -84,17 +86,22 @@ def test_first_events(spark, odd_data, tables_dir, stream_through):
         return events.keep_first_events(spark, line_stream=stream, tables_dir=tables_dir)
 
     unique = stream_through("activity_logs", "file_modified", job)
-    at_once = first_deliveries(load_table(spark, odd_data, "activity_logs"))
-    assert_rows(unique, at_once.select(*unique.columns).collect())
+    is_first = "row_number() OVER (PARTITION BY event_id ORDER BY file_modified, file_name, line_no) = 1"
+    assert_matches_sql(unique, f"WITH {PARSED_LINES} SELECT {LOGGED_EVENT} FROM well_formed QUALIFY {is_first}", odd_data)
 
 
-@pytest.mark.parametrize("stop", [AFTER_APPEND, AFTER_PUBLISH])
-def test_sessions_with_late_events(spark, odd_data, tables_dir, stream_through, stop):
+@pytest.mark.parametrize("stop", [AFTER_APPEND, (KeyedTable, "upsert")])
+def test_sessions_with_late_events(spark, odd_data, tables_dir, stream_through, stop, monkeypatch):
+    monkeypatch.setattr(tables, "LOOSE_BATCHES", 1)
+
     def job(stream):
         return events.maintain_sessions(spark, event_stream=stream, tables_dir=tables_dir)
 
-    at_once = summarize_sessions(load_table(spark, odd_data, "event_history"), SHOPPING, SESSION_MEASURES)
-    assert_rows(stream_through("event_history", "loaded_at", job, stop), at_once.collect())
+    at_once = f"""
+        WITH {measured_sessions("event_history")}
+        SELECT user_id, session_seq, session_start, session_end, first_purchase_at, COLUMNS('^count_of_') FROM measured
+    """
+    assert_matches_sql(stream_through("event_history", "loaded_at", job, stop), at_once, odd_data)
 
 
 def test_claim_mail_cut_within_a_day(spark, odd_data, tables_dir, stream_through):
@@ -136,6 +143,16 @@ def test_a_snapshot_that_arrives_in_parts_is_refused(spark, table, tmp_path, tab
         customers.extend_change_feed(spark, snapshot_stream=stream, tables_dir=tables_dir)
 
 
+def test_the_change_feed_goes_on_when_its_source_gains_a_column(spark, table, tmp_path, tables_dir):
+    inbox, days = str(tmp_path / "inbox"), [datetime(2025, 1, 1), datetime(2025, 1, 2)]
+    columns = "seq int, taken_at timestamp_ntz, age int"
+    for snapshot in (table(columns, (1, days[0], 30)), table(f"{columns}, zip string", (1, days[1], 30, "007"))):
+        snapshot.write.parquet(inbox, mode="append")
+        stream = spark.readStream.schema(snapshot.schema).parquet(inbox)
+        feed = customers.extend_change_feed(spark, snapshot_stream=stream, tables_dir=tables_dir)
+    assert_rows(feed, [(1, 30, None, "INSERT", days[0]), (1, 30, "007", "UPDATE", days[1])])
+
+
 def test_daily_trip_metrics(spark, odd_data, tables_dir, stream_through):
     def job(stream):
         return trips.maintain_daily_metrics(spark, trip_stream=stream, tables_dir=tables_dir)
