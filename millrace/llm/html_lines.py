@@ -74,10 +74,10 @@ class _LineReader(HTMLParser):
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        while self._open and self._open[-1].tag in _SIBLINGS.get(tag, ()):
-            self._close_last()
         if tag in BLOCKS:
             self._close("p")
+        while self._open and self._open[-1].tag in _SIBLINGS.get(tag, ()):
+            self._close_last()
         if not self._silent and (tag in BLOCKS or tag == "br" and self._after_break):
             self._end_line()
         self._tags += 1

@@ -29,6 +29,10 @@ MENU_SHARE = 0.7
 _RADIUS = round(3 * SIGMA)
 _KERNEL = np.exp(-0.5 * (np.arange(-_RADIUS, _RADIUS + 1) / SIGMA) ** 2)
 
+# A first line, and the line after the last.
+Stretch = tuple[int, int]
+_stretch = attrgetter("first", "stop")
+
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
     """Every row with the ``main_text`` of its page as ``text_col``, which replaces a column of that name.
@@ -57,7 +61,8 @@ def main_text(html: str) -> str:
     # On a log scale, one very long paragraph does not make the others look sparse.
     ratios = smoothed(np.log1p(plain / np.maximum(tags, 1)))
     dense = plain * (ratios >= two_means_threshold(ratios))
-    is_kept = is_prose & _covered(len(lines), _article(elements, dense))
+    titles = [element for element in elements if element.tag == "h1" and is_prose[element.first]]
+    is_kept = is_prose & _covered(len(lines), _article(elements, dense, titles))
     return "\n\n".join(line.text for line, kept in zip(lines, is_kept.tolist()) if kept)
 
 
@@ -68,51 +73,68 @@ def smoothed(values: np.ndarray) -> np.ndarray:
 
 
 def two_means_threshold(values: np.ndarray) -> float:
-    """The lowest value of the upper cluster, in the split into two that leaves the least variance."""
-    ordered = np.sort(values)
-    below = np.arange(1, len(ordered))
-    explained = np.cumsum(ordered - ordered.mean())[:-1] ** 2 / (below * below[::-1])
-    return ordered[np.argmax(np.append(1e-12, explained))]
+    """The lowest value of the upper cluster, in the best split into two. The lower one, markup, is centred on 0."""
+    falling = np.sort(values)[::-1]
+    return falling[np.argmax(np.cumsum(falling) ** 2 / np.arange(1, len(falling) + 1))]
 
 
-def _furniture(elements: list[Element], size: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]:
-    """The lines of what is marked as no article, and of menus. A wrapper around the whole article is neither."""
-    titles = _covered(len(size), [(element.first, element.stop) for element in elements if element.tag == "h1"])
+def _furniture(elements: list[Element], size: np.ndarray, linked: np.ndarray) -> list[Stretch]:
+    """What is marked as no article, and menus. A wrapper around the title and most of the text is neither."""
+    titles = _covered(len(size), [_stretch(element) for element in elements if element.tag == "h1"])
     half, found = size.sum() / 2, []
     for element, text, links, titled in zip(elements, *(_sums(elements, values) for values in (size, linked, titles))):
-        is_menu = element.tag not in PARAGRAPHS and element.tag != "td" and links > MENU_SHARE * text and text <= half
-        if element.is_furniture and not (titled and text > half and element.tag != "header") or is_menu and not titled:
-            found.append((element.first, element.stop))
+        is_wrapper = titled and text > half and element.tag != "header"
+        is_menu = element.tag not in PARAGRAPHS and element.tag != "td" and MENU_SHARE * text < links and text <= half
+        if (element.is_furniture and not is_wrapper) or (is_menu and not titled):
+            found.append(_stretch(element))
     return found
 
 
-def _article(elements: list[Element], dense: np.ndarray) -> list[tuple[int, int]]:
-    """The ranges of lines that belong with the dense ones, whose characters ``dense`` counts."""
+def _article(elements: list[Element], dense: np.ndarray, titles: list[Element]) -> list[Stretch]:
+    """The lines that belong with the dense ones, whose characters ``dense`` counts."""
     total, held = dense.sum(), list(zip(elements, _sums(elements, dense)))
     if not total:
         return []
-    titles = [element for element in elements if element.tag == "h1"]
 
-    def is_article(element: Element, share: int) -> bool:
-        return 3 * share >= total or any(element.first <= title.first < element.stop for title in titles)
+    def has_title(element: Element) -> bool:
+        return any(element.first <= title.first < element.stop for title in titles)
 
     for tag in ("article", "main"):
-        if marked := [element for element, share in held if element.tag == tag and is_article(element, share)]:
-            return [(element.first, element.stop) for element in marked]
-    holders = (element for element, share in held if element.tag in CONTAINERS and share >= REGION_SHARE * total)
-    region = next((element for element in holders if element.tag != "body"), None)
-    ranges = _with_continuations(region, held, PART_SHARE * total) if region else _without_container(held, dense)
-    return ranges + [(title.first, title.stop) for title in titles if title.first < ranges[0][0]][-1:]
+        marked = [part for part, share in held if part.tag == tag and (3 * share >= total or has_title(part))]
+        if marked:
+            return [_stretch(part) for part in marked]
+    core = _core_line(elements, dense)
+    around = ((part, share) for part, share in held if _is_group(part) and part.first <= core < part.stop)
+    region = next((part for part, share in around if share >= REGION_SHARE * total or has_title(part)), None)
+    if region and region.tag != "body":
+        stretches = _with_continuations(region, held, PART_SHARE * total)
+    else:
+        stretches = _without_container(held, dense)
+    return stretches + [_stretch(title) for title in titles if title.first < stretches[0][0]][-1:]
+
+
+def _core_line(elements: list[Element], dense: np.ndarray) -> int:
+    """A line of the container with the most dense text of its own. Reader comments each have their own container."""
+    unclaimed, best = dense.copy(), (0, 0)
+    for first, stop in (*(_stretch(element) for element in elements if element.tag in CONTAINERS), (0, len(dense))):
+        own = unclaimed[first:stop]
+        best = max(best, (own.sum(), first + own.argmax()))
+        own[:] = 0
+    return best[1]
+
+
+def _with_continuations(region: Element, held: list[tuple[Element, int]], least: float) -> list[Stretch]:
+    """An article that adverts interrupt goes on in elements that look like its largest one."""
 
+    def is_large(part: Element, share: int) -> bool:
+        return _is_group(part) and share >= least
 
-def _with_continuations(region: Element, held: list[tuple[Element, int]], least: float) -> list[tuple[int, int]]:
-    """An article that adverts interrupt goes on in elements that look like its largest one."""
     look = attrgetter("tag", "classes", "depth")
     alike = ((part, share) for part, share in held if look(part) == look(region))
-    return [(part.first, part.stop) for part, share in alike if part.classes or share >= least]
+    return [_stretch(part) for part, share in alike if part is region or part.classes or is_large(part, share)]
 
 
-def _without_container(held: list[tuple[Element, int]], dense: np.ndarray) -> list[tuple[int, int]]:
+def _without_container(held: list[tuple[Element, int]], dense: np.ndarray) -> list[Stretch]:
     """The paragraphs on a level with dense ones, and long dense lines. Without paragraphs, all between dense lines."""
     paragraphs = [(element, share) for element, share in held if element.tag in PARAGRAPHS]
     if 2 * sum(share for _, share in paragraphs) < dense.sum():
@@ -120,7 +142,12 @@ def _without_container(held: list[tuple[Element, int]], dense: np.ndarray) -> li
         return [(first, last + 1)]
     depths = {element.depth for element, share in paragraphs if share}
     long_lines = [(line, line + 1) for line in np.flatnonzero(dense >= PART_SHARE * dense.max())]
-    return sorted([*long_lines, *((element.first, element.stop) for element, _ in paragraphs if element.depth in depths)])
+    return sorted([*long_lines, *(_stretch(element) for element, _ in paragraphs if element.depth in depths)])
+
+
+def _is_group(element: Element) -> bool:
+    """Some pages use containers as paragraphs, so it takes a second line to make a group."""
+    return element.tag in CONTAINERS and element.stop - element.first > 1
 
 
 def _sums(elements: list[Element], values: np.ndarray) -> list[int]:
@@ -128,7 +155,7 @@ def _sums(elements: list[Element], values: np.ndarray) -> list[int]:
     return [before[element.stop] - before[element.first] for element in elements]
 
 
-def _covered(lines: int, ranges: list[tuple[int, int]]) -> np.ndarray:
+def _covered(lines: int, ranges: list[Stretch]) -> np.ndarray:
     covered = np.zeros(lines, bool)
     for first, stop in ranges:
         covered[first:stop] = True

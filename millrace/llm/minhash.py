@@ -102,7 +102,8 @@ def spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     sets = [shingles for batch in text_slices(tile.to_batches()) for shingles in shingle_sets(batch["text"], width)]
     sizes = np.array([len(shingles) for shingles in sets])
     shared = _intersection_sizes(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), len(sets))
-    left, right = np.nonzero(np.triu(least.denominator * shared >= least.numerator * (sizes[:, None] + sizes - shared), 1))
+    united = sizes[:, None] + sizes - shared
+    left, right = np.nonzero(np.triu(least.denominator * shared >= least.numerator * united, 1))
     nodes, node_of = np.unique(tile["node"].to_numpy(), return_inverse=True)
     leaders = nodes[lowest_connected(len(nodes), node_of[left], node_of[right])]
     return pa.table({"a": nodes[leaders != nodes], "b": leaders[leaders != nodes]})

@@ -57,7 +57,7 @@ def plan_mix(
     rows = docs.select(
         F.struct("*").alias("row"),
         source.alias("source"),
-        row_key(as_column(id_col), source, text).alias("key"),
+        row_key(id_col, source, text).alias("key"),
         F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("bigint").alias("size"),
     )
     units = materialize(rows.groupBy("source", "key", "size").count().withColumn("words", F.expr("size * count")))
@@ -133,5 +133,6 @@ def _draws(units: DataFrame, sources: DataFrame, place: Column) -> DataFrame:
 
     gap = F.col("rest") - F.zeroifnull("reached")
     others = ranking(sources).where("last_place IS NULL OR place > last_place").where(F.col("words") < 2 * gap)
-    closers = others.groupBy("source").agg(F.min_by("key", F.struct(F.abs(gap - F.col("words")), "place")).alias("closer"))
+    misfit = F.struct(F.abs(gap - F.col("words")), "place")
+    closers = others.groupBy("source").agg(F.min_by("key", misfit).alias("closer"))
     return materialize(sources.join(closers, "source", "left"))

@@ -10,8 +10,8 @@ No step lists the pairs of a bucket, so a large group of copies costs about as m
 4. In larger stars, most members are by now in one component. The blocks of the others meet every
    other block. So each pair of candidates has been compared, or is connected anyway.
 
-Only the texts of candidates are shuffled. The last step grows with the square of the members that
-share a bucket and yet stay unlinked, and is spread over as many tasks.
+Only the texts of candidates are dealt out to blocks. The last step grows with the square of the members
+that share a bucket and yet stay unlinked, and is spread over as many tasks.
 """
 
 from collections.abc import Callable
@@ -20,9 +20,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.names import as_column
 from millrace.llm.minhash import Similarity, sign, spanning_links
-from millrace.llm.rows import lookup_side, row_key, rows_with, rows_without, unused_name
+from millrace.llm.rows import keyed_texts, lookup_side, row_key, rows_with, rows_without, unused_name
 from millrace.operators.components import connected_components
 from millrace.operators.skew import salted_join
 from millrace.storage.scratch import materialize
@@ -46,9 +45,8 @@ def group_near_duplicates(
     that agree in id and text are one document, and each of them gets its result. Other columns are
     ignored, and no rows give no rows.
     """
-    id_type, text = docs.select(as_column(id_col)).dtypes[0][1], as_column(text_col)
-    texts = docs.select(as_column(id_col).alias("id"), row_key(as_column(id_col), text).alias("key"), text.alias("text"))
-    columns = f"id {id_type}, key long, size long, digest binary, buckets array<long>"
+    texts = keyed_texts(docs, id_col, text_col).withColumnRenamed("doc_key", "key")
+    columns = f"id {texts.dtypes[0][1]}, key long, size long, digest binary, buckets array<long>"
     signed = materialize(texts.mapInArrow(lambda batches: sign(batches, similarity), columns))
 
     seniority = F.struct(F.isnull("id").alias("nameless"), "id", "key")
@@ -75,7 +73,7 @@ def drop_near_duplicates(
     """One row, with all its columns, for each document that ``group_near_duplicates`` keeps."""
     grouped = group_near_duplicates(docs, similarity, id_col, text_col)
     surplus = materialize(grouped.groupBy("doc_key", "kept").count().where("count > 1 OR NOT kept"))
-    key, name = row_key(as_column(id_col), as_column(text_col)), unused_name(docs, "key")
+    key, name = row_key(id_col, text_col), unused_name(docs, "key")
     repeated = rows_with(docs, key, surplus.where("kept").select("doc_key"))
     once = repeated.withColumn(name, key).dropDuplicates([name]).drop(name)
     return rows_without(docs, key, surplus.select("doc_key")).union(once)

@@ -90,7 +90,8 @@ def train_tagger(examples: DataFrame, max_examples: int = 5_000, min_count: int
             tags[inside] = [numbers.setdefault((span.kind, place > 0), len(numbers)) for place in range(len(inside))]
     counted = {name: np.unique(values, return_counts=True) for name, values in words.attributes.items()}
     known = {name: values[counts >= min_count] for name, (values, counts) in counted.items()}
-    return Tagger(list(numbers), known, crf.fit(words.features(known), words.line_lengths(), tags, feature_count(known)))
+    model = crf.fit(words.features(known), words.line_lengths(), tags, feature_count(known))
+    return Tagger(list(numbers), known, model)
 
 
 def scan_personal_data(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -105,7 +106,8 @@ def scan_personal_data(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id",
     """
     texts = docs.select(as_column(id_col).alias("id"), F.coalesce(as_column(text_col), F.lit("")).alias("text"))
     spans = "array<struct<start: int, end: int, kind: string, checked: boolean>>"
-    scanned = texts.mapInArrow(lambda batches: _scan(batches, tagger), f"id {texts.dtypes[0][1]}, text string, spans {spans}")
+    columns = f"id {texts.dtypes[0][1]}, text string, spans {spans}"
+    scanned = texts.mapInArrow(lambda batches: _scan(batches, tagger), columns)
     return scanned.select(F.col("id").alias(id_col), "spans", redacted(F.col("text"), F.col("spans")).alias("redacted"))
 
 

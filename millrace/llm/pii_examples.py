@@ -19,7 +19,10 @@ LAYOUTS = {
     "email": ("~@~.com", "~.~@~.org", "~.##@~#.~.net", "^_~@~-~.co.uk", "~##@~.de", "~+~@~.io", "AB.##@MAIL#.EXAMPLE"),
     "ip": ("%.%.%.%", "10.#.#.%"),
     "card": ("################", "###############", "#### #### #### ####", "####-####-####-####", "#### ###### #####"),
-    "phone": ("+# (###) ###-####", "(###) ###-####", "###-###-####", "+## ## #### ####", "+###########", "###.###.####"),
+    "phone": (
+        *("(###) ###-####", "###-###-####", "###.###.####"),
+        *("+# (###) ###-####", "+## ## #### ####", "+###########"),
+    ),
     "ssn": ("###-##-####",),
     "name": ("^ ^", "^ ^", "^"),
     "address": ("## ^ Street", "### ^ Avenue", "# ^ Road", "#### ^ Lane", "## ^ Drive", "### ^ Street"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.names import as_column
-from millrace.llm.rows import row_key, rows_with, rows_without, uniform
+from millrace.llm.rows import keyed_texts, row_key, rows_with, rows_without, uniform
 from millrace.llm.words import Tokens, hashed_ngrams, text_slices
 from millrace.operators.ordering import running_total
 from millrace.storage.scratch import materialize
@@ -54,12 +54,11 @@ def importance_sample(
     """
     if not 0 <= share <= 1 or buckets < 1 or smoothing <= 0:
         raise ValueError("The share must be from 0 to 1, and buckets and smoothing must be positive")
-    text = as_column(text_col).alias("text")
-    raw, wanted = (_count_ngrams(texts.select(text), buckets) for texts in (docs, target))
+    rows = keyed_texts(docs, id_col, text_col)
+    raw, wanted = (_count_ngrams(texts.select(as_column(text_col).alias("text")), buckets) for texts in (docs, target))
     expected = raw * (wanted.sum() / max(raw.sum(), 1))
     log_ratios = np.log(wanted + smoothing) - np.log(expected + smoothing)
 
-    rows = docs.select(as_column(id_col).alias("id"), row_key(as_column(id_col), text).alias("doc_key"), text)
     columns = f"id {rows.dtypes[0][1]}, doc_key long, log_weight double"
     weighed = rows.mapInArrow(lambda batches: _weigh(batches, log_ratios), columns)
     gumbel = -F.log(-F.log(uniform(F.col("doc_key"), seed)))
@@ -89,7 +88,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows, with all their columns and repeats, that ``classify_quality`` keeps."""
     rejected = classify_quality(docs, labels, id_col, text_col, **sampling).where("NOT keep")
-    return rows_without(docs, row_key(as_column(id_col), as_column(text_col)), rejected.select("doc_key"))
+    return rows_without(docs, row_key(id_col, text_col), rejected.select("doc_key"))
 
 
 def _lowest_kept(keyed: DataFrame, share: float) -> float:

@@ -1,17 +1,27 @@
-"""Carry decisions about documents back to their rows, while the texts stay where they are."""
+"""Carry decisions about documents back to their rows.
+
+Decisions are made on narrow tables of keys. While those are few enough to broadcast, the texts stay
+where they are. Beyond ``BROADCAST_ROWS``, a join back to the rows shuffles the texts once.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.names import as_column
 from millrace.storage.scratch import materialize
 
 # A hash table of this many rows with a few numbers each takes some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
 
-def row_key(*columns: Column) -> Column:
+def row_key(*columns: Column | str) -> Column:
     """A 64-bit name for a row. Given the id and the text, it also tells apart rows whose ids are null or equal."""
-    return F.xxhash64(*columns)
+    return F.xxhash64(*map(as_column, columns))
+
+
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Each row's ``id``, its ``row_key`` as ``doc_key`` and its ``text``. No other column is left to clash."""
+    return docs.select(as_column(id_col), row_key(id_col, text_col), as_column(text_col)).toDF("id", "doc_key", "text")
 
 
 def uniform(key: Column, seed: int) -> Column:

@@ -6,17 +6,15 @@ pattern that needs no particular trigram is tried on all. Everything runs in Spa
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.names import as_column
-from millrace.llm.rows import lookup_side, row_key
-from millrace.llm.spans import redacted
+from millrace.llm.rows import keyed_texts, lookup_side
+from millrace.llm.spans import redacted, running
 from millrace.llm.trigrams import search_index, trigram_index, trigram_query
 
-_SUMMED_AT_ONCE = 128
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -33,7 +31,12 @@ class Rule:
 
 # Secrets by their general look: an assigned password, a cloud access key, a long hexadecimal number.
 GENERAL_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     Rule("access", r"AKIA[A-Z0-9]+", min_length=20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -71,11 +74,7 @@ def scan_secrets(
         raise ValueError("There must be at least one rule")
     queries = {number: query for number, rule in enumerate(rules) if (query := trigram_query(rule.pattern))}
     candidates = lookup_side(search_index(index or trigram_index(docs, id_col, text_col), queries))
-    texts = docs.select(
-        as_column(id_col).alias("id"),
-        row_key(as_column(id_col), as_column(text_col)).alias("doc_key"),
-        F.coalesce(as_column(text_col), F.lit("")).alias("text"),
-    )
+    texts = keyed_texts(docs, id_col, text_col).fillna({"text": ""})
     text, found = F.col("text"), []
     for number, rule in enumerate(rules):
         is_candidate = F.coalesce(F.array_contains("meets", number), F.lit(False)) if number in queries else F.lit(True)
@@ -96,24 +95,6 @@ def _spans(text: Column, number: int, rule: Rule) -> Column:
 
     steps = F.zip_with(F.split(text, rule.pattern), lengths(0), lambda gap, length: F.length(gap) + length)
     matches = F.arrays_zip(
-        _running_sums(steps).alias("end"), lengths(0).alias("length"), lengths(rule.group).alias("checked")
+        running(steps, add).alias("end"), lengths(0).alias("length"), lengths(rule.group).alias("checked")
     )
     return F.transform(F.filter(matches, lambda match: match["checked"] >= rule.min_length), span)
-
-
-def _running_sums(numbers: Column) -> Column:
-    """Every append copies its array, so the sums are gathered in short arrays and joined at the end."""
-
-    def extend(parts: Column, part: Column) -> Column:
-        reached = F.array(F.element_at(F.element_at(parts, -1), -1))
-        sums = F.aggregate(part, reached, lambda sums, step: F.concat(sums, F.array(F.element_at(sums, -1) + step)))
-        return F.concat(parts, F.array(F.slice(sums, 2, _SUMMED_AT_ONCE)))
-
-    def summed(values: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(values), F.lit(_SUMMED_AT_ONCE))
-        parts = F.transform(starts, lambda start: F.slice(values, start, _SUMMED_AT_ONCE))
-        zero = F.array(F.array(F.lit(0))).cast("array<array<int>>")
-        return F.aggregate(parts, zero, extend, lambda done: F.flatten(F.slice(done, 2, F.size(done))))
-
-    # As the argument of a lambda, the numbers are computed once.
-    return F.transform(F.array(numbers), summed)[0]

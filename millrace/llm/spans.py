@@ -1,12 +1,17 @@
 """Expressions on lists of spans. A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_FOLDED_AT_ONCE = 128
+
 
 def listed(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    parts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(parts, ",")
 
 
 def count_of_kind(spans: Column, kind: str) -> Column:
@@ -17,13 +22,43 @@ def count_of_kind(spans: Column, kind: str) -> Column:
 def redacted(text: Column, spans: Column) -> Column:
     """The text with ``[kind]`` in place of each span. Spans come by start, and overlapping ones share a mark."""
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        marked = F.concat(done["text"], gap, F.lit("["), span["kind"], F.lit("]"))
-        so_far = F.when(span["start"] >= done["end"], marked).otherwise(done["text"])
-        return F.struct(so_far.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+    def rebuilt(wide: Column) -> Column:
+        def piece(reached: Column, span: Column) -> Column:
+            start = F.coalesce(span["start"], F.length(text))
+            # The decoder drops a leading byte-order mark, so it is given one that is not the text's own.
+            gap = F.concat(F.lit(b"\0\0\xfe\xff"), F.substring(wide, 4 * reached + 1, 4 * (start - reached)))
+            mark = F.concat(F.lit("["), span["kind"], F.lit("]"))
+            return F.when(start >= reached, F.concat_ws("", F.decode(gap, "UTF-32"), mark))
+
+        reaches = running(F.array_prepend(spans["end"], 0), F.greatest)
+        return F.array_join(F.zip_with(reaches, spans, piece), "")
+
+    # With four bytes to each character, a piece is cut without counting from the start of the text.
+    return F.when(F.size(spans) == 0, text).otherwise(_computed_once(F.encode(text, "UTF-32"), rebuilt))
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each result of folding a non-empty array of ints, from 0.
+
+    Every append copies its array, so the results are gathered in short arrays and joined at the end.
+    """
+
+    def append(results: Column, number: Column) -> Column:
+        return F.concat(results, F.array(combine(F.element_at(results, -1), number)))
+
+    def extend(parts: Column, part: Column) -> Column:
+        results = F.aggregate(part, F.array(F.element_at(F.element_at(parts, -1), -1)), append)
+        return F.concat(parts, F.array(F.slice(results, 2, _FOLDED_AT_ONCE)))
+
+    def folded(values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(values), F.lit(_FOLDED_AT_ONCE))
+        parts = F.transform(starts, lambda start: F.slice(values, start, _FOLDED_AT_ONCE))
+        zero = F.array(F.array(F.lit(0))).cast("array<array<int>>")
+        return F.aggregate(parts, zero, extend, lambda done: F.flatten(F.slice(done, 2, F.size(done))))
+
+    return _computed_once(numbers, folded)
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
 
-    return F.aggregate(spans, F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), step, finish)
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Inside a lambda an expression is computed for every element, unless it is the argument of an outer one."""
+    return F.transform(F.array(value), use)[0]

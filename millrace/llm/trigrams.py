@@ -15,8 +15,7 @@ from re import _parser as syntax
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.names import as_column
-from millrace.llm.rows import row_key
+from millrace.llm.rows import keyed_texts
 
 PIECE_BYTES = 1024
 # A part of a pattern with more spellings than these counts as a wildcard, which only widens the query.
@@ -57,8 +56,7 @@ def trigram_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Store it to search the same documents many times. If it is searched unstored, Spark keeps only
     the postings that the search asks for.
     """
-    key = row_key(as_column(id_col), as_column(text_col))
-    texts = docs.select(key.alias("doc_key"), F.lower(as_column(text_col)).cast("binary").alias("text"))
+    texts = keyed_texts(docs, id_col, text_col).withColumn("text", F.lower("text").cast("binary"))
     # Overlapping pieces keep the rows narrow, however long a text is.
     starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(PIECE_BYTES))
     cut = F.transform(starts, lambda start: F.substring("text", start, PIECE_BYTES + 2))

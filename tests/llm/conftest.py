@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from millrace.llm import rows
 from tests.llm.texts import DOCUMENT_COLUMNS, ODD_ROWS
 
 
@@ -18,3 +19,10 @@ def odd_docs(table) -> DataFrame:
 def no_docs(table) -> DataFrame:
     """A table of documents without rows."""
     return table(DOCUMENT_COLUMNS)
+
+
+@pytest.fixture
+def nothing_broadcast(configure, monkeypatch) -> None:
+    """Join as on a corpus whose keys are too many to broadcast."""
+    monkeypatch.setattr(rows, "BROADCAST_ROWS", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -10,12 +10,13 @@ from tests.llm.texts import DOCUMENT_COLUMNS, LONG_TEXT, ODD_ROWS, edited, prose
 ITEM_COLUMNS = "item_id bigint, text string"
 
 
-def test_items_of_all_sizes_are_found_exactly_from_the_threshold(table):
+def test_items_of_all_sizes_are_found_exactly_from_the_threshold(table, nothing_broadcast):
     random = Random(1)
     items = [(size, prose(size, size)) for size in (3, 5, 6, 9, 14, 20, 21, 29, 37, 54, 68, 69, 300)]
     texts = [text.upper().replace(" ", ",\n") for _, text in items]
     for size, text in items:
-        texts += [f"{prose(-size, 200)} {' '.join(text.split()[cut:])}" for cut in range(max(size // 5 - 2, 0), size // 5 + 2)]
+        cuts = range(max(size // 5 - 2, 0), size // 5 + 2)
+        texts += [" ".join([prose(1000 + size, 200), *text.split()[cut:]]) for cut in cuts]
         texts += [edited(text, random.sample(range(size), 1 + size // 25)) + " " + prose(999, 50) for _ in range(4)]
 
     def shingled(text: str) -> set[tuple]:
@@ -29,7 +30,7 @@ def test_items_of_all_sizes_are_found_exactly_from_the_threshold(table):
     assert any(5 * shared == 4 * size for *_, shared, size in overlaps)
     assert any(0.7 < shared / size < 0.8 for *_, shared, size in overlaps)
     docs = table(DOCUMENT_COLUMNS, *((doc_id, text, "a") for doc_id, text in enumerate(texts)))
-    expected = [(doc_id, item_id, shared / size) for doc_id, item_id, shared, size in overlaps if 5 * shared >= 4 * size]
+    expected = [(*pair, shared / size) for *pair, shared, size in overlaps if 5 * shared >= 4 * size]
     assert_rows(find_leaks(docs, table(ITEM_COLUMNS, *items)).drop("doc_key"), expected)
 
 
@@ -39,7 +40,8 @@ def test_odd_documents_and_items(table, odd_docs):
     leaked = [text in (LONG_TEXT, prose(2, 30)) for _, text, _ in ODD_ROWS]
     flags = [(row[0], found, int(found), float(found)) for row, found in zip(ODD_ROWS, leaked)]
     assert_rows(flag_contaminated(odd_docs, items), flags)
-    assert_rows(drop_contaminated(odd_docs, items), [row for row, found in zip(odd_docs.collect(), leaked) if not found])
+    clean = [row for row, found in zip(odd_docs.collect(), leaked) if not found]
+    assert_rows(drop_contaminated(odd_docs, items), clean)
 
 
 def test_empty_tables(table, odd_docs, no_docs):

@@ -32,9 +32,10 @@ FURNITURE = f"""
         f"<form><div>{MENU}</div><div>{ARTICLE}</div></form>",
         f"<body>{MENU}{ARTICLE}{MENU}<div>2025 Site</div>",
         '<h1>{}</h1><div class="c"><p>{}<p>{}</div><div>Buy now</div><div class="c"><p>{}<p>{}</div>'.format(*BLOCKS),
+        f'<div><div class="a">{ARTICLE}</div><div class="b">{f"<div><p>{prose(10, 70)}</div>" * 5}</div></div>',
         "<article><header><h1><a href=x>{}</a></h1></header><div>{}</div>{}<br><br>{}<p><a href=y>{}".format(*BLOCKS),
     ],
-    ids=["marked", "main", "unmarked", "table", "wrapped", "flat", "interrupted", "unclosed"],
+    ids=["marked", "main", "unmarked", "table", "wrapped", "flat", "interrupted", "discussed", "unclosed"],
 )
 def test_the_article_is_whole_and_alone(page):
     assert main_text(page) == "\n\n".join(BLOCKS)

@@ -48,7 +48,7 @@ def test_patterns_without_a_sure_trigram_have_no_query(pattern):
     assert trigram_query(pattern) is None
 
 
-def test_a_stored_index_narrows_the_candidates_and_serves_a_scan(table):
+def test_a_stored_index_narrows_the_candidates_and_serves_a_scan(table, nothing_broadcast):
     docs = table("doc_id int, text string", (1, "a TOKEN: abcdef!"), (2, "tok oke ken"), (3, "toke"))
     index = materialize(trigram_index(docs))
     assert search_index(index, {0: trigram_query("token")}).count() == 2
@@ -73,6 +73,12 @@ def test_spans_in_awkward_texts(table, odd_docs):
     assert (redacted[2], redacted[12]) == ("", f"[assign] {'f' * 23} ſecret=abcdefg")
 
 
+def test_a_long_text_full_of_secrets_is_redacted_in_one_pass(table):
+    text = "token=abcdef\N{ZERO WIDTH NO-BREAK SPACE}\N{GRINNING FACE} " * 50_000
+    found = scan_secrets(table(DOCUMENT_COLUMNS, (1, text, None)), GENERAL_RULES[:1])
+    assert found.select("redacted").first().redacted == text.replace("token=abcdef", "[assign]")
+
+
 def test_no_documents_and_no_indexed_rule(table, no_docs):
     assert scan_secrets(no_docs).isEmpty()
     assert scan_secrets(table(DOCUMENT_COLUMNS, (1, "a" * 24, None)), [PLAIN_HEX]).first().redacted == "[hex]"
