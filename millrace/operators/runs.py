@@ -34,7 +34,8 @@ def with_calendar(frame: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def latest_runs(frame: DataFrame, column: str, count: int) -> list:
     """The column's last ``count`` values, oldest first."""
-    return sorted(row[0] for row in frame.select(as_column(column)).distinct().orderBy(as_column(column).desc()).take(count))
+    run = as_column(column)
+    return sorted(row[0] for row in frame.select(run).distinct().orderBy(run.desc()).take(count))
 
 
 def run_literal(run) -> Column:

@@ -45,7 +45,8 @@ def decode_files(spark: SparkSession, folder: str, decoder: Decoder) -> DataFram
             rows = [{**row, "file_name": name, "row_no": number} for number, row in enumerate(decode(content), 1)]
             return pa.RecordBatch.from_pylist(rows, columns)
         except Exception as error:
-            return pa.RecordBatch.from_pylist([{"file_name": name, "failure": f"{type(error).__name__}: {error}"}], columns)
+            failure = f"{type(error).__name__}: {error}"
+            return pa.RecordBatch.from_pylist([{"file_name": name, "failure": failure}], columns)
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -91,8 +91,10 @@ def read_monthly_files(
 def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """The files, which Spark lists on the driver anyway, by the end of their first line."""
     lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    ends = lines.selectExpr("_metadata.file_path", r"endswith(value, '\r') AS is_crlf", "monotonically_increasing_id() AS n")
+    ends = lines.selectExpr(
+        "_metadata.file_path", r"endswith(value, '\r') AS is_crlf", "monotonically_increasing_id() AS line"
+    )
     groups: dict[str, list[str]] = {}
-    for file, is_crlf in ends.groupBy("file_path").agg(F.min_by("is_crlf", "n")).collect():
+    for file, is_crlf in ends.groupBy("file_path").agg(F.min_by("is_crlf", "line")).collect():
         groups.setdefault("\r\n" if is_crlf else "\n", []).append(unquote(file))
     return groups

@@ -137,7 +137,7 @@ class HistoryTable(_NumberedDatasets):
     def batches(self) -> list[int]:
         """The numbers of all batches, oldest first."""
         contents = self._contents()
-        return sorted(row.batch for row in self._ledger(contents).collect()) if contents.merged else list(contents.loose)
+        return sorted((row.batch for row in self._ledger(contents).collect()) if contents.merged else contents.loose)
 
     def last_batch(self) -> int | None:
         """The highest number of any batch."""
@@ -194,8 +194,8 @@ class HistoryTable(_NumberedDatasets):
         marker = last_matching_path(self.spark, f"{self.root}/compacted/*/rows/*/_SUCCESS")
         if marker is None:
             return _Contents(self.root, 0, None, self._finished())
-        home = marker.rpartition("/rows/")[0]
-        return _Contents(home, int(_name(home).partition("-")[0]), marker.removesuffix("/_SUCCESS"), self._finished(home))
+        home, merged = marker.rpartition("/rows/")[0], marker.removesuffix("/_SUCCESS")
+        return _Contents(home, int(_name(home).partition("-")[0]), merged, self._finished(home))
 
     def _ledger(self, contents: _Contents) -> DataFrame:
         loose = constant_table(self.spark, zip(contents.loose), "batch bigint")

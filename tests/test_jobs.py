@@ -192,8 +192,8 @@ def test_log_and_replica_follow_changing_columns(spark, table, tables_dir, stop_
     log = run(2, "seq int, age int, zip string", (1, None, None), (2, 41, "007"))
     assert_rows(replica.current(), [(1, None, None), (2, 41, "007")])
     expected = [(seq, age, None, "INSERT", DAYS[0]) for seq, age in ((1, 30), (2, 40), (3, 50))]
-    expected += [(2, None, "007", "UPDATE", DAYS[1]), (3, 50, None, "DELETE", DAYS[1]), (2, 41, "007", "UPDATE", DAYS[2])]
-    assert_rows(log, expected)
+    expected += [(2, None, "007", "UPDATE", DAYS[1]), (3, 50, None, "DELETE", DAYS[1])]
+    assert_rows(log, [*expected, (2, 41, "007", "UPDATE", DAYS[2])])
 
 
 def test_change_capture_refuses_to_replace_its_own_source(spark, database, namespace, folders):

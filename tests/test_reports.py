@@ -14,7 +14,8 @@ EVE, NEW_YEAR, DAY_AFTER = datetime(2024, 12, 31, 23, 50), datetime(2025, 1, 1),
 
 
 def test_the_backfill_leaves_out_the_files_that_the_history_holds(spark, table, tmp_path):
-    events = table("event_id string, event_time timestamp_ntz, user_id string, user_action string", ("e", EVE, "7", "web"))
+    event_columns = "event_id string, event_time timestamp_ntz, user_id string, user_action string"
+    events = table(event_columns, ("e", EVE, "7", "web"))
     lines = table(
         "file_name string, file_modified timestamp_ntz, message string",
         ("web_a.log.2", NEW_YEAR, log_line("web", "2024-12-31T23:50:00Z", 1)),
@@ -41,10 +42,9 @@ def test_a_day_that_the_latest_answer_lacks_keeps_its_earlier_weather(spark, tab
 def test_claims_are_compared_with_every_broker_of_their_policy(table):
     day = date(2025, 1, 1)
     named = [("p", "X"), ("p", "X"), ("p", "A"), ("q", "A"), ("q", "X"), ("q", None)]
-    claims = table(
-        "policy_number string, broker_id string, claim_reference string, date_loaded date", *((*n, "c", day) for n in named)
-    )
-    policies = table("policy_number string, broker_id string", ("p", "A"), ("p", "B"), ("q", "A"), ("q", "A"), ("q", None))
+    shared = "policy_number string, broker_id string"
+    claims = table(f"{shared}, claim_reference string, date_loaded date", *((*pair, "c", day) for pair in named))
+    policies = table(shared, ("p", "A"), ("p", "B"), ("q", "A"), ("q", "A"), ("q", None))
     expected = [("p", "X", "A", 2, day, True), ("p", "X", "B", 2, day, True), ("p", "A", "B", 1, day, True)]
     assert_rows(broker_conflicts(claims, policies), [*expected, ("q", "X", "A", 1, day, False)])
 

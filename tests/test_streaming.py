@@ -87,7 +87,8 @@ def test_first_events(spark, odd_data, tables_dir, stream_through):
 
     unique = stream_through("activity_logs", "file_modified", job)
     is_first = "row_number() OVER (PARTITION BY event_id ORDER BY file_modified, file_name, line_no) = 1"
-    assert_matches_sql(unique, f"WITH {PARSED_LINES} SELECT {LOGGED_EVENT} FROM well_formed QUALIFY {is_first}", odd_data)
+    firsts = f"WITH {PARSED_LINES} SELECT {LOGGED_EVENT} FROM well_formed QUALIFY {is_first}"
+    assert_matches_sql(unique, firsts, odd_data)
 
 
 @pytest.mark.parametrize("stop", [AFTER_APPEND, (KeyedTable, "upsert")])
