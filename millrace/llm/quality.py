@@ -10,6 +10,7 @@ Tasks count and score where the texts lie. Only the models, of a fixed size, rea
 """
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,9 @@ BUCKETS = 1 << 16
 _DITTO = np.uint64(0x5DEECE66D1234567)
 # A word's outline is its first and last byte, with all digits, all capitals and all other letters alike.
 _OUTLINE = np.arange(256, dtype=np.uint64)
-for _first, _last in (b"09", b"AZ", b"az"):
-    _OUTLINE[_first : _last + 1] = _first
-_OUTLINE[128:] = ord("a")
+_OUTLINE[[*digits.encode()]] = ord("0")
+_OUTLINE[[*ascii_uppercase.encode()]] = ord("A")
+_OUTLINE[[*ascii_lowercase.encode(), *range(128, 256)]] = ord("a")
 
 
 def importance_sample(
