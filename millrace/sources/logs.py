@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import matches_glob
 from millrace.functions.times import since_epoch
+from millrace.operators.skew import salted_join
 from millrace.sources.files import file_name, read_bytes
 
 # By default a stream skips files that are a week older than the newest it has seen.
@@ -75,7 +76,8 @@ def read_listed_files(folder: str, feeds: Mapping[str, str], files: DataFrame) -
     lines = files.sparkSession.read.text(folder, pathGlobFilter=_any_of(feeds), recursiveFileLookup=True)
     recent = lines.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
     named = recent.select(F.col("_metadata.file_path").alias("path"), *_name_and_message())
-    return assign_feeds(named.join(files, "path"), feeds).select("feed", "file_name", "message", *FILE_IDENTITY)
+    listed = salted_join(named, files, ["path"])
+    return assign_feeds(listed, feeds).select("feed", "file_name", "message", *FILE_IDENTITY)
 
 
 def _lines(reader, folder: str, feeds: Mapping[str, str], modified_after: datetime | None) -> DataFrame:

@@ -11,7 +11,12 @@ def _locate(spark: SparkSession, path: str):
 def matching_paths(spark: SparkSession, glob: str) -> list[str]:
     """The files and folders that match a Hadoop glob; none is not an error."""
     file_system, location = _locate(spark, glob)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    if not (found := file_system.globStatus(location)):
+        return []
+    # The paths cross from the JVM as one text, because every call costs a round trip.
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(found))
+    return hadoop.util.StringUtils.join("\n\n", paths).split("\n\n")
 
 
 def last_matching_path(spark: SparkSession, glob: str) -> str | None:
