@@ -14,9 +14,8 @@ def matching_paths(spark: SparkSession, glob: str) -> list[str]:
     if not (found := file_system.globStatus(location)):
         return []
     # The paths cross from the JVM as one text, because every call costs a round trip.
-    hadoop = spark._jvm.org.apache.hadoop
-    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(found))
-    return hadoop.util.StringUtils.join("\n\n", paths).split("\n\n")
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def last_matching_path(spark: SparkSession, glob: str) -> str | None:
