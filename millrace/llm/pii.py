@@ -76,7 +76,7 @@ class Tagger:
 def train_tagger(examples: DataFrame, max_examples: int = 5_000, min_count: int = 3) -> Tagger:
     """Learn from short rows of ``text`` and their ``spans`` (``start``, ``end``, ``kind``).
 
-    At most ``max_examples`` rows, picked by their hash, are brought to the driver. An attribute value
+    At most ``max_examples`` rows, picked by their hash, are collected for the fit. An attribute value
     that they have fewer than ``min_count`` times counts as unknown. Null texts and spans are empty,
     and a table without spans gives a tagger that finds nothing.
     """

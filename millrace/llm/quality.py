@@ -6,7 +6,7 @@ whole raw corpus. The n-grams are words, word pairs, and pairs of word outlines,
 something where the words are rare. A document's importance weight is the ratio of its probabilities.
 Adding Gumbel noise to the log weights and taking the top k samples by weight without replacement.
 
-Tasks count and score where the texts lie. Only the models, of a fixed size, reach the driver.
+Tasks count and score where the texts lie. Only the models, of a fixed size, are collected.
 """
 
 from collections.abc import Iterator

@@ -5,12 +5,15 @@ _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefg
 
 def _shingled(table: str, key: str, words: str, width: int) -> str:
     """One row per text and distinct shingle, with the ``size`` of the text's set."""
+    following = ", ".join(f"lead(word, {offset}) OVER onward" for offset in range(width))
     return f"""
-    SELECT {key}, unnest(shingles) AS shingle, len(shingles) AS size FROM (
-        SELECT {key}, {words} AS words, list_distinct(list_transform(
-            range(1, greatest(len(words) - {width - 1}, least(len(words), 1)) + 1),
-            lambda start: array_to_string(words[start : start + {width - 1}], ' '))) AS shingles
-        FROM {table})
+    SELECT *, count(*) OVER (PARTITION BY {key}) AS size FROM (
+        SELECT DISTINCT {key}, concat_ws(' ', {following}) AS shingle
+        FROM (
+            SELECT {key}, unnest(words) AS word, unnest(range(len(words))) AS place
+            FROM (SELECT {key}, {words} AS words FROM {table}))
+        WINDOW onward AS (PARTITION BY {key} ORDER BY place)
+        QUALIFY place = 0 OR lead(word, {width - 1}) OVER onward IS NOT NULL)
     """
 
 
