@@ -45,10 +45,13 @@ def read_files(
     if str(options.get("multiLine")).lower() != "true" or file_format != "csv" or "lineSep" in options:
         return load(path)
     # Left to detect the line end itself, the parser would also rewrite the line breaks inside fields.
-    groups = _files_by_line_end(spark, path)
-    if len(groups) <= 1:
-        return load(path, lineSep=next(iter(groups), "\n"))
-    return stack(*(load(files, lineSep=line_end) for line_end, files in groups.items()))
+    files = _first_line_ends(spark, path)
+    ends = [row.line_end for row in files.select("line_end").distinct().collect()]
+    if len(ends) <= 1:
+        return load(path, lineSep=max(ends, default="\n"))
+    # A scan takes one line end, so a mixed folder is read by two lists of paths.
+    listed = files.collect()
+    return stack(*(load([unquote(file) for file, own in listed if own == end], lineSep=end) for end in ends))
 
 
 def read_bytes(spark: SparkSession, folder: str, glob: str) -> DataFrame:
@@ -88,13 +91,8 @@ def read_monthly_files(
     return spark.read.schema(schema).option("basePath", folder).parquet(*paths)
 
 
-def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files, which Spark lists on the driver anyway, by the end of their first line."""
+def _first_line_ends(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    ends = lines.selectExpr(
-        "_metadata.file_path", r"endswith(value, '\r') AS is_crlf", "monotonically_increasing_id() AS line"
-    )
-    groups: dict[str, list[str]] = {}
-    for file, is_crlf in ends.groupBy("file_path").agg(F.min_by("is_crlf", "line")).collect():
-        groups.setdefault("\r\n" if is_crlf else "\n", []).append(unquote(file))
-    return groups
+    line_end = F.when(F.col("value").endswith("\r"), "\r\n").otherwise("\n").alias("line_end")
+    ends = lines.select("_metadata.file_path", line_end, F.monotonically_increasing_id().alias("line"))
+    return ends.groupBy("file_path").agg(F.min_by("line_end", "line").alias("line_end"))

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators.ordering import in_total_order, number_rows, number_stored_rows
+from millrace.operators.ordering import FILE_GROUP, in_total_order, number_rows, number_stored_rows
 from millrace.operators.sessions import SessionRule, count_of, number_sessions, summarize_sessions, tag_events
 from millrace.plans.shoppers.sessions import SHOPPING
 from tests.comparing import assert_rows
@@ -53,9 +53,9 @@ def test_numbers_run_on_across_partitions_and_files(spark, as_if_huge, configure
 def test_sorted_files_are_even_although_half_the_rows_are_equal(spark, as_if_huge, tmp_path):
     path = str(tmp_path / "sorted")
     values = spark.range(0, 14_000, 1, 20).selectExpr("IF(id % 2 = 0, 5000, id) AS value")
-    in_total_order(values, ["value"]).write.parquet(path)
-    files = [pq.read_table(file)["value"].to_pylist() for file in sorted(Path(path).glob("part-*"))]
+    in_total_order(values, ["value"]).write.parquet(path, partitionBy=FILE_GROUP)
+    files = [pq.read_table(file)["value"].to_pylist() for file in sorted(Path(path).glob("*/part-*"))]
     in_name_order = sum(files, [])
     assert in_name_order == sorted(in_name_order)
     assert max(map(len, files)) < 3_500
-    assert_rows(number_stored_rows(spark.read.parquet(path)), enumerate(in_name_order, 1))
+    assert_rows(number_stored_rows(spark.read.parquet(path)).drop(FILE_GROUP), enumerate(in_name_order, 1))
