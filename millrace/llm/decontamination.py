@@ -17,8 +17,7 @@ time only if they are candidates.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.names import as_column
-from millrace.llm.rows import lookup_side, row_key, rows_with, rows_without
+from millrace.llm.rows import keyed_texts, lookup_side, row_key, rows_with, rows_without
 from millrace.storage.scratch import materialize
 
 WORD = r"[\p{L}\p{N}\p{M}]+"
@@ -43,18 +42,17 @@ def find_leaks(
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle must have a word")
-    text = as_column(text_col)
-    texts = docs.select(as_column(id_col).alias("id"), row_key(as_column(id_col), text).alias("doc"), text.alias("text"))
+    texts = keyed_texts(docs, id_col, text_col)
     sets = materialize(_item_sets(items, threshold, shingle_words))
     candidates = materialize(_candidates(texts, sets, threshold, shingle_words))
 
-    suspects = _with_words(rows_with(texts, F.col("doc"), candidates.select("doc")))
-    present = suspects.select("id", "doc", F.explode(_shingles(shingle_words)).alias("shingle"))
+    suspects = _with_words(rows_with(texts, F.col("doc_key"), candidates.select("doc_key")))
+    present = suspects.select("id", "doc_key", F.explode(_shingles(shingle_words)).alias("shingle"))
     wanted = sets.select("item", "item_id", "size", "needed", F.posexplode("shingles").alias("place", "shingle"))
-    pairs = present.join(wanted, "shingle").groupBy("id", "doc", "item", "item_id", "size", "needed")
+    pairs = present.join(wanted, "shingle").groupBy("id", "doc_key", "item", "item_id", "size", "needed")
     verified = pairs.agg(F.count_distinct("place").alias("shared")).where("shared >= needed")
-    return verified.join(candidates, ["doc", "item"], "left_semi").select(
-        F.col("id").alias(id_col), F.col("doc").alias("doc_key"), "item_id", F.expr("shared / size AS containment")
+    return verified.join(candidates, ["doc_key", "item"], "left_semi").select(
+        F.col("id").alias(id_col), "doc_key", "item_id", F.expr("shared / size AS containment")
     )
 
 
@@ -67,8 +65,7 @@ def flag_contaminated(
     """
     leaks = find_leaks(docs, items, id_col=id_col, text_col=text_col, **search)
     found = leaks.groupBy("doc_key").agg(F.count("*").alias("n_items"), F.max("containment").alias("containment"))
-    rows = docs.select(as_column(id_col).alias("id"), row_key(as_column(id_col), as_column(text_col)).alias("doc_key"))
-    return rows.join(found, "doc_key", "left").select(
+    return keyed_texts(docs, id_col, text_col).join(lookup_side(found), "doc_key", "left").select(
         F.col("id").alias(id_col),
         F.col("n_items").isNotNull().alias("contaminated"),
         F.zeroifnull("n_items").alias("n_items"),
@@ -81,13 +78,12 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns and repeats, in which ``find_leaks`` finds no item."""
     leaks = find_leaks(docs, items, id_col=id_col, text_col=text_col, **search)
-    return rows_without(docs, row_key(as_column(id_col), as_column(text_col)), leaks.select("doc_key"))
+    return rows_without(docs, row_key(id_col, text_col), leaks.select("doc_key"))
 
 
 def _item_sets(items: DataFrame, threshold: float, width: int) -> DataFrame:
     distinct = _with_words(items.select("item_id", "text").distinct())
-    key = row_key(F.col("item_id"), F.col("text"))
-    sets = distinct.select(key.alias("item"), "item_id", _shingles(width).alias("shingles"))
+    sets = distinct.select(row_key("item_id", "text").alias("item"), "item_id", _shingles(width).alias("shingles"))
     size = F.size("shingles")
     return sets.where(size > 0).withColumns(
         {"size": size, "needed": _needed(size, threshold), "size_bound": F.pow(2, F.ceil(F.log2(size)))}
@@ -96,7 +92,7 @@ def _item_sets(items: DataFrame, threshold: float, width: int) -> DataFrame:
 
 def _candidates(texts: DataFrame, sets: DataFrame, threshold: float, width: int) -> DataFrame:
     length = (F.col("size_bound") - _needed(F.col("size_bound"), threshold) + SPARE_HASHES).cast("int")
-    hashes = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
+    hashes = F.sort_array(F.transform("shingles", lambda shingle: _hash(F.split(shingle, " "), F.lit(1), width)))
     sketched = sets.withColumn("sketch", F.slice(hashes, 1, length))
     # Even if every shingle that a match lacks is in the sketch, this many are left.
     least_hits = (F.size("sketch") - (F.col("size") - F.col("needed"))).alias("least_hits")
@@ -107,10 +103,12 @@ def _candidates(texts: DataFrame, sets: DataFrame, threshold: float, width: int)
     size = F.greatest(F.size("words") - (width - 1), F.lit(1))
     ceilings = [F.when(size >= smallest, F.lit(ceiling)) for _, smallest, ceiling in partitions]
     sized = _with_words(texts).withColumn("ceiling", F.array_max(F.array(*ceilings).cast("array<bigint>")))
-    all_hashes = F.transform(_starts(width), lambda start: F.xxhash64(_shingle(start, width)))
-    sketches = sized.select("doc", "ceiling", F.explode(F.array_distinct(all_hashes)).alias("hash"))
-    hits = sketches.where("hash <= ceiling").join(index, "hash").groupBy("doc", "item", "least_hits").count()
-    return hits.where("count >= least_hits").select("doc", "item")
+    # Spark compiles this into one loop over each text's words, where it would interpret a lambda.
+    starts = sized.select("doc_key", "ceiling", "words", F.explode(_starts(width)).alias("start"))
+    hashed = starts.withColumn("hash", _hash(F.col("words"), F.col("start"), width))
+    # A repeated shingle counts again, which can only add candidates.
+    hits = hashed.where("hash <= ceiling").join(index, "hash").groupBy("doc_key", "item", "least_hits").count()
+    return hits.where("count >= least_hits").select("doc_key", "item")
 
 
 def _needed(size: Column, threshold: float) -> Column:
@@ -126,9 +124,9 @@ def _starts(width: int) -> Column:
     return F.when(F.size("words") > 0, F.sequence(F.lit(1), last)).otherwise(F.array())
 
 
-def _shingle(start: Column, width: int) -> Column:
-    return F.concat_ws(" ", F.slice("words", start, width))
+def _hash(words: Column, start: Column, width: int) -> Column:
+    return F.xxhash64(*(F.get(words, start + (offset - 1)) for offset in range(width)))
 
 
 def _shingles(width: int) -> Column:
-    return F.array_distinct(F.transform(_starts(width), lambda start: _shingle(start, width)))
+    return F.array_distinct(F.transform(_starts(width), lambda start: F.concat_ws(" ", F.slice("words", start, width))))
