@@ -7,14 +7,16 @@ import re
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.frames import as_schema
+from millrace.frames import as_schema, constant_table
 from millrace.sources.files import file_name, read_bytes
 
 # Send this module along with the tasks, so executors need no installed copy of the package.
@@ -54,7 +56,10 @@ def decode_files(spark: SparkSession, folder: str, decoder: Decoder) -> DataFram
                 yield decode_one(name.as_py(), content.as_py())
 
     files = read_bytes(spark, folder, decoder.glob).select(file_name().alias("file_name"), "content")
-    return files.mapInArrow(decode_all, schema)
+    # Spark lists files without any bytes, but leaves them out of its scans.
+    names = ((unquote(path.rpartition("/")[2]),) for path in files.inputFiles())
+    empty = constant_table(spark, names, "file_name string").exceptAll(files.select("file_name"))
+    return files.union(empty.withColumn("content", F.lit(b""))).mapInArrow(decode_all, schema)
 
 
 def csv_decoder(glob: str, schema: StructType | str) -> Decoder:
