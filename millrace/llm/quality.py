@@ -6,24 +6,27 @@ whole raw corpus. The n-grams are words, word pairs, and pairs of word outlines,
 something where the words are rare. A document's importance weight is the ratio of its probabilities.
 Adding Gumbel noise to the log weights and taking the top k samples by weight without replacement.
 
-Tasks count and score where the texts lie. Only the models, of a fixed size, are collected.
+Tasks count, score and filter where the texts lie, so no text is shuffled. Only the models, of a
+fixed size, are collected.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from math import inf
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.names import as_column
-from millrace.llm.rows import keyed_texts, row_key, rows_with, rows_without, uniform
+from millrace.llm.rows import row_key, rows_with, uniform
 from millrace.llm.words import Tokens, hashed_ngrams, text_slices
 from millrace.operators.ordering import running_total
+from millrace.operators.skew import salted_join
 from millrace.storage.scratch import materialize
 
-BUCKETS = 1 << 16
 # Stands for any word that repeats the one before it, which a model of hashed words could not tell.
 _DITTO = np.uint64(0x5DEECE66D1234567)
 # A word's outline is its first and last byte, with all digits, all capitals and all other letters alike.
@@ -33,63 +36,120 @@ _OUTLINE[[*ascii_uppercase.encode()]] = ord("A")
 _OUTLINE[[*ascii_lowercase.encode(), *range(128, 256)]] = ord("a")
 
 
+@dataclass(frozen=True)
+class Resampling:
+    """N-grams are hashed to ``buckets``, and the noise is drawn from ``seed``.
+
+    ``smoothing`` is added to the n-grams that the target has in a bucket and to those that it would have
+    if it were like the corpus, so thin evidence counts little. If more than ``max_examples`` ids are
+    labelled as good, about that many of them, picked by their hash, make the target.
+    """
+
+    buckets: int = 1 << 16
+    smoothing: float = 30.0
+    max_examples: int = 500_000
+    seed: int = 0
+
+    def __post_init__(self):
+        if min(self.buckets, self.smoothing, self.max_examples) <= 0:
+            raise ValueError("Buckets, smoothing and examples must be positive")
+
+
 def importance_sample(
     docs: DataFrame,
     target: DataFrame,
     share: float,
-    buckets: int = BUCKETS,
-    smoothing: float = 30.0,
-    seed: int = 0,
+    resampling: Resampling = Resampling(),
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """For every row its id, ``log_weight``, ``sampling_key``, whether to ``keep`` it, and its ``doc_key``.
+    """For every row its id, ``log_weight``, ``sampling_key`` and whether to ``keep`` it.
 
     ``share`` of the rows that have words are kept, and any that tie with the last of them, as repeated
-    rows do. ``smoothing`` is added to the n-grams that the target has in a bucket and to those that it
-    would have if it were like the corpus, so thin evidence counts little.
+    rows do.
 
     A text that is null or has no words has null figures and is never kept. Null ids are allowed.
     With an empty target all weights are equal. Every run gives the same result. Other columns are
     ignored, and no rows give no rows.
     """
-    if not 0 <= share <= 1 or buckets < 1 or smoothing <= 0:
-        raise ValueError("The share must be from 0 to 1, and buckets and smoothing must be positive")
-    rows = keyed_texts(docs, id_col, text_col)
-    raw, wanted = (_count_ngrams(texts.select(as_column(text_col).alias("text")), buckets) for texts in (docs, target))
-    expected = raw * (wanted.sum() / max(raw.sum(), 1))
-    log_ratios = np.log(wanted + smoothing) - np.log(expected + smoothing)
-
-    columns = f"id {rows.dtypes[0][1]}, doc_key long, log_weight double"
-    weighed = rows.mapInArrow(lambda batches: _weigh(batches, log_ratios), columns)
-    gumbel = -F.log(-F.log(uniform(F.col("doc_key"), seed)))
-    keyed = materialize(weighed.withColumn("sampling_key", F.col("log_weight") + gumbel))
-    keep = F.coalesce(F.col("sampling_key") >= _lowest_kept(keyed, share), F.lit(False))
-    return keyed.select(F.col("id").alias(id_col), "log_weight", "sampling_key", keep.alias("keep"), "doc_key")
+    if not 0 <= share <= 1:
+        raise ValueError("The share must be from 0 to 1")
+    keyed, _ = _ranking(docs, target, resampling, id_col, text_col)
+    return _decided(keyed, _lowest_kept(keyed, share), id_col)
 
 
 def classify_quality(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **sampling
+    docs: DataFrame,
+    labels: DataFrame,
+    resampling: Resampling = Resampling(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """``importance_sample`` towards the documents whose id has ``quality`` 1 in ``labels``.
 
-    As large a share is kept as is good among the labelled documents, so the labels should be a fair
-    sample. Labels that are null or name no document are ignored. Without any, all texts with words are kept.
+    The top k keys are kept for the k that agrees with the most labels, and the largest if several do.
+    So good documents need not be as frequent among the labels as in the corpus. An id with several
+    labels has the lowest. Labels that are null or name no text with words are ignored. Without bad
+    labels all texts with words are kept, and with only bad ones none is.
     """
-    name = as_column(id_col)
-    graded = labels.groupBy(name.alias("id")).agg(F.min("quality").alias("quality")).dropna()
-    graded = materialize(graded.join(docs.select(name.alias("id")).distinct(), "id", "left_semi"))
-    (share,) = graded.agg(F.coalesce(F.avg((F.col("quality") == 1).cast("int")), F.lit(1.0))).first()
-    target = rows_with(docs.select(name, as_column(text_col)), name, graded.where("quality = 1").select("id"))
-    return importance_sample(docs, target, share, id_col=id_col, text_col=text_col, **sampling)
+    keyed, _, lowest = _fitted(docs, labels, resampling, id_col, text_col)
+    return _decided(keyed, lowest, id_col)
 
 
 def drop_low_quality(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **sampling
+    docs: DataFrame,
+    labels: DataFrame,
+    resampling: Resampling = Resampling(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """The rows, with all their columns and repeats, that ``classify_quality`` keeps."""
-    rejected = classify_quality(docs, labels, id_col, text_col, **sampling).where("NOT keep")
-    return rows_without(docs, row_key(id_col, text_col), rejected.select("doc_key"))
+    _, key, lowest = _fitted(docs, labels, resampling, id_col, text_col)
+    # The texts are weighed again, because a join with the decisions would shuffle them.
+    return docs.where(key >= lowest)
+
+
+def _fitted(
+    docs: DataFrame, labels: DataFrame, resampling: Resampling, id_col: str, text_col: str
+) -> tuple[DataFrame, Column, float]:
+    """The ``_ranking`` towards the good documents, and the lowest key to keep."""
+    name = as_column(id_col)
+    graded = materialize(labels.groupBy(name.alias("id")).agg((F.min("quality") == 1).alias("is_good")).dropna())
+    good = graded.where("is_good").select("id")
+    examples = good.where(uniform(F.col("id"), resampling.seed) * good.count() < resampling.max_examples)
+    target = rows_with(docs.select(name, as_column(text_col)), name, examples)
+    keyed, key = _ranking(docs, target, resampling, id_col, text_col)
+    return keyed, key, _best_cut(keyed, graded)
+
+
+def _ranking(
+    docs: DataFrame, target: DataFrame, resampling: Resampling, id_col: str, text_col: str
+) -> tuple[DataFrame, Column]:
+    """Each row's ``id``, ``log_weight`` and ``sampling_key``, stored, and that key as an expression on ``docs``."""
+    text = as_column(text_col)
+    raw, wanted = (_count_ngrams(texts.select(text.alias("text")), resampling.buckets) for texts in (docs, target))
+    expected = raw * (wanted.sum() / max(raw.sum(), 1))
+    weight = _log_weight(text, np.log(wanted + resampling.smoothing) - np.log(expected + resampling.smoothing))
+    key = weight - F.log(-F.log(uniform(row_key(id_col, text_col), resampling.seed)))
+    return materialize(docs.select(as_column(id_col), weight, key).toDF("id", "log_weight", "sampling_key")), key
+
+
+def _decided(keyed: DataFrame, lowest: float, id_col: str) -> DataFrame:
+    keep = F.coalesce(F.col("sampling_key") >= lowest, F.lit(False))
+    return keyed.select(F.col("id").alias(id_col), "log_weight", "sampling_key", keep.alias("keep"))
+
+
+def _best_cut(keyed: DataFrame, graded: DataFrame) -> float:
+    """The key above which good labels most outnumber bad ones. It lies halfway between two labelled documents."""
+    labelled = salted_join(keyed.dropna(), graded, ["id"])
+    votes = materialize(labelled.selectExpr("-sampling_key AS negated", "IF(is_good, 1, -1) AS vote").distinct())
+    (best,) = running_total(votes, [], ["negated"], lead=F.col("vote")).agg(F.max(F.struct("lead", "negated"))).first()
+    if best is None:
+        return -inf
+    if best.lead < 0:
+        return inf
+    (following,) = votes.where(F.col("negated") > best.negated).agg(F.min("negated")).first()
+    return -inf if following is None else -(best.negated + following) / 2
 
 
 def _lowest_kept(keyed: DataFrame, share: float) -> float:
@@ -97,7 +157,7 @@ def _lowest_kept(keyed: DataFrame, share: float) -> float:
     keys = keyed.select((-F.col("sampling_key")).alias("negated")).dropna()
     ranked = running_total(keys, [], ["negated"], rank=F.lit(1))
     last = ranked.where(F.col("rank") == round(share * keys.count())).collect()
-    return -last[0].negated if last else float("inf")
+    return -last[0].negated if last else inf
 
 
 def _count_ngrams(texts: DataFrame, buckets: int) -> np.ndarray:
@@ -116,12 +176,15 @@ def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
     yield pa.record_batch({"bucket": used, "ngrams": counts[used]})
 
 
-def _weigh(batches: Iterator[pa.RecordBatch], log_ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        bucket, text_of = _features(batch["text"], len(log_ratios))
-        weights = np.bincount(text_of, log_ratios[bucket], minlength=len(batch))
-        is_empty = np.bincount(text_of, minlength=len(batch)) == 0
-        yield batch.drop_columns("text").append_column("log_weight", pa.array(weights, pa.float64(), mask=is_empty))
+def _log_weight(text: Column, log_ratios: np.ndarray) -> Column:
+    @F.arrow_udf("double")
+    def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in text_slices(pa.record_batch({"text": texts}) for texts in batches):
+            bucket, text_of = _features(batch["text"], len(log_ratios))
+            weights = np.bincount(text_of, log_ratios[bucket], minlength=len(batch))
+            yield pa.array(weights, pa.float64(), mask=np.bincount(text_of, minlength=len(batch)) == 0)
+
+    return weigh(text)
 
 
 def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:

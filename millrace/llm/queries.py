@@ -91,7 +91,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document resembles those labelled as good, and whether the resampling keeps it."""
-    return classify_quality(*(load_table(spark, data_dir, name) for name in ("documents", "labels"))).drop("doc_key")
+    return classify_quality(*(load_table(spark, data_dir, name) for name in ("documents", "labels")))
 
 
 def _span_report(scanned: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:

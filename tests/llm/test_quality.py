@@ -4,18 +4,39 @@ import math
 
 import pytest
 
-from millrace.llm.quality import classify_quality, drop_low_quality, importance_sample
+from millrace.llm.quality import Resampling, classify_quality, drop_low_quality, importance_sample
 from millrace.sources.tables import load_table
 from tests.comparing import assert_rows
 
 LABEL_COLUMNS = "doc_id bigint, quality int"
 
 
-def test_held_out_labels_are_met(spark, large_data):
+@pytest.mark.parametrize(
+    ("known", "resampling"),
+    [
+        ("true", Resampling()),
+        ("quality = 0 OR doc_id % 5 = 0", Resampling()),
+        ("true", Resampling(max_examples=1_000)),
+    ],
+    ids=["fair labels", "half of the labels bad", "sampled target"],
+)
+def test_held_out_labels_are_met(spark, large_data, known, resampling):
     docs, labels = (load_table(spark, large_data, name) for name in ("documents", "labels"))
-    decided = classify_quality(docs, labels.where("doc_id % 4 > 0")).join(labels.where("doc_id % 4 = 0"), "doc_id")
+    decided = classify_quality(docs, labels.where("doc_id % 4 > 0").where(known), resampling)
+    decided = decided.join(labels.where("doc_id % 4 = 0"), "doc_id")
     kept = dict(decided.selectExpr("quality", "int(keep) AS keep").groupBy("quality").avg("keep").collect())
-    assert kept[1] > 0.97 and kept[0] < 0.05
+    assert kept[1] > 0.995 and kept[0] < 0.03
+
+
+def test_filtering_keeps_the_top_keys_and_shuffles_no_text(spark, sample_data, nothing_broadcast, capsys):
+    docs, labels = (load_table(spark, sample_data, name) for name in ("documents", "labels"))
+    ranked = classify_quality(docs, labels).orderBy("sampling_key", ascending=False).collect()
+    top = ranked[: sum(row.keep for row in ranked)]
+    assert 0 < len(top) < len(ranked) and all(row.keep for row in top)
+    kept = drop_low_quality(docs, labels)
+    assert_rows(kept.select("doc_id"), [(row.doc_id,) for row in top])
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
 
 
 def test_the_top_keys_are_a_sample_in_proportion_to_the_weights(spark):
@@ -37,5 +58,9 @@ def test_only_texts_without_words_go_when_no_label_is_bad(table, odd_docs, label
     assert_rows(drop_low_quality(odd_docs, table(LABEL_COLUMNS, *labels)), with_words)
 
 
+def test_nothing_is_kept_when_no_label_is_good(table, odd_docs):
+    assert drop_low_quality(odd_docs, table(LABEL_COLUMNS, (1, 1), (1, 0), (5, 0))).isEmpty()
+
+
 def test_no_documents(table, no_docs):
     assert classify_quality(no_docs, table(LABEL_COLUMNS, (1, 1))).isEmpty()
