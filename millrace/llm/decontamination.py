@@ -10,19 +10,25 @@ largest sketched hash is its ceiling. A document's sketch is all of its hashes u
 the partitions that it is large enough to contain. A pair whose sketches share enough hashes is a
 candidate, and its shingles are then compared as text. By counting, no contained item is missed.
 
+Items often share the wording of a template. Such stock shingles enter a sketch last, and only
+candidates are verified, so a document with a stock phrase does not meet every item that has it too.
+
 Everything runs in Spark's own expressions. Texts are read twice, and split into words a second
 time only if they are candidates.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.rows import keyed_texts, lookup_side, row_key, rows_with, rows_without
+from millrace.operators.skew import salted_join
 from millrace.storage.scratch import materialize
 
 WORD = r"[\p{L}\p{N}\p{M}]+"
 # A sketch is this much longer than what a match may lack, so one stock phrase makes no candidate.
 SPARE_HASHES = 3
+# A shingle of more items than these is a stock one.
+STOCK_ITEMS = 8
 
 
 def find_leaks(
@@ -43,17 +49,15 @@ def find_leaks(
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle must have a word")
     texts = keyed_texts(docs, id_col, text_col)
-    sets = materialize(_item_sets(items, threshold, shingle_words))
-    candidates = materialize(_candidates(texts, sets, threshold, shingle_words))
+    vocabulary, entries = _item_shingles(items, threshold, shingle_words)
+    candidates = materialize(_candidates(texts, _sketches(entries, threshold), shingle_words))
 
     suspects = _with_words(rows_with(texts, F.col("doc_key"), candidates.select("doc_key")))
-    present = suspects.select("id", "doc_key", F.explode(_shingles(shingle_words)).alias("shingle"))
-    wanted = sets.select("item", "item_id", "size", "needed", F.posexplode("shingles").alias("place", "shingle"))
-    pairs = present.join(wanted, "shingle").groupBy("id", "doc_key", "item", "item_id", "size", "needed")
-    verified = pairs.agg(F.count_distinct("place").alias("shared")).where("shared >= needed")
-    return verified.join(candidates, ["doc_key", "item"], "left_semi").select(
-        F.col("id").alias(id_col), "doc_key", "item_id", F.expr("shared / size AS containment")
-    )
+    shingled = suspects.select("id", "doc_key", F.explode(_shingles(shingle_words)).alias("shingle"))
+    present = salted_join(shingled, vocabulary, ["shingle"]).select("id", "doc_key", "number").distinct()
+    matched = salted_join(candidates, entries, ["item"]).join(present, ["doc_key", "number"])
+    verified = matched.groupBy("id", "doc_key", "item", "item_id", "size", "needed").count().where("count >= needed")
+    return verified.select(F.col("id").alias(id_col), "doc_key", "item_id", F.expr("count / size AS containment"))
 
 
 def flag_contaminated(
@@ -81,25 +85,36 @@ def drop_contaminated(
     return rows_without(docs, row_key(id_col, text_col), leaks.select("doc_key"))
 
 
-def _item_sets(items: DataFrame, threshold: float, width: int) -> DataFrame:
+def _item_shingles(items: DataFrame, threshold: float, width: int) -> tuple[DataFrame, DataFrame]:
+    """Each distinct ``shingle`` with a ``number`` of its own, and an entry for each item and number that it has."""
     distinct = _with_words(items.select("item_id", "text").distinct())
     sets = distinct.select(row_key("item_id", "text").alias("item"), "item_id", _shingles(width).alias("shingles"))
-    size = F.size("shingles")
-    return sets.where(size > 0).withColumns(
-        {"size": size, "needed": _needed(size, threshold), "size_bound": F.pow(2, F.ceil(F.log2(size)))}
+    members = materialize(sets.selectExpr("item", "item_id", "size(shingles) AS size", "explode(shingles) AS shingle"))
+    vocabulary = materialize(members.groupBy("shingle").count().withColumn("number", F.monotonically_increasing_id()))
+    entries = salted_join(members, vocabulary, ["shingle"]).withColumns(
+        {
+            "needed": _needed(F.col("size"), threshold),
+            "size_bound": F.pow(2, F.ceil(F.log2("size"))),
+            "stock": F.when(F.col("count") > STOCK_ITEMS, F.col("count")).otherwise(0),
+            "hash": _hash(F.split("shingle", " "), F.lit(1), width),
+        }
     )
+    return vocabulary.drop("count"), materialize(entries.drop("shingle", "count"))
 
 
-def _candidates(texts: DataFrame, sets: DataFrame, threshold: float, width: int) -> DataFrame:
+def _sketches(entries: DataFrame, threshold: float) -> DataFrame:
+    """The entries in each item's sketch, with the ``least_hits`` that a match has among them."""
     length = (F.col("size_bound") - _needed(F.col("size_bound"), threshold) + SPARE_HASHES).cast("int")
-    hashes = F.sort_array(F.transform("shingles", lambda shingle: _hash(F.split(shingle, " "), F.lit(1), width)))
-    sketched = sets.withColumn("sketch", F.slice(hashes, 1, length))
+    placed = entries.withColumn("place", F.row_number().over(Window.partitionBy("item").orderBy("stock", "hash")))
     # Even if every shingle that a match lacks is in the sketch, this many are left.
-    least_hits = (F.size("sketch") - (F.col("size") - F.col("needed"))).alias("least_hits")
-    index = lookup_side(sketched.select("item", least_hits, F.explode("sketch").alias("hash")))
+    least_hits = F.least(length, "size") - (F.col("size") - F.col("needed"))
+    return placed.where(F.col("place") <= length).withColumn("least_hits", least_hits)
+
 
+def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
+    index = lookup_side(sketches.select("item", "least_hits", "hash"))
     # There is a row for each power of two.
-    partitions = sketched.groupBy("size_bound").agg(F.min("needed"), F.max(F.array_max("sketch"))).collect()
+    partitions = sketches.groupBy("size_bound").agg(F.min("needed"), F.max("hash")).collect()
     size = F.greatest(F.size("words") - (width - 1), F.lit(1))
     ceilings = [F.when(size >= smallest, F.lit(ceiling)) for _, smallest, ceiling in partitions]
     sized = _with_words(texts).withColumn("ceiling", F.array_max(F.array(*ceilings).cast("array<bigint>")))

@@ -3,7 +3,9 @@
 import re
 from random import Random
 
+from millrace.llm import decontamination
 from millrace.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from millrace.llm.rows import rows_with
 from tests.comparing import assert_rows
 from tests.llm.texts import DOCUMENT_COLUMNS, LONG_TEXT, ODD_ROWS, edited, prose, shingles
 
@@ -34,6 +36,20 @@ def test_items_of_all_sizes_are_found_exactly_from_the_threshold(table, nothing_
     assert_rows(find_leaks(docs, table(ITEM_COLUMNS, *items)).drop("doc_key"), expected)
 
 
+def test_a_phrase_that_all_items_share_makes_no_candidates(table, monkeypatch):
+    def counting(docs, key, candidates):
+        counts.append(candidates.count())
+        return rows_with(docs, key, candidates)
+
+    counts, template = [], prose(7, 20)
+    monkeypatch.setattr(decontamination, "rows_with", counting)
+    items = [(item_id, f"{template} {prose(100 + item_id, 15)}") for item_id in range(60)]
+    texts = [f"{prose(9, 30)} {items[3][1]}", *(f"{template} {prose(200 + seed, 40)}" for seed in range(50))]
+    docs = table(DOCUMENT_COLUMNS, *((doc_id, text, "a") for doc_id, text in enumerate(texts)))
+    assert_rows(find_leaks(docs, table(ITEM_COLUMNS, *items)).drop("doc_key"), [(0, 3, 1.0)])
+    assert counts == [1]
+
+
 def test_odd_documents_and_items(table, odd_docs):
     ending = " ".join(LONG_TEXT.split()[-12:])
     items = table(ITEM_COLUMNS, (1, ending), (1, ending), (None, prose(2, 20)), (2, None), (3, ""))
