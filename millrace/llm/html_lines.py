@@ -3,35 +3,50 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import Enum, auto
 from html.parser import HTMLParser
 
 # Elements that hold one block of text, and those that group such blocks.
-PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption address summary th".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | frozenset("p li dt dd pre blockquote figcaption caption address summary th".split())
 CONTAINERS = frozenset("body main article section div td center form header footer nav aside dialog menu".split())
 BLOCKS = PARAGRAPHS | CONTAINERS | frozenset("ul ol dl table tr figure details fieldset hgroup hr".split())
 # Elements without an end tag, and those whose text a reader does not see as prose.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = frozenset("script style title template noscript svg iframe object canvas button select textarea".split())
+SILENT = frozenset(
+    "script style title template noscript svg iframe object canvas audio video button select datalist textarea".split()
+)
 
 # The elements, and the words in roles, classes and ids, by which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("nav aside footer form dialog menu".split())
 ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo".split())
 HEADER_WORDS = frozenset("header masthead topbar".split())
+COMMENT_WORDS = frozenset("comment comments commentlist reply replies respond responses disqus".split())
 FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar search banner footer "
     "contentinfo copyright sidebar aside complementary widget related recommended share sharing social cookie cookies "
-    "consent gdpr notice alert popup modal dialog newsletter subscribe signup login comment comments reply replies "
-    "disqus".split()
+    "consent gdpr notice alert alertdialog popup modal dialog newsletter subscribe signup login".split()
 )
 _SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "a": ("a",)}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-social" describe an article rather than name a part of the page.
-_STATE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)-\S+")
+_STATE_CLASS = re.compile(r"\b(?:(?:has|with|no|tag|category)-\S+|comments-(?:open|closed|enabled|disabled))")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits. Beyond seven, none is a character.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+class Role(Enum):
+    """What a page says that an element is."""
+
+    UNMARKED = auto()
+    MAIN = auto()
+    ARTICLE = auto()
+    HEADER = auto()
+    COMMENTS = auto()
+    FURNITURE = auto()
+
+
 @dataclass(slots=True)
 class Line:
     """The ``text`` of one block, the ``tags`` since the line before, and how many characters are ``linked``."""
@@ -48,7 +63,7 @@ class Element:
     tag: str
     classes: str
     depth: int
-    is_furniture: bool
+    role: Role
     is_silent: bool
     first: int
     stop: int = 0
@@ -119,13 +134,23 @@ class _LineReader(HTMLParser):
             is_silent |= is_hidden or tag not in BLOCKS and not words.isdisjoint(ADVERT_WORDS)
         if tag == "a" and "href" not in attrs and not is_silent:
             return
-        in_article = self._open_tags["article"] or self._open_tags["main"] or words & {"article", "entry", "post"}
-        is_furniture = tag in FURNITURE_TAGS or words & FURNITURE_WORDS or words & HEADER_WORDS and not in_article
-        element = Element(tag, attrs.get("class", ""), len(self._open), bool(is_furniture), is_silent, len(self.lines))
-        self._open.append(element)
+        role = self._role(tag, attrs, words) if tag in BLOCKS else Role.UNMARKED
+        self._open.append(Element(tag, attrs.get("class", ""), len(self._open), role, is_silent, len(self.lines)))
         self._open_tags[tag] += 1
         self._silent += is_silent
 
+    def _role(self, tag: str, attrs: dict[str, str], words: set[str]) -> Role:
+        in_article = self._open_tags["article"] or self._open_tags["main"] or words & {"article", "entry", "post"}
+        if words & HEADER_WORDS and not in_article or attrs.get("role") == "banner":
+            return Role.HEADER
+        if words & COMMENT_WORDS:
+            return Role.COMMENTS
+        if tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
+            return Role.FURNITURE
+        if "article" in (tag, attrs.get("role")):
+            return Role.ARTICLE
+        return Role.MAIN if "main" in (tag, attrs.get("role")) else Role.UNMARKED
+
     def _close(self, tag: str) -> None:
         """End the innermost such element, with all that was left open inside it. A stray end tag does nothing."""
         while self._open_tags[tag] and self._close_last().tag != tag:

@@ -8,7 +8,8 @@ Dense lines say where the article is. It is then taken whole, up to the edges of
 holds them, so that its headline and short paragraphs stay. Pages are never shuffled.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from operator import attrgetter
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.names import as_column
-from millrace.llm.html_lines import CONTAINERS, PARAGRAPHS, Element, read_lines
+from millrace.llm.html_lines import CONTAINERS, HEADINGS, PARAGRAPHS, Element, Line, Role, read_lines
 
 # The standard deviation of the smoothing, in lines.
 SIGMA = 1.0
@@ -25,6 +26,14 @@ SIGMA = 1.0
 REGION_SHARE, PART_SHARE = 0.6, 0.1
 # A list or container with more than this share of its text in links is a menu.
 MENU_SHARE = 0.7
+# In finding the article, text beside the headline counts this many times.
+TITLE_WEIGHT = 4
+# Headings of reader comments in English, German, French and Spanish, with or without their number.
+COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(?:(?:readers?'? |user )?comments|(?:leser)?kommentare|commentaires|comentarios)[\W\d]*"
+    r"|\d+ (?:comment|reply|replies|responses?)|(?:leave|add|post) a (?:comment|reply)",
+    re.IGNORECASE,
+)
 
 _RADIUS = round(3 * SIGMA)
 _KERNEL = np.exp(-0.5 * (np.arange(-_RADIUS, _RADIUS + 1) / SIGMA) ** 2)
@@ -56,13 +65,13 @@ def main_text(html: str) -> str:
     if not lines:
         return ""
     size, tags, linked = np.array([(len(line.text), line.tags, line.linked) for line in lines]).T
-    is_prose = ~_covered(len(lines), _furniture(elements, size, linked))
+    _mark_comments(lines, elements)
+    is_prose = ~_furniture(elements, size, linked)
     plain = (size - linked) * is_prose
     # On a log scale, one very long paragraph does not make the others look sparse.
     ratios = smoothed(np.log1p(plain / np.maximum(tags, 1)))
     dense = plain * (ratios >= two_means_threshold(ratios))
-    titles = [element for element in elements if element.tag == "h1" and is_prose[element.first]]
-    is_kept = is_prose & _covered(len(lines), _article(elements, dense, titles))
+    is_kept = is_prose & _covered(len(lines), _article(elements, dense, is_prose))
     return "\n\n".join(line.text for line, kept in zip(lines, is_kept.tolist()) if kept)
 
 
@@ -78,60 +87,102 @@ def two_means_threshold(values: np.ndarray) -> float:
     return falling[np.argmax(np.cumsum(falling) ** 2 / np.arange(1, len(falling) + 1))]
 
 
-def _furniture(elements: list[Element], size: np.ndarray, linked: np.ndarray) -> list[Stretch]:
-    """What is marked as no article, and menus. A wrapper around the title and most of the text is neither."""
-    titles = _covered(len(size), [_stretch(element) for element in elements if element.tag == "h1"])
-    half, found = size.sum() / 2, []
+def _mark_comments(lines: list[Line], elements: list[Element]) -> None:
+    """A box of boxes under a heading such as "3 comments" holds comments. A section of plain paragraphs does not."""
+    headings = (element.first for element in elements if element.tag in HEADINGS and element.tag != "h1")
+    if openings := {line for line in headings if COMMENTS_HEADING.fullmatch(lines[line].text)}:
+        boxes = np.zeros(len(lines), bool)
+        boxes[[element.first for element in elements if element.tag in CONTAINERS or element.tag == "li"]] = True
+        for element, held in zip(elements, _sums(elements, boxes)):
+            if element.first in openings and element.role is Role.UNMARKED and held > 1:
+                element.role = Role.COMMENTS
+                openings.remove(element.first)
+
+
+def _furniture(elements: list[Element], size: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Whether a line is in a menu or marked as no article. A box around the title and most text is neither."""
+    titles = _lines_of(len(size), (element for element in elements if element.tag == "h1"))
+    half, menus, marked = size.sum() / 2, [], []
     for element, text, links, titled in zip(elements, *(_sums(elements, values) for values in (size, linked, titles))):
         is_wrapper = titled and text > half and element.tag != "header"
         is_menu = element.tag not in PARAGRAPHS and element.tag != "td" and MENU_SHARE * text < links and text <= half
-        if (element.is_furniture and not is_wrapper) or (is_menu and not titled):
-            found.append(_stretch(element))
-    return found
-
-
-def _article(elements: list[Element], dense: np.ndarray, titles: list[Element]) -> list[Stretch]:
-    """The lines that belong with the dense ones, whose characters ``dense`` counts."""
-    total, held = dense.sum(), list(zip(elements, _sums(elements, dense)))
-    if not total:
+        if is_menu and not titled:
+            menus.append(element)
+        elif element.role in (Role.HEADER, Role.COMMENTS, Role.FURNITURE) and not is_wrapper:
+            marked.append(element)
+    in_menu, is_marked, signs = _lines_of(len(size), menus), _lines_of(len(size), marked), titles.copy()
+    signs[[element.first for element in elements if element.role in (Role.MAIN, Role.ARTICLE)]] = True
+    if (signs & ~is_marked).any():
+        return in_menu | is_marked
+    return in_menu | _lines_of(len(size), _unwrapped(marked, signs, in_menu, (size - linked) * ~(in_menu | titles)))
+
+
+def _unwrapped(marked: list[Element], signs: np.ndarray, in_menu: np.ndarray, plain: np.ndarray) -> list[Element]:
+    """The marked elements without those that wrap the article, where none of its ``signs`` is outside of them.
+
+    Some pages are one form, menus included, and some name a box after the sidebar beside it. Such a
+    wrapper holds most of the ``plain`` text that is not furniture anyway.
+    """
+    sure, doubted = [], []
+    for element, sign, menu in zip(marked, _sums(marked, signs), _sums(marked, in_menu)):
+        is_box = element.role is Role.FURNITURE and element.tag in ("div", "section", "form")
+        (doubted if is_box and (sign or menu and element.tag == "form") else sure).append(element)
+    rest = plain * ~_lines_of(len(plain), sure)
+    half = rest.sum() / 2
+    return sure + [element for element, text in zip(doubted, _sums(doubted, rest)) if text <= half]
+
+
+def _article(elements: list[Element], dense: np.ndarray, is_prose: np.ndarray) -> list[Stretch]:
+    """The lines that belong with the dense ones, whose characters ``dense`` counts, and their headline."""
+    if not dense.any():
         return []
-
-    def has_title(element: Element) -> bool:
-        return any(element.first <= title.first < element.stop for title in titles)
-
-    for tag in ("article", "main"):
-        marked = [part for part, share in held if part.tag == tag and (3 * share >= total or has_title(part))]
-        if marked:
-            return [_stretch(part) for part in marked]
-    core = _core_line(elements, dense)
-    around = ((part, share) for part, share in held if _is_group(part) and part.first <= core < part.stop)
-    region = next((part for part, share in around if share >= REGION_SHARE * total or has_title(part)), None)
-    if region and region.tag != "body":
-        stretches = _with_continuations(region, held, PART_SHARE * total)
-    else:
-        stretches = _without_container(held, dense)
-    return stretches + [_stretch(title) for title in titles if title.first < stretches[0][0]][-1:]
-
-
-def _core_line(elements: list[Element], dense: np.ndarray) -> int:
-    """A line of the container with the most dense text of its own. Reader comments each have their own container."""
-    unclaimed, best = dense.copy(), (0, 0)
-    for first, stop in (*(_stretch(element) for element in elements if element.tag in CONTAINERS), (0, len(dense))):
-        own = unclaimed[first:stop]
-        best = max(best, (own.sum(), first + own.argmax()))
+    titles = [element for element in elements if element.tag == "h1" and is_prose[element.first]]
+    is_title = _lines_of(len(dense), titles)
+    body = _body(elements, dense, is_title)
+    start = min(body)[0]
+    earlier = [title for title in titles if title.first < start]
+    if not earlier or is_title[_covered(len(dense), body)].any():
+        return body
+    # With furniture between it and the article's own heading, a title is the name of the site.
+    has_heading = any(element.tag in HEADINGS and element.first == start for element in elements)
+    return body if has_heading and not is_prose[earlier[-1].stop : start].all() else [_stretch(earlier[-1]), *body]
+
+
+def _body(elements: list[Element], dense: np.ndarray, is_title: np.ndarray) -> list[Stretch]:
+    total, shares, titles = dense.sum(), _sums(elements, dense), _sums(elements, is_title)
+    parts = list(zip(elements, shares, titles))
+    for role in (Role.ARTICLE, Role.MAIN):
+        marked = [(_stretch(part), share, titled) for part, share, titled in parts if part.role is role]
+        headed = [lines for lines, share, titled in marked if titled and share]
+        if found := headed or [lines for lines, share, titled in marked if titled or 3 * share >= total]:
+            return found
+    owners = _owners(elements, dense, is_title)
+    core = max(owners, key=lambda owner: owner[1])[0]
+    for part, share, titled in parts:
+        is_around = part.first <= core.first and core.stop <= part.stop
+        if is_around and _is_group(part) and part.tag != "body" and (share >= REGION_SHARE * total or titled):
+            return _with_continuations(part, owners, PART_SHARE * total)
+    return _without_container(list(zip(elements, shares)), dense)
+
+
+def _owners(elements: list[Element], dense: np.ndarray, is_title: np.ndarray) -> list[tuple[Element, int]]:
+    """The page and its containers, with the dense text that is in no inner one. Reader comments each have their own."""
+    page = Element("body", "", -1, Role.UNMARKED, False, 0, len(dense))
+    unclaimed, owners = np.stack([dense, is_title]), []
+    for container in (*(element for element in elements if element.tag in CONTAINERS), page):
+        own = unclaimed[:, container.first : container.stop]
+        text, titled = own.sum(axis=1)
+        owners.append((container, text * (TITLE_WEIGHT if titled else 1)))
         own[:] = 0
-    return best[1]
+    return owners
 
 
-def _with_continuations(region: Element, held: list[tuple[Element, int]], least: float) -> list[Stretch]:
+def _with_continuations(region: Element, owners: list[tuple[Element, int]], least: float) -> list[Stretch]:
     """An article that adverts interrupt goes on in elements that look like its largest one."""
-
-    def is_large(part: Element, share: int) -> bool:
-        return _is_group(part) and share >= least
-
     look = attrgetter("tag", "classes", "depth")
-    alike = ((part, share) for part, share in held if look(part) == look(region))
-    return [_stretch(part) for part, share in alike if part is region or part.classes or is_large(part, share)]
+    alike = ((part, text) for part, text in owners if look(part) == look(region))
+    going_on = (part for part, text in alike if part is region or part.classes or _is_group(part) and text >= least)
+    return list(map(_stretch, going_on))
 
 
 def _without_container(held: list[tuple[Element, int]], dense: np.ndarray) -> list[Stretch]:
@@ -155,7 +206,11 @@ def _sums(elements: list[Element], values: np.ndarray) -> list[int]:
     return [before[element.stop] - before[element.first] for element in elements]
 
 
-def _covered(lines: int, ranges: list[Stretch]) -> np.ndarray:
+def _lines_of(lines: int, elements: Iterable[Element]) -> np.ndarray:
+    return _covered(lines, map(_stretch, elements))
+
+
+def _covered(lines: int, ranges: Iterable[Stretch]) -> np.ndarray:
     covered = np.zeros(lines, bool)
     for first, stop in ranges:
         covered[first:stop] = True

@@ -20,6 +20,25 @@ FURNITURE = f"""
     <aside><p>{prose(5, 50)}</aside><form><label>Name</label><input><button>Go</button></form>
     <section id="readerComments"><article><p>{prose(6, 400)}</p></article></section><footer>{prose(7, 30)}</footer>
 """
+MINOR, PARAGRAPHS = ARTICLE.replace("h1", "h2"), ARTICLE.partition("</h1>")[2]
+REMARKS = "".join(f"<div><b>reader{seed}</b><p>{prose(seed, 90)}</p></div>" for seed in range(20, 26))
+LONG_REMARK = f"<p>{prose(30, 200)}</p><p>{prose(31, 100)}</p>"
+MISLEADING_PAGES = {
+    "page in a form": f"<form><div>{MENU}</div><div>{MINOR}</div></form>",
+    "box named after the sidebar": f'<div class="sidebar-wrap"><article>{MINOR}</article><aside>{MENU}</aside></div>',
+    "wrapper and long comments": f'<div class="sidebar-right">{ARTICLE}</div><div id="comments">{REMARKS}</div>',
+    "open for comments": f'<article class="comments-open">{ARTICLE}</article><div id="comments">{REMARKS}</div>',
+    "comments inside": f"<article>{ARTICLE}<section><h2>Comments (6)</h2>{REMARKS}</section></article>",
+    "comments in main": f"<main><div>{ARTICLE}</div><div><h3>6 Kommentare</h3>{REMARKS}</div></main>",
+    "comment as an article": f"<main><article>{ARTICLE}</article><article>{LONG_REMARK}</article></main>",
+    "one long unmarked comment": f"<div><div>{ARTICLE}</div><div><div>{LONG_REMARK}</div></div></div>",
+    "site name as the only title": f'<div><h1><a href="/">Site</a></h1>{MENU}</div><div>{MINOR}</div>',
+    "site name as a second title": f"<div><h1>Site</h1>{MENU}</div><div>{ARTICLE}</div>",
+    "title before the article": f"<main><h1>Title</h1><article>{PARAGRAPHS}</article></main>",
+    "main by role": '<div role="main"><h1>{}</h1><div><p>{}<p>{}<p>{}</div><p>{}</div>'.format(*BLOCKS),
+    "player": f"<article>{ARTICLE}<video>Your browser cannot play this.</video></article>",
+    "dialog by role": f'<div role="alertdialog">{LONG_REMARK}</div><div>{ARTICLE}</div>',
+}
 
 
 @pytest.mark.parametrize(
@@ -41,6 +60,21 @@ def test_the_article_is_whole_and_alone(page):
     assert main_text(page) == "\n\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("layout", MISLEADING_PAGES)
+def test_misleading_markup_neither_hides_nor_extends_the_article(layout):
+    assert main_text(MISLEADING_PAGES[layout]) == "\n\n".join(BLOCKS)
+
+
+def test_a_section_of_the_article_may_be_called_comments():
+    page = f"<article>{ARTICLE}<section><h2>Comments</h2><p>None.</p></section></article>"
+    assert main_text(page) == "\n\n".join([*BLOCKS, "Comments", "None."])
+
+
+@pytest.mark.parametrize("page", [FURNITURE, f"<form><p>{prose(5, 30)}</p><input></form>"], ids=["all kinds", "form"])
+def test_a_page_of_furniture_has_no_text(page):
+    assert main_text(page) == ""
+
+
 @pytest.mark.parametrize(
     ("inner", "text"),
     [
