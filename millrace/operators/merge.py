@@ -7,15 +7,11 @@ keys. So what is shuffled follows the incoming rows, even if they are too many t
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from millrace.functions.names import quoted
+from millrace.operators.bloom import BloomFilter
 from millrace.operators.columns import conform, pick
 from millrace.operators.joins import lookup
 
-# The filter has at most this many 64-bit words. With 10 million keys it lets 5 percent of other rows through.
-FILTER_WORDS = 1 << 20
-
 
 def upsert(
     stored: DataFrame | None, incoming: DataFrame, keys: Sequence[str], deleted: Column | None = None
@@ -43,11 +39,4 @@ def not_yet_stored(incoming: DataFrame, stored: DataFrame | None, keys: Sequence
 
 
 def _prefiltered(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A key's hash picks one word of the filter, and three bits in it."""
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    word = F.expr(f"pmod({key_hash}, {FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (40, 46, 52)))
-    alike = conform(incoming, pick(stored, keys).schema)
-    words = alike.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return stored.join(F.broadcast(words), may_match, "left_semi")
+    return BloomFilter.of(conform(incoming, pick(stored, keys).schema), keys).possible(stored, keys)

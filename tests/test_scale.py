@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.cli import commands
-from millrace.operators import ordering
+from millrace.operators import bloom, ordering
 from millrace.operators.asof import as_of_join
+from millrace.operators.bloom import BloomFilter
 from millrace.operators.changes import change_history
 from millrace.operators.merge import not_yet_stored, stored_like
 from millrace.operators.ordering import greatest_before, running_total
@@ -20,34 +21,11 @@ from millrace.plans.logs.carts import reconcile_orders
 from millrace.plans.shoppers.sessions import SHOPPING
 from tests.comparing import assert_rows
 from tests.odd_tables import log_line
+from tests.plans import largest_task_share, plan_of, shuffled_rows
 
 ROWS = 12_000
 
 
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
-def largest_task_share(frame: DataFrame) -> float:
-    """The share of the rows that the busiest task of the last stage produces."""
-    tasks = frame.select(F.spark_partition_id().alias("task"), "*").toPandas()["task"]
-    return tasks.value_counts(normalize=True).max()
-
-
-def shuffled_rows(frame: DataFrame) -> int:
-    """Compute the frame, and count the rows that all its shuffles wrote."""
-
-    def written(node) -> int:
-        if node.nodeName().endswith("QueryStage"):
-            return written(node.plan())
-        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-        below = sum(written(children.apply(place)) for place in range(children.size()))
-        return below + (metric.get().value() if metric.isDefined() else 0)
-
-    frame.collect()
-    return written(frame._jdf.queryExecution().executedPlan().executedPlan())
-
-
 @pytest.fixture(params=["one busy user", "copies of one event"])
 def skewed_events(spark, request) -> DataFrame:
     """Events over a week, a third of which belong together."""
@@ -146,6 +124,16 @@ def test_a_one_row_batch_does_not_shuffle_the_stored_table(spark, table, as_if_h
     assert 0 < shuffled_rows(not_yet_stored(batch, stored, ["key"])) < 10
 
 
+def test_a_crowded_bloom_filter_parts_the_rows_and_loses_no_key(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "FILTER_WORDS", 4)
+    rows = spark.range(1000).selectExpr("nullif(id, 0) AS key", "1 AS _word", "2 AS _bits")
+    added = rows.where("key IS NULL OR key < 80")
+    sieve = BloomFilter.of(added, ["key"])
+    possible, impossible = sieve.possible(rows, ["key"]).collect(), sieve.impossible(rows, ["key"]).collect()
+    assert set(added.collect()) < set(possible) and len(impossible) > 500
+    assert_rows(rows, possible + impossible)
+
+
 def test_the_plan_of_a_change_log_does_not_grow_with_the_snapshots(spark):
     snapshots = (spark.range(ROWS).selectExpr("id AS key", f"id % {count} AS run", "1 AS value") for count in (2, 5000))
     few, many = (len(plan_of(change_history(rows, ["key"], "run"))) for rows in snapshots)
