@@ -1,13 +1,15 @@
 """Carry decisions about documents back to their rows.
 
 Decisions are made on narrow tables of keys. While those are few enough to broadcast, the texts stay
-where they are. Beyond ``BROADCAST_ROWS``, a join back to the rows shuffles the texts once.
+where they are. Beyond ``BROADCAST_ROWS``, a Bloom filter of the keys is broadcast in their place, and
+only the texts that pass it are shuffled. The rows are the same either way.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.names import as_column
+from millrace.operators.bloom import BloomFilter
 from millrace.storage.scratch import materialize
 
 # A hash table of this many rows with a few numbers each takes some tens of megabytes.
@@ -37,12 +39,17 @@ def lookup_side(narrow: DataFrame) -> DataFrame:
 
 def rows_with(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is in the one column of ``keys``."""
-    return _filtered(docs, key, keys, "left_semi")
+    return _joined_back(docs, key, keys.distinct(), "left_semi")
 
 
 def rows_without(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is null or not in the one column of ``keys``."""
-    return _filtered(docs, key, keys, "left_anti")
+    return _joined_back(docs, key, keys.distinct(), "left_anti")
+
+
+def with_decisions(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
+    """Every row with the other columns of the decision whose first column is its ``key``; null without one."""
+    return _joined_back(docs, key, decisions, "left")
 
 
 def unused_name(frame: DataFrame, stem: str) -> str:
@@ -53,6 +60,13 @@ def unused_name(frame: DataFrame, stem: str) -> str:
     return stem
 
 
-def _filtered(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    listed = unused_name(docs, "listed")
-    return docs.join(lookup_side(keys.toDF(listed).distinct()), key == F.col(listed), how)
+def _joined_back(docs: DataFrame, key: Column, decisions: DataFrame, how: str) -> DataFrame:
+    listed, key_type = unused_name(docs, "listed"), docs.select(key).schema[0].dataType
+    own_key, *others = map(as_column, decisions.columns)
+    stored = materialize(decisions.select(own_key.try_cast(key_type).alias(listed), *others))
+    matches = key == F.col(listed)
+    if stored.count() <= BROADCAST_ROWS:
+        return docs.join(F.broadcast(stored), matches, how).drop(listed)
+    bloom = BloomFilter.of(stored, [listed])
+    joined = bloom.possible(docs, [key]).join(stored, matches, how).drop(listed)
+    return joined if how == "left_semi" else joined.unionByName(bloom.impossible(docs, [key]), allowMissingColumns=True)

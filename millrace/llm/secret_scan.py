@@ -11,7 +11,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.rows import keyed_texts, lookup_side
+from millrace.llm.rows import keyed_texts, with_decisions
 from millrace.llm.spans import redacted, running
 from millrace.llm.trigrams import search_index, trigram_index, trigram_query
 
@@ -73,13 +73,13 @@ def scan_secrets(
     if not rules:
         raise ValueError("There must be at least one rule")
     queries = {number: query for number, rule in enumerate(rules) if (query := trigram_query(rule.pattern))}
-    candidates = lookup_side(search_index(index or trigram_index(docs, id_col, text_col), queries))
+    candidates = search_index(index or trigram_index(docs, id_col, text_col), queries)
     texts = keyed_texts(docs, id_col, text_col).fillna({"text": ""})
     text, found = F.col("text"), []
     for number, rule in enumerate(rules):
         is_candidate = F.coalesce(F.array_contains("meets", number), F.lit(False)) if number in queries else F.lit(True)
         found.append(F.when(is_candidate & text.rlike(rule.pattern), _spans(text, number, rule)).otherwise(F.array()))
-    scanned = texts.join(candidates, "doc_key", "left").withColumn("spans", F.sort_array(F.concat(*found)))
+    scanned = with_decisions(texts, F.col("doc_key"), candidates).withColumn("spans", F.sort_array(F.concat(*found)))
     return scanned.select(F.col("id").alias(id_col), "spans", redacted(text, F.col("spans")).alias("redacted"))
 
 
