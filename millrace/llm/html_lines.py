@@ -27,6 +27,8 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     "contentinfo copyright sidebar aside complementary widget related recommended share sharing social cookie cookies "
     "consent gdpr notice alert alertdialog popup modal dialog newsletter subscribe signup login".split()
 )
+# With this many links and no words of its own, even a paragraph is a menu.
+ROW_LINKS = 3
 _SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "a": ("a",)}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-social" describe an article rather than name a part of the page.
@@ -49,11 +51,15 @@ class Role(Enum):
 
 @dataclass(slots=True)
 class Line:
-    """The ``text`` of one block, the ``tags`` since the line before, and how many characters are ``linked``."""
+    """The ``text`` of one block, the ``tags`` since the line before, and how many characters are ``linked``.
+
+    It ``is_link_row`` if it has several links, and nothing but separators between them.
+    """
 
     text: str
     tags: int
     linked: int
+    is_link_row: bool
 
 
 @dataclass(slots=True)
@@ -85,8 +91,8 @@ class _LineReader(HTMLParser):
         self._open: list[Element] = []
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._tags = self._linked = self._silent = 0
-        self._after_break = False
+        self._tags = self._links = self._linked = self._silent = 0
+        self._after_break = self._has_own_words = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -112,6 +118,8 @@ class _LineReader(HTMLParser):
             self._after_break &= data.isspace()
             if self._open_tags["a"]:
                 self._linked += len(" ".join(data.split()))
+            elif not self._has_own_words:
+                self._has_own_words = any(map(str.isalnum, data))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the standard parser may raise an error."""
@@ -131,21 +139,24 @@ class _LineReader(HTMLParser):
             named = _STATE_CLASS.sub("", " ".join(attrs.get(name, "") for name in names))
             words.update(word.lower() for word in _NAME_WORD.findall(named))
             is_hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
-            is_silent |= is_hidden or tag not in BLOCKS and not words.isdisjoint(ADVERT_WORDS)
+            is_extra = _is_decoration(attrs) or not words.isdisjoint(ADVERT_WORDS)
+            is_silent |= is_hidden or is_extra and tag not in BLOCKS
         if tag == "a" and "href" not in attrs and not is_silent:
             return
         role = self._role(tag, attrs, words) if tag in BLOCKS else Role.UNMARKED
         self._open.append(Element(tag, attrs.get("class", ""), len(self._open), role, is_silent, len(self.lines)))
         self._open_tags[tag] += 1
         self._silent += is_silent
+        self._links += tag == "a" and not self._silent
 
     def _role(self, tag: str, attrs: dict[str, str], words: set[str]) -> Role:
-        in_article = self._open_tags["article"] or self._open_tags["main"] or words & {"article", "entry", "post"}
-        if words & HEADER_WORDS and not in_article or attrs.get("role") == "banner":
+        in_article = self._open_tags["article"]
+        of_article = in_article or self._open_tags["main"] or words & {"article", "entry", "post"}
+        if words & HEADER_WORDS and not of_article or attrs.get("role") == "banner":
             return Role.HEADER
         if words & COMMENT_WORDS:
             return Role.COMMENTS
-        if tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
+        if tag in FURNITURE_TAGS or words & FURNITURE_WORDS or in_article and _is_decoration(attrs):
             return Role.FURNITURE
         if "article" in (tag, attrs.get("role")):
             return Role.ARTICLE
@@ -170,6 +181,13 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.lines.append(Line(text, self._tags, min(self._linked, len(text))))
+                is_link_row = self._links >= ROW_LINKS and not self._has_own_words
+                self.lines.append(Line(text, self._tags, min(self._linked, len(text)), is_link_row))
                 self._tags = 0
-            self._pieces, self._linked = [], 0
+            self._pieces, self._linked, self._has_own_words = [], 0, False
+        self._links = 0
+
+
+def _is_decoration(attrs: dict[str, str]) -> bool:
+    """Pages hide icons and repeated quotes from screen readers. Behind a dialog, they so hide the whole article."""
+    return attrs.get("aria-hidden") == "true"

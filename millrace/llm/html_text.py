@@ -66,12 +66,13 @@ def main_text(html: str) -> str:
         return ""
     size, tags, linked = np.array([(len(line.text), line.tags, line.linked) for line in lines]).T
     _mark_comments(lines, elements)
-    is_prose = ~_furniture(elements, size, linked)
+    is_prose = ~(_furniture(elements, size, linked) | [line.is_link_row for line in lines])
     plain = (size - linked) * is_prose
     # On a log scale, one very long paragraph does not make the others look sparse.
     ratios = smoothed(np.log1p(plain / np.maximum(tags, 1)))
     dense = plain * (ratios >= two_means_threshold(ratios))
     is_kept = is_prose & _covered(len(lines), _article(elements, dense, is_prose))
+    is_kept |= _lines_of(len(lines), _headline_in_header(elements, is_kept, linked))
     return "\n\n".join(line.text for line, kept in zip(lines, is_kept.tolist()) if kept)
 
 
@@ -148,6 +149,19 @@ def _article(elements: list[Element], dense: np.ndarray, is_prose: np.ndarray) -
     return body if has_heading and not is_prose[earlier[-1].stop : start].all() else [_stretch(earlier[-1]), *body]
 
 
+def _headline_in_header(elements: list[Element], is_kept: np.ndarray, linked: np.ndarray) -> list[Element]:
+    """An article that lacks a headline has it in the header right before it. The site's own header has links."""
+    start = is_kept.argmax()
+    titles = [element for element in elements if element.tag == "h1"]
+    opens_with_heading = any(element.tag in HEADINGS and element.first == start for element in elements)
+    if opens_with_heading or any(is_kept[title.first] for title in titles):
+        return []
+    for header in elements:
+        if header.role is Role.HEADER and header.stop == start and not linked[header.first : start].any():
+            return [title for title in titles if header.first <= title.first < start][-1:]
+    return []
+
+
 def _body(elements: list[Element], dense: np.ndarray, is_title: np.ndarray) -> list[Stretch]:
     total, shares, titles = dense.sum(), _sums(elements, dense), _sums(elements, is_title)
     parts = list(zip(elements, shares, titles))

@@ -38,6 +38,11 @@ MISLEADING_PAGES = {
     "main by role": '<div role="main"><h1>{}</h1><div><p>{}<p>{}<p>{}</div><p>{}</div>'.format(*BLOCKS),
     "player": f"<article>{ARTICLE}<video>Your browser cannot play this.</video></article>",
     "dialog by role": f'<div role="alertdialog">{LONG_REMARK}</div><div>{ARTICLE}</div>',
+    "headline in a header": f"<nav>{MENU}</nav><header><h1>Title</h1><p>Monday</p></header><div>{PARAGRAPHS}</div>",
+    "header within a box": f"<header><h1>Site</h1>{MENU}</header><div><header><h1>Title</h1></header>{PARAGRAPHS}",
+    "decoration": f'<article>{ARTICLE}<i aria-hidden="true">star</i><p aria-hidden="true">{BLOCKS[1]}</article>',
+    "behind a dialog": f'<div aria-hidden="true">{ARTICLE}</div><dialog>{LONG_REMARK}</dialog>',
+    "row of links": f"<article>{ARTICLE}<p><a href=a>Mail</a> | <a href=b>Print</a> | <a href=c>Top</a></article>",
 }
 
 
@@ -65,6 +70,16 @@ def test_misleading_markup_neither_hides_nor_extends_the_article(layout):
     assert main_text(MISLEADING_PAGES[layout]) == "\n\n".join(BLOCKS)
 
 
+def test_an_article_without_a_headline_does_not_take_the_name_of_the_site():
+    page = f"<header><h1>Site</h1>{MENU}</header><article>{PARAGRAPHS}</article>"
+    assert main_text(page) == "\n\n".join(BLOCKS[1:])
+
+
+def test_a_sentence_with_many_links_stays():
+    page = f"<article>{ARTICLE}<p>See <a href=a>this</a>, <a href=b>that</a>, <a href=c>those</a>.</article>"
+    assert main_text(page) == "\n\n".join([*BLOCKS, "See this, that, those."])
+
+
 def test_a_section_of_the_article_may_be_called_comments():
     page = f"<article>{ARTICLE}<section><h2>Comments</h2><p>None.</p></section></article>"
     assert main_text(page) == "\n\n".join([*BLOCKS, "Comments", "None."])
