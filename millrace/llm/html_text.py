@@ -10,6 +10,7 @@ holds them, so that its headline and short paragraphs stay. Pages are never shuf
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 from operator import attrgetter
 
 import numpy as np
@@ -26,8 +27,10 @@ SIGMA = 1.0
 REGION_SHARE, PART_SHARE = 0.6, 0.1
 # A list or container with more than this share of its text in links is a menu.
 MENU_SHARE = 0.7
-# In finding the article, text beside the headline counts this many times.
+# In finding the article, text beside the headline or its lead counts this many times.
 TITLE_WEIGHT = 4
+# The lead is the longest of this many lines that follow the headline in its group. Others may be a byline and a date.
+LEAD_LINES = 3
 # Headings of reader comments in English, German, French and Spanish, with or without their number.
 COMMENTS_HEADING = re.compile(
     r"[\W\d]*(?:(?:readers?'? |user )?comments|(?:leser)?kommentare|commentaires|comentarios)[\W\d]*"
@@ -137,18 +140,38 @@ def _article(elements: list[Element], dense: np.ndarray, is_prose: np.ndarray) -
     """The lines that belong with the dense ones, whose characters ``dense`` counts, and their headline."""
     if not dense.any():
         return []
-    titles = [element for element in elements if element.tag == "h1" and is_prose[element.first]]
+    headings = [element for element in elements if element.tag in HEADINGS and is_prose[element.first]]
+    titles = [heading for heading in headings if heading.tag == "h1"]
     is_title = _lines_of(len(dense), titles)
-    body = _body(elements, dense, is_title)
+    body = _marked_body(elements, dense, is_title)
+    body = body or _dense_body(elements, dense, *_openings(elements, headings, dense, is_prose))
     start = min(body)[0]
     earlier = [title for title in titles if title.first < start]
     if not earlier or is_title[_covered(len(dense), body)].any():
         return body
     # With furniture between it and the article's own heading, a title is the name of the site.
-    has_heading = any(element.tag in HEADINGS and element.first == start for element in elements)
+    has_heading = any(heading.first == start for heading in headings)
     return body if has_heading and not is_prose[earlier[-1].stop : start].all() else [_stretch(earlier[-1]), *body]
 
 
+def _openings(
+    elements: list[Element], headings: list[Element], dense: np.ndarray, is_prose: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a line is a headline, and whether a lead. Without an ``h1``, the highest heading with a lead serves."""
+    group_stop = np.full(len(dense), len(dense))
+    for group in filter(_is_group, reversed(elements)):
+        group_stop[group.first : group.stop] = group.stop
+
+    def lead(heading: Element) -> list[Stretch]:
+        following = slice(heading.stop, min(heading.stop + LEAD_LINES, group_stop[heading.first]))
+        reached = dense[following] * np.logical_and.accumulate(is_prose[following])
+        return [(line := heading.stop + reached.argmax(), line + 1)] if reached.any() else []
+
+    highest_first = sorted(headings, key=attrgetter("tag", "first"))
+    headlines = [heading for heading in headings if heading.tag == "h1"] or [*islice(filter(lead, highest_first), 1)]
+    return _lines_of(len(dense), headlines), _covered(len(dense), chain.from_iterable(map(lead, headlines)))
+
+
 def _headline_in_header(elements: list[Element], is_kept: np.ndarray, linked: np.ndarray) -> list[Element]:
     """An article that lacks a headline has it in the header right before it. The site's own header has links."""
     start = is_kept.argmax()
@@ -162,20 +185,26 @@ def _headline_in_header(elements: list[Element], is_kept: np.ndarray, linked: np
     return []
 
 
-def _body(elements: list[Element], dense: np.ndarray, is_title: np.ndarray) -> list[Stretch]:
-    total, shares, titles = dense.sum(), _sums(elements, dense), _sums(elements, is_title)
-    parts = list(zip(elements, shares, titles))
+def _marked_body(elements: list[Element], dense: np.ndarray, is_title: np.ndarray) -> list[Stretch]:
+    """What the page calls its article or main part, if that has the title or a third of the dense text."""
+    total, parts = dense.sum(), list(zip(elements, _sums(elements, dense), _sums(elements, is_title)))
     for role in (Role.ARTICLE, Role.MAIN):
         marked = [(_stretch(part), share, titled) for part, share, titled in parts if part.role is role]
         headed = [lines for lines, share, titled in marked if titled and share]
         if found := headed or [lines for lines, share, titled in marked if titled or 3 * share >= total]:
             return found
-    owners = _owners(elements, dense, is_title)
+    return []
+
+
+def _dense_body(elements: list[Element], dense: np.ndarray, is_title: np.ndarray, is_lead: np.ndarray) -> list[Stretch]:
+    """The group around the densest container, widened until it has the headline or most of the dense text."""
+    total, shares = dense.sum(), _sums(elements, dense)
+    owners = _owners(elements, dense, is_title | is_lead)
     core = max(owners, key=lambda owner: owner[1])[0]
-    for part, share, titled in parts:
-        is_around = part.first <= core.first and core.stop <= part.stop
-        if is_around and _is_group(part) and part.tag != "body" and (share >= REGION_SHARE * total or titled):
-            return _with_continuations(part, owners, PART_SHARE * total)
+    for part, share, titled in zip(elements, shares, _sums(elements, is_title)):
+        if _holds(part, core) and _is_group(part) and part.tag != "body" and (share >= REGION_SHARE * total or titled):
+            headline = [(part.first - 1, part.first)] if not titled and is_title[: part.first][-1:].any() else []
+            return [*headline, *_with_continuations(part, owners, PART_SHARE * total)]
     return _without_container(list(zip(elements, shares)), dense)
 
 
@@ -192,9 +221,14 @@ def _owners(elements: list[Element], dense: np.ndarray, is_title: np.ndarray) ->
 
 
 def _with_continuations(region: Element, owners: list[tuple[Element, int]], least: float) -> list[Stretch]:
-    """An article that adverts interrupt goes on in elements that look like its largest one."""
+    """An article that adverts interrupt goes on in elements that look like its largest one.
+
+    Boxes without a class all look alike, so those must be substantial and lie in the same container.
+    """
     look = attrgetter("tag", "classes", "depth")
-    alike = ((part, text) for part, text in owners if look(part) == look(region))
+    parent = next(part for part, _ in owners if part.depth < region.depth and _holds(part, region))
+    near = ((part, text) for part, text in owners if part.classes or _holds(parent, part))
+    alike = ((part, text) for part, text in near if look(part) == look(region))
     going_on = (part for part, text in alike if part is region or part.classes or _is_group(part) and text >= least)
     return list(map(_stretch, going_on))
 
@@ -210,6 +244,10 @@ def _without_container(held: list[tuple[Element, int]], dense: np.ndarray) -> li
     return sorted([*long_lines, *(_stretch(element) for element, _ in paragraphs if element.depth in depths)])
 
 
+def _holds(outer: Element, inner: Element) -> bool:
+    return outer.first <= inner.first and inner.stop <= outer.stop
+
+
 def _is_group(element: Element) -> bool:
     """Some pages use containers as paragraphs, so it takes a second line to make a group."""
     return element.tag in CONTAINERS and element.stop - element.first > 1

@@ -43,6 +43,10 @@ MISLEADING_PAGES = {
     "decoration": f'<article>{ARTICLE}<i aria-hidden="true">star</i><p aria-hidden="true">{BLOCKS[1]}</article>',
     "behind a dialog": f'<div aria-hidden="true">{ARTICLE}</div><dialog>{LONG_REMARK}</dialog>',
     "row of links": f"<article>{ARTICLE}<p><a href=a>Mail</a> | <a href=b>Print</a> | <a href=c>Top</a></article>",
+    "minor headline above its box": f"<div>{MENU}</div><div><h2>Title</h2><div>{PARAGRAPHS}</div></div>",
+    "minor headline and long comment": f"<div><div>{MINOR}</div><div><div>{LONG_REMARK}</div></div></div>",
+    "boxed text and long comment": f"<div><h1>Title</h1><div>{PARAGRAPHS}</div></div><div><div>{LONG_REMARK}</div>",
+    "sidebar in the next cell": f"<table><td><div><p>{prose(5, 50)}<p>{prose(6, 30)}</div><td><div>{ARTICLE}</div>",
 }
 
 
@@ -75,6 +79,11 @@ def test_an_article_without_a_headline_does_not_take_the_name_of_the_site():
     assert main_text(page) == "\n\n".join(BLOCKS[1:])
 
 
+def test_a_footer_is_not_the_lead_of_a_shorter_article():
+    page = f"<div>{prose(1, 8)}</div><div><h1>{prose(2, 4)}</h1><p>{prose(3, 4)}</div><div>{prose(4, 16)}</div>"
+    assert main_text(page) == f"{prose(2, 4)}\n\n{prose(3, 4)}"
+
+
 def test_a_sentence_with_many_links_stays():
     page = f"<article>{ARTICLE}<p>See <a href=a>this</a>, <a href=b>that</a>, <a href=c>those</a>.</article>"
     assert main_text(page) == "\n\n".join([*BLOCKS, "See this, that, those."])
