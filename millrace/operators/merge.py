@@ -28,15 +28,16 @@ def upsert(
 
 def stored_like(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key some incoming row has. ``incoming`` should be cheap to read twice."""
-    return lookup(_prefiltered(stored, incoming, keys), pick(incoming, keys).distinct(), keys, "left_semi")
+    return lookup(possibly_like(stored, incoming, keys), pick(incoming, keys).distinct(), keys, "left_semi")
 
 
 def not_yet_stored(incoming: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key the stored table does not hold. Stored keys may repeat at will."""
     if stored is None:
         return incoming
-    return lookup(incoming, _prefiltered(pick(stored, keys), incoming, keys).distinct(), keys, "left_anti")
+    return lookup(incoming, possibly_like(pick(stored, keys), incoming, keys).distinct(), keys, "left_anti")
 
 
-def _prefiltered(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+def possibly_like(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``stored_like`` and those of some other keys, without a shuffle of the stored table."""
     return BloomFilter.of(conform(incoming, pick(stored, keys).schema), keys).possible(stored, keys)

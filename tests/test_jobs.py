@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from millrace.operators import bloom
 from millrace.plans.claims import jobs as claim_jobs
 from millrace.plans.claims.master import merge_load, update_current_claims
 from millrace.plans.claims.schema import CLAIM_KEY
@@ -136,6 +137,15 @@ def test_claim_mail_reaches_the_warehouse_once(spark, odd_data, database, namesp
         assert_rows(exported, subset.collect())
 
 
+def test_a_load_writes_only_its_own_claims_though_all_pass_the_filter(spark, sample_data, tables_dir, monkeypatch):
+    monkeypatch.setattr(bloom, "FILTER_WORDS", 1)
+    master = load_table(spark, sample_data, "claim_history").where("date_loaded < '2024-12-01'")
+    stored = KeyedTable(spark, tables_dir, "t", CLAIM_KEY)
+    update_current_claims(master, stored)
+    second = master.where("date_loaded > '2024-11-01' AND claim_reference IS NOT NULL").select(*CLAIM_KEY).distinct()
+    assert_rows(stored.history.read([stored.last_batch()]).select(*CLAIM_KEY), second.collect())
+
+
 def test_current_claims_resume_after_the_last_load(spark, odd_data, tables_dir):
     master, stored = load_table(spark, odd_data, "claim_history"), KeyedTable(spark, tables_dir, "t", CLAIM_KEY)
     update_current_claims(master.where("date_loaded < '2025-03-01'"), stored)

@@ -70,6 +70,7 @@ def test_an_upsert_writes_only_its_own_rows_and_compaction_bounds_the_folders(sp
     keyed.upsert(table(columns, (1, "a"), (1, "b"), (2, "a"), (None, "a")), 0)
     keyed.upsert(table(columns, (None, "b")), 1)
     assert keyed.history.read([1]).count() == 1
+    assert_rows(keyed.written(like=table("key bigint", (None,))), [(None, "a"), (None, "b")])
     for batch, row in [(2, (2, "gone")), (3, (3, None)), (1, (2, "replayed"))]:
         keyed.upsert(table(columns, row), batch, deleted=F.col("value") == "gone")
     assert_rows(keyed.current(), [(1, "a"), (1, "b"), (None, "b"), (3, None)])
