@@ -14,14 +14,17 @@ from millrace.llm.near_duplicates import group_near_duplicates
 from millrace.llm.pii import PATTERNS, scan_personal_data, train_tagger
 from millrace.llm.pii_examples import starter_examples
 from millrace.llm.quality import classify_quality
-from millrace.llm.search import quantized, top_k
+from millrace.llm.search import top_k
 from millrace.llm.secret_scan import GENERAL_RULES, scan_secrets
 from millrace.llm.sharding import assign_shards
 from millrace.llm.spans import count_of_kind, listed
+from millrace.llm.token_counts import count_tokens
+from millrace.llm.vectors import quantized
 from millrace.sources.tables import load_table
 
 # Dealt out, again and again, to the sources in order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
+CONTEXT_TOKENS = 4096
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +97,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_quality(*(load_table(spark, data_dir, name) for name in ("documents", "labels")))
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for a context of 4096 tokens."""
+    counted = count_tokens(load_table(spark, data_dir, "documents"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
 def _span_report(scanned: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
     return scanned.select(
         "doc_id",

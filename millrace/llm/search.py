@@ -8,29 +8,20 @@ A vector is then probed for the non-essential terms, largest bound first, while
 Each block of queries meets each shard in a task of bounded size, and Spark merges the shards' results.
 """
 
-from math import ceil
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.names import as_column
+from millrace.llm.vectors import LONG, in_tiles, matrix_pairs, usable_vectors
 from millrace.storage.scratch import materialize
 
-# Vectors whose squared length is below this have scores, and sums of two scores, that fit 64 bits.
-SCORE_LIMIT = 2**62 - 2**20
 # The terms are divided anew after stretches of postings that grow by this factor.
 FIRST_STRETCH, GROWTH = 256, 8
-
-
-def quantized(vector: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component. One that is not finite becomes null."""
-
-    def whole(component: Column) -> Column:
-        return F.when(F.abs(component) < float("inf"), F.floor(component.cast("double") * scale))
-
-    return F.transform(vector, whole)
+# A score beyond 64 bits is cut to them, and its ``overflow`` is the sign of what was cut off.
+_FOUND = ["query_id", "id", "score", "overflow"]
 
 
 def top_k(
@@ -44,31 +35,24 @@ def top_k(
 ) -> DataFrame:
     """For each ``query_id``, the ``rank`` (from 1), id and ``score`` of its ``k`` best vectors, or of all if fewer.
 
-    Both tables have a whole-number id and an array of whole numbers. Ties go to the smaller id, and a
-    query never finds its own id. A shorter vector counts as padded with zeros. A row takes no part
-    if its id, its vector or a component is null, or if it is so long that scores could exceed 64
-    bits. Repeated vectors are each ranked. A repeated query id is answered once, for its smallest
-    vector. Other columns are ignored, and an empty table gives no rows.
+    Both tables have a whole-number id and an array of whole numbers, of any length and size. Ties go to
+    the smaller id, and a query never finds its own id. A shorter vector counts as padded with zeros.
+    Scores are exact, and it is an error only if one that is returned exceeds 64 bits. A row takes no
+    part if its id, its vector or a component is null or not finite. Repeated vectors are each ranked.
+    A repeated query id is answered once, for its smallest vector. Other columns are ignored, whatever
+    their names, and an empty table gives no rows.
     """
-    if min(k, shard_rows, block_rows) < 1:
-        raise ValueError("k and the sizes of shards and blocks must be at least 1")
-    stored = materialize(_usable(vectors, id_col, vector_col).withColumn("row", F.monotonically_increasing_id()))
-    asked = materialize(_usable(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector")))
-    shards = max(ceil(stored.count() / shard_rows), vectors.sparkSession.sparkContext.defaultParallelism)
-    blocks = max(ceil(asked.count() / block_rows), 1)
-
-    def dealt(rows: DataFrame, by: str, own: str, parts: int, other: str, others: int):
-        placed = rows.withColumn(own, F.pmod(F.xxhash64(by), F.lit(parts)).cast("int"))
-        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-        return repeated.select("shard", "block", "id", "vector").groupBy("shard", "block")
-
-    tiles = dealt(stored, "row", "shard", shards, "block", blocks).cogroup(
-        dealt(asked, "id", "block", blocks, "shard", shards)
-    )
-    found = tiles.applyInArrow(lambda shard, block: _search(shard, block, k), "query_id long, id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    stored = materialize(usable_vectors(vectors, id_col, vector_col))
+    asked = materialize(usable_vectors(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector")))
+    columns = ", ".join(f"{name} long" for name in _FOUND)
+    found = in_tiles(stored, asked, partial(_search, k=k), columns, shard_rows, block_rows)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "id"))
+    too_large = F.raise_error(F.format_string("The score of query %d and vector %d exceeds 64 bits", "query_id", "id"))
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(too_large)
     best = found.withColumn("rank", rank).where(F.col("rank") <= k)
-    return best.select("query_id", "rank", F.col("id").alias(id_col), "score")
+    return best.select("query_id", "rank", F.col("id").alias(id_col), score.alias("score"))
 
 
 def max_score(
@@ -77,15 +61,14 @@ def max_score(
     """The places and scores of a query's ``k`` best ``allowed`` vectors. ``postings`` has a row for each term."""
     terms = np.flatnonzero(weights)
     terms = terms[np.argsort(bounds[terms])]
-    # reach[n] is at least what the first n terms can add, whatever the rounding.
-    reach = np.cumsum(np.append(0.0, bounds[terms])) * (1 + 1e-9)
-    reach = np.minimum(reach, 2.0**62).astype(np.int64)
-    places = scores = np.empty(0, np.int64)
+    # reach[n] is the most that the first n terms can add.
+    reach = np.cumsum(np.append(0, bounds[terms]))
+    places, scores = np.empty(0, np.int64), np.empty(0, postings.dtype)
     start, stop = 0, FIRST_STRETCH
     while start < len(allowed):
         # A later place loses a tie, so it must score above the bar.
-        bar = scores[-1] if len(scores) == k else np.iinfo(np.int64).min
-        lesser = np.searchsorted(reach[1:], bar, side="right")
+        bar = scores[-1] if len(scores) == k else -np.inf
+        lesser = np.count_nonzero(reach[1:] <= bar)
         essential, stretch = terms[lesser:], postings[:, start:stop]
         partial = np.einsum("t,tv->v", weights[essential], stretch[essential])
         rivals = np.flatnonzero(allowed[start:stop] & (partial + reach[lesser] > bar))
@@ -96,34 +79,20 @@ def max_score(
             competitive = np.flatnonzero(partial + reach[lesser] > bar)
             rivals, partial = rivals[competitive], partial[competitive]
         places, scores = np.append(places, rivals + start), np.append(scores, partial)
-        best = np.lexsort((places, -scores))[:k]
+        best = np.argsort(-scores, kind="stable")[:k]
         places, scores = places[best], scores[best]
         start, stop = stop, stop * GROWTH
     return places, scores
 
 
-def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    named = rows.select(as_column(id_col).cast("long"), as_column(vector_col).cast("array<long>")).toDF("id", "vector")
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return named.where(F.col("id").isNotNull() & (squared < SCORE_LIMIT))
-
-
 def _search(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
-    if shard.num_rows and block.num_rows:
-        shard = shard.sort_by("id")
-        ids, vectors = shard["id"].to_numpy(), _matrix(pa.concat_tables([shard, block])["vector"].combine_chunks())
-        postings = np.ascontiguousarray(vectors[: len(ids)].T)
+    found = [np.empty((len(_FOUND), 0), np.int64)]
+    for vectors, queries in matrix_pairs(shard.sort_by("id"), block):
+        ids, postings = vectors.rows["id"].to_numpy(), np.ascontiguousarray(vectors.matrix.T)
         lowest, highest = postings.min(axis=1, initial=0), postings.max(axis=1, initial=0)
-        for query_id, weights in zip(block["id"].to_numpy(), vectors[len(ids) :]):
+        for query_id, weights in zip(queries.rows["id"].to_numpy(), queries.matrix):
             bounds = np.maximum(weights * lowest, weights * highest)
             places, scores = max_score(postings, weights, bounds, ids != query_id, k)
-            found.append(np.stack([np.full(len(places), query_id), ids[places], scores]))
-    return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "id", "score"])
-
-
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+            cut = scores.clip(LONG.min, LONG.max)
+            found.append(np.array([np.full(len(places), query_id), ids[places], cut, np.sign(scores - cut)], np.int64))
+    return pa.table(list(np.concatenate(found, axis=1)), _FOUND)

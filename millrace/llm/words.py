@@ -16,11 +16,13 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """All rows again, in batches of about ``SLICE_BYTES`` of text. A longer text stays whole."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """All rows again, in batches of about ``size`` bytes of text. A longer text stays whole."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        part = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+        part = (np.cumsum(sizes) - sizes) // size
         for start, stop in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), len(sizes)]):
             yield batch.slice(start, stop - start)
 

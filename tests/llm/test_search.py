@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from millrace.llm.search import max_score, quantized, top_k
+from millrace.llm.search import max_score, top_k
+from millrace.llm.vectors import quantized
 from tests.comparing import assert_rows
 
 
@@ -31,10 +33,28 @@ def test_shards_and_blocks_merge_to_the_exact_result(table):
 
 
 def test_odd_and_missing_vectors(table):
-    unusable = [(5, None), (6, [1.0, None]), (7, [float("nan")]), (8, [float("-inf")]), (9, [1e30]), (None, [1.0])]
+    unusable = [(5, None), (6, [1.0, None]), (7, [float("nan")]), (8, [float("-inf")]), (None, [1.0])]
     rows = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [2.0**20, 1.0]), (2, [-1.0]), (2, [-1.0]), (3, []), *unusable]
     vectors = table("vec_id bigint, raw array<float>", *rows)
     vectors = vectors.withColumns({"vector": quantized(F.col("raw")), "id": F.lit("x"), "score": F.lit("x")})
     expected = [(0, 1, 1, 2**36 - 256), (0, 2, 3, 0), (0, 3, 2, -(2**16)), (0, 4, 2, -(2**16))]
     assert_rows(top_k(vectors, vectors.where("vec_id NOT IN (1, 2, 3)")), expected)
     assert top_k(vectors.limit(0), vectors).isEmpty() and top_k(vectors, vectors.limit(0)).isEmpty()
+
+
+def test_large_components_are_scored_exactly(table):
+    rows = [(0, [1.0, 0.0]), (1, [1e7, 0.0]), (2, [0.5, 0.0]), (3, [2.0**100, -(2.0**100)]), (50, [0.0, 1e7])]
+    vectors = table("vec_id bigint, raw array<float>", *rows, (100, [1.0, 1.0]))
+    vectors = vectors.withColumn("vector", quantized(F.col("raw")))
+    large = 256 * 256 * 10**7
+    expected = [(50, 1, 100, large), (50, 2, 0, 0), (50, 3, 1, 0), (100, 1, 1, large), (100, 2, 50, large)]
+    assert_rows(top_k(vectors, vectors.where("vec_id >= 50"), k=3), [*expected, (100, 3, 0, 2**16)])
+    with pytest.raises(PySparkException, match="query 0 and vector 3 exceeds 64 bits"):
+        top_k(vectors, vectors.where("vec_id = 0")).collect()
+
+
+def test_one_very_long_vector_pads_no_others(spark):
+    vector = "IF(id = 7, array_repeat(1L, 3000000), array(id % 100, 1L)) AS vector"
+    vectors = spark.range(20_000).selectExpr("id AS vec_id", vector)
+    expected = [(0, 1, 1, 1), (0, 2, 2, 1), (1, 1, 99, 100), (1, 2, 199, 100)]
+    assert_rows(top_k(vectors, vectors.where("vec_id < 2"), k=2), expected)
