@@ -4,8 +4,8 @@ proportional to size", 1997).
 A source's target, in words, is first met with as many whole copies of all its documents as fit.
 The rest is a sample of that fixed size. A document's chance to be in it is proportional to its
 words, and one whose chance reaches 1 is certain. Documents are ranked by random odds divided by
-the odds of their chance, and are taken in that order for as long as they fit. The last place goes
-to the document that best closes the remaining gap, so that no text is ever cut.
+the odds of their chance, and are taken in that order. No text is ever cut, so one that does not fit
+is passed over, and ``mix_gaps`` goes on down the ranking until the target is met.
 
 The draw comes down to one row for each source, which says where its ranking ends. So the texts are
 read twice but never sorted. Everything runs in Spark's own expressions, and no source, however
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from millrace.frames import constant_table
 from millrace.functions.names import as_column
+from millrace.llm.mix_gaps import FILLED, closing_moves, moved_copies
 from millrace.llm.rows import row_key, uniform
 from millrace.operators.ordering import running_total
 from millrace.operators.skew import salted_join
@@ -44,11 +45,14 @@ def plan_mix(
     ``weights`` go by the name of a source, and are 0 for other sources. A list of weights is instead
     dealt out, again and again, to the sources in order of their names. The sources divide ``share``
     of all words by weight. No target exceeds ``max_copies`` times its source, and the others divide
-    the excess by weight.
+    the excess by weight. A source comes within 1 percent of its target, or else within half a percent
+    of the nearest that whole documents allow.
 
     The null source is a source too, and the last one. A text that is null or has no words has size 0
-    and gets only its source's whole copies. Rows that agree in id, source and text are drawn together,
-    and null ids are allowed. Every run gives the same result. No rows give no rows.
+    and gets only its source's whole copies. A very long text is taken whole or passed over. Ties in the
+    ranking are broken by a hash of id, source and text. Rows that agree in all three are drawn together,
+    and null ids are allowed. Other columns pass through, whatever their names. Every run gives the same
+    result. No rows give no rows.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or share < 0 or max_copies < 1:
@@ -67,9 +71,8 @@ def plan_mix(
     )
     targets = _with_targets(materialize(_with_weights(sources, weights)), share, max_copies)
     place = _place(seed)
-    draws = _draws(units, materialize(_with_whole_copies(targets)), place)
-    drawn = F.coalesce((place <= F.col("last_place")) | (F.col("key") == F.col("closer")), F.lit(False))
-    copies = (F.col("whole") + drawn.cast("int")).alias("copies")
+    draws = _draws(units, materialize(_with_whole_copies(targets)), place, max_copies)
+    copies = (F.col("whole") + _is_drawn(place).cast("int") + moved_copies(place)).alias("copies")
     return salted_join(rows, draws, ["source"], "left").select("row", "size", "source_size", "target", copies)
 
 
@@ -120,8 +123,12 @@ def _place(seed: int) -> Column:
     return F.when(chance > 0, F.struct(odds.alias("odds"), F.col("key")))
 
 
-def _draws(units: DataFrame, sources: DataFrame, place: Column) -> DataFrame:
-    """Add to each source the ``last_place`` that fits, and the key of the ``closer`` of the gap."""
+def _is_drawn(place: Column) -> Column:
+    return F.coalesce(place <= F.col("last_place"), F.lit(False))
+
+
+def _draws(units: DataFrame, sources: DataFrame, place: Column, max_copies: int) -> DataFrame:
+    """Add to each source the ``last_place`` up to which all documents fit, and the ``moves`` that close its gap."""
 
     def ranking(table: DataFrame) -> DataFrame:
         return salted_join(units, table, ["source"]).withColumn("place", place).where("place IS NOT NULL")
@@ -129,10 +136,9 @@ def _draws(units: DataFrame, sources: DataFrame, place: Column) -> DataFrame:
     ranked = ranking(sources).select("source", "place", "words", "rest")
     fitting = running_total(ranked, ["source"], ["place"], reached=F.col("words")).where("reached <= rest")
     ends = fitting.groupBy("source").agg(F.max("place").alias("last_place"), F.max("reached").alias("reached"))
-    sources = materialize(sources.join(ends, "source", "left"))
+    sources = materialize(sources.join(ends, "source", "left").withColumn("gap", F.col("rest") - F.zeroifnull("reached")))
 
-    gap = F.col("rest") - F.zeroifnull("reached")
-    others = ranking(sources).where("last_place IS NULL OR place > last_place").where(F.col("words") < 2 * gap)
-    misfit = F.struct(F.abs(gap - F.col("words")), "place")
-    closers = others.groupBy("source").agg(F.min_by("key", misfit).alias("closer"))
-    return materialize(sources.join(closers, "source", "left"))
+    short = ranking(sources.where(F.col("gap") > FILLED * F.col("target")))
+    described = short.withColumns({"drawn": _is_drawn(F.col("place")), "max_copies": F.lit(max_copies)})
+    needed = ["source", "target", "gap", "whole", "max_copies", "place", "drawn", "size", "words"]
+    return materialize(sources.join(closing_moves(described.select(*needed)), "source", "left"))

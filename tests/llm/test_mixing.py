@@ -1,15 +1,18 @@
-"""Targets against sharing out the excess step by step, and the properties of the sample."""
+"""Targets against sharing out the excess step by step, and the draw against a plain one and against all choices."""
 
+import os
 from collections import Counter
 from itertools import cycle
+from random import Random
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from millrace.llm.mixing import mix_sources, plan_mix
 from millrace.llm.queries import source_mix
 from tests.brute_force import read_rows
 from tests.comparing import assert_rows
-from tests.llm.texts import spaced_words
+from tests.llm.texts import DOCUMENT_COLUMNS, spaced_words
 
 
 def plain_targets(sizes: dict, weights: dict) -> dict:
@@ -31,16 +34,69 @@ def dealt_targets(docs: list[dict]) -> tuple[Counter, dict]:
     return sizes, plain_targets(sizes, dict(zip(names, cycle((5, 2, 1)))))
 
 
-def test_sample_sources_come_near_their_targets(spark, sample_data):
-    docs, taken = read_rows(sample_data, "documents"), Counter()
+def plain_draw(docs: list[tuple], words: float) -> set[int]:
+    """The ids that fit, in Pareto order, until a thousandth of the words is left."""
+    sizes = {doc_id: len(spaced_words(text)) for doc_id, text, _ in docs}
+
+    def odds(doc: tuple) -> float:
+        key = 42
+        for part in (doc[0].to_bytes(8, "little"), f"={doc[2]}".encode(), doc[1].encode()):
+            key = xxh64_intdigest(part, key)
+        draw = ((xxh64_intdigest(key.to_bytes(8, "little"), xxh64_intdigest(bytes(4), 42)) >> 12) + 0.5) / 2**52
+        chance = sizes[doc[0]] * words / sum(size**2 for size in sizes.values())
+        return draw / (1 - draw) * max(1 - chance, 0) / chance
+
+    drawn, gap = set(), words
+    for doc_id, *_ in sorted(docs, key=odds):
+        if sizes[doc_id] <= gap and gap > words / 1000:
+            drawn.add(doc_id)
+            gap -= sizes[doc_id]
+    return drawn
+
+
+def least_miss(sizes: list[int], target: float) -> float:
+    totals = {0}
+    for size in sizes:
+        totals = {total + copies * size for total in totals for copies in range(4)}
+    return min(abs(total - target) for total in totals)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_sample_sources_come_near_their_targets(spark, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    docs, taken = read_rows(data_dir, "documents"), Counter()
     sizes, targets = dealt_targets(docs)
-    mix = {row.doc_id: row for row in source_mix(spark, sample_data).collect()}
+    mix = {row.doc_id: row for row in source_mix(spark, data_dir).collect()}
     for doc in docs:
         row, source = mix.pop(doc["doc_id"]), doc["source"]
         assert row[1:4] == (len(spaced_words(doc["text"])), sizes[source], pytest.approx(targets[source]))
-        assert row.taken == row.copies * row["size"] and abs(row.copies - targets[source] / sizes[source]) < 1
+        assert row.taken == row.copies * row["size"] and 0 <= row.copies <= 3
+        # With ten documents to a source, a target may be out of reach without giving up a whole copy.
+        assert scale == "sf0.001" or abs(row.copies - targets[source] / sizes[source]) < 1
         taken[source] += row.taken
-    assert not mix and taken == pytest.approx(targets, rel=0.02)
+    assert not mix and taken == pytest.approx(targets, rel=0.01)
+
+
+def test_the_draw_passes_over_a_long_text_and_equals_a_plain_one(table):
+    random = Random(0)
+    sizes = [20_000, *(random.randint(5, 200) for _ in range(300))]
+    docs = [(doc_id, "w " * size, "a") for doc_id, size in enumerate(sizes)]
+    drawn = plain_draw(docs, sum(sizes) / 8)
+    assert 0 not in drawn and sum(sizes[doc_id] for doc_id in drawn) == pytest.approx(sum(sizes) / 8, rel=0.002)
+    assert_rows(mix_sources(table(DOCUMENT_COLUMNS, *docs), [1], share=1 / 8).select("doc_id"), zip(drawn))
+
+
+def test_sources_of_few_documents_come_as_near_as_any_choice(table):
+    random = Random(1)
+    sizes = {f"s{n}": [int(random.lognormvariate(4, 1.5)) + 1 for _ in range(random.randint(1, 8))] for n in range(90)}
+    docs = [(doc_id, "w " * size, source) for source in sizes for doc_id, size in enumerate(sizes[source])]
+    taken, targets = Counter(), {}
+    for row in plan_mix(table(DOCUMENT_COLUMNS, *docs), (5, 2, 1)).collect():
+        assert 0 <= row.copies <= 3
+        taken[row["row"].source] += row.copies * row["size"]
+        targets[row["row"].source] = row.target
+    for source, target in targets.items():
+        assert abs(taken[source] - target) <= max(0.01 * target, least_miss(sizes[source], target) + 0.005 * target)
 
 
 def test_chances_follow_size_and_not_the_partitioning(spark, request):
