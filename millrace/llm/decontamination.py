@@ -10,6 +10,9 @@ largest sketched hash is its ceiling. A document's sketch is all of its hashes u
 the partitions that it is large enough to contain. A pair whose sketches share enough hashes is a
 candidate, and its shingles are then compared as text. By counting, no contained item is missed.
 
+An item of fewer words than a shingle is one shingle of its own width. Each such width is a further
+partition, for which documents are hashed too, so the shortest question is found inside a long text.
+
 Items often share the wording of a template. Such stock shingles enter a sketch last, and only
 candidates are verified, so a document with a stock phrase does not meet every item that has it too.
 
@@ -17,14 +20,22 @@ Everything runs in Spark's own expressions. Texts are read twice, and split into
 time only if they are candidates.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.rows import keyed_texts, lookup_side, row_key, rows_with, rows_without
+from millrace.llm.rows import keyed_texts, lookup_side, matched_with, row_key, rows_with, rows_without
 from millrace.operators.skew import salted_join
 from millrace.storage.scratch import materialize
 
-WORD = r"[\p{L}\p{N}\p{M}]+"
+# Scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana, and the blocks of Han characters.
+UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FA}\x{30FC}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{323AF}"
+)
+# The most frequent characters are named first, which spares them the test against all those blocks.
+WORD = rf"[a-z0-9[\p{{L}}\p{{N}}\p{{M}}&&[^{UNSPACED}]]]+|[{UNSPACED}]"
 # A sketch is this much longer than what a match may lack, so one stock phrase makes no candidate.
 SPARE_HASHES = 3
 # A shingle of more items than these is a stock one.
@@ -42,18 +53,26 @@ def find_leaks(
     """Each document and benchmark item (``item_id``, ``text``) whose ``containment`` reaches the threshold.
 
     The rows hold the document's id, its ``row_key`` as ``doc_key``, ``item_id`` and ``containment``.
-    Words are runs of letters and digits, in lower case. A text of fewer words than a shingle is one
-    shingle, so such an item matches only a document of the same words. Null and empty texts match
-    nothing. Null ids are ids like others, and repeated rows of either table count once.
+    Words are runs of letters and digits, in lower case, and single characters in scripts without spaces.
+    An item of fewer words than a shingle is contained wherever its words follow each other, so a
+    benchmark should not list bare answers such as "yes".
+
+    Null and empty texts match nothing, and very long ones are searched whole. Items that tie are all
+    listed. Null ids are ids like others, and repeated rows of either table count once. Other columns are
+    ignored, whatever their names, and if either table is empty nothing is found.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle must have a word")
     texts = keyed_texts(docs, id_col, text_col)
     vocabulary, entries = _item_shingles(items, threshold, shingle_words)
-    candidates = materialize(_candidates(texts, _sketches(entries, threshold), shingle_words))
+    sketches = materialize(_sketches(entries, threshold))
+    # There is a row for each power of two, and for each width below a whole shingle.
+    partitions = sketches.groupBy("width", "size_bound").agg(F.min("needed"), F.max("hash")).collect()
+    widths = sorted({partition.width for partition in partitions}) or [shingle_words]
+    candidates = materialize(_candidates(texts, sketches, partitions, widths))
 
     suspects = _with_words(rows_with(texts, F.col("doc_key"), candidates.select("doc_key")))
-    shingled = suspects.select("id", "doc_key", F.explode(_shingles(shingle_words)).alias("shingle"))
+    shingled = suspects.select("id", "doc_key", F.explode(F.concat(*map(_shingles, widths))).alias("shingle"))
     present = salted_join(shingled, vocabulary, ["shingle"]).select("id", "doc_key", "number").distinct()
     matched = salted_join(candidates, entries, ["item"]).join(present, ["doc_key", "number"])
     verified = matched.groupBy("id", "doc_key", "item", "item_id", "size", "needed").count().where("count >= needed")
@@ -94,6 +113,7 @@ def _item_shingles(items: DataFrame, threshold: float, width: int) -> tuple[Data
     entries = salted_join(members, vocabulary, ["shingle"]).withColumns(
         {
             "needed": _needed(F.col("size"), threshold),
+            "width": F.size(F.split("shingle", " ")),
             "size_bound": F.pow(2, F.ceil(F.log2("size"))),
             "stock": F.when(F.col("count") > STOCK_ITEMS, F.col("count")).otherwise(0),
             "hash": _hash(F.split("shingle", " "), F.lit(1), width),
@@ -111,19 +131,24 @@ def _sketches(entries: DataFrame, threshold: float) -> DataFrame:
     return placed.where(F.col("place") <= length).withColumn("least_hits", least_hits)
 
 
-def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
-    index = lookup_side(sketches.select("item", "least_hits", "hash"))
-    # There is a row for each power of two.
-    partitions = sketches.groupBy("size_bound").agg(F.min("needed"), F.max("hash")).collect()
-    size = F.greatest(F.size("words") - (width - 1), F.lit(1))
-    ceilings = [F.when(size >= smallest, F.lit(ceiling)) for _, smallest, ceiling in partitions]
-    sized = _with_words(texts).withColumn("ceiling", F.array_max(F.array(*ceilings).cast("array<bigint>")))
+def _candidates(texts: DataFrame, sketches: DataFrame, partitions: Sequence[Row], widths: Sequence[int]) -> DataFrame:
+    def ceiling(width: int) -> Column:
+        size = F.size("words") - (width - 1)
+        reached = (F.when(size >= smallest, F.lit(top)) for own, _, smallest, top in partitions if own == width)
+        return F.array_max(F.array(*reached).cast("array<bigint>"))
+
+    def sketched(width: int) -> Column:
+        return F.struct(_hash(F.col("words"), F.col("start"), width).alias("hash"), F.col(f"top{width}").alias("top"))
+
+    ceilings = {f"top{width}": ceiling(width) for width in widths}
+    sized = _with_words(texts).withColumns(ceilings)
     # Spark compiles this into one loop over each text's words, where it would interpret a lambda.
-    starts = sized.select("doc_key", "ceiling", "words", F.explode(_starts(width)).alias("start"))
-    hashed = starts.withColumn("hash", _hash(F.col("words"), F.col("start"), width))
+    starts = sized.select("doc_key", *ceilings, "words", F.explode(_starts(widths[0])).alias("start"))
+    each = F.explode(F.array(*map(sketched, widths))) if len(widths) > 1 else sketched(widths[0])
+    hashed = starts.select("doc_key", each.alias("own")).where("own.hash <= own.top").select("doc_key", "own.hash")
     # A repeated shingle counts again, which can only add candidates.
-    hits = hashed.where("hash <= ceiling").join(index, "hash").groupBy("doc_key", "item", "least_hits").count()
-    return hits.where("count >= least_hits").select("doc_key", "item")
+    hits = matched_with(hashed, sketches.select("item", "least_hits", "hash"), "hash")
+    return hits.groupBy("doc_key", "item", "least_hits").count().where("count >= least_hits").select("doc_key", "item")
 
 
 def _needed(size: Column, threshold: float) -> Column:

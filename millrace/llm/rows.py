@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.names import as_column
 from millrace.operators.bloom import BloomFilter
+from millrace.operators.skew import salted_join
 from millrace.storage.scratch import materialize
 
 # A hash table of this many rows with a few numbers each takes some tens of megabytes.
@@ -37,6 +38,11 @@ def lookup_side(narrow: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def matched_with(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Join a stored table of narrow rows: by a broadcast if it is small, or else with the hot keys of ``rows`` salted."""
+    return rows.join(F.broadcast(stored), key) if stored.count() <= BROADCAST_ROWS else salted_join(rows, stored, [key])
+
+
 def rows_with(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is in the one column of ``keys``."""
     return _joined_back(docs, key, keys.distinct(), "left_semi")

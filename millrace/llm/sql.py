@@ -1,29 +1,35 @@
 """DuckDB SQL for those results of the training-data queries that SQL can state."""
 
+from millrace.llm.decontamination import UNSPACED
+
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
 def _shingled(table: str, key: str, words: str, width: int) -> str:
-    """One row per text and distinct shingle, with the ``size`` of the text's set."""
+    """One row per text and distinct shingle."""
     following = ", ".join(f"lead(word, {offset}) OVER onward" for offset in range(width))
     return f"""
-    SELECT *, count(*) OVER (PARTITION BY {key}) AS size FROM (
-        SELECT DISTINCT {key}, concat_ws(' ', {following}) AS shingle
-        FROM (
-            SELECT {key}, unnest(words) AS word, unnest(range(len(words))) AS place
-            FROM (SELECT {key}, {words} AS words FROM {table}))
-        WINDOW onward AS (PARTITION BY {key} ORDER BY place)
-        QUALIFY place = 0 OR lead(word, {width - 1}) OVER onward IS NOT NULL)
+    SELECT DISTINCT {key}, concat_ws(' ', {following}) AS shingle
+    FROM (
+        SELECT {key}, unnest(words) AS word, unnest(range(len(words))) AS place
+        FROM (SELECT {key}, {words} AS words FROM {table}))
+    WINDOW onward AS (PARTITION BY {key} ORDER BY place)
+    QUALIFY place = 0 OR lead(word, {width - 1}) OVER onward IS NOT NULL
     """
 
 
-_LETTER_RUNS = r"regexp_extract_all(lower(coalesce(text, '')), '[\pL\pN\pM]+')"
+def _sized(shingles: str, key: str) -> str:
+    return f"SELECT *, count(*) OVER (PARTITION BY {key}) AS size FROM ({shingles})"
+
+
+_SPACED_OUT = rf"regexp_replace(lower(coalesce(text, '')), '[{UNSPACED}]', ' \0 ', 'g')"
+_LETTER_RUNS = rf"regexp_extract_all({_SPACED_OUT}, '[\pL\pN\pM]+|[{UNSPACED}]')"
 
 BENCHMARK_CONTAMINATION = f"""
 WITH leaks AS (
     SELECT doc_id, item_id, count(*) AS shared, items.size
-    FROM ({_shingled("documents", "doc_id", _LETTER_RUNS, 5)}) docs
-    JOIN ({_shingled("benchmark", "item_id", _LETTER_RUNS, 5)}) items USING (shingle)
+    FROM ({" UNION ".join(_shingled("documents", "doc_id", _LETTER_RUNS, width) for width in range(1, 6))}) docs
+    JOIN ({_sized(_shingled("benchmark", "item_id", _LETTER_RUNS, 5), "item_id")}) items USING (shingle)
     GROUP BY ALL HAVING 5 * shared >= 4 * items.size
 )
 SELECT doc_id, count(shared) > 0 AS contaminated, count(shared) AS n_items,
@@ -52,7 +58,7 @@ FROM split LEFT JOIN labelled USING (doc_id) GROUP BY 1, 2
 _SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 
 NEAR_DUPLICATE_GROUPS = f"""
-WITH RECURSIVE sets AS ({_shingled("documents", "doc_id", _SPACED_WORDS, 3)}),
+WITH RECURSIVE sets AS ({_sized(_shingled("documents", "doc_id", _SPACED_WORDS, 3), "doc_id")}),
 links AS (
     SELECT a.doc_id AS source, b.doc_id AS target FROM sets a JOIN sets b USING (shingle)
     WHERE a.doc_id <> b.doc_id GROUP BY 1, 2, a.size, b.size

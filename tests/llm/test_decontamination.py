@@ -14,18 +14,18 @@ ITEM_COLUMNS = "item_id bigint, text string"
 
 def test_items_of_all_sizes_are_found_exactly_from_the_threshold(table, nothing_broadcast):
     random = Random(1)
-    items = [(size, prose(size, size)) for size in (3, 5, 6, 9, 14, 20, 21, 29, 37, 54, 68, 69, 300)]
+    items = [(size, prose(size, size)) for size in (1, 2, 3, 4, 5, 6, 9, 14, 20, 21, 29, 37, 54, 68, 69, 300)]
     texts = [text.upper().replace(" ", ",\n") for _, text in items]
     for size, text in items:
         cuts = range(max(size // 5 - 2, 0), size // 5 + 2)
         texts += [" ".join([prose(1000 + size, 200), *text.split()[cut:]]) for cut in cuts]
         texts += [edited(text, random.sample(range(size), 1 + size // 25)) + " " + prose(999, 50) for _ in range(4)]
 
-    def shingled(text: str) -> set[tuple]:
-        return shingles(re.findall(r"\w+", text.lower()), 5)
+    def shingled(text: str, item: str) -> set[tuple]:
+        return shingles(re.findall(r"\w+", text.lower()), min(len(item.split()), 5))
 
     overlaps = [
-        (doc_id, item_id, len(shingled(text) & shingled(item)), len(shingled(item)))
+        (doc_id, item_id, len(shingled(text, item) & shingled(item, item)), len(shingled(item, item)))
         for doc_id, text in enumerate(texts)
         for item_id, item in items
     ]
@@ -36,6 +36,15 @@ def test_items_of_all_sizes_are_found_exactly_from_the_threshold(table, nothing_
     assert_rows(find_leaks(docs, table(ITEM_COLUMNS, *items)).drop("doc_key"), expected)
 
 
+def test_short_and_unspaced_items_are_found_inside_long_texts(table):
+    question = "中国最长的河流是哪一条它流经了哪些主要省份"
+    items = table(ITEM_COLUMNS, (1, "Who wrote Moby Dick?"), (2, f"{question}？"))
+    quotes = ['"who wrote MOBY DICK"', f"老师问{question}大家都不知道", "Who wrote Moby? Dick.", "Who wrote Moby", question[:9]]
+    texts = [f"{LONG_TEXT} {quote} {prose(1, 50)}" for quote in quotes]
+    docs = table("doc_id int, text string", *enumerate([*texts, f"{prose(1, 50)} who wrote Moby Dick"]))
+    assert_rows(find_leaks(docs, items).drop("doc_key"), [(0, 1, 1.0), (1, 2, 1.0), (2, 1, 1.0), (5, 1, 1.0)])
+
+
 def test_a_phrase_that_all_items_share_makes_no_candidates(table, monkeypatch):
     def counting(docs, key, candidates):
         counts.append(candidates.count())
