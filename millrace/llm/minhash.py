@@ -42,6 +42,11 @@ class Similarity:
         if not self.band_length:
             raise ValueError("So low a threshold needs more coordinates, or a larger chance of a miss")
 
+    @property
+    def least(self) -> Fraction:
+        """The threshold as a ratio of whole numbers, for exact comparisons."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @property
     def band_length(self) -> int:
         """The number of coordinates in a band."""
@@ -96,9 +101,16 @@ def sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[
         )
 
 
+def as_sets(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """Replace each ``text`` by the hashes of its distinct ``shingles``."""
+    for batch in text_slices(batches):
+        sets = [shingles.view(np.int64) for shingles in shingle_sets(batch["text"], similarity.shingle_words)]
+        yield batch.drop_columns("text").append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
+
+
 def spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Compare a bounded number of texts on their full sets, and give just enough links to connect their nodes."""
-    width, least = similarity.shingle_words, Fraction(similarity.threshold).limit_denominator(10**6)
+    width, least = similarity.shingle_words, similarity.least
     sets = [shingles for batch in text_slices(tile.to_batches()) for shingles in shingle_sets(batch["text"], width)]
     sizes = np.array([len(shingles) for shingles in sets])
     shared = _intersection_sizes(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), len(sets))

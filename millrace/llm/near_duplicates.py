@@ -7,31 +7,33 @@ No step lists the pairs of a bucket, so a large group of copies costs about as m
    that share a bucket share a star, and a node is in few stars however many bands agree.
 3. A star is cut into blocks of bounded size, each with the pivot. A task compares a block's texts
    exactly and returns a spanning forest. That settles every star of one block.
-4. In larger stars, most members are by now in one component. The blocks of the others meet every
-   other block. So each pair of candidates has been compared, or is connected anyway.
+4. In larger stars, most members are by now in one component. If the others fill only a few blocks,
+   these meet every other block. So each pair of candidates has been compared, or is connected anyway.
+5. A star with more unlinked members, such as the pages of one template, is a crowd. Exact prefix, length
+   and positional filters form new stars of just those that could be linked, which go through 3 and 4.
 
-Only the texts of candidates are dealt out to blocks. The last step grows with the square of the members
-that share a bucket and yet stay unlinked, and is spread over as many tasks.
+Only the texts of candidates are dealt out to blocks.
 """
 
-from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.minhash import Similarity, sign, spanning_links
+from millrace.llm.minhash import Similarity, as_sets, sign, spanning_links
+from millrace.llm.prefix_filter import prefix_stars
 from millrace.llm.rows import keyed_texts, lookup_side, row_key, rows_with, rows_without, unused_name
+from millrace.operators.columns import stack
 from millrace.operators.components import connected_components
 from millrace.operators.skew import salted_join
 from millrace.storage.scratch import materialize
 
 # A block is full at this many texts, or this many shingles.
 BLOCK_TEXTS, BLOCK_SHINGLES = 256, 1_000_000
+# A star is a crowd if the members outside its largest component fill more blocks than these.
+FEW_BLOCKS = 2
 LINKS_PER_TASK = 500_000
 
-Comparer = Callable[[DataFrame, Column], DataFrame]
-
 
 def group_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
@@ -41,9 +43,10 @@ def group_near_duplicates(
     Words are runs between ASCII white space, with A to Z in lower case. A text of fewer words than a
     shingle is one shingle. ``component_id`` is the smallest id that links lead to, and that document is kept.
 
-    A text that is null or has no words is linked with nothing. A null id comes after all others. Rows
-    that agree in id and text are one document, and each of them gets its result. Other columns are
-    ignored, and no rows give no rows.
+    A text that is null or has no words is linked with nothing, and a very long one is compared whole. A null
+    id comes after all others, and a hash of the text breaks ties between equal ids. Rows that agree in id
+    and text are one document, and each of them gets its result. Other columns are ignored, whatever their
+    names, and no rows give no rows.
     """
     texts = keyed_texts(docs, id_col, text_col).withColumnRenamed("doc_key", "key")
     columns = f"id {texts.dtypes[0][1]}, key long, size long, digest binary, buckets array<long>"
@@ -80,49 +83,79 @@ def drop_near_duplicates(
 
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    def compare(members: DataFrame, tiles: Column) -> DataFrame:
-        """The links between the nodes of members that meet in one of their ``tiles``."""
-        wanted = rows_with(texts.drop("id"), F.col("key"), members.select("key")).dropDuplicates(["key"])
-        dealt = members.join(wanted, "key").select("pivot", F.explode(tiles).alias("tile"), "node", "text")
-        tiled = dealt.groupBy("pivot", "tile")
-        return materialize(tiled.applyInArrow(lambda tile: spanning_links(tile, similarity), "a long, b long"))
-
-    members = materialize(_stars(nodes))
-    large = lookup_side(members.groupBy("pivot").agg(_blocks(F.sum("load")).alias("blocks")).where("blocks > 1"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    tiles = F.when(F.col("key") == F.col("pivot"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
-    links = compare(members.join(large, "pivot", "left").withColumn("node", F.col("key")), tiles)
-    components = _connected(links)
-    if large.isEmpty():
-        return components
-    rest = members.join(large, "pivot", "left_semi").where("key != pivot")
-    placed = rest.join(components.toDF("key", "node"), "key", "left").withColumn("node", F.coalesce("node", "key"))
-    bridges = _bridges(materialize(placed), compare)
-    return components if bridges.isEmpty() else _connected(links.union(bridges))
+    linker = _Linker(texts.drop("id"), similarity)
+    if unsettled := linker.meet_pivots(materialize(_stars(nodes))):
+        linker.meet_blocks(unsettled.where(F.col("outside") <= FEW_BLOCKS))
+        crowd = unsettled.where(F.col("outside") > FEW_BLOCKS)
+        if not crowd.isEmpty() and (unsettled := linker.meet_pivots(linker.narrowed(crowd))):
+            linker.meet_blocks(unsettled)
+    return linker.components
+
+
+class _Linker:
+    """Compares the texts of the members of stars, and keeps the ``components`` of all links found so far."""
+
+    def __init__(self, texts: DataFrame, similarity: Similarity):
+        self.texts, self.similarity = texts, similarity
+        self.links = self.components = None
+
+    def meet_pivots(self, members: DataFrame) -> DataFrame | None:
+        """Compare within blocks. Returns the members of the stars that this does not settle, if any has several blocks."""
+        large = lookup_side(members.groupBy("pivot").agg(_blocks(F.sum("load")).alias("blocks")).where("blocks > 1"))
+        blocks = F.coalesce("blocks", F.lit(1))
+        tiles = F.when(F.expr("key = pivot"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
+        self._compare(members.join(large, "pivot", "left").withColumn("node", F.col("key")), tiles)
+        if large.isEmpty():
+            return None
+        rest = members.join(large, "pivot", "left_semi").where("key != pivot")
+        placed = rest.join(self.components.toDF("key", "node"), "key", "left")
+        placed = materialize(placed.withColumn("node", F.coalesce("node", "key")))
+        stars = placed.groupBy("pivot", "node").agg(F.sum("load").alias("load")).groupBy("pivot").agg(
+            F.max(F.struct("load", "node"))["node"].alias("largest"),
+            _blocks(F.max("load")).alias("inside"),
+            _blocks(F.sum("load") - F.max("load")).alias("outside"),
+        )
+        return placed.join(lookup_side(stars.where("outside > 0")), "pivot")
+
+    def meet_blocks(self, unsettled: DataFrame) -> None:
+        """Compare each block ``outside`` of a star's ``largest`` component with every other block of the star."""
+        inside, outside, is_inside = F.col("inside"), F.col("outside"), F.col("node") == F.col("largest")
+        own = F.when(is_inside, outside + _block(inside)).otherwise(_block(outside))
+        others = F.array_remove(F.sequence(F.lit(0), outside - 1 + F.when(is_inside, 0).otherwise(inside)), own)
+        tiles = F.transform(others, lambda other: F.least(own, other) * (outside + inside) + F.greatest(own, other))
+        if not unsettled.isEmpty():
+            self._compare(unsettled, tiles)
+
+    def narrowed(self, crowd: DataFrame) -> DataFrame:
+        """New stars that hold every pair of the crowd that could link two of its components."""
+        similarity, members = self.similarity, self._with_texts(crowd.select("key", "node").distinct())
+        sets = members.mapInArrow(lambda rows: as_sets(rows, similarity), "key long, node long, shingles array<long>")
+        return materialize(prefix_stars(materialize(sets), similarity.least).select("pivot", "key", _load()))
+
+    def _with_texts(self, members: DataFrame) -> DataFrame:
+        return members.join(rows_with(self.texts, F.col("key"), members.select("key")).dropDuplicates(["key"]), "key")
+
+    def _compare(self, members: DataFrame, tiles: Column) -> None:
+        """Add the links between the nodes of members that meet in one of their ``tiles``."""
+        similarity = self.similarity
+        dealt = self._with_texts(members).select("pivot", F.explode(tiles).alias("tile"), "node", "text")
+        found = dealt.groupBy("pivot", "tile").applyInArrow(lambda tile: spanning_links(tile, similarity), "a long, b long")
+        found = materialize(found)
+        if self.links is None or not found.isEmpty():
+            self.links = stack(self.links, found)
+            self.components = _connected(self.links)
 
 
 def _stars(nodes: DataFrame) -> DataFrame:
     """Each ``pivot`` with the ``key`` of every node in its buckets, and the ``load`` that this puts on a block."""
-    load = F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)).alias("load")
-    entries = nodes.select(F.col("node").alias("key"), load, F.explode("buckets").alias("bucket"))
+    entries = nodes.select(F.col("node").alias("key"), _load(), F.explode("buckets").alias("bucket"))
     ends = entries.groupBy("bucket").agg(F.min("key").alias("pivot"), F.count("*").alias("entries"))
     pivots = materialize(ends.where("entries > 1").drop("entries"))
     return salted_join(entries, pivots, ["bucket"]).select("pivot", "key", "load").distinct()
 
 
-def _bridges(members: DataFrame, compare: Comparer) -> DataFrame:
-    """The links that are still unknown within stars whose members have their component as ``node``."""
-    parts = members.groupBy("pivot", "node").agg(F.sum("load").alias("load"))
-    stars = parts.groupBy("pivot").agg(
-        F.max(F.struct("load", "node"))["node"].alias("largest"),
-        _blocks(F.max("load")).alias("inside"),
-        _blocks(F.sum("load") - F.max("load")).alias("outside"),
-    )
-    inside, outside, is_inside = F.col("inside"), F.col("outside"), F.col("node") == F.col("largest")
-    own = F.when(is_inside, outside + _block(inside)).otherwise(_block(outside))
-    others = F.array_remove(F.sequence(F.lit(0), outside - 1 + F.when(is_inside, 0).otherwise(inside)), own)
-    tiles = F.transform(others, lambda other: F.least(own, other) * (outside + inside) + F.greatest(own, other))
-    return compare(members.join(lookup_side(stars.where("outside > 0")), "pivot"), tiles)
+def _load() -> Column:
+    return F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)).alias("load")
 
 
 def _blocks(load: Column) -> Column:
