@@ -1,18 +1,21 @@
 """Find license notices by an exact set-similarity join of text blocks with templates.
 
-A block matches a template if it has a given share of the template's distinct words. The join is
+A set's tokens are its pairs of successive words, so a sentence that merely has a notice's words here and
+there is no match. A block matches a template if it has a given share of the template's tokens. The join is
 that of Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection" (2008).
-Words are ordered by the number of blocks of the whole corpus that have them, rarest first. Then
+Tokens are ordered by the number of blocks of the whole corpus that have them, rarest first. Then
 
-- the prefix filter joins only on the few rarest words of either side, of which a match must share one;
-- the length filter drops blocks with too few words;
-- the positional filter drops pairs with too few words left after the shared one.
+- the prefix filter joins only on the few rarest tokens of either side, of which a match must share one;
+- the length filter drops blocks with too few tokens;
+- the positional filter drops pairs with too few tokens left after the shared one.
 
 What remains is counted out, so every matching block is found. Texts are read once and never shuffled.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,41 +32,54 @@ BLOCK_END = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)"
 # Phrases that earn a label wherever their words follow each other.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# The usual notices and opening sentences of public licenses. Those that differ only in a name are
-# kept under ten words, so that the default threshold asks for every word.
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+# Sentences from the standard notices of public licenses, and the usual short ways to name them. Those that
+# differ only in a name are kept under ten pairs, so that the default threshold asks for every one.
 TEMPLATES = {
+    "agpl": ("GNU Affero General Public License", "SPDX-License-Identifier: AGPL"),
     "apache-2.0": (
-        "Licensed under the Apache License, Version 2.0",
+        "under the Apache License, Version 2.0",
+        "under the Apache 2.0 License",
         "SPDX-License-Identifier: Apache-2.0",
     ),
     "bsd": (
+        *(f"under {name} License" for name in ("the BSD", "the BSD 2-Clause", "the BSD 3-Clause", "a BSD-style")),
+        "SPDX-License-Identifier: BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met",
-        "SPDX-License-Identifier: BSD Clause",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+        "the following disclaimer in the documentation and/or other materials provided with the distribution",
     ),
-    "cc-by": ("Licensed under a Creative Commons Attribution License",),
-    "cc-by-nc": ("Licensed under CC BY-NC", "Creative Commons Attribution-NonCommercial"),
-    "cc-by-nd": ("Licensed under CC BY-ND", "Creative Commons Attribution-NoDerivatives"),
-    "cc-by-sa": ("Licensed under CC BY-SA", "Creative Commons Attribution-ShareAlike"),
+    "cc-by": (
+        "Creative Commons Attribution License",
+        *(f"{name} {version}" for name in ("CC BY", "Creative Commons Attribution") for version in _CC_VERSIONS),
+    ),
+    "cc-by-nc": ("CC BY-NC", "Creative Commons Attribution-NonCommercial"),
+    "cc-by-nd": ("CC BY-ND", "Creative Commons Attribution-NoDerivatives"),
+    "cc-by-sa": ("CC BY-SA", "Creative Commons Attribution-ShareAlike"),
     "gfdl": ("under the terms of the GNU Free Documentation License",),
-    "gpl": ("under the GNU General Public License", "SPDX-License-Identifier: GPL"),
-    "agpl": ("GNU Affero General Public License",),
-    "lgpl": ("GNU Lesser General Public License",),
+    "gpl": (
+        "under the GNU General Public License",
+        "under the terms of the GNU General Public License",
+        "SPDX-License-Identifier: GPL",
+    ),
     "isc": (
+        "under the ISC License",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-        "is hereby granted",
+        "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     ),
+    "lgpl": ("GNU Lesser General Public License", "SPDX-License-Identifier: LGPL"),
     "mit": (
         "under the MIT License",
+        "under the terms of the MIT License",
         "SPDX-License-Identifier: MIT",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial "
+        "portions of the Software",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files",
-    ),
-    "mpl-2.0": ("subject to the terms of the Mozilla Public License, 2.0",),
-    "public-domain": (
-        "This is free and unencumbered software released into the public domain",
-        "CC0 1.0 Universal",
+        'associated documentation files (the "Software"), to deal in the Software without restriction',
     ),
+    "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
+    "public-domain": ("This is free and unencumbered software released into the public domain", "CC0 1.0 Universal"),
     "reserved": ("All rights reserved",),
 }
 
@@ -82,20 +98,22 @@ def scan_licenses(
     ``templates``, which are given by label. ``mentions`` lists the first ``word`` (from 0) and ``label``
     of each place where one of the lower-case ``phrases`` stands. Case does not count.
 
-    A null text is an empty one, with no words and empty lists. Rows are scanned one by one, whether
-    their ids are null or repeated. Other columns are ignored, and no rows give no rows.
+    A null text is an empty one, with no words and empty lists, and a very long one is scanned whole. Templates
+    that tie are all listed. Rows are scanned one by one, whether their ids are null or repeated. Other
+    columns are ignored, whatever their names, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     patterns = _template_sets(docs.sparkSession, templates, threshold)
     known = patterns.collect()
-    vocabulary = sorted({word for template in known for word in template.words})
+    if not all(template.tokens for template in known):
+        raise ValueError("A template must have at least two words")
+    vocabulary = sorted({token for template in known for token in template.tokens})
     shortest = min((template.needed for template in known), default=1)
 
     lowered = F.lower(F.coalesce(as_column(text_col), F.lit("")))
     split = docs.select(as_column(id_col).alias("id"), F.transform(F.split(lowered, BLOCK_END), _words).alias("blocks"))
-    # A word that no template has adds nothing to any overlap.
-    useful = F.transform("blocks", lambda block: F.array_distinct(F.filter(block, lambda word: word.isin(vocabulary))))
+    useful = F.transform("blocks", lambda block: _known_pairs(block, vocabulary))
     rows = materialize(
         split.withColumn("words", F.flatten("blocks")).select(
             F.monotonically_increasing_id().alias("row"),
@@ -105,7 +123,7 @@ def scan_licenses(
             useful.alias("blocks"),
         )
     )
-    blocks = rows.select("row", F.posexplode("blocks").alias("block", "words"))
+    blocks = rows.select("row", F.posexplode("blocks").alias("block", "tokens"))
     notice = F.struct("block", "label", "containment")
     matches = _similarity_join(blocks, patterns, vocabulary, shortest)
     found = matches.groupBy("row").agg(F.sort_array(F.collect_set(notice)).alias("notices"))
@@ -115,35 +133,43 @@ def scan_licenses(
 
 
 def _similarity_join(blocks: DataFrame, patterns: DataFrame, vocabulary: Sequence[str], shortest: int) -> DataFrame:
-    """Each matching block and template, once for every word that their prefixes share."""
-    # There is at most a row for each word of the templates.
-    frequency = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
-    rarest_first = sorted(vocabulary, key=lambda word: frequency.get(word, 0))
-    # A search from the most frequent word ends soonest.
+    """Each matching block and template, once for every token that their prefixes share."""
+    # There is at most a row for each token of the templates.
+    frequency = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
+    rarest_first = sorted(vocabulary, key=lambda token: frequency.get(token, 0))
+    # A search from the most frequent token ends soonest.
     searched = F.lit(rarest_first[::-1]).cast("array<string>")
-    ranks = F.sort_array(F.transform("words", lambda word: len(vocabulary) - F.array_position(searched, word)))
+    ranks = F.sort_array(F.transform("tokens", lambda token: len(vocabulary) - F.array_position(searched, token)))
 
     def prefixes(sets: DataFrame, name: str, needed: Column) -> DataFrame:
         prefix = F.slice(name, 1, F.size(name) - needed + 1)
-        ranked = sets.withColumn(name, ranks).drop("words")
+        ranked = sets.withColumn(name, ranks).drop("tokens")
         return ranked.select("*", F.posexplode(prefix).alias(f"{name}_place", "rank"))
 
-    present = prefixes(blocks.where(F.size("words") >= shortest), "present", F.lit(shortest))
+    present = prefixes(blocks.where(F.size("tokens") >= shortest), "present", F.lit(shortest))
     # The templates are an argument, so they do not grow with the data.
     wanted = F.broadcast(prefixes(patterns, "wanted", F.col("needed")))
     long_enough = F.size("present") >= F.col("needed")
-    words_left = F.least(F.size("present") - F.col("present_place"), F.size("wanted") - F.col("wanted_place"))
-    candidates = present.join(wanted, "rank").where(long_enough & (words_left >= F.col("needed")))
+    tokens_left = F.least(F.size("present") - F.col("present_place"), F.size("wanted") - F.col("wanted_place"))
+    candidates = present.join(wanted, "rank").where(long_enough & (tokens_left >= F.col("needed")))
     overlap = F.size(F.array_intersect("present", "wanted"))
     return candidates.where(overlap >= F.col("needed")).withColumn("containment", overlap / F.size("wanted"))
 
 
 def _template_sets(spark: SparkSession, templates: Mapping[str, Sequence[str]], threshold: float) -> DataFrame:
-    rows = [(label, text) for label, texts in templates.items() for text in texts]
-    words = F.array_distinct(_words(F.lower(F.col("text"))))
-    sets = constant_table(spark, rows, "label string, text string").select("label", words.alias("words"))
-    needed = F.ceil(F.size("words") * F.lit(threshold).cast("decimal(10, 9)")).cast("int")
-    return sets.where(F.size("words") > 0).withColumn("needed", needed)
+    def pairs(text: str) -> list[str]:
+        return sorted(set(map(" ".join, pairwise(re.findall(WORD, text.lower())))))
+
+    rows = [(label, pairs(text)) for label, texts in templates.items() for text in texts]
+    needed = F.ceil(F.size("tokens") * F.lit(threshold).cast("decimal(10, 9)")).cast("int")
+    return constant_table(spark, rows, "label string, tokens array<string>").withColumn("needed", needed)
+
+
+def _known_pairs(words: Column, vocabulary: Sequence[str]) -> Column:
+    """A pair that no template has adds nothing to any overlap, and most are ruled out by their first word."""
+    firsts = sorted({token.partition(" ")[0] for token in vocabulary})
+    pairs = F.transform(words, lambda word, at: F.when(word.isin(firsts), F.concat_ws(" ", word, F.get(words, at + 1))))
+    return F.filter(F.array_distinct(pairs), lambda pair: pair.isin(vocabulary))
 
 
 def _mentions(words: Column, phrases: Mapping[str, str]) -> Column:

@@ -1,5 +1,6 @@
 """The filtered join against a comparison of every block with every template."""
 
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -11,15 +12,18 @@ from tests.llm.texts import ODD_ROWS, spaced_words
 
 @pytest.mark.parametrize("tenths", [6, 9])
 def test_the_filters_lose_no_block(table, tenths):
-    random, words = Random(tenths), [f"w{number}" for number in range(24)]
-    templates = {f"t{size:02}": random.sample(words, size) for size in (3, 5, 10, 11, 20)}
-    docs = [[random.choices(words, range(10, 34), k=random.randint(1, 50)) for _ in range(4)] for _ in range(50)]
+    def pairs(words: list[str]) -> set[tuple]:
+        return set(pairwise(words))
+
+    random, words = Random(tenths), [f"w{number}" for number in range(5)]
+    templates = {f"t{size:02}": random.choices(words, k=size) for size in (3, 5, 10, 11, 40)}
+    docs = [[random.choices(words, range(4, 9), k=random.randint(1, 70)) for _ in range(4)] for _ in range(50)]
     expected = [
-        (doc_id, number, label, len(set(block) & set(template)) / len(template))
+        (doc_id, number, label, len(pairs(block) & pairs(template)) / len(pairs(template)))
         for doc_id, blocks in enumerate(docs)
         for number, block in enumerate(blocks)
         for label, template in templates.items()
-        if 10 * len(set(block) & set(template)) >= tenths * len(template)
+        if 10 * len(pairs(block) & pairs(template)) >= tenths * len(pairs(template))
     ]
     texts = table("doc_id int, text string", *enumerate(" other.\n".join(map(" ".join, blocks)) for blocks in docs))
     found = scan_licenses(texts, {label: [" ".join(words)] for label, words in templates.items()}, {}, tenths / 10)
@@ -33,7 +37,11 @@ def test_notices_get_their_own_labels(table):
         ("This work is licensed under the GNU General Public License, version 3.", ["gpl"], [7]),
         ("Licensed under CC BY-NC 4.0.", ["cc-by-nc"], [2]),
         (f"Hello.\n{wrapped} (the Software).", ["mit"], []),
-        ("Released under the BSD License.", [], []),
+        ("Released under the BSD License.", ["bsd"], []),
+        ("Licensed under CC BY 4.0.", ["cc-by"], [2]),
+        ("It is under the terms of the GNU Lesser General Public License.", ["lgpl"], [9]),
+        ("She studied at MIT under the dean and lost her driving license.", [], []),
+        ("All seats are reserved for those with voting rights.", [], []),
         ("ALL!\nrights... reserved cc_by éall rights", [], [0, 3]),
     ]
     found = scan_licenses(table("doc_id int, text string", *enumerate(case[0] for case in cases)))
