@@ -29,6 +29,7 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
 )
 # With this many links and no words of its own, even a paragraph is a menu.
 ROW_LINKS = 3
+_MARKING_WORDS = HEADER_WORDS | COMMENT_WORDS | FURNITURE_WORDS
 _SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "a": ("a",)}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-social" describe an article rather than name a part of the page.
@@ -49,6 +50,24 @@ class Role(Enum):
     FURNITURE = auto()
 
 
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element, the innermost container or ``box`` around it, and its lines from ``first`` to before ``stop``.
+
+    Its role ``is_doubtful`` if it rests on one word of a longer id, which may just repeat a heading.
+    """
+
+    tag: str
+    classes: str
+    depth: int
+    box: "Element | None"
+    first: int
+    stop: int = 0
+    role: Role = Role.UNMARKED
+    is_doubtful: bool = False
+    is_silent: bool = False
+
+
 @dataclass(slots=True)
 class Line:
     """The ``text`` of one block, the ``tags`` since the line before, and how many characters are ``linked``.
@@ -60,23 +79,11 @@ class Line:
     tags: int
     linked: int
     is_link_row: bool
-
-
-@dataclass(slots=True)
-class Element:
-    """An element and its lines, from ``first`` to before ``stop``."""
-
-    tag: str
-    classes: str
-    depth: int
-    role: Role
-    is_silent: bool
-    first: int
-    stop: int = 0
+    box: Element
 
 
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
-    """The lines of a page, and the block elements that have any, inner ones first."""
+    """The lines of a page, and the block elements that have any, inner ones first and the whole page last."""
     reader = _LineReader()
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
@@ -89,6 +96,7 @@ class _LineReader(HTMLParser):
         self.lines: list[Line] = []
         self.elements: list[Element] = []
         self._open: list[Element] = []
+        self._boxes = [Element("body", "", -1, None, 0)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._tags = self._links = self._linked = self._silent = 0
@@ -130,21 +138,28 @@ class _LineReader(HTMLParser):
         while self._open:
             self._close_last()
         self._end_line()
+        self._boxes[0].stop = len(self.lines)
+        self.elements.append(self._boxes[0])
 
     def _start(self, tag: str, attrs: dict[str, str]) -> None:
-        words, is_silent = {tag}, tag in SILENT
+        words, of_id, is_silent = {tag}, set(), tag in SILENT
         if attrs and tag not in ("html", "body", "main"):
+            words |= _name_words(f"{attrs.get('class', '')} {attrs.get('role', '')}")
             # The id of a heading repeats its text, and says nothing of its role.
-            names = ("class", "role") if tag in PARAGRAPHS else ("class", "role", "id")
-            named = _STATE_CLASS.sub("", " ".join(attrs.get(name, "") for name in names))
-            words.update(word.lower() for word in _NAME_WORD.findall(named))
+            of_id = set() if tag in PARAGRAPHS else _name_words(attrs.get("id", ""))
             is_hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
-            is_extra = _is_decoration(attrs) or not words.isdisjoint(ADVERT_WORDS)
+            is_extra = _is_decoration(attrs) or not ADVERT_WORDS.isdisjoint(words | of_id)
             is_silent |= is_hidden or is_extra and tag not in BLOCKS
         if tag == "a" and "href" not in attrs and not is_silent:
             return
-        role = self._role(tag, attrs, words) if tag in BLOCKS else Role.UNMARKED
-        self._open.append(Element(tag, attrs.get("class", ""), len(self._open), role, is_silent, len(self.lines)))
+        element = Element(tag, attrs.get("class", ""), len(self._open), self._boxes[-1], len(self.lines))
+        element.is_silent = is_silent
+        if tag in BLOCKS:
+            element.role = self._role(tag, attrs, words | of_id)
+            element.is_doubtful = bool(of_id - _MARKING_WORDS) and element.role is not self._role(tag, attrs, words)
+        if tag in CONTAINERS:
+            self._boxes.append(element)
+        self._open.append(element)
         self._open_tags[tag] += 1
         self._silent += is_silent
         self._links += tag == "a" and not self._silent
@@ -174,6 +189,8 @@ class _LineReader(HTMLParser):
             element.stop = len(self.lines)
             if element.stop > element.first:
                 self.elements.append(element)
+        if element is self._boxes[-1]:
+            self._boxes.pop()
         self._open_tags[element.tag] -= 1
         self._silent -= element.is_silent
         return element
@@ -182,12 +199,16 @@ class _LineReader(HTMLParser):
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 is_link_row = self._links >= ROW_LINKS and not self._has_own_words
-                self.lines.append(Line(text, self._tags, min(self._linked, len(text)), is_link_row))
+                self.lines.append(Line(text, self._tags, min(self._linked, len(text)), is_link_row, self._boxes[-1]))
                 self._tags = 0
             self._pieces, self._linked, self._has_own_words = [], 0, False
         self._links = 0
 
 
+def _name_words(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
+
+
 def _is_decoration(attrs: dict[str, str]) -> bool:
     """Pages hide icons and repeated quotes from screen readers. Behind a dialog, they so hide the whole article."""
     return attrs.get("aria-hidden") == "true"

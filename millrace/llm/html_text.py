@@ -2,13 +2,15 @@
 
 Prose has much text for few tags, and menus the reverse. Each line's ratio is smoothed with those of
 its neighbours, and two-means clustering finds the threshold above which a line is dense. Links, and
-what the page itself marks as navigation, adverts, comments and the like, count as markup.
+what the page itself marks as navigation, adverts, comments and the like, count as markup. A mark
+that is doubtful only lowers the ratios, and dense prose overrules it.
 
-Dense lines say where the article is. It is then taken whole, up to the edges of the element that
-holds them, so that its headline and short paragraphs stay. Pages are never shuffled.
+Dense lines say where the article is, and which of the boxes beside it go on with it. These regions are
+then taken whole, so that headings, short paragraphs and lists of links stay. Pages are never shuffled.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 from operator import attrgetter
@@ -23,8 +25,10 @@ from millrace.llm.html_lines import CONTAINERS, HEADINGS, PARAGRAPHS, Element, L
 
 # The standard deviation of the smoothing, in lines.
 SIGMA = 1.0
-# The article's element holds at least the first share of the dense text, and a further part of it the second.
-REGION_SHARE, PART_SHARE = 0.6, 0.1
+# The article's element holds at least this share of the dense text.
+REGION_SHARE = 0.6
+# Under a doubtful mark, each tag counts this many times.
+DOUBT_WEIGHT = 2
 # A list or container with more than this share of its text in links is a menu.
 MENU_SHARE = 0.7
 # In finding the article, text beside the headline or its lead counts this many times.
@@ -49,8 +53,9 @@ _stretch = attrgetter("first", "stop")
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
     """Every row with the ``main_text`` of its page as ``text_col``, which replaces a column of that name.
 
-    A page that is null, empty or has no article gives empty text. Broken markup is read as far as a
-    browser would. Other columns pass through, nulls and repeated rows stay, and no rows give no rows.
+    A page that is null, empty or has no article gives empty text. A very long or deeply nested one is read
+    whole, and broken markup as far as a browser would. Of regions that tie, the first is the article. Other
+    columns pass through, nulls and repeated rows stay, and no rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -68,13 +73,19 @@ def main_text(html: str) -> str:
     if not lines:
         return ""
     size, tags, linked = np.array([(len(line.text), line.tags, line.linked) for line in lines]).T
-    _mark_comments(lines, elements)
-    is_prose = ~(_furniture(elements, size, linked) | [line.is_link_row for line in lines])
-    plain = (size - linked) * is_prose
+    in_menu, is_marked, doubted = _furniture(lines, elements, size, linked)
+    in_menu |= [line.is_link_row for line in lines]
+    plain = (size - linked) * ~(in_menu | is_marked)
     # On a log scale, one very long paragraph does not make the others look sparse.
-    ratios = smoothed(np.log1p(plain / np.maximum(tags, 1)))
-    dense = plain * (ratios >= two_means_threshold(ratios))
-    is_kept = is_prose & _covered(len(lines), _article(elements, dense, is_prose))
+    ratios = np.log1p(plain / np.maximum(tags, 1) / np.where(_lines_of(len(lines), doubted), DOUBT_WEIGHT, 1))
+    threshold = two_means_threshold(smooth := smoothed(ratios))
+    upheld = {lines[line].box for line in np.flatnonzero(np.maximum(ratios, smooth) * (plain > 0) >= threshold)}
+    is_marked |= _lines_of(len(lines), _not_upheld(doubted, elements, upheld))
+    is_prose = ~(in_menu | is_marked)
+    in_article = _covered(len(lines), _article(lines, elements, plain * is_prose * (smooth >= threshold), is_prose))
+    in_text = in_article & is_prose & ~_lines_of(len(lines), (part for part in elements if part.tag in HEADINGS))
+    is_between = np.logical_or.accumulate(in_text) & np.logical_or.accumulate(in_text[::-1])[::-1]
+    is_kept = in_article & (is_prose | is_between & ~is_marked)
     is_kept |= _lines_of(len(lines), _headline_in_header(elements, is_kept, linked))
     return "\n\n".join(line.text for line, kept in zip(lines, is_kept.tolist()) if kept)
 
@@ -91,34 +102,46 @@ def two_means_threshold(values: np.ndarray) -> float:
     return falling[np.argmax(np.cumsum(falling) ** 2 / np.arange(1, len(falling) + 1))]
 
 
-def _mark_comments(lines: list[Line], elements: list[Element]) -> None:
-    """A box of boxes under a heading such as "3 comments" holds comments. A section of plain paragraphs does not."""
-    headings = (element.first for element in elements if element.tag in HEADINGS and element.tag != "h1")
-    if openings := {line for line in headings if COMMENTS_HEADING.fullmatch(lines[line].text)}:
-        boxes = np.zeros(len(lines), bool)
-        boxes[[element.first for element in elements if element.tag in CONTAINERS or element.tag == "li"]] = True
-        for element, held in zip(elements, _sums(elements, boxes)):
-            if element.first in openings and element.role is Role.UNMARKED and held > 1:
-                element.role = Role.COMMENTS
-                openings.remove(element.first)
+def _comments(lines: list[Line], elements: list[Element]) -> Iterator[Stretch]:
+    """Reader comments fill their box from a heading that counts them, or that stands over further boxes or a list."""
+    items = {element.first for element in elements if element.tag in CONTAINERS or element.tag == "li"}
+    for heading in (element for element in elements if element.tag in HEADINGS and element.tag != "h1"):
+        text = lines[heading.first].text
+        if COMMENTS_HEADING.fullmatch(text) and (heading.stop in items or re.search(r"\d(?![.\d])", text)):
+            yield heading.first, heading.box.stop
 
 
-def _furniture(elements: list[Element], size: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """Whether a line is in a menu or marked as no article. A box around the title and most text is neither."""
+def _furniture(
+    lines: list[Line], elements: list[Element], size: np.ndarray, linked: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, list[Element]]:
+    """Whether a line is in a menu, whether it is marked as no article, and the sections whose mark is doubtful.
+
+    A box around the title and most text is none of these.
+    """
     titles = _lines_of(len(size), (element for element in elements if element.tag == "h1"))
-    half, menus, marked = size.sum() / 2, [], []
+    headed = {element.first for element in elements if element.tag in HEADINGS}
+    half, menus, marked, doubted = size.sum() / 2, [], [], []
     for element, text, links, titled in zip(elements, *(_sums(elements, values) for values in (size, linked, titles))):
         is_wrapper = titled and text > half and element.tag != "header"
         is_menu = element.tag not in PARAGRAPHS and element.tag != "td" and MENU_SHARE * text < links and text <= half
         if is_menu and not titled:
             menus.append(element)
-        elif element.role in (Role.HEADER, Role.COMMENTS, Role.FURNITURE) and not is_wrapper:
-            marked.append(element)
-    in_menu, is_marked, signs = _lines_of(len(size), menus), _lines_of(len(size), marked), titles.copy()
+        if element.role in (Role.HEADER, Role.COMMENTS, Role.FURNITURE) and not is_wrapper:
+            is_section = element.tag == "section" or element.first in headed
+            (doubted if element.is_doubtful and is_section else marked).append(element)
+    in_menu, signs = _lines_of(len(size), menus), titles.copy()
     signs[[element.first for element in elements if element.role in (Role.MAIN, Role.ARTICLE)]] = True
-    if (signs & ~is_marked).any():
-        return in_menu | is_marked
-    return in_menu | _lines_of(len(size), _unwrapped(marked, signs, in_menu, (size - linked) * ~(in_menu | titles)))
+    if not (signs & ~_lines_of(len(size), marked)).any():
+        marked = _unwrapped(marked, signs, in_menu, (size - linked) * ~(in_menu | titles))
+    return in_menu, _covered(len(size), [*map(_stretch, marked), *_comments(lines, elements)]), doubted
+
+
+def _not_upheld(doubted: list[Element], elements: list[Element], upheld: set[Element]) -> list[Element]:
+    """A section is ``upheld`` by a dense line of its own or of a subsection. Comments and teasers each lie in a box."""
+    for element in elements if doubted else []:
+        if element in upheld and "section" in (element.tag, element.classes):
+            upheld.add(element.box)
+    return [element for element in doubted if element not in upheld]
 
 
 def _unwrapped(marked: list[Element], signs: np.ndarray, in_menu: np.ndarray, plain: np.ndarray) -> list[Element]:
@@ -136,7 +159,7 @@ def _unwrapped(marked: list[Element], signs: np.ndarray, in_menu: np.ndarray, pl
     return sure + [element for element, text in zip(doubted, _sums(doubted, rest)) if text <= half]
 
 
-def _article(elements: list[Element], dense: np.ndarray, is_prose: np.ndarray) -> list[Stretch]:
+def _article(lines: list[Line], elements: list[Element], dense: np.ndarray, is_prose: np.ndarray) -> list[Stretch]:
     """The lines that belong with the dense ones, whose characters ``dense`` counts, and their headline."""
     if not dense.any():
         return []
@@ -144,7 +167,7 @@ def _article(elements: list[Element], dense: np.ndarray, is_prose: np.ndarray) -
     titles = [heading for heading in headings if heading.tag == "h1"]
     is_title = _lines_of(len(dense), titles)
     body = _marked_body(elements, dense, is_title)
-    body = body or _dense_body(elements, dense, *_openings(elements, headings, dense, is_prose))
+    body = body or _dense_body(lines, elements, dense, is_prose, *_openings(elements, headings, dense, is_prose))
     start = min(body)[0]
     earlier = [title for title in titles if title.first < start]
     if not earlier or is_title[_covered(len(dense), body)].any():
@@ -158,12 +181,12 @@ def _openings(
     elements: list[Element], headings: list[Element], dense: np.ndarray, is_prose: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Whether a line is a headline, and whether a lead. Without an ``h1``, the highest heading with a lead serves."""
-    group_stop = np.full(len(dense), len(dense))
-    for group in filter(_is_group, reversed(elements)):
-        group_stop[group.first : group.stop] = group.stop
 
     def lead(heading: Element) -> list[Stretch]:
-        following = slice(heading.stop, min(heading.stop + LEAD_LINES, group_stop[heading.first]))
+        group = heading.box
+        while group.box and not _is_group(group):
+            group = group.box
+        following = slice(heading.stop, min(heading.stop + LEAD_LINES, group.stop))
         reached = dense[following] * np.logical_and.accumulate(is_prose[following])
         return [(line := heading.stop + reached.argmax(), line + 1)] if reached.any() else []
 
@@ -196,41 +219,53 @@ def _marked_body(elements: list[Element], dense: np.ndarray, is_title: np.ndarra
     return []
 
 
-def _dense_body(elements: list[Element], dense: np.ndarray, is_title: np.ndarray, is_lead: np.ndarray) -> list[Stretch]:
-    """The group around the densest container, widened until it has the headline or most of the dense text."""
-    total, shares = dense.sum(), _sums(elements, dense)
-    owners = _owners(elements, dense, is_title | is_lead)
-    core = max(owners, key=lambda owner: owner[1])[0]
+def _dense_body(
+    lines: list[Line],
+    elements: list[Element],
+    dense: np.ndarray,
+    is_prose: np.ndarray,
+    is_title: np.ndarray,
+    is_lead: np.ndarray,
+) -> list[Stretch]:
+    """The group around the box with the most dense text of its own, widened until it has the headline or most of all.
+
+    Reader comments each have their own box, so even many of them do not outweigh an article.
+    """
+    own, opening = Counter(), {lines[line].box for line in np.flatnonzero(is_title | is_lead)}
+    for line, text in zip(lines, dense.tolist()):
+        own[line.box] += text * (TITLE_WEIGHT if line.box in opening else 1)
+    core, total, shares = max(own, key=own.get), dense.sum(), _sums(elements, dense)
     for part, share, titled in zip(elements, shares, _sums(elements, is_title)):
         if _holds(part, core) and _is_group(part) and part.tag != "body" and (share >= REGION_SHARE * total or titled):
-            headline = [(part.first - 1, part.first)] if not titled and is_title[: part.first][-1:].any() else []
-            return [*headline, *_with_continuations(part, owners, PART_SHARE * total)]
+            region = _with_continuations(part, elements, own, bool(titled))
+            return region if titled else [*_opening(min(region)[0], is_prose, is_title), *region]
     return _without_container(list(zip(elements, shares)), dense)
 
 
-def _owners(elements: list[Element], dense: np.ndarray, is_title: np.ndarray) -> list[tuple[Element, int]]:
-    """The page and its containers, with the dense text that is in no inner one. Reader comments each have their own."""
-    page = Element("body", "", -1, Role.UNMARKED, False, 0, len(dense))
-    unclaimed, owners = np.stack([dense, is_title]), []
-    for container in (*(element for element in elements if element.tag in CONTAINERS), page):
-        own = unclaimed[:, container.first : container.stop]
-        text, titled = own.sum(axis=1)
-        owners.append((container, text * (TITLE_WEIGHT if titled else 1)))
-        own[:] = 0
-    return owners
+def _with_continuations(region: Element, elements: list[Element], own: Counter, is_titled: bool) -> list[Stretch]:
+    """An article goes on in sections or classes like its largest part, and in dense boxes of paragraphs beside it.
 
+    Boxes without a class all look alike, so those must be dense. One of another look can only be an introduction.
+    """
+    with_paragraphs = {element.box for element in elements if element.tag == "p"}
 
-def _with_continuations(region: Element, owners: list[tuple[Element, int]], least: float) -> list[Stretch]:
-    """An article that adverts interrupt goes on in elements that look like its largest one.
+    def goes_on(part: Element) -> bool:
+        is_alike = (part.tag, part.classes, part.depth) == (region.tag, region.classes, region.depth)
+        if part is region or is_alike and part.classes:
+            return True
+        if part.box is not region.box or part not in with_paragraphs:
+            return False
+        if is_alike:
+            return part.tag == "section" or own[part] > 0 and (_is_group(part) or not is_titled)
+        return own[part] > 0 and not is_titled and part.stop == region.first
 
-    Boxes without a class all look alike, so those must be substantial and lie in the same container.
-    """
-    look = attrgetter("tag", "classes", "depth")
-    parent = next(part for part, _ in owners if part.depth < region.depth and _holds(part, region))
-    near = ((part, text) for part, text in owners if part.classes or _holds(parent, part))
-    alike = ((part, text) for part, text in near if look(part) == look(region))
-    going_on = (part for part, text in alike if part is region or part.classes or _is_group(part) and text >= least)
-    return list(map(_stretch, going_on))
+    return list(map(_stretch, filter(goes_on, elements)))
+
+
+def _opening(start: int, is_prose: np.ndarray, is_title: np.ndarray) -> list[Stretch]:
+    """The last headline before a region, with all between them, unless furniture interrupts that."""
+    titles = np.flatnonzero(is_title[:start])
+    return [(titles[-1], start)] if len(titles) and is_prose[titles[-1] : start].all() else []
 
 
 def _without_container(held: list[tuple[Element, int]], dense: np.ndarray) -> list[Stretch]:
@@ -240,7 +275,7 @@ def _without_container(held: list[tuple[Element, int]], dense: np.ndarray) -> li
         first, last = np.flatnonzero(dense)[[0, -1]]
         return [(first, last + 1)]
     depths = {element.depth for element, share in paragraphs if share}
-    long_lines = [(line, line + 1) for line in np.flatnonzero(dense >= PART_SHARE * dense.max())]
+    long_lines = [(line, line + 1) for line in np.flatnonzero(10 * dense >= dense.max())]
     return sorted([*long_lines, *(_stretch(element) for element, _ in paragraphs if element.depth in depths)])
 
 
@@ -263,7 +298,7 @@ def _lines_of(lines: int, elements: Iterable[Element]) -> np.ndarray:
 
 
 def _covered(lines: int, ranges: Iterable[Stretch]) -> np.ndarray:
-    covered = np.zeros(lines, bool)
-    for first, stop in ranges:
-        covered[first:stop] = True
+    covered, reached = np.zeros(lines, bool), 0
+    for first, stop in sorted(ranges):
+        covered[max(first, reached) : stop], reached = True, max(stop, reached)
     return covered

@@ -1,11 +1,15 @@
 """Main text of made-up pages, and of sample pages whose article is known."""
 
 import html
+import math
 import re
+from random import Random
+from statistics import fmean
 
 import numpy as np
 import pytest
 
+from millrace.llm import html_text
 from millrace.llm.html_text import extract_main_text, main_text, smoothed, two_means_threshold
 from millrace.llm.queries import page_texts
 from tests.brute_force import read_rows
@@ -29,6 +33,9 @@ MISLEADING_PAGES = {
     "wrapper and long comments": f'<div class="sidebar-right">{ARTICLE}</div><div id="comments">{REMARKS}</div>',
     "open for comments": f'<article class="comments-open">{ARTICLE}</article><div id="comments">{REMARKS}</div>',
     "comments inside": f"<article>{ARTICLE}<section><h2>Comments (6)</h2>{REMARKS}</section></article>",
+    "comments after a heading": f"<article>{ARTICLE}<h3>2 comments</h3>{LONG_REMARK}</article>",
+    "comments by a longer id": f'<article>{ARTICLE}<section id="all-comments">{REMARKS}</section></article>',
+    "sparse box by its id": f'<article>{ARTICLE}<div id="share-it"><h4>Share</h4><p><b>Send</b> <i>it</i></div>',
     "comments in main": f"<main><div>{ARTICLE}</div><div><h3>6 Kommentare</h3>{REMARKS}</div></main>",
     "comment as an article": f"<main><article>{ARTICLE}</article><article>{LONG_REMARK}</article></main>",
     "one long unmarked comment": f"<div><div>{ARTICLE}</div><div><div>{LONG_REMARK}</div></div></div>",
@@ -74,6 +81,61 @@ def test_misleading_markup_neither_hides_nor_extends_the_article(layout):
     assert main_text(MISLEADING_PAGES[layout]) == "\n\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("name", ["related-work", "binary-search", "market-share", "copyright-law", "immune-responses"])
+@pytest.mark.parametrize("section", ['<section id="{}"><p>{}<p>{}</section>', '<div id="{}"><h2>{}</h2><p>{}</div>'])
+def test_dense_prose_overrules_a_word_in_an_id(name, section):
+    page = f"{FURNITURE}<article>{ARTICLE}{section.format(name, 'More', prose(40, 30))}</article>{MENU}"
+    assert main_text(page) == "\n\n".join([*BLOCKS, "More", prose(40, 30)])
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>{}</h1><section><p>{}</section><section><p>{}<p>{}</section><section><p>{}</section></div>",
+        '<div><h1>{}</h1><div class="intro">{}</div><div class="body"><p>{}<p>{}<p>{}</div></div>',
+        '<div><div class="intro"><p>{}<p>{}</div><div class="body"><p>{}<p>{}<p>{}</div></div>',
+        "<div><h1>{}</h1><div><p>{}</div><div><p>{}<p>{}</div><div><p>{}</div></div>",
+    ],
+    ids=["sections", "introduction", "introduction without a title", "plain boxes"],
+)
+def test_short_parts_beside_a_long_one_stay(layout):
+    blocks = ["Title", prose(41, 40), prose(42, 300), prose(43, 300), prose(44, 40)]
+    assert main_text(f"{MENU}{layout.format(*blocks)}{MENU}<div>2025 Site</div>") == "\n\n".join(blocks)
+
+
+def test_a_list_of_links_between_paragraphs_stays():
+    page = f"<article><h1>Title</h1>{MENU}<p>{BLOCKS[1]}</p>{MENU}<p>{BLOCKS[3]}</p>{MENU}</article>"
+    assert main_text(page) == "\n\n".join([*BLOCKS[:2], *prose(3, 8).split(), BLOCKS[3]])
+
+
+def test_without_telling_markup_the_smoothed_ratios_and_their_clusters_choose(monkeypatch):
+    def plain_choice(texts: list[str], wrappers: list[int]) -> str:
+        ratios = [math.log1p(len(text) / (2 * count + 2)) for text, count in zip(texts, wrappers)]
+        lines = range(len(texts))
+        near = [{other: math.exp(-((other - line) ** 2) / 2) for other in lines} for line in lines]
+        near = [{other: weight for other, weight in own.items() if weight > 0.01} for own in near]
+        smooth = [sum(weight * ratios[other] for other, weight in own.items()) / sum(own.values()) for own in near]
+
+        def scatter(threshold: float) -> float:
+            centre = fmean(value for value in smooth if value >= threshold)
+            return sum((value - centre * (value >= threshold)) ** 2 for value in smooth)
+
+        dense = [line for line, value in enumerate(smooth) if value >= min(smooth, key=scatter)]
+        return "\n\n".join(texts[dense[0] : dense[-1] + 1])
+
+    random, expected = Random(0), {}
+    for _ in range(30):
+        words = random.choices([1, 2, 3, 25], k=9) + random.choices([2, 50, 90], k=6) + random.choices([1, 2, 25], k=9)
+        texts, wrappers = [prose(random.random(), count) for count in words], [4 * (count < 20) for count in words]
+        page = "".join(f"<div>{'<b>' * count}{text}{'</b>' * count}</div>" for text, count in zip(texts, wrappers))
+        expected[page] = plain_choice(texts, wrappers)
+    assert all(main_text(page) == text for page, text in expected.items())
+    for step, nothing in [("smoothed", np.array), ("two_means_threshold", min)]:
+        with monkeypatch.context() as patch:
+            patch.setattr(html_text, step, nothing)
+            assert sum(main_text(page) != text for page, text in expected.items()) > 10
+
+
 def test_an_article_without_a_headline_does_not_take_the_name_of_the_site():
     page = f"<header><h1>Site</h1>{MENU}</header><article>{PARAGRAPHS}</article>"
     assert main_text(page) == "\n\n".join(BLOCKS[1:])
