@@ -101,8 +101,9 @@ def scan_personal_data(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id",
     match of ``PATTERNS``. The tagger's spans are added where they overlap no such match. Spans are
     ordered by start, then as the patterns are.
 
-    A null text is an empty one and has no spans. Rows are scanned one by one, whether their ids are
-    null or repeated. Other columns are ignored, and no rows give no rows.
+    A null text is an empty one and has no spans, and a very long one is scanned whole. Rows are scanned one by
+    one, whether their ids are null or repeated. Other columns are ignored, whatever their names, and no rows
+    give no rows.
     """
     texts = docs.select(as_column(id_col).alias("id"), F.coalesce(as_column(text_col), F.lit("")).alias("text"))
     spans = "array<struct<start: int, end: int, kind: string, checked: boolean>>"

@@ -1,7 +1,7 @@
 """A small labelled table to train the personal-data tagger on, for users who have none of their own.
 
-All names, numbers and addresses in it are made up by rule. Harmless numbers and capitalised words
-stand among them, so that the tagger also learns what to leave alone.
+All people, numbers and addresses in it are made up by rule. Harmless numbers, capitalised words and
+salutations stand among them, so that the tagger also learns what to leave alone.
 """
 
 import re
@@ -14,40 +14,55 @@ from millrace.frames import constant_table
 
 EXAMPLE_COLUMNS = "text string, spans array<struct<start: int, end: int, kind: string>>"
 
-# In a layout, # is a digit, % a number up to 255, ~ a word and ^ a capitalised word.
+# Frequent given names of several languages, by which a name is known without a title before it.
+GIVEN_NAMES = """
+    Ahmed Alex Ali Amanda Ana Andrew Anna Antonio Barbara Brian Carlos Carmen Charles Chen Claire Daniel David Elena
+    Elizabeth Emily Emma Fatima George Hannah Hans Helen Ivan James Jane Jean Jennifer Jessica John Jose Joseph Juan
+    Julia Karen Kevin Laura Linda Lisa Luis Maria Marie Mary Matthew Michael Mohammed Nancy Olga Olivia Patricia Paul
+    Peter Pierre Priya Rachel Raj Richard Robert Sandra Sarah Sofia Stefan Steven Susan Thomas Wei William Yuki
+""".split()
+# In a layout, # is a digit, % a number up to 255, ~ a word, ^ a capitalised word and * a given name.
 LAYOUTS = {
     "email": ("~@~.com", "~.~@~.org", "~.##@~#.~.net", "^_~@~-~.co.uk", "~##@~.de", "~+~@~.io", "AB.##@MAIL#.EXAMPLE"),
     "ip": ("%.%.%.%", "10.#.#.%"),
     "card": ("################", "###############", "#### #### #### ####", "####-####-####-####", "#### ###### #####"),
     "phone": (
-        *("(###) ###-####", "###-###-####", "###.###.####"),
-        *("+# (###) ###-####", "+## ## #### ####", "+###########"),
+        *("(###) ###-####", "###-###-####", "###.###.####", "### ### ####", "0## #### ####", "0#### ######"),
+        *("0# ## ## ## ##", "+# (###) ###-####", "+## ## #### ####", "+###########"),
     ),
     "ssn": ("###-##-####",),
-    "name": ("^ ^", "^ ^", "^"),
-    "address": ("## ^ Street", "### ^ Avenue", "# ^ Road", "#### ^ Lane", "## ^ Drive", "### ^ Street"),
+    "name": ("^ ^", "* ^", "^", "*"),
+    "full name": ("* ^",),
+    "address": tuple(
+        f"{number} ^ {kind}"
+        for number in ("#", "##", "###", "####")
+        for kind in "Street Street Avenue Road Lane Drive Boulevard Court St Ave".split()
+    ),
 }
 # What may stand just before each kind.
 CUES = {
     "email": ("", "", "", "write to ", "Email: "),
     "ip": ("", "", "", "host ", "IP: "),
     "card": ("", "", "", "card ", "paid with "),
-    "phone": ("", "", "", "call ", "Phone: "),
+    "phone": ("", "", "call ", "on ", "at ", "Phone: ", "Tel. "),
     "ssn": ("", "SSN: ", "number "),
-    "name": ("Mr ", "Mr. ", "Mrs ", "Mrs. ", "Ms. ", "Dr. ", "Dr ", "Dear ", "my name is ", "Name: "),
+    "name": ("Mr ", "Mr. ", "Mrs ", "Mrs. ", "Ms. ", "Dr. ", "Dr ", "Prof. ", "Dear ", "my name is ", "Name: "),
+    "full name": ("", "", "", "", "by ", "with ", "Contact ", "Regards, "),
     "address": ("", "at ", "Address: "),
 }
 HARMLESS = (
     *("#", "##", "###", "####", "#####", "######", "########", "#.#", "#.##", "#.#.#", "##.#.###", "$###.##", "#,###"),
     *("19##-20##", "20##-##-##", "##/##/####", "##:##", "(####)", "(#)", "+#", "+##", "###-###", "#### ####", "## ^"),
-    *("^. ^", "^. ^ ^", "^: ^", "~. ^ ^", "^. ^. ^"),
+    *("^. ^", "^. ^ ^", "^: ^", "~. ^ ^", "^. ^. ^", "by ^ ^", "with ^ ^", "in ^ ^", "# ^ 20##", "## ^ ^"),
     *("^ ^", "^ ^ ^", "^, ^", "^ #.#", "NASA", "UN-HQ", "~-~", "~#", "#a#f##c#e####b#d", "~.com", "https://~.org/~/##"),
     *("@~", "the name is ~", "is ^", "dear ~", "the street", "a road to ^", "call ^", "number #", "Name ~", "ID#X##Y"),
+    *("ISBN 978-#-##-######-#", "ISBN #-###-#####-#", "978-#-####-####-#", "ISBN 978##########", "order ###-#######"),
+    *(f"Dear {reader}" for reader in "Customer Sir Madam Team Colleagues Members Reader Friends All".split()),
 )
 FILLERS = "the of and to in a is that for it with as was on at by this from are be or".split()
 
 
-def starter_examples(spark: SparkSession, count: int = 1000, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
     """``count`` made-up lines as ``text``, each with the ``spans`` of the personal data in it."""
     random = Random(seed)
     return constant_table(spark, [_example(random) for _ in range(count)], EXAMPLE_COLUMNS)
@@ -57,19 +72,21 @@ def _example(random: Random) -> tuple[str, list[dict]]:
     def fill(sign: re.Match) -> str:
         if sign[0] in "#%":
             return str(random.randrange(10 if sign[0] == "#" else 256))
+        if sign[0] == "*":
+            return random.choice(GIVEN_NAMES)
         word = "".join(random.choices(ascii_lowercase, k=random.randint(3, 9)))
         return word.capitalize() if sign[0] == "^" else word
 
     def made_up(layouts: tuple[str, ...]) -> str:
-        return re.sub(r"[#%~^]", fill, random.choice(layouts))
+        return re.sub(r"[#%~^*]", fill, random.choice(layouts))
 
     text, spans = "", []
     for part in random.choices(["personal", "harmless", "word"], [2, 3, 8], k=random.randint(1, 16)):
         if part == "personal":
-            kind = random.choice(list(LAYOUTS))
+            kind = random.choice([*LAYOUTS, "full name", "full name", "phone"])
             text += random.choice(CUES[kind])
             value = made_up(LAYOUTS[kind])
-            spans.append({"start": len(text), "end": len(text) + len(value), "kind": kind})
+            spans.append({"start": len(text), "end": len(text) + len(value), "kind": kind.removeprefix("full ")})
             text += value
         else:
             text += made_up(HARMLESS if part == "harmless" else ("~", "~", "^", random.choice(FILLERS)))
