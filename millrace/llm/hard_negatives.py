@@ -104,12 +104,20 @@ class _WindowSearch:
     """Fills windows, each with its ``owner`` among the anchors. Those for the ``same_label`` are open at the top."""
 
     def __init__(
-        self, rows: Part, anchors: Part, owner: np.ndarray, low: np.ndarray, high: np.ndarray, count: int, same_label: bool
+        self,
+        rows: Part,
+        anchors: Part,
+        owner: np.ndarray,
+        low: np.ndarray,
+        high: np.ndarray,
+        count: int,
+        same_label: bool,
     ):
         self.rows, self.anchors = Normed.pair(rows.matrix, anchors.matrix)
         self.row_ids, self.anchor_ids = (part.rows["id"].to_numpy() for part in (rows, anchors))
         labels = pa.concat_arrays([part.rows["label"].combine_chunks() for part in (rows, anchors)])
-        self.row_labels, self.anchor_labels = np.split(labels.dictionary_encode().indices.to_numpy(), [len(rows.matrix)])
+        codes = labels.dictionary_encode().indices.to_numpy()
+        self.row_labels, self.anchor_labels = np.split(codes, [len(self.row_ids)])
         self.owner, self.low, self.count, self.same_label = owner, low, count, same_label
         self.high = np.full(len(high), np.inf) if same_label else high
 

@@ -22,7 +22,7 @@ _IS_SMALL = f"size <= {NEAR} * target"
 
 
 def closing_moves(ranking: DataFrame) -> DataFrame:
-    """Each ``source`` with the ``moves`` to make, from its documents with their ``place`` and whether they are ``drawn``."""
+    """Each ``source`` with the ``moves`` to make, given the ``place`` of its documents and which are ``drawn``."""
     source = ["source", "target", "gap", "whole", "max_copies"]
     lots = _in_lots(ranking).groupBy(*source, "drawn", "is_small", "lot")
     lots = lots.agg(F.min("place").alias("first"), F.max("place").alias("last"), F.sum("words").alias("words"))
@@ -53,7 +53,8 @@ def _in_lots(ranking: DataFrame) -> DataFrame:
     small = small.withColumn("lot", F.expr(f"floor((so_far - words) / ({FILLED / 2} * target))")).drop("so_far")
     alike = Window.partitionBy("source", F.floor(F.log(1 + _ALIKE, "words"))).orderBy("place")
     # Given a constant limit, every task forwards only its own first rows.
-    large = ranking.where("NOT is_small").withColumn("rival", F.row_number().over(alike)).where(f"rival <= {1 / NEAR:.0f}")
+    large = ranking.where("NOT is_small").withColumn("rival", F.row_number().over(alike))
+    large = large.where(F.col("rival") <= round(1 / NEAR))
     large = large.where("(rival - 1) * words < target").withColumn("lot", F.col("place.key")).drop("rival")
     return small.unionByName(large)
 

@@ -136,7 +136,8 @@ def _draws(units: DataFrame, sources: DataFrame, place: Column, max_copies: int)
     ranked = ranking(sources).select("source", "place", "words", "rest")
     fitting = running_total(ranked, ["source"], ["place"], reached=F.col("words")).where("reached <= rest")
     ends = fitting.groupBy("source").agg(F.max("place").alias("last_place"), F.max("reached").alias("reached"))
-    sources = materialize(sources.join(ends, "source", "left").withColumn("gap", F.col("rest") - F.zeroifnull("reached")))
+    gap = F.col("rest") - F.zeroifnull("reached")
+    sources = materialize(sources.join(ends, "source", "left").withColumn("gap", gap))
 
     short = ranking(sources.where(F.col("gap") > FILLED * F.col("target")))
     described = short.withColumns({"drawn": _is_drawn(F.col("place")), "max_copies": F.lit(max_copies)})

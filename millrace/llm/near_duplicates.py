@@ -100,7 +100,7 @@ class _Linker:
         self.links = self.components = None
 
     def meet_pivots(self, members: DataFrame) -> DataFrame | None:
-        """Compare within blocks. Returns the members of the stars that this does not settle, if any has several blocks."""
+        """Compare within blocks. If any star has several, returns the members of those that this does not settle."""
         large = lookup_side(members.groupBy("pivot").agg(_blocks(F.sum("load")).alias("blocks")).where("blocks > 1"))
         blocks = F.coalesce("blocks", F.lit(1))
         tiles = F.when(F.expr("key = pivot"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
@@ -139,8 +139,8 @@ class _Linker:
         """Add the links between the nodes of members that meet in one of their ``tiles``."""
         similarity = self.similarity
         dealt = self._with_texts(members).select("pivot", F.explode(tiles).alias("tile"), "node", "text")
-        found = dealt.groupBy("pivot", "tile").applyInArrow(lambda tile: spanning_links(tile, similarity), "a long, b long")
-        found = materialize(found)
+        tiled = dealt.groupBy("pivot", "tile")
+        found = materialize(tiled.applyInArrow(lambda tile: spanning_links(tile, similarity), "a long, b long"))
         if self.links is None or not found.isEmpty():
             self.links = stack(self.links, found)
             self.components = _connected(self.links)

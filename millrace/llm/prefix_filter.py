@@ -34,8 +34,9 @@ def prefix_stars(sets: DataFrame, threshold: Fraction) -> DataFrame:
     entries = materialize(placed.selectExpr("key", "node", "size", "shingle", largest_partner))
 
     # The smaller set of a pair has room for a partner of at least its own size.
-    leaders = entries.where("size <= largest_partner").groupBy("shingle").agg(F.min(F.struct("size", "key")).alias("lead"))
-    possible = salted_join(entries, materialize(leaders), ["shingle"]).where("lead.size <= least(size, largest_partner)")
+    smaller = entries.where("size <= largest_partner")
+    leaders = materialize(smaller.groupBy("shingle").agg(F.min(F.struct("size", "key")).alias("lead")))
+    possible = salted_join(entries, leaders, ["shingle"]).where("lead.size <= least(size, largest_partner)")
     members = materialize(possible.selectExpr("lead.key AS pivot", "key", "node", "size").distinct())
     open_stars = materialize(members.groupBy("pivot").agg(spans_nodes).where("spans_nodes"))
     return salted_join(members, open_stars, ["pivot"], "left_semi").drop("node")

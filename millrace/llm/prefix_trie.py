@@ -33,7 +33,7 @@ _DIGESTS_AT_ONCE = 10_000
 
 
 class Trie(NamedTuple):
-    """A node is named by its smallest member ``conv_id`` and its ``depth``, so its last turn is that one's at that place.
+    """A node is named by its smallest member ``conv_id`` and its ``depth``, which is the place of its last turn there.
 
     ``nodes`` also has ``parent_conv_id``, ``n_convs``, ``n_children``, and for the subtree, which includes the node,
     its ``n_leaves`` and the ``saved_bytes`` of text if each shared turn is kept once. ``ends`` lists, in
@@ -151,7 +151,7 @@ def _in_shards(segments: DataFrame) -> DataFrame:
 
 
 def _with_continuations(shards: DataFrame, shares: DataFrame | None) -> DataFrame:
-    """Add to each segment the ``depth`` of its stem, whether the next ``goes_on`` or ``opens`` a node, and the sums of all later."""
+    """Add each segment's ``depth``, whether the next ``goes_on`` or ``opens`` a node, and the sums of all later."""
     nothing = {"goes_on": False, "opens": False, "forks": 0, "saved": 0}
     shards = shards.withColumn("depth", F.col("band") * BAND_TURNS)
     if shares is None:

@@ -38,7 +38,7 @@ class SentencePieces:
         self._processor = processor = SentencePieceProcessor(model_proto=model)
         ids = range(processor.get_piece_size())
         if not any(map(processor.is_byte, ids)):
-            raise ValueError("Without byte fallback, unknown characters fuse across any cut and cannot be counted apart")
+            raise ValueError("Without byte fallback, unknown characters fuse and cannot be counted apart")
         is_unwritten = (processor.is_byte, processor.is_control, processor.is_unknown)
         pieces = [processor.id_to_piece(piece) for piece in ids if not any(test(piece) for test in is_unwritten)]
         # Indexed by the last byte of one character and the first of the next. The bytes of a character stay together.

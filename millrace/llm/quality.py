@@ -68,9 +68,9 @@ def importance_sample(
     ``share`` of the rows that have words are kept, and any that tie with the last of them, as repeated
     rows do.
 
-    A text that is null or has no words has null figures and is never kept. Null ids are allowed.
-    With an empty target all weights are equal. Every run gives the same result. Other columns are
-    ignored, and no rows give no rows.
+    A text that is null or has no words has null figures and is never kept, and a very long one is weighed
+    whole. Null ids are allowed. With an empty target all weights are equal. Every run gives the same
+    result. Other columns are ignored, whatever their names, and no rows give no rows.
     """
     if not 0 <= share <= 1:
         raise ValueError("The share must be from 0 to 1")

@@ -39,7 +39,7 @@ def lookup_side(narrow: DataFrame) -> DataFrame:
 
 
 def matched_with(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Join a stored table of narrow rows: by a broadcast if it is small, or else with the hot keys of ``rows`` salted."""
+    """Join a stored table of narrow rows: by a broadcast if it is small, or else with hot keys salted."""
     return rows.join(F.broadcast(stored), key) if stored.count() <= BROADCAST_ROWS else salted_join(rows, stored, [key])
 
 

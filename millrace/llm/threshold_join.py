@@ -72,7 +72,7 @@ class SuffixNormIndex:
                 self.runs.append((stretches, members, vectors.values[members, :stretches].reshape(len(members), -1).T))
 
     def join(self, queries: Normed, low: np.ndarray, high: np.ndarray) -> Iterator[Pairs]:
-        """In bounded portions the query, vector and exact score of each pair from ``low`` to ``high``, and of few others."""
+        """In bounded portions, the query, vector and score of each pair from ``low`` to ``high``, and few others."""
         for stretches, members, postings in self.runs:
             vectors = self.vectors[members]
             room = ROUNDING * queries.norms * vectors.norms.max()

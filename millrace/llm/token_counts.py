@@ -43,7 +43,7 @@ def count_tokens(
 
     The tokenizer is a SentencePiece ``.model`` or a ``tokenizers`` ``.json`` file, by default ``DEFAULT_TOKENIZER``
     in the folder that ``TOKENIZER_DIR`` names. Only this process needs to see it. Counts are those of its library,
-    without begin or end tokens, truncation or padding. Special strings in a text count as that library's default has it.
+    without begin or end tokens, truncation or padding. Special strings in a text count as they do there by default.
 
     A null text is an empty one, with no bytes and no tokens. A very long text is counted whole, by one task.
     Rows are counted one by one, whether their ids are null or they repeat. Other columns are ignored,

@@ -57,10 +57,11 @@ class Shard:
         """What each segment adds to the nodes of its conversation's earlier segments."""
         goes_on = self.lengths > 0
         figures = {"goes_on": goes_on, "opens": goes_on & (self.shared < 1), "forks": self.forks.astype(np.int64)}
-        return pa.table({"conv_id": self.rows["conv_id"], "band": self.rows["band"], **figures, "saved": self.saved[:, 0]})
+        segment = {name: self.rows[name] for name in ("conv_id", "band")}
+        return pa.table({**segment, **figures, "saved": self.saved[:, 0]})
 
     def nodes(self) -> pa.Table:
-        """The nodes of every depth. One that has the first or last row may go on in another shard, and names its ``border``."""
+        """The nodes of every depth. One with the first or last row may go on elsewhere, and names its ``border``."""
         return pa.Table.from_batches(self._nodes_by_column())
 
     def _nodes_by_column(self) -> Iterator[pa.RecordBatch]:

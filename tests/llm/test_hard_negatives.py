@@ -21,7 +21,8 @@ def plain_mining(rows: list[tuple], anchors: list[tuple], count: int = 5, low: i
         for top, positive in [(-score, row) for score, row, is_alike in ranked if is_alike][:count]:
             others = [(-score, row) for score, row, is_alike in ranked if not is_alike]
             within = [(score, row) for score, row in others if low * top <= 100 * score <= high * top]
-            yield from ((anchor, positive, rank, row, top, score) for rank, (score, row) in enumerate(within[:count], 1))
+            for rank, (score, row) in enumerate(within[:count], 1):
+                yield anchor, positive, rank, row, top, score
 
 
 @pytest.mark.parametrize(("filled", "share"), [(1.0, 0.0), (1.0, 0.4), (1.0, 0.7), (0.2, 0.5)])

@@ -1,6 +1,9 @@
 """Importance resampling, by held-out labels and by the chances that it should give."""
 
 import math
+from collections import Counter
+from itertools import pairwise
+from random import Random
 
 import pytest
 
@@ -52,6 +55,27 @@ def test_the_top_keys_are_a_sample_in_proportion_to_the_weights(spark):
     assert even / (1000 - even) == pytest.approx(weights[0] / weights[1], rel=0.2)
 
 
+def test_weights_are_the_ratios_of_plainly_counted_ngrams(table):
+    def ngrams(text: str) -> list[tuple]:
+        words = text.split()
+        words = ["ditto" if word == before else word for before, word in zip([None, *words], words)]
+        outlines = [word if word == "ditto" else (word[0].isupper(), word[-1] == "!") for word in words]
+        return [*zip(words), *pairwise(words), *pairwise(outlines)]
+
+    random = Random(0)
+    texts = [" ".join(random.choices(["one", "Two", "six!", "ten"], [1, 1, 1, doc_id], k=30)) for doc_id in range(40)]
+    raw, target = (Counter(ngram for text in some for ngram in ngrams(text)) for some in (texts, texts[:8]))
+    ratios = {ngram: (target[ngram] + 30) / (count * target.total() / raw.total() + 30) for ngram, count in raw.items()}
+    docs = table("doc_id int, text string", *enumerate(texts))
+    weighed = importance_sample(docs, docs.where("doc_id < 8"), 0.5).select("doc_id", "log_weight")
+    assert_rows(weighed, enumerate(sum(math.log(ratios[ngram]) for ngram in ngrams(text)) for text in texts))
+
+
+def test_rows_that_tie_at_the_cut_are_all_kept(table):
+    docs = table("doc_id int, text string", *[(1, "one"), (2, "two")] * 3)
+    assert importance_sample(docs, docs, share=1 / 6).where("keep").count() == 3
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1), (1, 1), (5, None), (None, 0), (77, 0)]])
 def test_only_texts_without_words_go_when_no_label_is_bad(table, odd_docs, labels):
     with_words = [row for row in odd_docs.collect() if (row.text or "").strip()]

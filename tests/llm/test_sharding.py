@@ -3,11 +3,24 @@
 from collections import Counter
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from millrace.llm.sharding import assign_shards, slot_owners, write_shards
 from tests.comparing import assert_rows
 
 
+def plain_owners(shards: int, slots: int) -> list[int]:
+    wishes = []
+    for shard in range(shards):
+        start, stride = (xxh64_intdigest(f"{name} {shard}".encode()) for name in ("start", "stride"))
+        wishes.append([(start + turn * (stride % (slots - 1) + 1)) % slots for turn in range(slots)])
+        assert sorted(wishes[-1]) == list(range(slots))
+    owners = [None] * slots
+    for turn in range(slots):
+        owners[next(slot for slot in wishes[turn % shards] if owners[slot] is None)] = turn % shards
+    return owners
+
+
 def test_shards_own_equally_many_slots_and_keep_them_when_one_is_added():
     before, after = slot_owners(100), slot_owners(101)
     assert set(Counter(before).values()) == {655, 656} and set(before) == set(range(100))
@@ -23,7 +36,7 @@ def test_impossible_tables_are_refused(shards, slots):
 def test_rows_go_where_the_table_says_and_survive_a_round_trip(spark, tmp_path):
     docs = spark.range(600).selectExpr("id AS doc_id", "'same' AS text", "pmod(xxhash64(string(id)), 101) AS slot")
     write_shards(assign_shards(docs, 3, 101), str(tmp_path / "shards"))
-    owners = slot_owners(3, 101)
+    owners = plain_owners(3, 101)
     assert_rows(spark.read.parquet(str(tmp_path / "shards")), [(*row, owners[row.slot]) for row in docs.collect()])
     assert sorted(folder.name for folder in tmp_path.glob("shards/shard=*")) == ["shard=0", "shard=1", "shard=2"]
 
