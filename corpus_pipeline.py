@@ -1,7 +1,8 @@
 """Turn raw documents into a training corpus: filtered, deduplicated, decontaminated, mixed and sharded.
 
-Each stage takes all that the one before it kept, and the folder with the other tables. It treats
-nulls, empty texts, repeated rows and extra columns as its operator's docstring says.
+Each stage takes all that the one before it kept, and the folder with the other tables. In every stage,
+very long texts are read whole, ids may be null, extra columns pass through whatever their names, and
+no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +18,37 @@ from millrace.storage.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that resemble those which ``labels`` calls good. Texts without words go."""
+    """Keep the documents that resemble those which ``labels`` calls good.
+
+    Null and empty texts go. Repeated rows, and any that tie at the cut, stay or go together.
+    """
     return drop_low_quality(docs, load_table(spark, sf_dir, "labels"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the smallest id, from each group with a similarity of 0.8 in five-word shingles."""
+    """Keep one row, of the smallest id, from each group with a similarity of 0.8 in five-word shingles.
+
+    Null and empty texts are like no other, and stay. Repeated rows become one, and a hash breaks ties between ids.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of ``benchmark``."""
+    """Drop the documents that contain an item of ``benchmark``. Null and empty texts, and clean repeats, stay."""
     return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document from no to three times, so that the sources meet their weights in as many words."""
+    """Give each document from no to three times, so that the sources meet their weights in as many words.
+
+    Null and empty texts get their source's whole copies, and null is a source. Repeated rows are drawn
+    together, and a hash breaks ties.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard``. The copies of a document share one."""
+    """Add each row's ``shard``. Rows of one id share one, whatever their text, which may be null or empty."""
     return assign_shards(docs)
 
 
