@@ -9,13 +9,13 @@ lines and a byte-order mark are skipped. Empty fields are null, as are those tha
 lacks, and surplus fields are ignored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
-from millrace.functions.names import as_column, quoted, storable_names
+from millrace.functions.names import as_column, quoted
 from millrace.functions.text import read_as
 from millrace.operators.columns import other_columns
 
@@ -102,23 +102,33 @@ def infer_types(documents: DataFrame) -> DataFrame:
     )
 
 
-def text_table(documents: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The records alone, with a column of text for each exact name, under its ``storable_names`` spelling."""
-    records = _records(documents, F.array(*(F.array_position("header", name) for name in names)))
-    texts = (F.col("_values")[place].alias(name) for place, name in enumerate(storable_names(names)))
-    return records.where("record_no IS NOT NULL").select(*texts)
-
-
 def with_inferred_types(texts: DataFrame) -> DataFrame:
-    """Give each column of text the narrowest type that reads all of its values. ``texts`` is read twice."""
+    """Give each column of text the narrowest type that reads all its values but empty ones. ``texts`` is read twice."""
 
     def inferred(name: str) -> Column:
         text = as_column(name)
-        fits = (F.bool_and(F.when(text.isNotNull(), read_as(text, kind).isNotNull())) for kind in INFERRED_TYPES)
+        fits = (F.bool_and(F.when(text != "", read_as(text, kind).isNotNull())) for kind in INFERRED_TYPES)
         return F.array_position(F.array(*fits, F.lit(True)), True)
 
-    types = ((*INFERRED_TYPES, StringType())[place - 1] for place in texts.agg(*map(inferred, texts.columns)).first())
-    return texts.select(*(read_as(name, data_type).alias(name) for name, data_type in zip(texts.columns, types)))
+    names = [name for name, kind in texts.dtypes if kind == "string"]
+    types = ((*INFERRED_TYPES, StringType())[place - 1] for place in texts.agg(*map(inferred, names)).first())
+    return texts.withColumns({name: read_as(name, data_type) for name, data_type in zip(names, types)})
+
+
+def with_declared_types(texts: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+    """Cast columns of text. Empty text becomes null, and any other that is not of its type is an error."""
+
+    def cast(name: str) -> Column:
+        text, kind = as_column(name), types[name].simpleString()
+        unreadable = F.raise_error(F.concat(F.lit(f"The column {name} is {kind}, unlike this value: "), text))
+        return F.when(text != "", F.coalesce(text.try_cast(kind), unreadable))
+
+    return texts.withColumns({name: cast(name) for name in types if not isinstance(types[name], StringType)})
+
+
+def record_fields(record: Column) -> Column:
+    """A record's fields without their quoting. One with nothing in it is null, unless it is quoted."""
+    return F.transform(_written_fields(record), lambda field: F.when(field != "", _unquoted(field)))
 
 
 def _all_but(frame: DataFrame, names: Sequence[str]) -> list[str]:
@@ -135,13 +145,20 @@ def _text_at(place: str) -> str:
 
 def _fields(record: Column) -> Column:
     """A record's fields without their quoting. Most records have none and need only be split."""
+    return F.when(record.contains('"'), F.transform(_quoted_fields(record), _unquoted)).otherwise(F.split(record, ","))
+
+
+def _written_fields(record: Column) -> Column:
+    return F.when(record.contains('"'), _quoted_fields(record)).otherwise(F.split(record, ","))
+
+
+def _quoted_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
-    def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(record, ","))
+def _unquoted(field: Column) -> Column:
+    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _records(documents: DataFrame, places: Column) -> DataFrame:

@@ -4,13 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from millrace.frames import as_schema
+from millrace.functions.names import quoted
 from millrace.operators.columns import stack
-from millrace.operators.csv_text import split_documents, text_table, with_inferred_types
+from millrace.operators.csv_text import with_declared_types, with_inferred_types
 from millrace.plans.leads.jobs import VISITOR_SCHEMA
 from millrace.plans.trips.weather import MEASURES
+from millrace.sources.csv_records import read_csv_files
 from millrace.sources.decoders import Decoder, csv_decoder, decode_files, parallel_arrays_decoder
-from millrace.sources.files import read_bytes
 from millrace.storage.scratch import materialize
 from millrace.storage.tables import FILE_BYTES, HistoryTable, VersionedTable
 
@@ -21,17 +24,37 @@ def load_csv_folder(spark: SparkSession, *, csv_dir: str, tables_dir: str, name:
     """Store CSV files, each read by its own header, as the next version of a table, and return it.
 
     The table has every name of any header, in order of first appearance. A column is boolean, bigint
-    or double if all its values can be read so, and else text. Each file must fit in a task's memory.
+    or double if all its values can be read so, and else text. Empty text is null. Files may have any size.
     """
-    documents = split_documents(read_bytes(spark, csv_dir, glob).select("path", "content"), "content")
-    places = documents.select("path", F.posexplode_outer("header").alias("place", "name")).dropna()
-    firsts = places.groupBy("name").agg(F.min(F.struct("path", "place")).alias("first")).collect()
-    if not firsts:
+    files = read_csv_files(spark, csv_dir, pathGlobFilter=glob, recursiveFileLookup=True)
+    if not (names := files.names()):
         raise ValueError(f"No file {glob} in {csv_dir} has a header to take columns from")
-    texts = materialize(text_table(documents, [row.name for row in sorted(firsts, key=lambda row: row.first)]))
+    texts = files.texts(names)
+    texts = texts.selectExpr(*(f"nullif({name}, '') AS {name}" for name in map(quoted, texts.columns)))
     return VersionedTable(spark, tables_dir, name).publish(with_inferred_types(texts))
 
 
+def load_csv_file(
+    spark: SparkSession, *, csv_path: str, tables_dir: str, name: str, schema: StructType | str | None = None
+) -> DataFrame:
+    """Store one CSV file of any size as the next version of a table, and return it. Its parts are read in parallel.
+
+    Each row starts with its ``record_no`` and the ``start_line`` that an editor would show, both from 1. The
+    header must name the columns of ``schema``, in any order. Without one, types are found as by
+    ``load_csv_folder``. An empty field is null, and in a column of text a quoted one is empty text.
+    """
+    file, places = read_csv_files(spark, csv_path), ["record_no", "start_line"]
+    header = file.names()
+    names = header if schema is None else as_schema(schema).names
+    if not names or set(names) - set(header):
+        raise ValueError(f"The header of {csv_path} is {header}, and must name {names or 'a column'}")
+    texts = file.texts(names, kept=places)
+    if schema is None:
+        return VersionedTable(spark, tables_dir, name).publish(with_inferred_types(texts))
+    types = {column: field.dataType for column, field in zip(texts.columns[len(places) :], as_schema(schema))}
+    return VersionedTable(spark, tables_dir, name).publish(with_declared_types(texts, types))
+
+
 def stage_landed_files(
     spark: SparkSession, *, folder: str, tables_dir: str, decoders: Mapping[str, Decoder] | None = None
 ) -> DataFrame:
@@ -50,9 +73,10 @@ def stage_landed_files(
 
 
 def compact_history(spark: SparkSession, *, tables_dir: str, name: str, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Merge the batches of a stored history into files of about ``file_bytes``, and return its unchanged rows.
+    """Merge the small files of a stored history into ones of about ``file_bytes``, and return its unchanged rows.
 
-    Batches that are delivered again still add nothing. A compaction that is stopped changes nothing.
+    Files of half that size or more stay as they are. Batches that are delivered again still add nothing.
+    A compaction that is stopped changes nothing.
     """
     history = HistoryTable(spark, tables_dir, name)
     if history.last_batch() is None:

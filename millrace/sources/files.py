@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.frames import as_schema, empty_table
 from millrace.functions.times import EPOCH, time_literal
-from millrace.operators.columns import require_columns, stack
+from millrace.operators.columns import require_columns
+from millrace.operators.csv_text import with_declared_types
+from millrace.operators.skew import salted_join
+from millrace.sources.csv_records import CsvFiles, read_csv_files
 from millrace.storage.formats import FORMATS
 from millrace.storage.paths import matching_paths
 
@@ -32,26 +34,19 @@ def read_files(
 ) -> DataFrame:
     """Read ``csv``, ``jsonl`` or ``parquet`` files. Without a schema, an extra pass infers one.
 
-    CSV fields may hold line breaks, which costs one task per file and a pass to find how each file ends
-    its records. Pass ``multiLine=False`` to split very large files that have none.
+    CSV fields may hold line breaks, records may end in LF or CRLF, and a large file is read by many tasks.
+    That takes two passes. Pass ``multiLine=False`` to save one where no field has a line break. With any
+    option but this and ``inferSchema``, the files go to Spark's own reader.
     """
     chosen = FORMATS[file_format]
     given = {name: value for name, value in options.items() if value is not None}
     options = {**chosen.read_options, "inferSchema": schema is None, **given}
-
-    def load(paths: str | list[str], **more) -> DataFrame:
-        return spark.read.load(paths, chosen.source, schema, **options, **more)
-
-    if str(options.get("multiLine")).lower() != "true" or file_format != "csv" or "lineSep" in options:
-        return load(path)
-    # Left to detect the line end itself, the parser would also rewrite the line breaks inside fields.
-    files = _first_line_ends(spark, path)
-    ends = [row.line_end for row in files.select("line_end").distinct().collect()]
-    if len(ends) <= 1:
-        return load(path, lineSep=max(ends, default="\n"))
-    # A scan takes one line end, so a mixed folder is read by two lists of paths.
-    listed = files.collect()
-    return stack(*(load([unquote(file) for file, own in listed if own == end], lineSep=end) for end in ends))
+    has_line_breaks = file_format == "csv" and str(options["multiLine"]).lower() == "true"
+    if not has_line_breaks or given.keys() - {"multiLine", "inferSchema"}:
+        return spark.read.load(path, chosen.source, schema, **options)
+    # Spark's reader only tells the columns here. It takes one line end, and would keep or rewrite the other.
+    columns = spark.read.load(path, "csv", schema, **options, lineSep="\n", ignoreTrailingWhiteSpace=True).schema
+    return _by_position(read_csv_files(spark, path), columns)
 
 
 def read_bytes(spark: SparkSession, folder: str, glob: str) -> DataFrame:
@@ -91,8 +86,16 @@ def read_monthly_files(
     return spark.read.schema(schema).option("basePath", folder).parquet(*paths)
 
 
-def _first_line_ends(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    line_end = F.when(F.col("value").endswith("\r"), "\r\n").otherwise("\n").alias("line_end")
-    ends = lines.select("_metadata.file_path", line_end, F.monotonically_increasing_id().alias("line"))
-    return ends.groupBy("file_path").agg(F.min_by("line_end", "line").alias("line_end"))
+def _by_position(csv: CsvFiles, schema: StructType) -> DataFrame:
+    """The records in the columns of ``schema``, which every header must name in order, but for those of folders."""
+    of_folders = csv.files.schema["folders"].dataType.names
+    names = [name for name in schema.names if name not in of_folders]
+    header = F.transform("header", lambda name: F.lower(F.rtrim(name)))
+    if other := csv.files.where(header != F.lit([name.lower() for name in names])).first():
+        raise ValueError(f"The header of {other.path} is {other.header}, and not {names}")
+    misfit = F.raise_error(F.format_string(f"Line %d of %s lacks or exceeds {len(names)} fields", "start_line", "path"))
+    records = salted_join(csv.records, csv.files.drop("header"), ["file"])
+    records = records.withColumn("fields", F.when(F.size("fields") == len(names), F.col("fields")).otherwise(misfit))
+    texts = {name: F.col("fields")[place] for place, name in enumerate(names)}
+    columns = (texts.get(name, F.col("folders")[name].cast("string")).alias(name) for name in schema.names)
+    return with_declared_types(records.select(*columns), {field.name: field.dataType for field in schema})
