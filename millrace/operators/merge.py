@@ -7,10 +7,15 @@ keys. So what is shuffled follows the incoming rows, even if they are too many t
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import IntegralType, StringType
 
+from millrace.functions.names import as_column
 from millrace.operators.bloom import BloomFilter
 from millrace.operators.columns import conform, pick
 from millrace.operators.joins import lookup
+from millrace.operators.skew import salted_join
+
+LISTED_KEYS = 500
 
 
 def upsert(
@@ -31,6 +36,20 @@ def stored_like(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
     return lookup(possibly_like(stored, incoming, keys), pick(incoming, keys).distinct(), keys, "left_semi")
 
 
+def clustered_like(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with one of the ``wanted`` keys, which are distinct, not null and stored, however many rows a key has.
+
+    A few keys of text or whole numbers are named in the scan, which then skips most of a table that is sorted by them.
+    """
+    first = pick(wanted, keys[:1])
+    is_plain = isinstance(first.schema[0].dataType, StringType | IntegralType)
+    if is_plain and len(listed := first.take(LISTED_KEYS + 1)) <= LISTED_KEYS:
+        possible = stored.where(as_column(keys[0]).isin([row[0] for row in listed]))
+    else:
+        possible = possibly_like(stored, wanted, keys)
+    return pick(salted_join(possible, wanted, keys, "left_semi"), stored.columns)
+
+
 def not_yet_stored(incoming: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key the stored table does not hold. Stored keys may repeat at will."""
     if stored is None:

@@ -22,9 +22,12 @@ current_claims AS (
 )
 """
 
+# The columns of a claim c under its policy p.
+OVERRIDDEN_CLAIM = "c.* REPLACE (" + ", ".join(f"coalesce(p.{name}, c.{name}) AS {name}" for name in _SHARED) + ")"
+
 ENRICH_CLAIMS = f"""
 WITH {_INPUTS}
-SELECT c.* REPLACE ({", ".join(f"coalesce(p.{name}, c.{name}) AS {name}" for name in _SHARED)})
+SELECT {OVERRIDDEN_CLAIM}
 FROM claims c LEFT JOIN policies p ON c.policy_number = p.policy_number
 """
 

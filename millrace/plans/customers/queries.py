@@ -1,14 +1,17 @@
 """Queries on the nightly copies in ``customer_snapshots`` and the accounts in ``raw_customer_data``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import since_epoch
+from millrace.functions.times import EPOCH, since_epoch
 from millrace.operators.changes import accepted_rows, field_changes, key_violations, validity_history
 from millrace.operators.columns import mask_columns, stack
 from millrace.operators.profile import profile
 from millrace.operators.runs import each_run
 from millrace.plans.customers.accounts import PERSONAL_COLUMNS
+from millrace.plans.customers.jobs import capture_by_digests
 from millrace.plans.customers.snapshots import CUSTOMER_KEY, TAKEN_AT, change_log, latest_changes, update_replica
 from millrace.sources.tables import load_table
 from millrace.storage.keyed import KeyedTable
@@ -74,6 +77,18 @@ def apply_changes_to_replica(spark: SparkSession, data_dir: str, output_dir: str
     return update_replica(_snapshots(spark, data_dir), replica)
 
 
+def snapshot_range_digests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, range_width: int = 8
+) -> DataFrame:
+    """Capture the snapshots one by one through digests of their key ranges, and tell which ranges changed and how."""
+    snapshots, tables_dir = _snapshots(spark, data_dir), output_dir or scratch_folder(spark, "customers")
+    capture = partial(capture_by_digests, spark, tables_dir=tables_dir, range_width=range_width)
+    ranges = None
+    for taken_at, rows in each_run(snapshots, TAKEN_AT):
+        ranges = capture(snapshot=rows.drop(TAKEN_AT), run_time=taken_at)
+    return ranges or capture(snapshot=snapshots.drop(TAKEN_AT), run_time=EPOCH)
+
+
 def masked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts with their personal columns masked, for a source that is Parquet already."""
     return mask_columns(load_table(spark, data_dir, "raw_customer_data"), PERSONAL_COLUMNS)

@@ -106,3 +106,14 @@ SELECT column_name, column_no, data_type, count(cells.column_name) AS row_count,
     IF(data_type = 'string', max(length(value)), NULL) AS max_length
 FROM described LEFT JOIN cells USING (column_name) GROUP BY column_name, column_no, data_type
 """
+
+# In place of a digest, whose value is arbitrary, this has the rows that it stands for.
+SNAPSHOT_RANGE_CONTENTS = f"""
+WITH {_STEPS}
+SELECT taken_at, seq >> 3 AS range_no, count(becomes) AS row_count,
+    to_json(list((seq, becomes) ORDER BY seq) FILTER (becomes IS NOT NULL))::VARCHAR AS digest,
+    bool_or(was IS DISTINCT FROM becomes) AS changed, count(*) - count(was) AS inserts,
+    count(*) FILTER (was IS NOT NULL AND becomes IS NOT NULL AND was IS DISTINCT FROM becomes) AS updates,
+    count(*) - count(becomes) AS deletes
+FROM compared GROUP BY 1, 2
+"""

@@ -1,5 +1,7 @@
 """Look at folders on any file system that Spark can read."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -18,14 +20,33 @@ def matching_paths(spark: SparkSession, glob: str) -> list[str]:
     return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
 
 
-def last_matching_path(spark: SparkSession, glob: str) -> str | None:
-    """The last of ``matching_paths`` by name, without fetching the others."""
-    file_system, location = _locate(spark, glob)
-    found = file_system.globStatus(location)
-    return found[len(found) - 1].getPath().toString() if found else None
-
-
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
+    return bytes_and_files(spark, path)[0]
+
+
+def bytes_and_files(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The size of everything below a folder, and the number of its files."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getLength(), summary.getFileCount()
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The percent-encoded URI, scheme included, that Spark takes a path to mean."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()

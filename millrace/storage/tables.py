@@ -6,9 +6,11 @@ see half a write, a repeated write of a finished number does nothing, and nothin
 A table has one writer at a time.
 """
 
+import json
 import logging
-from collections.abc import Callable, Iterable
-from math import ceil
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from math import ceil, floor, log
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,15 +19,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.frames import constant_table
-from millrace.storage.paths import last_matching_path, matching_paths, stored_bytes
+from millrace.functions.names import quoted
+from millrace.storage.paths import bytes_and_files, matching_paths, read_text, write_text
 
 logger = logging.getLogger(__name__)
 
 # Streams number their batches from 0, so rows that a history starts with come before that.
 OPENING_BATCH = -1
+# The hidden column in which each row of a history keeps the number of its batch.
+BATCH = "_batch"
 FILE_BYTES = 128 * 1024 * 1024
-# A history counts as scattered with more batches than this since its last compaction.
-LOOSE_BATCHES = 64
+# This many parts of similar size are merged into one.
+TIER_PARTS = 8
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+Rewrite = Callable[[DataFrame], DataFrame]
 
 
 class _NumberedDatasets:
@@ -36,28 +44,31 @@ class _NumberedDatasets:
 
     def _finished(self, home: str | None = None) -> dict[int, str]:
         """The folder of each finished dataset, in order of their numbers."""
-        folders: dict[int, str] = {}
-        for marker in sorted(matching_paths(self.spark, f"{home or self.root}/*_*/_SUCCESS")):
-            folder = marker.removesuffix("/_SUCCESS")
-            folders.setdefault(int(_name(folder).partition("_")[0]), folder)
+        home, folders = home or self.root, {}
+        for marker in sorted(matching_paths(self.spark, f"{home}/*_*/_SUCCESS")):
+            name = _name(marker.removesuffix("/_SUCCESS"))
+            folders.setdefault(int(name.partition("_")[0]), f"{home}/{name}")
         return dict(sorted(folders.items()))
 
-    def _scan(self, folders: Iterable[str | None]) -> DataFrame | None:
-        """These datasets as one table with the last one's columns; None if none exists."""
+    def _scan(self, folders: Iterable[str | None], like: str | None = None) -> DataFrame | None:
+        """These datasets as one table with the columns of ``like``, or of the last; None if none exists."""
         paths = [folder for folder in folders if folder]
         if not paths:
             return None
-        if _name(paths[-1]) not in self._schemas:
-            self._schemas[_name(paths[-1])] = self.spark.read.parquet(paths[-1]).schema
-        return self.spark.read.schema(self._schemas[_name(paths[-1])]).parquet(*paths)
+        if (like := like or paths[-1]) not in self._schemas:
+            self._schemas[like] = self.spark.read.parquet(like).schema
+        return self.spark.read.schema(self._schemas[like]).parquet(*paths)
 
     def _write(self, frame: DataFrame, home: str, number: int) -> str:
         folder = f"{home}/{number}_{uuid4().hex}"
-        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        self._schemas[_name(folder)] = frame.schema
+        self._store(frame, folder)
         logger.info("Stored %s", folder)
         return folder
 
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        rows.write.options(**MARK_SUCCESS).parquet(folder)
+        self._schemas[folder] = rows.schema
+
 
 class VersionedTable(_NumberedDatasets):
     """A table whose every version is a full copy.
@@ -106,42 +117,57 @@ class VersionedTable(_NumberedDatasets):
         return stored
 
 
-class _Contents(NamedTuple):
-    """A history: where batches are added, the last compaction's ``merged`` rows, and the ``loose`` batches since."""
+class Part(NamedTuple):
+    """A ``folder`` below a history's root, with one batch or with some of those from ``first`` to ``last``.
 
-    home: str
-    compactions: int
-    merged: str | None
-    loose: dict[int, str]
+    Its ``weight`` is the bytes that its batches had when they were appended, and its ``size`` those that it has now.
+    """
 
-    @property
-    def last_merged(self) -> int | None:
-        return int(_name(self.merged).partition("_")[0]) if self.merged else None
+    folder: str
+    first: int
+    last: int
+    weight: int | None = None
+    size: int | None = None
+    files: int | None = None
 
-    @property
-    def last_batch(self) -> int | None:
-        return max({*self.loose, self.last_merged} - {None}, default=None)
+    def is_full(self, file_bytes: int) -> bool:
+        """Whether its files are large enough to be left alone."""
+        return 2 * self.size >= file_bytes * max(self.files, 1)
 
-    @property
-    def folders(self) -> list[str]:
-        return [folder for folder in (self.merged, *self.loose.values()) if folder]
+
+class _Contents(NamedTuple):
+    """A history: the ``home`` that batches are added to, the ``merges`` so far, and its ``parts``, the newest last."""
+
+    home: str
+    merges: int
+    parts: list[Part]
 
 
 class HistoryTable(_NumberedDatasets):
     """A table that grows by batches. An append writes its own rows and never the earlier ones.
 
-    A compaction starts the history afresh in a folder below ``compacted``, with all rows so far in a
-    few files and a list of the batches that they came from. Only the latest such folder is then read.
+    A merge starts the history afresh in a folder below ``merged``, with the rows of some parts in few files,
+    the numbers of their batches, and a list of the parts that stay as they are. Only the latest such folder is read.
+    Given columns to ``cluster_by``, each part is sorted by them, so that a scan can skip the rows of other values.
     """
 
-    def batches(self) -> list[int]:
-        """The numbers of all batches, oldest first."""
-        contents = self._contents()
-        return sorted((row.batch for row in self._ledger(contents).collect()) if contents.merged else contents.loose)
+    hidden = (BATCH,)
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, cluster_by: Sequence[str] = ()):
+        super().__init__(spark, folder, name)
+        self._cluster_by = [quoted(column) for column in cluster_by]
+
+    def batches(self) -> DataFrame:
+        """The number of every batch, as the column ``BATCH``."""
+        return self._batches(self._contents().parts)
 
     def last_batch(self) -> int | None:
         """The highest number of any batch."""
-        return self._contents().last_batch
+        return max((part.last for part in self._contents().parts), default=None)
+
+    def has(self, batch: int) -> bool:
+        """Whether this batch is stored, with or without rows."""
+        return self._holds(self._contents().parts, batch)
 
     def open_with(self, frame: DataFrame) -> None:
         """Store the rows that the history starts with, unless an earlier run has done so."""
@@ -151,55 +177,115 @@ class HistoryTable(_NumberedDatasets):
         """Store ``frame`` as this batch, or as the next, and return the batch as stored.
 
         A batch may bring new columns. Those that it lacks stay in the table, and are null in its rows.
-        A batch that is stored already adds nothing. If it has been compacted, it is returned as given.
+        A batch that is stored already adds nothing.
         """
-        return self._add(frame, batch)
+        return self.read([self._add(frame, batch)])
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame | None:
-        """All rows, or those of the given batches that have not been compacted."""
-        contents = self._contents()
-        return self._scan(contents.folders if batches is None else map(contents.loose.get, sorted(batches)))
-
-    def compact(self, file_bytes: int = FILE_BYTES, rewrite: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Merge all rows, or what ``rewrite`` makes of them, into files of about ``file_bytes``.
-
-        The rows are written last, and the compaction counts only once they are complete.
+        """All rows, or those of the given batches, merged or not; None before the first batch."""
+        rows = self.numbered(batches)
+        return rows and rows.drop(*self.hidden)
+
+    def numbered(self, batches: Iterable[int] | None = None) -> DataFrame | None:
+        """The rows of ``read``, with their ``hidden`` columns."""
+        parts = self._contents().parts
+        if batches is None or not parts:
+            return self._scan(map(self._folder, parts))
+        batches = list(batches)
+        holding = [part for part in parts if any(part.first <= batch <= part.last for batch in batches)]
+        rows = self._scan(map(self._folder, holding or parts[-1:]), like=self._folder(parts[-1]))
+        return rows.where(F.col(BATCH).isin(batches))
+
+    def merge_tiers(self, rewrite: Rewrite | None = None, file_bytes: int = FILE_BYTES) -> None:
+        """Merge the parts of each size tier that has ``TIER_PARTS`` of them. Call this after every append.
+
+        A merge lifts its rows at least one tier, so a row is rewritten a logarithmic number of times, and a
+        read lists a logarithmic number of small parts. Parts of full files are left alone, unless there is
+        a ``rewrite`` that may shrink them. It gets the ``numbered`` rows of any choice of batches.
         """
-        contents = self._contents()
-        if rows := self._scan(contents.folders):
-            files = ceil(sum(stored_bytes(self.spark, folder) for folder in contents.folders) / file_bytes)
-            home = f"{self.root}/compacted/{contents.compactions + 1:09d}-{uuid4().hex}"
-            self._ledger(contents).coalesce(1).write.parquet(f"{home}/batches")
-            self._write((rewrite(rows) if rewrite else rows).repartition(files), f"{home}/rows", contents.last_batch)
-
-    def compact_if_scattered(self, rewrite: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Keep the number of folders that a read lists within ``LOOSE_BATCHES``."""
-        if len(self._contents().loose) > LOOSE_BATCHES:
-            self.compact(rewrite=rewrite)
-
-    def _add(self, frame: DataFrame, batch: int | None) -> DataFrame:
-        contents = self._contents()
+        while len(parts := self._contents().parts) >= TIER_PARTS:
+            parts, tiers = self._measured(parts), defaultdict(list)
+            for part in parts:
+                if rewrite or not part.is_full(file_bytes):
+                    tiers[floor(log(part.weight, TIER_PARTS))].append(part)
+            crowded = next((tiers[tier] for tier in sorted(tiers) if len(tiers[tier]) >= TIER_PARTS), None)
+            if not crowded:
+                return
+            self._merge(crowded, [part for part in parts if part not in crowded], rewrite, file_bytes)
+
+    def compact(self, file_bytes: int = FILE_BYTES, rewrite: Rewrite | None = None) -> None:
+        """Merge all parts that are not full into files of about ``file_bytes``, or put all rows through ``rewrite``."""
+        parts = self._measured(self._contents().parts)
+        kept = [] if rewrite else [part for part in parts if part.is_full(file_bytes)]
+        small = parts if rewrite else [part for part in parts if not part.is_full(file_bytes)]
+        if small and (rewrite or len(small) > 1 or small[0].files > ceil(small[0].size / file_bytes)):
+            self._merge(small, kept, rewrite, file_bytes)
+
+    def _add(self, frame: DataFrame, batch: int | None) -> int:
+        home, _, parts = self._contents()
         if batch is None:
-            batch = (OPENING_BATCH if contents.last_batch is None else contents.last_batch) + 1
-        if batch in contents.loose:
-            return self._scan([contents.loose[batch]])
-        may_be_merged = contents.merged and batch <= contents.last_merged
-        if may_be_merged and not self._ledger(contents).where(F.col("batch") == batch).isEmpty():
-            return frame
-        if stored := self._scan(contents.folders[-1:]):
-            frame = frame.unionByName(stored.limit(0), allowMissingColumns=True)
-        return self._scan([self._write(frame, contents.home, batch)])
+            batch = max((part.last for part in parts), default=OPENING_BATCH) + 1
+        if not self._holds(parts, batch):
+            if stored := self._scan(map(self._folder, parts[-1:])):
+                frame = frame.unionByName(stored.drop(*self.hidden).limit(0), allowMissingColumns=True)
+            self._write(frame.withColumn(BATCH, F.lit(batch).cast("bigint")), home, batch)
+        return batch
+
+    def _merge(self, merged: list[Part], kept: list[Part], rewrite: Rewrite | None, file_bytes: int, **layout) -> None:
+        """The rows are written last, and the merge counts only once they are complete."""
+        _, merges, parts = self._contents()
+        home = f"merged/{merges + 1:09d}-{uuid4().hex}"
+        _, firsts, lasts, weights, sizes, _ = zip(*merged)
+        result = Part(f"{home}/rows", min(firsts), max(lasts), sum(weights))
+        write_text(self.spark, f"{self.root}/{home}/parts.json", json.dumps([*kept, result]))
+        self._batches(merged).coalesce(1).write.parquet(f"{self._folder(result)}-batches")
+        rows = self._scan(map(self._folder, merged), like=self._folder(parts[-1]))
+        self._store(rewrite(rows) if rewrite else rows, self._folder(result), ceil(sum(sizes) / file_bytes), **layout)
+        logger.info("Merged %s parts of %s", len(merged), self.root)
+
+    def _store(self, rows: DataFrame, folder: str, files: int | None = None) -> None:
+        if self._cluster_by:
+            # With the task that a row comes from as a last key, one value may span many files.
+            ranges = ([files] if files else []) + [*self._cluster_by, "_origin"]
+            ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*ranges)
+            rows = ranged.drop("_origin").sortWithinPartitions(*self._cluster_by)
+        elif files:
+            rows = rows.repartition(files)
+        super()._store(rows, folder)
 
     def _contents(self) -> _Contents:
-        marker = last_matching_path(self.spark, f"{self.root}/compacted/*/rows/*/_SUCCESS")
-        if marker is None:
-            return _Contents(self.root, 0, None, self._finished())
-        home, merged = marker.rpartition("/rows/")[0], marker.removesuffix("/_SUCCESS")
-        return _Contents(home, int(_name(home).partition("-")[0]), merged, self._finished(home))
-
-    def _ledger(self, contents: _Contents) -> DataFrame:
-        loose = constant_table(self.spark, zip(contents.loose), "batch bigint")
-        return loose.union(self.spark.read.parquet(f"{contents.home}/batches")) if contents.merged else loose
+        home, merges, parts = self.root, 0, []
+        for name in sorted(map(_name, matching_paths(self.spark, f"{self.root}/merged/*")), reverse=True):
+            if matching_paths(self.spark, f"{self.root}/merged/{name}/rows/_SUCCESS"):
+                home, merges = f"{self.root}/merged/{name}", int(name.partition("-")[0])
+                parts = [Part(*fields) for fields in json.loads(read_text(self.spark, f"{home}/parts.json"))]
+                break
+        added = self._finished(home).items()
+        since = (Part(folder.removeprefix(f"{self.root}/"), batch, batch) for batch, folder in added)
+        return _Contents(home, merges, [*parts, *since])
+
+    def _folder(self, part: Part) -> str:
+        return f"{self.root}/{part.folder}"
+
+    def _measured(self, parts: Iterable[Part]) -> list[Part]:
+        def measure(part: Part) -> Part:
+            size, files = bytes_and_files(self.spark, self._folder(part))
+            # One of the files is the marker.
+            return part._replace(weight=part.weight or max(size, 1), size=size, files=files - 1)
+
+        return [measure(part) if part.size is None else part for part in parts]
+
+    def _holds(self, parts: Iterable[Part], batch: int) -> bool:
+        around = [part for part in parts if part.first <= batch <= part.last]
+        if not around or any(batch in (part.first, part.last) for part in around):
+            return bool(around)
+        return not self._batches(around).where(F.col(BATCH) == batch).isEmpty()
+
+    def _batches(self, parts: Sequence[Part]) -> DataFrame:
+        numbers = [(part.first,) for part in parts if part.first == part.last]
+        single = constant_table(self.spark, numbers, f"{BATCH} long")
+        lists = [f"{self._folder(part)}-batches" for part in parts if part.first < part.last]
+        return single.union(self.spark.read.schema(single.schema).parquet(*lists)) if lists else single
 
 
 def _name(folder: str) -> str:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from millrace.frames import empty_table
 from millrace.operators.merge import not_yet_stored
 from millrace.plans.claims.intake import consolidate
-from millrace.plans.claims.master import enrich
+from millrace.plans.claims.master import EnrichedClaims, enrich
 from millrace.plans.claims.schema import CLAIM_KEY
 from millrace.storage.scratch import materialize
-from millrace.storage.tables import HistoryTable, VersionedTable
+from millrace.storage.tables import HistoryTable
 from millrace.streaming.batches import append_batches, run_batches
 
 
@@ -37,14 +37,10 @@ def take_in_claim_mail(spark: SparkSession, *, mail_stream: DataFrame, tables_di
 def refresh_enriched_claims(
     spark: SparkSession, *, claim_stream: DataFrame, read_policies: Callable[[], DataFrame], tables_dir: str
 ) -> DataFrame:
-    """Append each load to the master table, then enrich all claims so far from the policies as they are now."""
-    master = HistoryTable(spark, tables_dir, "claim_loads")
-    enriched = VersionedTable(spark, tables_dir, "claim_loads_enriched")
+    """Append each load to the master table, and keep all claims enriched from the policies as they are now.
 
-    def refresh(claims: DataFrame, batch: int) -> None:
-        master.append(claims, batch)
-        master.compact_if_scattered()
-        enriched.publish(enrich(master.read(), read_policies()), batch)
-
-    run_batches(claim_stream, master.root, refresh)
-    return enriched.latest() or enrich(empty_table(spark, claim_stream.schema), read_policies())
+    A batch enriches its own claims, and of the earlier ones only those whose policy has changed.
+    """
+    view = EnrichedClaims(spark, tables_dir)
+    run_batches(claim_stream, view.facts.root, lambda claims, batch: view.refresh(claims, read_policies(), batch))
+    return view.current() or enrich(empty_table(spark, claim_stream.schema), read_policies())

@@ -34,5 +34,5 @@ def extend_change_feed(
         last_snapshot.publish(snapshots.where(F.col(TAKEN_AT) == time_literal(last)), batch)
 
     run_batches(snapshot_stream, feed.root, capture)
-    feed.compact_if_scattered()
+    feed.merge_tiers()
     return feed.read() or change_log(empty_table(spark, snapshot_stream.schema), keys)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from millrace.frames import empty_table
 from millrace.operators.columns import conform
 from millrace.operators.grok import matches
-from millrace.operators.merge import not_yet_stored, stored_like
-from millrace.operators.sessions import activity_slots, merge_slots, sessions_from_slots, summarize_sessions
+from millrace.operators.sessions import activity_slots, greatest, merge_slots, sessions_from_slots, summarize_sessions
 from millrace.plans.logs.feeds import EVENT_COLUMNS, FEED_FILES, FEED_PATTERNS, LINE_KEY, first_deliveries, log_events
 from millrace.plans.shoppers.sessions import SESSION_MEASURES, SHOPPING
 from millrace.sources.logs import stream_log_lines
+from millrace.storage.bucketed import BucketedTable
 from millrace.storage.keyed import KeyedTable
 from millrace.storage.scratch import materialize
-from millrace.storage.tables import HistoryTable
+from millrace.storage.tables import BATCH, HistoryTable
 from millrace.streaming.batches import append_batches, run_batches
 
 LOGGED_EVENT_COLUMNS = [*EVENT_COLUMNS, *LINE_KEY]
@@ -54,15 +54,15 @@ def keep_first_events(spark: SparkSession, *, line_stream: DataFrame, tables_dir
     """Store each event's first line, and drop later ones however long after they come.
 
     The stored table is the memory of the ids seen, so there is no second copy of them in a state
-    store that could only grow. A batch scans the stored ids, but shuffles little more than its own.
+    store that could only grow. It is bucketed by id, so a batch shuffles no stored row.
     """
-    table = HistoryTable(spark, tables_dir, "unique_events")
+    table = BucketedTable(spark, tables_dir, "unique_events", ["event_id"])
 
     def firsts(lines: DataFrame) -> DataFrame:
         return first_deliveries(lines).select(*LOGGED_EVENT_COLUMNS)
 
     def unseen(lines: DataFrame) -> DataFrame:
-        return not_yet_stored(materialize(firsts(lines)), table.read(), ["event_id"])
+        return table.lacking(materialize(firsts(lines)))
 
     append_batches(line_stream, table, unseen)
     return table.read() or firsts(empty_table(spark, line_stream.schema))
@@ -71,20 +71,17 @@ def keep_first_events(spark: SparkSession, *, line_stream: DataFrame, tables_dir
 def maintain_sessions(spark: SparkSession, *, event_stream: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the session table right for all events so far, as late ones extend and merge sessions.
 
-    Events are read once. What is kept of them are their activity slots. Each batch forms, and writes,
-    the sessions of just the shoppers that it holds.
+    Events are read once. What is kept of them are their activity slots, bucketed by shopper. Each batch
+    reads the buckets of its own shoppers, and forms and writes just their sessions.
     """
-    slots = HistoryTable(spark, tables_dir, "activity_slots")
+    slots = BucketedTable(spark, tables_dir, "activity_slots", ["user_id"])
     sessions = KeyedTable(spark, tables_dir, "sessions", ["user_id"])
 
-    def merged(rows: DataFrame) -> DataFrame:
-        return merge_slots(rows, SHOPPING, SESSION_MEASURES)
-
     def fold_in(events: DataFrame, batch: int) -> None:
         active = slots.append(activity_slots(events, SHOPPING, SESSION_MEASURES), batch)
-        their_slots = merged(stored_like(slots.read(), active, sessions.keys))
+        their_slots = merge_slots(slots.like(active), SHOPPING, SESSION_MEASURES)
         sessions.upsert(sessions_from_slots(their_slots, SHOPPING, SESSION_MEASURES), batch)
-        slots.compact_if_scattered(merged)
+        slots.merge_tiers(lambda rows: merge_slots(rows, SHOPPING, {**SESSION_MEASURES, BATCH: greatest(BATCH)}))
 
     run_batches(event_stream.select(*EVENT_COLUMNS), sessions.history.root, fold_in)
     return sessions.current() or summarize_sessions(empty_table(spark, event_stream.schema), SHOPPING, SESSION_MEASURES)

@@ -1,6 +1,8 @@
 """Look at how Spark ran a query."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,3 +29,14 @@ def shuffled_rows(frame: DataFrame) -> int:
 
     frame.collect()
     return written(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and count the bytes that it read from files. Parquet's vectored reads must be off for this."""
+
+    def so_far() -> int:
+        return sum(own.getBytesRead() for own in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = so_far()
+    action()
+    return so_far() - before

@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from millrace.operators import bloom
 from millrace.plans.claims import jobs as claim_jobs
 from millrace.plans.claims.master import merge_load, update_current_claims
 from millrace.plans.claims.schema import CLAIM_KEY
@@ -137,8 +136,17 @@ def test_claim_mail_reaches_the_warehouse_once(spark, odd_data, database, namesp
         assert_rows(exported, subset.collect())
 
 
-def test_a_load_writes_only_its_own_claims_though_all_pass_the_filter(spark, sample_data, tables_dir, monkeypatch):
-    monkeypatch.setattr(bloom, "FILTER_WORDS", 1)
+def test_compacting_its_tables_makes_the_mail_job_take_no_mail_again(spark, odd_data, tables_dir):
+    mails = load_table(spark, odd_data, "claim_mails")
+    load = partial(claim_jobs.load_claim_mail, spark, mails=mails, tables_dir=tables_dir)
+    load(run_time=datetime(2025, 6, 15))
+    claims = load(run_time=datetime(2025, 7, 15)).collect()
+    for name in (claim_jobs.TAKEN_MAILS_TABLE, claim_jobs.MASTER_TABLE):
+        HistoryTable(spark, tables_dir, name).compact()
+    assert_rows(load(run_time=datetime(2025, 7, 15, 12)), claims)
+
+
+def test_a_load_writes_only_its_own_claims(spark, sample_data, tables_dir):
     master = load_table(spark, sample_data, "claim_history").where("date_loaded < '2024-12-01'")
     stored = KeyedTable(spark, tables_dir, "t", CLAIM_KEY)
     update_current_claims(master, stored)

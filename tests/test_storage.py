@@ -1,15 +1,19 @@
 """Stored tables and the scratch folder."""
 
+import math
+from collections import Counter
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from millrace.storage import tables
-from millrace.storage.keyed import KeyedTable
+from millrace.storage.keyed import GroupedTable, KeyedTable
 from millrace.storage.scratch import materialize, scratch_folder
 from millrace.storage.tables import HistoryTable, VersionedTable
 from tests.comparing import assert_rows
@@ -59,18 +63,35 @@ def test_compaction_keeps_every_row_and_still_knows_its_batches(spark, table, tm
     for batch in (2, 1, None):
         history.append(table("a int", (batch,)), batch)
     history.compact(file_bytes=700)
-    assert history.batches() == [0, 1, 2, 3, 4] and len(history.read().inputFiles()) > 1
+    assert_rows(history.batches(), zip(range(5)))
+    assert len(history.read().inputFiles()) > 1
     assert_rows(history.read(), zip([0, 0, 1, 2, 2, 3, 3, None]))
+    assert_rows(history.read([1, 2, 9]), zip([1, 2, 2]))
+
+
+def test_rows_are_rewritten_a_logarithmic_number_of_times_and_full_files_never(spark, tmp_path):
+    history = HistoryTable(spark, str(tmp_path), "t")
+    history.open_with(spark.range(30_000, numPartitions=2).selectExpr("-abs(xxhash64(id)) AS id"))
+    full_files = set(history.read().inputFiles())
+    for batch in range(200):
+        history.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+        history.merge_tiers(file_bytes=200_000)
+    rewritten = pq.read_table(list(tmp_path.glob("t/merged/*/rows/*.parquet")))["id"].to_pylist()
+    assert min(rewritten) == 0 and max(Counter(rewritten).values()) <= math.log(200, tables.TIER_PARTS)
+    files = set(history.read().inputFiles())
+    assert full_files < files and len(files) < 3 * tables.TIER_PARTS
+    assert_rows(history.append(spark.range(5), 77), [(77,)])
+    assert_rows(history.read().where("id >= 0"), zip(range(200)))
 
 
 def test_an_upsert_writes_only_its_own_rows_and_compaction_bounds_the_folders(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "LOOSE_BATCHES", 2)
+    monkeypatch.setattr(tables, "TIER_PARTS", 3)
     keyed, columns = KeyedTable(spark, str(tmp_path), "t", ["key"]), "key int, value string"
     assert keyed.current() is None
     keyed.upsert(table(columns, (1, "a"), (1, "b"), (2, "a"), (None, "a")), 0)
     keyed.upsert(table(columns, (None, "b")), 1)
     assert keyed.history.read([1]).count() == 1
-    assert_rows(keyed.written(like=table("key bigint", (None,))), [(None, "a"), (None, "b")])
+    assert_rows(keyed.history.like(table("key bigint", (None,))).select("key", "value"), [(None, "a"), (None, "b")])
     for batch, row in [(2, (2, "gone")), (3, (3, None)), (1, (2, "replayed"))]:
         keyed.upsert(table(columns, row), batch, deleted=F.col("value") == "gone")
     assert_rows(keyed.current(), [(1, "a"), (1, "b"), (None, "b"), (3, None)])
@@ -78,6 +99,31 @@ def test_an_upsert_writes_only_its_own_rows_and_compaction_bounds_the_folders(sp
     assert len({file.rpartition("/")[0] for file in keyed.current().inputFiles()}) == 2
 
 
+def test_a_deletion_outlives_a_merge_that_leaves_the_deleted_row_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "TIER_PARTS", 2)
+    keyed = KeyedTable(spark, str(tmp_path), "t", ["id"])
+    keyed.upsert(spark.range(20_000), 0)
+    for batch in (1, 2):
+        keyed.upsert(spark.range(8 * batch, 8 * batch + 8), batch, deleted=F.lit(True))
+    assert list(tmp_path.glob("t/merged/*")) and any("/t/0_" in file for file in keyed.current().inputFiles())
+    assert_rows(keyed.current().where("id < 25"), zip([*range(8), 24]))
+
+
+def test_withdrawn_groups_are_gone_only_once_their_batch_is_complete(spark, table, tmp_path, monkeypatch, stop_once):
+    monkeypatch.setattr(tables, "TIER_PARTS", 2)
+    grouped, columns = GroupedTable(spark, str(tmp_path), "t", ["key"]), "value string, key int"
+    first = [("a", 1), ("a", 1), ("a", 2), ("a", None)]
+    grouped.replace(table("key int"), table(columns, *first), 0)
+    second = partial(grouped.replace, table("key int", (1,), (None,)), table(columns, ("b", 1), ("b", 2)), 1)
+    stop_once(HistoryTable, "append")
+    with pytest.raises(RuntimeError, match="stopped"):
+        second()
+    assert_rows(grouped.current(), first)
+    second()
+    grouped.replace(table("key int", (2,)), table(columns, ("c", 1)), 2)
+    assert_rows(grouped.current(), [("a", None), ("b", 1), ("c", 1)])
+
+
 def test_catching_up_skips_what_is_merged(spark, table, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), "t")
     inputs = [(number, table("a int", (number,))) for number in (1, 2, 3)]

@@ -93,7 +93,7 @@ def test_first_events(spark, odd_data, tables_dir, stream_through):
 
 @pytest.mark.parametrize("stop", [AFTER_APPEND, (KeyedTable, "upsert")])
 def test_sessions_with_late_events(spark, odd_data, tables_dir, stream_through, stop, monkeypatch):
-    monkeypatch.setattr(tables, "LOOSE_BATCHES", 1)
+    monkeypatch.setattr(tables, "TIER_PARTS", 2)
 
     def job(stream):
         return events.maintain_sessions(spark, event_stream=stream, tables_dir=tables_dir)
