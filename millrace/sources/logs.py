@@ -44,11 +44,20 @@ def stream_log_lines(
     """The same lines as a stream that delivers each file once, however late it appears.
 
     Files are remembered by path, so they must arrive whole and keep their names. For files that are
-    renamed, see ``list_rotated_files``.
+    renamed, see ``list_rotated_files``, and for those that still grow, ``growing_files``.
     """
     return _lines(spark.readStream.option("maxFileAge", ANY_FILE_AGE), folder, feeds, modified_after)
 
 
+def list_log_files(
+    spark: SparkSession, folder: str, feeds: Mapping[str, str], modified_after: datetime | None = None
+) -> DataFrame:
+    """``feed``, ``file_name`` and ``path`` of each file that has bytes and changed after a UTC time. None is opened."""
+    files = _changed_after(read_bytes(spark, folder, _any_of(feeds)), modified_after)
+    named = files.select(file_name().alias("file_name"), F.col("_metadata.file_path").alias("path"))
+    return assign_feeds(named, feeds).select("feed", "file_name", "path")
+
+
 def list_rotated_files(
     spark: SparkSession, folder: str, feeds: Mapping[str, str], modified_after: datetime | None = None
 ) -> DataFrame:
