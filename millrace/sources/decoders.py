@@ -1,77 +1,143 @@
-"""Read formats that Spark has no reader for, by calling a decoder on the bytes of each file in a task."""
+"""Read formats that Spark has no reader for, as a Python data source that calls a decoder on each file.
+
+Files are packed into tasks by their size. Rows leave a task in Arrow batches as they are decoded, so
+a file's rows are never held together, and with a streaming decoder neither are its bytes.
+"""
 
 import csv
 import io
 import json
 import re
 import sys
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from urllib.parse import unquote
+from fnmatch import fnmatchcase
+from itertools import islice
+from typing import BinaryIO
+from uuid import uuid4
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.frames import as_schema, constant_table
-from millrace.sources.files import file_name, read_bytes
+from millrace.frames import as_schema
+from millrace.sources.filesystems import locate
+from millrace.storage.paths import full_uri
 
 # Send this module along with the tasks, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BATCH_ROWS = 10_000
+# A task takes files up to this size together. Opening one counts like reading this much more.
+TASK_BYTES, OPENING_BYTES = 1 << 27, 1 << 16
+
 _ORIGIN = "file_name string, row_no bigint, failure string"
 
 
 @dataclass(frozen=True)
 class Decoder:
-    """For the files that match ``glob``, ``decode`` turns bytes into rows that map ``schema``'s names to values."""
+    """For the files that match ``glob``, ``decode`` gives rows that map ``schema``'s names to values.
+
+    It is called with a file's bytes, or, if it ``streams``, with the open file. It may be called twice for one file.
+    """
 
     glob: str
-    decode: Callable[[bytes], Iterable[Mapping]]
+    decode: Callable[[bytes], Iterable[Mapping]] | Callable[[BinaryIO], Iterable[Mapping]]
     schema: StructType | str
+    streams: bool = False
 
 
 def decode_files(spark: SparkSession, folder: str, decoder: Decoder) -> DataFrame:
     """The rows of the decoder's files, each after its ``file_name``, its ``row_no`` from 1 and a null ``failure``.
 
     A file whose decoder raises an error, or gives a value of the wrong type, has just one row: the ``failure``.
+    A file that cannot be opened fails its task instead, which Spark tries again. As in Spark's own readers,
+    files and folders whose names start with ``.`` or ``_`` are left out.
     """
-    schema = StructType([*as_schema(_ORIGIN), *as_schema(decoder.schema)])
-    columns, decode = to_arrow_schema(schema), decoder.decode
-
-    def decode_one(name: str, content: bytes) -> pa.RecordBatch:
-        try:
-            rows = [{**row, "file_name": name, "row_no": number} for number, row in enumerate(decode(content), 1)]
-            return pa.RecordBatch.from_pylist(rows, columns)
-        except Exception as error:
-            failure = f"{type(error).__name__}: {error}"
-            return pa.RecordBatch.from_pylist([{"file_name": name, "failure": failure}], columns)
-
-    def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["file_name"], batch["content"]):
-                yield decode_one(name.as_py(), content.as_py())
-
-    files = read_bytes(spark, folder, decoder.glob).select(file_name().alias("file_name"), "content")
-    # Spark lists files without any bytes, but leaves them out of its scans.
-    names = ((unquote(path.rpartition("/")[2]),) for path in files.inputFiles())
-    empty = constant_table(spark, names, "file_name string").exceptAll(files.select("file_name"))
-    return files.union(empty.withColumn("content", F.lit(b""))).mapInArrow(decode_all, schema)
+    columns = StructType([*as_schema(_ORIGIN), *as_schema(decoder.schema)])
+    cores = spark.sparkContext.defaultParallelism
+    reader = _DecodingReader(full_uri(spark, folder), decoder, to_arrow_schema(columns), cores)
+    source_name = f"decoded_{uuid4().hex}"
+
+    class DecodedFiles(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return source_name
+
+        def schema(self) -> StructType:
+            return columns
+
+        def reader(self, schema: StructType) -> DataSourceReader:
+            return reader
+
+    spark.dataSource.register(DecodedFiles)
+    return spark.read.format(source_name).load()
+
+
+@dataclass
+class _DecodingReader(DataSourceReader):
+    folder: str
+    decoder: Decoder
+    columns: pa.Schema
+    cores: int
+
+    def partitions(self) -> list[InputPartition]:
+        file_system, root = locate(self.folder)
+        listed = file_system.get_file_info(FileSelector(root, recursive=True))
+        visible = (file for file in listed if file.is_file and not re.search("/[._]", file.path.removeprefix(root)))
+        wanted = (file for file in visible if fnmatchcase(file.base_name, self.decoder.glob))
+        costs = {file.path: file.size + OPENING_BYTES for file in wanted}
+        share = min(TASK_BYTES, sum(costs.values()) / self.cores)
+        tasks, load = [[]], 0
+        for path in sorted(costs, key=costs.get, reverse=True):
+            if load >= share:
+                tasks.append([])
+                load = 0
+            tasks[-1].append(path)
+            load += costs[path]
+        return list(map(InputPartition, tasks))
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        file_system, _ = locate(self.folder)
+        for path in partition.value:
+            name = path.rpartition("/")[2]
+            # A row that has left cannot be called back, so a file must decode to its end before the first one leaves.
+            with file_system.open_input_file(path) as source:
+                try:
+                    last_batches = deque(self._batches(name, source), maxlen=2)
+                except Exception as error:
+                    failure = {"file_name": name, "failure": f"{type(error).__name__}: {error}"}
+                    last_batches = [pa.RecordBatch.from_pylist([failure], self.columns)]
+            if len(last_batches) < 2:
+                yield from last_batches
+                continue
+            with file_system.open_input_file(path) as source:
+                yield from self._batches(name, source)
+
+    def _batches(self, name: str, source: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+        decoded = self.decoder.decode(io.BufferedReader(source) if self.decoder.streams else source.read())
+        rows = ({**row, "file_name": name, "row_no": number} for number, row in enumerate(decoded, 1))
+        while some := list(islice(rows, BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(some, self.columns)
 
 
 def csv_decoder(glob: str, schema: StructType | str) -> Decoder:
     """Reads UTF-8 CSV by its header. A field that is absent, empty or not readable as its type is null."""
     types = {field.name: field.dataType.simpleString() for field in as_schema(schema)}
 
-    def decode(content: bytes) -> Iterator[dict]:
+    def decode(file: BinaryIO) -> Iterator[dict]:
         csv.field_size_limit(sys.maxsize)
-        for record in csv.DictReader(io.StringIO(content.decode("utf-8-sig").lstrip("\r\n"), newline="")):
-            yield {name: _read_as(record[name], kind) for name, kind in types.items() if record.get(name)}
+        records = filter(None, csv.reader(io.TextIOWrapper(file, "utf-8-sig", newline="")))
+        header = next(records, [])
+        for record in records:
+            yield {name: _read_as(text, types[name]) for name, text in zip(header, record) if text and name in types}
 
-    return Decoder(glob, decode, schema)
+    return Decoder(glob, decode, schema, streams=True)
 
 
 def parallel_arrays_decoder(glob: str, schema: StructType | str, under: str) -> Decoder:
@@ -97,7 +163,8 @@ def _read_as(text: str, kind: str) -> object:
     if kind == "boolean":
         return {"true": True, "false": False}.get(bare.lower())
     if kind == "bigint":
-        return int(bare) if re.fullmatch("-?0{0,99}[0-9]{1,19}", bare) and -(2**63) <= int(bare) < 2**63 else None
+        digits = re.fullmatch("(-?)0*([0-9]{1,19})", bare)
+        return number if digits and -(2**63) <= (number := int(digits[1] + digits[2])) < 2**63 else None
     if kind == "double":
         return float(bare) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", bare) else None
     return text
