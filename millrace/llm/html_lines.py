@@ -27,6 +27,8 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     "contentinfo copyright sidebar aside complementary widget related recommended share sharing social cookie cookies "
     "consent gdpr notice alert alertdialog popup modal dialog newsletter subscribe signup login".split()
 )
+# Those of them that are the shorthand of page builders, and which no heading would lend to an id.
+JARGON_WORDS = frozenset("ad ads adsbygoogle commentlist disqus footer nav navbar sidebar topbar".split())
 # With this many links and no words of its own, even a paragraph is a menu.
 ROW_LINKS = 3
 _MARKING_WORDS = HEADER_WORDS | COMMENT_WORDS | FURNITURE_WORDS
@@ -156,7 +158,8 @@ class _LineReader(HTMLParser):
         element.is_silent = is_silent
         if tag in BLOCKS:
             element.role = self._role(tag, attrs, words | of_id)
-            element.is_doubtful = bool(of_id - _MARKING_WORDS) and element.role is not self._role(tag, attrs, words)
+            may_be_heading = bool(of_id - _MARKING_WORDS) and JARGON_WORDS.isdisjoint(of_id)
+            element.is_doubtful = may_be_heading and element.role is not self._role(tag, attrs, words)
         if tag in CONTAINERS:
             self._boxes.append(element)
         self._open.append(element)

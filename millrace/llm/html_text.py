@@ -25,8 +25,8 @@ from millrace.llm.html_lines import CONTAINERS, HEADINGS, PARAGRAPHS, Element, L
 
 # The standard deviation of the smoothing, in lines.
 SIGMA = 1.0
-# The article's element holds at least this share of the dense text.
-REGION_SHARE = 0.6
+# The article's element holds at least the first share of the dense text, and a further part of it the second.
+REGION_SHARE, PART_SHARE = 0.6, 0.1
 # Under a doubtful mark, each tag counts this many times.
 DOUBT_WEIGHT = 2
 # A list or container with more than this share of its text in links is a menu.
@@ -76,11 +76,11 @@ def main_text(html: str) -> str:
     in_menu, is_marked, doubted = _furniture(lines, elements, size, linked)
     in_menu |= [line.is_link_row for line in lines]
     plain = (size - linked) * ~(in_menu | is_marked)
+    is_doubted = _lines_of(len(lines), doubted)
     # On a log scale, one very long paragraph does not make the others look sparse.
-    ratios = np.log1p(plain / np.maximum(tags, 1) / np.where(_lines_of(len(lines), doubted), DOUBT_WEIGHT, 1))
+    ratios = np.log1p(plain / np.maximum(tags, 1) / np.where(is_doubted, DOUBT_WEIGHT, 1))
     threshold = two_means_threshold(smooth := smoothed(ratios))
-    upheld = {lines[line].box for line in np.flatnonzero(np.maximum(ratios, smooth) * (plain > 0) >= threshold)}
-    is_marked |= _lines_of(len(lines), _not_upheld(doubted, elements, upheld))
+    is_marked |= _lines_of(len(lines), _not_upheld(doubted, elements, (ratios >= threshold) & (plain > 0)))
     is_prose = ~(in_menu | is_marked)
     in_article = _covered(len(lines), _article(lines, elements, plain * is_prose * (smooth >= threshold), is_prose))
     in_text = in_article & is_prose & ~_lines_of(len(lines), (part for part in elements if part.tag in HEADINGS))
@@ -136,10 +136,12 @@ def _furniture(
     return in_menu, _covered(len(size), [*map(_stretch, marked), *_comments(lines, elements)]), doubted
 
 
-def _not_upheld(doubted: list[Element], elements: list[Element], upheld: set[Element]) -> list[Element]:
-    """A section is ``upheld`` by a dense line of its own or of a subsection. Comments and teasers each lie in a box."""
+def _not_upheld(doubted: list[Element], elements: list[Element], is_dense: np.ndarray) -> list[Element]:
+    """A section is upheld by a dense paragraph of its own or of a subsection. Comments and teasers lie in boxes."""
+    upheld = set()
     for element in elements if doubted else []:
-        if element in upheld and "section" in (element.tag, element.classes):
+        is_subsection = element in upheld and "section" in (element.tag, element.classes)
+        if is_subsection or element.tag in PARAGRAPHS - HEADINGS and is_dense[element.first]:
             upheld.add(element.box)
     return [element for element in doubted if element not in upheld]
 
@@ -237,15 +239,18 @@ def _dense_body(
     core, total, shares = max(own, key=own.get), dense.sum(), _sums(elements, dense)
     for part, share, titled in zip(elements, shares, _sums(elements, is_title)):
         if _holds(part, core) and _is_group(part) and part.tag != "body" and (share >= REGION_SHARE * total or titled):
-            region = _with_continuations(part, elements, own, bool(titled))
+            region = _with_continuations(part, elements, own, is_prose, bool(titled), PART_SHARE * total)
             return region if titled else [*_opening(min(region)[0], is_prose, is_title), *region]
     return _without_container(list(zip(elements, shares)), dense)
 
 
-def _with_continuations(region: Element, elements: list[Element], own: Counter, is_titled: bool) -> list[Stretch]:
+def _with_continuations(
+    region: Element, elements: list[Element], own: Counter, is_prose: np.ndarray, is_titled: bool, least: float
+) -> list[Stretch]:
     """An article goes on in sections or classes like its largest part, and in dense boxes of paragraphs beside it.
 
-    Boxes without a class all look alike, so those must be dense. One of another look can only be an introduction.
+    Boxes without a class all look alike, so those must be dense, and beside a part with its own headline also
+    substantial. A box of another look can only be an introduction.
     """
     with_paragraphs = {element.box for element in elements if element.tag == "p"}
 
@@ -256,7 +261,8 @@ def _with_continuations(region: Element, elements: list[Element], own: Counter,
         if part.box is not region.box or part not in with_paragraphs:
             return False
         if is_alike:
-            return part.tag == "section" or own[part] > 0 and (_is_group(part) or not is_titled)
+            is_substantial = _is_group(part) and is_prose[part.first : part.stop].all() and own[part] >= least
+            return part.tag == "section" or own[part] > 0 and (is_substantial or not is_titled)
         return own[part] > 0 and not is_titled and part.stop == region.first
 
     return list(map(_stretch, filter(goes_on, elements)))
@@ -275,7 +281,7 @@ def _without_container(held: list[tuple[Element, int]], dense: np.ndarray) -> li
         first, last = np.flatnonzero(dense)[[0, -1]]
         return [(first, last + 1)]
     depths = {element.depth for element, share in paragraphs if share}
-    long_lines = [(line, line + 1) for line in np.flatnonzero(10 * dense >= dense.max())]
+    long_lines = [(line, line + 1) for line in np.flatnonzero(dense >= PART_SHARE * dense.max())]
     return sorted([*long_lines, *(_stretch(element) for element, _ in paragraphs if element.depth in depths)])
 
 
