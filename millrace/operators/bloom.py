@@ -1,6 +1,6 @@
-"""A Bloom filter of fixed size, which keeps rows that can have no match out of a join's shuffle.
+"""A Bloom filter of bounded size, which keeps rows that can have no match out of a join's shuffle.
 
-The filter is a table of 64-bit words. A key's hash picks one word, and three bits in it. It is
+The filter is a table of blocks of 64-bit words. A key's hash picks one word, and three bits in it. It is
 built by an aggregation and tested by a broadcast join, so the rows are sifted where they lie.
 """
 
@@ -13,23 +13,32 @@ from pyspark.sql import functions as F
 
 from millrace.functions.names import as_column
 
-# The filter has at most this many words. With 10 million keys it lets 5 percent of other rows through.
-FILTER_WORDS = 1 << 20
+# With this many keys to a word, the filter lets about 1 percent of other rows through.
+KEYS_PER_WORD = 4
+# The filter has at most this many words, or 128 MB. With 500 million keys it lets nearly half of other rows through.
+FILTER_WORDS = 1 << 24
+_LEAST_WORDS, _BLOCK_WORDS = 1 << 16, 8
 
 Key = Sequence[Column | str]
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The ``words`` that have bits set. A key must be tested in the types that it was added in. Nulls are equal."""
+    """The ``blocks`` that have bits set, of so many ``words``. A key must be tested in the types that it was added in.
 
-    words: DataFrame
+    Nulls are equal.
+    """
+
+    blocks: DataFrame
+    words: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: Key) -> "BloomFilter":
-        """The filter that holds the key of every row."""
-        word, bits = _place(key)
-        return cls(rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        """The filter that holds the key of every row. The rows are counted first, to size it."""
+        words = min(max(rows.count() // KEYS_PER_WORD, _LEAST_WORDS), FILTER_WORDS)
+        block, word, bits = _place(key, words)
+        each_word = (F.bit_or(F.when(word == place, bits).otherwise(0)) for place in range(_BLOCK_WORDS))
+        return cls(rows.groupBy(block.alias("_block")).agg(F.array(*each_word).alias("_bits")), words)
 
     def possible(self, rows: DataFrame, key: Key) -> DataFrame:
         """All rows whose key was added, and some others."""
@@ -40,11 +49,13 @@ class BloomFilter:
         return self._sifted(rows, key, "left_anti")
 
     def _sifted(self, rows: DataFrame, key: Key, how: str) -> DataFrame:
-        (word, bits), words = _place(key), F.broadcast(self.words)
-        return rows.join(words, (words["_word"] == word) & (words["_bits"].bitwiseAND(bits) == bits), how)
+        (block, word, bits), blocks = _place(key, self.words), F.broadcast(self.blocks)
+        return rows.join(blocks, (blocks["_block"] == block) & (blocks["_bits"][word].bitwiseAND(bits) == bits), how)
 
 
-def _place(key: Key) -> tuple[Column, Column]:
+def _place(key: Key, words: int) -> tuple[Column, Column, Column]:
+    """A key's block, its word in that, and its bits."""
     key_hash, one = F.xxhash64(*map(as_column, key)), F.expr("1L")
     bits = (F.call_function("shiftleft", one, F.shiftright(key_hash, shift).bitwiseAND(63)) for shift in (40, 46, 52))
-    return F.pmod(key_hash, F.lit(FILTER_WORDS)), reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    word = F.pmod(key_hash, F.lit(words))
+    return F.floor(word / _BLOCK_WORDS), word % _BLOCK_WORDS, reduce(lambda some, bit: some.bitwiseOR(bit), bits)
