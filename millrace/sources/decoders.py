@@ -32,7 +32,7 @@ from millrace.storage.paths import full_uri
 # Send this module along with the tasks, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BATCH_ROWS = 10_000
+BATCH_ROWS, BUFFER_BYTES = 10_000, 1 << 16
 # A task takes files up to this size together. Opening one counts like reading this much more.
 TASK_BYTES, OPENING_BYTES = 1 << 27, 1 << 16
 
@@ -56,7 +56,7 @@ def decode_files(spark: SparkSession, folder: str, decoder: Decoder) -> DataFram
     """The rows of the decoder's files, each after its ``file_name``, its ``row_no`` from 1 and a null ``failure``.
 
     A file whose decoder raises an error, or gives a value of the wrong type, has just one row: the ``failure``.
-    A file that cannot be opened fails its task instead, which Spark tries again. As in Spark's own readers,
+    A file that cannot be read fails its task instead, which Spark tries again. As in Spark's own readers,
     files and folders whose names start with ``.`` or ``_`` are left out.
     """
     columns = StructType([*as_schema(_ORIGIN), *as_schema(decoder.schema)])
@@ -79,6 +79,33 @@ def decode_files(spark: SparkSession, folder: str, decoder: Decoder) -> DataFram
     return spark.read.format(source_name).load()
 
 
+class _WatchedFile(io.RawIOBase):
+    """Tells a fault of the storage, which is worth another try, from one of a file's content."""
+
+    def __init__(self, source: pa.NativeFile):
+        self.source, self.has_failed = source, False
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self.source.seek(offset, whence)
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self.source.readinto(buffer)
+        except OSError:
+            self.has_failed = True
+            raise
+
+    def close(self) -> None:
+        self.source.close()
+        super().close()
+
+
 @dataclass
 class _DecodingReader(DataSourceReader):
     folder: str
@@ -107,20 +134,23 @@ class _DecodingReader(DataSourceReader):
         for path in partition.value:
             name = path.rpartition("/")[2]
             # A row that has left cannot be called back, so a file must decode to its end before the first one leaves.
-            with file_system.open_input_file(path) as source:
+            with _WatchedFile(file_system.open_input_file(path)) as file:
                 try:
-                    last_batches = deque(self._batches(name, source), maxlen=2)
+                    last_batches = deque(self._batches(name, file), maxlen=2)
                 except Exception as error:
+                    if file.has_failed:
+                        raise
                     failure = {"file_name": name, "failure": f"{type(error).__name__}: {error}"}
                     last_batches = [pa.RecordBatch.from_pylist([failure], self.columns)]
             if len(last_batches) < 2:
                 yield from last_batches
                 continue
-            with file_system.open_input_file(path) as source:
-                yield from self._batches(name, source)
+            with _WatchedFile(file_system.open_input_file(path)) as file:
+                yield from self._batches(name, file)
 
-    def _batches(self, name: str, source: pa.NativeFile) -> Iterator[pa.RecordBatch]:
-        decoded = self.decoder.decode(io.BufferedReader(source) if self.decoder.streams else source.read())
+    def _batches(self, name: str, file: _WatchedFile) -> Iterator[pa.RecordBatch]:
+        buffered = io.BufferedReader(file, BUFFER_BYTES)
+        decoded = self.decoder.decode(buffered if self.decoder.streams else buffered.read(file.source.size()))
         rows = ({**row, "file_name": name, "row_no": number} for number, row in enumerate(decoded, 1))
         while some := list(islice(rows, BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(some, self.columns)
