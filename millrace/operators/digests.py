@@ -6,6 +6,7 @@ not against someone who crafts rows to collide.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,8 @@ from pyspark.sql.types import AtomicType, MapType, StructField
 
 from millrace.functions.names import as_column, quoted
 from millrace.operators.changes import DELETE, INSERT, OPERATION, UPDATE, accepted_rows, is_filled, snapshot_diff
-from millrace.operators.columns import pick, stack
-from millrace.operators.merge import stored_like
+from millrace.operators.columns import drop_columns, pick, stack
+from millrace.operators.merge import rows_of_keys
 from millrace.storage.formats import FORMATS
 from millrace.storage.scratch import materialize
 
@@ -47,8 +48,14 @@ def hash_ranges(keys: Sequence[str], count: int) -> Column:
 
 def range_digests(rows: DataFrame, ranges: Column) -> DataFrame:
     """The ``row_count`` and ``digest`` of each ``range_no``. Null equals only null, and columns count by name."""
-    sums = F.concat_ws(":", *map(F.sum, _row_hashes(rows)))
-    return rows.groupBy(ranges.alias(RANGE_NO)).agg(F.count("*").alias("row_count"), F.md5(sums).alias("digest"))
+    return rows.groupBy(ranges.alias(RANGE_NO)).agg(F.count("*").alias("row_count"), _digest(rows))
+
+
+def in_changing_ranges(snapshots: DataFrame, time: str, ranges: Column) -> DataFrame:
+    """Of many snapshots, which the column ``time`` tells apart, the rows of the ranges that are not the same in all."""
+    digests = snapshots.groupBy(ranges.alias(RANGE_NO), quoted(time)).agg(_digest(drop_columns(snapshots, [time])))
+    differs = F.expr(f"count(*) < {pick(snapshots, [time]).distinct().count()} OR min(digest) < max(digest) AS differs")
+    return _within(snapshots, materialize(digests.groupBy(RANGE_NO).agg(differs).where("differs")), ranges)
 
 
 def changed_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,11 +77,7 @@ def diff_by_digests(
     ``ranges`` must follow from the keys. Without the ``old_digests`` that an earlier call gave for the same ranges,
     they are worked out from all of ``old``. Both snapshots should be cheap to read twice.
     """
-
-    def within(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-        wanted = chosen.select(F.col(RANGE_NO).alias("_range"))
-        return stored_like(rows.withColumn("_range", ranges), wanted, ["_range"]).drop("_range")
-
+    within = partial(_within, ranges=ranges)
     raw = range_digests(new.where(is_filled(keys)), ranges).withColumn("raw_digest", F.col("digest"))
     if old_digests is None:
         old_digests = raw.limit(0) if old is None else diff_by_digests(None, old, keys, ranges).digests
@@ -102,6 +105,15 @@ def with_change_counts(digests: DataFrame, changes: DataFrame, ranges: Column) -
     return digests.join(changes.groupBy(ranges.alias(RANGE_NO)).agg(*counts), RANGE_NO, "left").fillna(0, list(kinds))
 
 
+def _within(rows: DataFrame, chosen: DataFrame, ranges: Column) -> DataFrame:
+    wanted = chosen.select(F.col(RANGE_NO).alias("_range"))
+    return rows_of_keys(rows.withColumn("_range", ranges), wanted, ["_range"]).drop("_range")
+
+
+def _digest(rows: DataFrame) -> Column:
+    return F.md5(F.concat_ws(":", *map(F.sum, _row_hashes(rows)))).alias("digest")
+
+
 def _row_hashes(rows: DataFrame) -> list[Column]:
     fields = sorted(rows.schema, key=lambda field: field.name.lower())
     names = ",".join(f"{quoted(field.name.lower())} {field.dataType.simpleString()}" for field in fields)

@@ -36,7 +36,7 @@ def stored_like(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
     return lookup(possibly_like(stored, incoming, keys), pick(incoming, keys).distinct(), keys, "left_semi")
 
 
-def clustered_like(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def rows_of_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows with one of the ``wanted`` keys, which are distinct, not null and stored, however many rows a key has.
 
     A few keys of text or whole numbers are named in the scan, which then skips most of a table that is sorted by them.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.operators.changes import copy_changes
 from millrace.operators.columns import stack
 from millrace.operators.digests import changed_keys
-from millrace.operators.merge import clustered_like
+from millrace.operators.merge import rows_of_keys
 from millrace.storage.keyed import GroupedTable
 from millrace.storage.scratch import materialize
 from millrace.storage.tables import BATCH, HistoryTable, VersionedTable
@@ -73,7 +73,7 @@ class JoinView:
         affected = arrived.limit(0)
         if not changed.isEmpty():
             earlier = self.facts.numbered().where(F.col(BATCH) < batch).drop(BATCH)
-            affected = materialize(clustered_like(earlier, changed, self.keys))
+            affected = materialize(rows_of_keys(earlier, changed, self.keys))
         added = self.joined.replace(changed, self.join(stack(arrived, affected), now), batch)
         self._feed.append(copy_changes(self.join(affected, before), added), batch)
         for history in (self.facts, self._feed):

@@ -1,6 +1,7 @@
 """A stream of full table snapshots."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,24 @@ from millrace.plans.customers.snapshots import CUSTOMER_KEY, TAKEN_AT, change_lo
 from millrace.storage.tables import HistoryTable, VersionedTable
 from millrace.streaming.batches import run_batches
 
+RANGE_ROWS = 32
+
 
 def extend_change_feed(
-    spark: SparkSession, *, snapshot_stream: DataFrame, tables_dir: str, keys: Sequence[str] = CUSTOMER_KEY
+    spark: SparkSession,
+    *,
+    snapshot_stream: DataFrame,
+    tables_dir: str,
+    keys: Sequence[str] = CUSTOMER_KEY,
+    range_rows: int = RANGE_ROWS,
 ) -> DataFrame:
     """Log the inserts, updates and deletes of every arriving snapshot.
 
     Snapshots must arrive whole and oldest first. A batch may hold any number of them and is still
     handled in one pass. Only its last snapshot is kept, for the next batch to start from.
+
+    Keys are hashed to ranges of about ``range_rows``, and only the rows of those whose digests differ are compared.
+    That pays while far fewer than one row in so many changes. With 0, all rows are compared.
     """
     feed = HistoryTable(spark, tables_dir, "change_feed")
     last_snapshot = VersionedTable(spark, tables_dir, "last_snapshot")
@@ -30,9 +41,10 @@ def extend_change_feed(
         previous = last_snapshot.before(batch)
         if previous is not None and previous.select(TAKEN_AT).first()[0] >= first:
             raise ValueError(f"The snapshot of {first} arrived late or in parts")
-        feed.append(change_log(snapshots, keys, start_from=previous), batch)
+        ranges = previous and range_rows and ceil(previous.count() / range_rows)
+        feed.append(change_log(snapshots, keys, previous, ranges), batch)
         last_snapshot.publish(snapshots.where(F.col(TAKEN_AT) == time_literal(last)), batch)
+        feed.merge_tiers()
 
     run_batches(snapshot_stream, feed.root, capture)
-    feed.merge_tiers()
     return feed.read() or change_log(empty_table(spark, snapshot_stream.schema), keys)

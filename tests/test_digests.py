@@ -59,6 +59,12 @@ def test_only_the_rows_of_differing_ranges_are_shuffled(spark, monkeypatch, as_i
     assert sum(shuffled) < 10_000
 
 
+def test_ranges_that_are_the_same_in_all_snapshots_are_left_out(spark):
+    rows = spark.range(300).selectExpr("id % 100 AS key", "id div 100 AS run", "IF(id = 115, 'new', 'old') AS value")
+    changing = digests.in_changing_ranges(rows.where("run < 2 OR key < 90"), "run", key_ranges("key", 10))
+    assert_rows(changing.groupBy(F.expr("key div 10")).count(), [(1, 30), (9, 20)])
+
+
 def test_digests_ignore_the_order_of_columns_but_not_the_number_of_copies(table):
     rows = table("key int, a string", (1, "x"), (2, "x"), (None, "x"))
     assert_rows(range_digests(rows.select("a", "key"), F.lit(0)), range_digests(rows, F.lit(0)).collect())
