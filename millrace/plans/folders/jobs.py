@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.frames import as_schema
+from millrace.frames import as_schema, constant_table
 from millrace.functions.names import quoted
 from millrace.operators.columns import stack
 from millrace.operators.csv_text import with_declared_types, with_inferred_types
@@ -72,6 +72,26 @@ def stage_landed_files(
     return stack(*(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in stored.items())).drop("failure")
 
 
+def extend_history(
+    spark: SparkSession, *, rows: DataFrame, batch: int, tables_dir: str, name: str, file_bytes: int = FILE_BYTES
+) -> DataFrame:
+    """Append a numbered batch to a stored history, merge its small parts by size tier, and return all rows.
+
+    However many batches come, a row is rewritten only a logarithmic number of times, and not at all
+    once it lies in a file of half ``file_bytes``. A batch that is delivered again adds nothing.
+    """
+    history = HistoryTable(spark, tables_dir, name)
+    history.append(rows, batch)
+    history.merge_tiers(file_bytes=file_bytes)
+    return history.read()
+
+
+def list_history_parts(spark: SparkSession, *, tables_dir: str, name: str) -> DataFrame:
+    """The folders that a stored history is read from, with their batches and sizes. Retention must spare these."""
+    parts = [(*part[:3], part.size, part.files) for part in HistoryTable(spark, tables_dir, name).parts()]
+    return constant_table(spark, parts, "folder string, first_batch long, last_batch long, bytes long, files long")
+
+
 def compact_history(spark: SparkSession, *, tables_dir: str, name: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Merge the small files of a stored history into ones of about ``file_bytes``, and return its unchanged rows.
 

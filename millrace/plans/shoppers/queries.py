@@ -7,17 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import time_literal
+from millrace.functions.times import EPOCH, time_literal
 from millrace.operators.columns import stack
 from millrace.operators.dedup import first_per_key
 from millrace.operators.ordering import FILE_GROUP, in_total_order, number_stored_rows
 from millrace.operators.profile import with_provenance
-from millrace.operators.sessions import compare_gaps, number_sessions, tag_events
+from millrace.operators.runs import latest_runs
+from millrace.operators.sessions import compare_gaps, number_sessions, summarize_sessions, tag_events
 from millrace.operators.sketches import rolling_distinct
-from millrace.plans.logs.feeds import EVENT_COLUMNS, log_events
+from millrace.plans.logs.feeds import EVENT_COLUMNS, feed_lines, log_events, well_formed
 from millrace.plans.shoppers.purchase_model import score_sessions
 from millrace.plans.shoppers.segments import segment_shoppers
 from millrace.plans.shoppers.sessions import (
+    SESSION_MEASURES,
     SHOPPING,
     daily_funnel,
     measure_sessions,
@@ -28,7 +30,9 @@ from millrace.sinks.fanout import write_together
 from millrace.sinks.files import STAMP, export, export_runs
 from millrace.sources.files import read_files
 from millrace.sources.tables import load_table
-from millrace.storage.scratch import scratch_folder
+from millrace.storage.keyed import KeyedTable
+from millrace.storage.scratch import materialize, scratch_folder
+from millrace.storage.tables import OPENING_BATCH
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +69,20 @@ def session_metrics_backfill(
     return number_and_measure_sessions(stack(_events(spark, data_dir), log_events(lines).select(*EVENT_COLUMNS)))
 
 
+def latest_buyer_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The earlier sessions of the shoppers in the newest purchase log, looked up in a stored table of all sessions.
+
+    The table is bucketed by shopper, and is built only if ``output_dir`` lacks it. A lookup shuffles none of it.
+    """
+    sessions = KeyedTable(spark, output_dir or scratch_folder(spark, "events"), "sessions", [SHOPPING.user])
+    if sessions.last_batch() is None:
+        sessions.upsert(summarize_sessions(_events(spark, data_dir), SHOPPING, SESSION_MEASURES), OPENING_BATCH)
+    purchases = feed_lines(load_table(spark, data_dir, "activity_logs"), ["purchase"])
+    (latest,) = latest_runs(purchases, "file_modified", 1) or [EPOCH]
+    newest = purchases.where(F.col("file_modified") == time_literal(latest))
+    return sessions.current(like=materialize(well_formed(newest, ["purchase"], [SHOPPING.user]).select(SHOPPING.user)))
+
+
 def session_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many sessions browse, add to a cart and buy, and how soon they buy."""
     return daily_funnel(_events(spark, data_dir))

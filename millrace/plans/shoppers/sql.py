@@ -52,6 +52,12 @@ _SESSIONS = measured_sessions("event_history")
 
 SESSIONIZE_EVENTS = f"WITH {_SESSIONS} SELECT * EXCLUDE (place) FROM tagged"
 
+LATEST_BUYER_SESSIONS = f"""
+WITH {_SESSIONS}, {PARSED_LINES}
+SELECT user_id, session_seq, session_start, session_end, first_purchase_at, COLUMNS('^count_of_') FROM measured
+WHERE user_id IN (SELECT user_id FROM parsed WHERE feed = 'purchase' QUALIFY file_modified = max(file_modified) OVER ())
+"""
+
 SESSIONIZE_GLOBAL_IDS = f"""
 WITH {_SESSIONS}
 SELECT event_id, event_time, user_id, user_action, dense_rank() OVER (ORDER BY user_id, session_seq) AS session

@@ -53,4 +53,5 @@ def publish_trip_report(
         lambda: export(report, export_dir, REPORT_TABLE, "csv", run_time),
         lambda: replace_catalog_table(report, f"{namespace}.{REPORT_TABLE}", export_dir, run_time),
     )
-    return read_files(spark, path, "csv", report.schema)
+    # No field holds a line break, and Spark's plain reader keeps the order of the days.
+    return read_files(spark, path, "csv", report.schema, multiLine=False)

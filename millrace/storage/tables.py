@@ -169,6 +169,10 @@ class HistoryTable(_NumberedDatasets):
         """Whether this batch is stored, with or without rows."""
         return self._holds(self._contents().parts, batch)
 
+    def parts(self) -> list[Part]:
+        """The parts that a read takes, with their sizes. The rows in any other folder have been merged into these."""
+        return self._measured(self._contents().parts)
+
     def open_with(self, frame: DataFrame) -> None:
         """Store the rows that the history starts with, unless an earlier run has done so."""
         self._add(frame, OPENING_BATCH)
@@ -215,7 +219,7 @@ class HistoryTable(_NumberedDatasets):
 
     def compact(self, file_bytes: int = FILE_BYTES, rewrite: Rewrite | None = None) -> None:
         """Merge all parts that are not full into files of about ``file_bytes``, or put all rows through ``rewrite``."""
-        parts = self._measured(self._contents().parts)
+        parts = self.parts()
         kept = [] if rewrite else [part for part in parts if part.is_full(file_bytes)]
         small = parts if rewrite else [part for part in parts if not part.is_full(file_bytes)]
         if small and (rewrite or len(small) > 1 or small[0].files > ceil(small[0].size / file_bytes)):

@@ -18,7 +18,7 @@ from millrace.plans.leads import jobs as lead_jobs
 from millrace.plans.logs import queries as log_queries
 from millrace.plans.logs.jobs import take_in_logs
 from millrace.plans.logs.sql import MERGE_NEW_EVENTS, PARSED_LINES
-from millrace.plans.shoppers.jobs import publish_sessions
+from millrace.plans.shoppers.jobs import TAGGED_TABLE, publish_sessions, store_session_events
 from millrace.plans.trips.jobs import audit_trip_files, publish_trip_report
 from millrace.plans.trips.metrics import TRIP_SCHEMA
 from millrace.sinks.database import replace_database_tables
@@ -94,6 +94,16 @@ def test_a_late_log_file_joins_two_published_sessions(spark, table, database, tm
     assert_rows(events, expected)
 
 
+def test_shoppers_without_new_events_are_only_renumbered(spark, table, tmp_path, tables_dir):
+    (logs := tmp_path / "logs").mkdir()
+    earlier = table("event_time timestamp_ntz, user_id string", *((datetime(2025, 1, 1), user) for user in "678"))
+    run = partial(store_session_events, spark, log_dir=str(logs), tables_dir=tables_dir, earlier_events=earlier)
+    run()
+    (logs / "web_a.log.1").write_text(log_line("web", "2025-01-01T05:00:00Z", 1))
+    assert_rows(run().select("user_id", "session"), [("6", 1), ("7", 2), ("7", 3), ("8", 4)])
+    assert_rows(HistoryTable(spark, tables_dir, TAGGED_TABLE).read([0]).select("user_id"), [("7",), ("7",)])
+
+
 def test_merging_the_same_logs_again_changes_nothing(spark, odd_data, tables_dir):
     log_queries.merge_new_events(spark, odd_data, tables_dir)
     assert_matches_sql(log_queries.merge_new_events(spark, odd_data, tables_dir), MERGE_NEW_EVENTS, odd_data)

@@ -103,10 +103,10 @@ def test_a_deletion_outlives_a_merge_that_leaves_the_deleted_row_alone(spark, tm
     monkeypatch.setattr(tables, "TIER_PARTS", 2)
     keyed = KeyedTable(spark, str(tmp_path), "t", ["id"])
     keyed.upsert(spark.range(20_000), 0)
-    for batch in (1, 2):
+    for batch in (1, 2, 3):
         keyed.upsert(spark.range(8 * batch, 8 * batch + 8), batch, deleted=F.lit(True))
     assert list(tmp_path.glob("t/merged/*")) and any("/t/0_" in file for file in keyed.current().inputFiles())
-    assert_rows(keyed.current().where("id < 25"), zip([*range(8), 24]))
+    assert_rows(keyed.current().where("id < 33"), zip([*range(8), 32]))
 
 
 def test_withdrawn_groups_are_gone_only_once_their_batch_is_complete(spark, table, tmp_path, monkeypatch, stop_once):
