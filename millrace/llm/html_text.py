@@ -42,6 +42,7 @@ COMMENTS_HEADING = re.compile(
     re.IGNORECASE,
 )
 
+_COUNT = re.compile(r"(?<![.\d])\d+(?![.\d])")
 _RADIUS = round(3 * SIGMA)
 _KERNEL = np.exp(-0.5 * (np.arange(-_RADIUS, _RADIUS + 1) / SIGMA) ** 2)
 
@@ -103,12 +104,16 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 def _comments(lines: list[Line], elements: list[Element]) -> Iterator[Stretch]:
-    """Reader comments fill their box from a heading that counts them, or that stands over further boxes or a list."""
+    """Reader comments are all that stands under a heading which counts them, or is followed by boxes or a list."""
     items = {element.first for element in elements if element.tag in CONTAINERS or element.tag == "li"}
-    for heading in (element for element in elements if element.tag in HEADINGS and element.tag != "h1"):
+    next_start = dict.fromkeys(HEADINGS, len(lines))
+    for heading in (element for element in reversed(elements) if element.tag in HEADINGS):
         text = lines[heading.first].text
-        if COMMENTS_HEADING.fullmatch(text) and (heading.stop in items or re.search(r"\d(?![.\d])", text)):
-            yield heading.first, heading.box.stop
+        if heading.tag != "h1" and COMMENTS_HEADING.fullmatch(text) and (heading.stop in items or _COUNT.search(text)):
+            peers = (start for tag, start in next_start.items() if tag <= heading.tag)
+            group = _group_around(heading)
+            yield heading.first, group.stop if group.first == heading.first else min(group.stop, *peers)
+        next_start[heading.tag] = heading.first
 
 
 def _furniture(
@@ -185,10 +190,7 @@ def _openings(
     """Whether a line is a headline, and whether a lead. Without an ``h1``, the highest heading with a lead serves."""
 
     def lead(heading: Element) -> list[Stretch]:
-        group = heading.box
-        while group.box and not _is_group(group):
-            group = group.box
-        following = slice(heading.stop, min(heading.stop + LEAD_LINES, group.stop))
+        following = slice(heading.stop, min(heading.stop + LEAD_LINES, _group_around(heading).stop))
         reached = dense[following] * np.logical_and.accumulate(is_prose[following])
         return [(line := heading.stop + reached.argmax(), line + 1)] if reached.any() else []
 
@@ -294,6 +296,13 @@ def _is_group(element: Element) -> bool:
     return element.tag in CONTAINERS and element.stop - element.first > 1
 
 
+def _group_around(element: Element) -> Element:
+    group = element.box
+    while group.box and not _is_group(group):
+        group = group.box
+    return group
+
+
 def _sums(elements: list[Element], values: np.ndarray) -> list[int]:
     before = [0, *np.cumsum(values).tolist()]
     return [before[element.stop] - before[element.first] for element in elements]

@@ -154,6 +154,8 @@ def test_a_sentence_with_many_links_stays():
 def test_a_section_of_the_article_may_be_called_comments():
     page = f"<article>{ARTICLE}<section><h2>Comments</h2><p>None.</p></section></article>"
     assert main_text(page) == "\n\n".join([*BLOCKS, "Comments", "None."])
+    page = f"<article>{ARTICLE}<h3>2.1 Comments</h3><p>None.<h3>2 comments</h3>{REMARKS}<h2>Sources</h2></article>"
+    assert main_text(page) == "\n\n".join([*BLOCKS, "2.1 Comments", "None.", "Sources"])
 
 
 @pytest.mark.parametrize("page", [FURNITURE, f"<form><p>{prose(5, 30)}</p><input></form>"], ids=["all kinds", "form"])
