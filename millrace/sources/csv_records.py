@@ -104,7 +104,8 @@ def _steady_splits(spark: SparkSession) -> Iterator[None]:
     """Spark sizes splits by its cores. Both scans must cut alike, even if an executor is lost between them."""
     is_unset = spark.conf.get(_SPLIT_SETTING, None) is None
     if is_unset:
-        spark.conf.set(_SPLIT_SETTING, spark.sparkContext.defaultParallelism)
+        cores = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism
+        spark.conf.set(_SPLIT_SETTING, cores)
     try:
         yield
     finally:

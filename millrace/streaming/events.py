@@ -1,5 +1,6 @@
 """Streams of log lines and shop events."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from millrace.operators.sessions import activity_slots, greatest, merge_slots, s
 from millrace.plans.logs.feeds import EVENT_COLUMNS, FEED_FILES, FEED_PATTERNS, LINE_KEY, first_deliveries, log_events
 from millrace.plans.shoppers.sessions import SESSION_MEASURES, SHOPPING
 from millrace.sources.logs import stream_log_lines
-from millrace.storage.bucketed import BucketedTable
+from millrace.storage.bucketed import KEY_HASH, BucketedTable
 from millrace.storage.keyed import KeyedTable
 from millrace.storage.scratch import materialize
 from millrace.storage.tables import BATCH, HistoryTable
@@ -76,12 +77,13 @@ def maintain_sessions(spark: SparkSession, *, event_stream: DataFrame, tables_di
     """
     slots = BucketedTable(spark, tables_dir, "activity_slots", ["user_id"])
     sessions = KeyedTable(spark, tables_dir, "sessions", ["user_id"])
+    rule = replace(SHOPPING, bucketed_by=(KEY_HASH,))
 
     def fold_in(events: DataFrame, batch: int) -> None:
         active = slots.append(activity_slots(events, SHOPPING, SESSION_MEASURES), batch)
-        their_slots = merge_slots(slots.like(active), SHOPPING, SESSION_MEASURES)
-        sessions.upsert(sessions_from_slots(their_slots, SHOPPING, SESSION_MEASURES), batch)
-        slots.merge_tiers(lambda rows: merge_slots(rows, SHOPPING, {**SESSION_MEASURES, BATCH: greatest(BATCH)}))
+        their_slots = merge_slots(slots.like(active), rule, SESSION_MEASURES)
+        sessions.upsert(sessions_from_slots(their_slots, rule, SESSION_MEASURES), batch)
+        slots.merge_tiers(lambda rows: merge_slots(rows, rule, {**SESSION_MEASURES, BATCH: greatest(BATCH)}))
 
     run_batches(event_stream.select(*EVENT_COLUMNS), sessions.history.root, fold_in)
     return sessions.current() or summarize_sessions(empty_table(spark, event_stream.schema), SHOPPING, SESSION_MEASURES)

@@ -1,4 +1,4 @@
-"""CSV files that are cut into many splits, against Python's own reader."""
+"""CSV files that are cut into many splits, against Python's own reader. Their faults are made up for the tests."""
 
 import csv
 import io
