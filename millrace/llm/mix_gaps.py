@@ -32,8 +32,9 @@ def closing_moves(ranking: DataFrame) -> DataFrame:
     move = f"struct({urgency} AS urgency, sign * first.odds AS distance, first, last, is_small, sign, words)"
     listed = signed.groupBy(*source).agg(F.sort_array(F.collect_list(F.expr(move))).alias("moves"))
     chosen = listed.withColumn("filled", _first_fit()).withColumn("tried", _best_choice())
-    is_made = "array_contains(filled.made, step) != array_contains(tried, step)"
-    return chosen.selectExpr("source", f"filter(moves, (move, step) -> {is_made}) AS moves")
+    # Inside a lambda, Spark would work out the choice again for every element.
+    made = "concat(array_except(filled.made, tried), array_except(tried, filled.made))"
+    return chosen.selectExpr("source", f"transform({made}, step -> moves[step]) AS moves")
 
 
 def moved_copies(place: Column) -> Column:
