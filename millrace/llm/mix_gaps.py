@@ -48,13 +48,15 @@ def moved_copies(place: Column) -> Column:
 
 
 def _in_lots(ranking: DataFrame) -> DataFrame:
-    ranking = ranking.withColumn("is_small", F.expr(_IS_SMALL)).where("words < 2 * target")
-    small = running_total(ranking.where("is_small"), ["source"], ["place"], so_far=F.col("words"))
-    small = small.where("so_far - words <= 2 * target")
-    small = small.withColumn("lot", F.expr(f"floor((so_far - words) / ({FILLED / 2} * target))")).drop("so_far")
+    ranking, is_light = ranking.withColumn("is_small", F.expr(_IS_SMALL)), F.expr(f"words <= {NEAR} * target")
+    # A small document that repeats often weighs like a large one, and no lot may reach across it.
+    sums = {"so_far": F.when(is_light, F.col("words")).otherwise(0), "breaks": (~is_light).cast("int")}
+    small = running_total(ranking.where("is_small"), ["source"], ["place"], **sums)
+    small = small.where(is_light).where("so_far - words <= 2 * target")
+    small = small.withColumn("lot", F.expr(f"floor((so_far - words) / ({FILLED / 2} * target)) + breaks")).drop(*sums)
     alike = Window.partitionBy("source", F.floor(F.log(1 + _ALIKE, "words"))).orderBy("place")
     # Given a constant limit, every task forwards only its own first rows.
-    large = ranking.where("NOT is_small").withColumn("rival", F.row_number().over(alike))
+    large = ranking.where(~is_light).where("words < 2 * target").withColumn("rival", F.row_number().over(alike))
     large = large.where(F.col("rival") <= round(1 / NEAR))
     large = large.where("(rival - 1) * words < target").withColumn("lot", F.col("place.key")).drop("rival")
     return small.unionByName(large)

@@ -86,6 +86,14 @@ def test_the_draw_passes_over_a_long_text_and_equals_a_plain_one(table):
     assert_rows(mix_sources(table(DOCUMENT_COLUMNS, *docs), [1], share=1 / 8).select("doc_id"), zip(drawn))
 
 
+def test_a_row_that_repeats_beyond_the_target_is_passed_over(spark):
+    texts = spark.range(8 * 2500).selectExpr("id div 8 AS number", "string(id % 8) AS source")
+    docs = texts.selectExpr("least(number, 1500) AS doc_id", "repeat('w ', IF(number < 1500, 3, 30)) AS text", "source")
+    mixed = mix_sources(docs, [1], share=0.1).collect()
+    assert max(row.doc_id for row in mixed) < 1500
+    assert [3 * rows for rows in Counter(row.source for row in mixed).values()] == pytest.approx([3450] * 8, rel=0.001)
+
+
 def test_sources_of_few_documents_come_as_near_as_any_choice(table):
     random = Random(1)
     sizes = {f"s{n}": [int(random.lognormvariate(4, 1.5)) + 1 for _ in range(random.randint(1, 8))] for n in range(90)}
