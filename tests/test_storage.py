@@ -121,7 +121,12 @@ def test_withdrawn_groups_are_gone_only_once_their_batch_is_complete(spark, tabl
     assert_rows(grouped.current(), first)
     second()
     grouped.replace(table("key int", (2,)), table(columns, ("c", 1)), 2)
-    assert_rows(grouped.current(), [("a", None), ("b", 1), ("c", 1)])
+    standing = [("a", None), ("b", 1), ("c", 1)]
+    assert_rows(grouped.current(), standing)
+    grouped.compact()
+    for rows in (grouped.current(), grouped.history.read()):
+        assert_rows(rows, standing)
+    assert HistoryTable(spark, grouped.history.root, "withdrawn").read().isEmpty()
 
 
 def test_catching_up_skips_what_is_merged(spark, table, tmp_path):
