@@ -80,10 +80,12 @@ def main_text(html: str) -> str:
     is_doubted = _lines_of(len(lines), doubted)
     # On a log scale, one very long paragraph does not make the others look sparse.
     ratios = np.log1p(plain / np.maximum(tags, 1) / np.where(is_doubted, DOUBT_WEIGHT, 1))
-    threshold = two_means_threshold(smooth := smoothed(ratios))
-    is_marked |= _lines_of(len(lines), _not_upheld(doubted, elements, (ratios >= threshold) & (plain > 0)))
+    smooth = smoothed(ratios)
+    is_dense = smooth >= two_means_threshold(smooth)
+    # A doubted line must be nearer to the dense cluster than to markup by itself, whatever its neighbours are.
+    is_marked |= _lines_of(len(lines), _not_upheld(doubted, elements, 2 * ratios > smooth[is_dense].mean()))
     is_prose = ~(in_menu | is_marked)
-    in_article = _covered(len(lines), _article(lines, elements, plain * is_prose * (smooth >= threshold), is_prose))
+    in_article = _covered(len(lines), _article(lines, elements, plain * (is_prose & is_dense), is_prose))
     in_text = in_article & is_prose & ~_lines_of(len(lines), (part for part in elements if part.tag in HEADINGS))
     is_between = np.logical_or.accumulate(in_text) & np.logical_or.accumulate(in_text[::-1])[::-1]
     is_kept = in_article & (is_prose | is_between & ~is_marked)
@@ -241,18 +243,18 @@ def _dense_body(
     core, total, shares = max(own, key=own.get), dense.sum(), _sums(elements, dense)
     for part, share, titled in zip(elements, shares, _sums(elements, is_title)):
         if _holds(part, core) and _is_group(part) and part.tag != "body" and (share >= REGION_SHARE * total or titled):
-            region = _with_continuations(part, elements, own, is_prose, bool(titled), PART_SHARE * total)
+            region = _with_continuations(part, elements, own, is_prose, bool(titled), total)
             return region if titled else [*_opening(min(region)[0], is_prose, is_title), *region]
     return _without_container(list(zip(elements, shares)), dense)
 
 
 def _with_continuations(
-    region: Element, elements: list[Element], own: Counter, is_prose: np.ndarray, is_titled: bool, least: float
+    region: Element, elements: list[Element], own: Counter, is_prose: np.ndarray, is_titled: bool, total: int
 ) -> list[Stretch]:
     """An article goes on in sections or classes like its largest part, and in dense boxes of paragraphs beside it.
 
     Boxes without a class all look alike, so those must be dense, and beside a part with its own headline also
-    substantial. A box of another look can only be an introduction.
+    substantial. A box of another look can only be the introduction before it, or the main body after it.
     """
     with_paragraphs = {element.box for element in elements if element.tag == "p"}
 
@@ -262,10 +264,13 @@ def _with_continuations(
             return True
         if part.box is not region.box or part not in with_paragraphs:
             return False
-        if is_alike:
-            is_substantial = _is_group(part) and is_prose[part.first : part.stop].all() and own[part] >= least
-            return part.tag == "section" or own[part] > 0 and (is_substantial or not is_titled)
-        return own[part] > 0 and not is_titled and part.stop == region.first
+        if part.tag == region.tag == "section":
+            return True
+        if not is_titled:
+            return own[part] > 0 and (is_alike or part.stop == region.first)
+        is_body = part.first == region.stop and 2 * own[part] > total
+        is_substantial = is_alike and own[part] >= PART_SHARE * total and is_prose[part.first : part.stop].all()
+        return is_body and bool(part.classes) or is_substantial and _is_group(part)
 
     return list(map(_stretch, filter(goes_on, elements)))
 

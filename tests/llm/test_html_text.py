@@ -84,8 +84,9 @@ def test_misleading_markup_neither_hides_nor_extends_the_article(layout):
 @pytest.mark.parametrize("name", ["related-work", "binary-search", "market-share", "copyright-law", "immune-responses"])
 @pytest.mark.parametrize("section", ['<section id="{}"><p>{}<p>{}</section>', '<div id="{}"><h2>{}</h2><p>{}</div>'])
 def test_dense_prose_overrules_a_word_in_an_id(name, section):
-    page = f"{FURNITURE}<article>{ARTICLE}{section.format(name, 'More', prose(40, 30))}</article>{MENU}"
-    assert main_text(page) == "\n\n".join([*BLOCKS, "More", prose(40, 30)])
+    for around, text in [(FURNITURE, prose(40, 30)), ("", prose(40, 8))]:
+        page = f"{around}<article>{ARTICLE}{section.format(name, 'More', text)}</article>"
+        assert main_text(page) == "\n\n".join([*BLOCKS, "More", text])
 
 
 @pytest.mark.parametrize(
@@ -95,11 +96,13 @@ def test_dense_prose_overrules_a_word_in_an_id(name, section):
         '<div><h1>{}</h1><div class="intro">{}</div><div class="body"><p>{}<p>{}<p>{}</div></div>',
         '<div><div class="intro"><p>{}<p>{}</div><div class="body"><p>{}<p>{}<p>{}</div></div>',
         "<div><h1>{}</h1><div><p>{}</div><div><p>{}<p>{}</div><div><p>{}</div></div>",
+        '<h1>{}</h1><section><p>{}</section><section class="a"><p>{}<p>{}</section><section class="b"><p>{}</section>',
+        '<div><div class="intro"><h1>{}</h1><p>{}<p>{}</div><div class="body"><p>{}<p>{}</div></div>',
     ],
-    ids=["sections", "introduction", "introduction without a title", "plain boxes"],
+    ids=["sections", "introduction", "untitled introduction", "plain boxes", "classed sections", "titled opening"],
 )
 def test_short_parts_beside_a_long_one_stay(layout):
-    blocks = ["Title", prose(41, 40), prose(42, 300), prose(43, 300), prose(44, 40)]
+    blocks = ["Title", prose(41, 40), prose(42, 200), prose(43, 400), prose(44, 40)]
     assert main_text(f"{MENU}{layout.format(*blocks)}{MENU}<div>2025 Site</div>") == "\n\n".join(blocks)
 
 
