@@ -30,6 +30,7 @@ from millrace.storage.scratch import materialize
 # The columns and, roughly, the rows of a shard's matrix.
 BAND_TURNS, SHARD_ROWS = 32, 65_536
 _DIGESTS_AT_ONCE = 10_000
+_TURN = "concat(octet_length(role), ':', role, text)"
 
 
 class Trie(NamedTuple):
@@ -50,12 +51,10 @@ def number_turns(
     """Each turn's ``conv_id``, its ``place`` from 1, the ``digest`` of its role and text, and the text's ``n_bytes``.
 
     Turns are in ascending order, null first, and ties are ordered by role and then text. A null role or text
-    is an empty one, and a very long text is digested whole. A repeated row is a further turn. A row without
-    a whole-number id belongs to no conversation. Other columns are ignored, whatever their names.
+    is an empty one, and a very long text is digested whole. A repeated row is a further turn. Ids are whole
+    numbers, and a row without one belongs to no conversation. Other columns are ignored, whatever their names.
     """
-    role, text = (F.coalesce(as_column(name).cast("string"), F.lit("")) for name in (role_col, text_col))
-    named = turns.select(as_column(id_col).cast("long"), as_column(order_col), role, text)
-    named = named.toDF("conv_id", "turn", "role", "text").dropna(subset="conv_id")
+    named = _named(turns, id_col, order_col, role_col, text_col)
     slot = row_key("conv_id", "turn")
     ties = named.groupBy(slot).agg(F.count("*").alias("rivals")).where("rivals > 1")
     narrow = with_decisions(named, slot, ties).select(
@@ -63,7 +62,7 @@ def number_turns(
         "turn",
         # Only tied turns need their text to find their place.
         F.when(F.isnotnull("rivals"), F.struct("role", "text")).alias("tie_break"),
-        _digest("concat(octet_length(role), ':', role, text)").alias("digest"),
+        _digest(_TURN).alias("digest"),
         F.octet_length("text").alias("n_bytes"),
     )
     placed = running_total(materialize(narrow), ["conv_id"], ["turn", "tie_break"], place=F.lit(1))
@@ -87,6 +86,17 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Tri
     return _recombined(per_shard(_with_continuations(shards, shares), Shard.nodes, NODE_COLUMNS))
 
 
+def with_last_turns(nodes: DataFrame, turns: DataFrame, **columns: str) -> DataFrame:
+    """The nodes of the trie of ``number_turns(turns, **columns)``, with the ``role`` and ``text`` of their last turn.
+
+    Both are null for the root. This is the only step that shuffles texts.
+    """
+    places = number_turns(turns, **columns).selectExpr("conv_id", "place AS depth", "digest")
+    texts = _named(turns, **columns).select("conv_id", _digest(_TURN).alias("digest"), "role", "text").distinct()
+    placed = materialize(nodes.join(places, ["conv_id", "depth"], "left"))
+    return salted_join(placed, texts, ["conv_id", "digest"], "left").select(*nodes.columns, "role", "text")
+
+
 def with_end_digests(trie: Trie) -> DataFrame:
     """The nodes with ``ends_sha256``, the SHA-256 of the ascending, comma-joined ids of the members that end there.
 
@@ -112,6 +122,14 @@ def with_end_digests(trie: Trie) -> DataFrame:
     return trie.nodes.join(digests, node, "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
+def _named(
+    turns: DataFrame, id_col: str = "conv_id", order_col: str = "turn", role_col: str = "role", text_col: str = "text"
+) -> DataFrame:
+    role, text = (F.coalesce(as_column(name).cast("string"), F.lit("")) for name in (role_col, text_col))
+    named = turns.select(as_column(id_col).cast("long"), as_column(order_col), role, text)
+    return named.toDF("conv_id", "turn", "role", "text").dropna(subset="conv_id")
+
+
 def _digest(sql: str) -> Column:
     return F.expr(f"unhex(left(sha2({sql}, 256), {2 * DIGEST_BYTES}))")
 

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from millrace.llm import prefix_trie as module
-from millrace.llm.prefix_trie import number_turns, prefix_trie, with_end_digests
+from millrace.llm.prefix_trie import number_turns, prefix_trie, with_end_digests, with_last_turns
 from tests.comparing import assert_rows
 from tests.llm.texts import LONG_TEXT
 
@@ -61,8 +61,11 @@ def test_odd_turns(table):
     clashing = (f"'other' AS {name}" for name in ("place", "digest", "rivals", "band", "listed"))
     long = [("z", ""), ("a", "x"), ("", LONG_TEXT)]
     expected = {1: [("z", ""), ("a", "x"), ("a", "x"), ("a", "y"), ("b", "x")], 2: long, 3: long, 4: [("", "z")]}
-    trie = prefix_trie(number_turns(table(COLUMNS, *rows).selectExpr("*", *clashing)))
+    turns = table(COLUMNS, *rows).selectExpr("*", *clashing)
+    trie = prefix_trie(number_turns(turns))
     assert_rows(with_end_digests(trie), plain_trie(expected))
+    last_turns = [(*node[:2], *[(None, None), *expected[node[0]]][node[1]]) for node in plain_trie(expected)]
+    assert_rows(with_last_turns(trie.nodes, turns).select("conv_id", "depth", "role", "text"), last_turns)
 
 
 def test_no_turns(table):
