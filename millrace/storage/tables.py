@@ -16,7 +16,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from millrace.frames import constant_table
 from millrace.functions.names import quoted
@@ -249,9 +249,10 @@ class HistoryTable(_NumberedDatasets):
 
     def _store(self, rows: DataFrame, folder: str, files: int | None = None) -> None:
         if self._cluster_by:
-            # With the task that a row comes from as a last key, one value may span many files.
+            # One value may span many files: its rows are told apart by the rest, and copies by their task.
+            values = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
             ranges = ([files] if files else []) + [*self._cluster_by, "_origin"]
-            ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*ranges)
+            ranged = rows.withColumn("_origin", F.xxhash64(F.spark_partition_id(), *values)).repartitionByRange(*ranges)
             rows = ranged.drop("_origin").sortWithinPartitions(*self._cluster_by)
         elif files:
             rows = rows.repartition(files)

@@ -84,6 +84,13 @@ def test_rows_are_rewritten_a_logarithmic_number_of_times_and_full_files_never(s
     assert_rows(history.read().where("id >= 0"), zip(range(200)))
 
 
+def test_a_frequent_value_of_a_clustered_history_is_spread_over_tasks(spark, tmp_path, as_if_huge):
+    rows = spark.range(3000, numPartitions=1).selectExpr("id", "greatest(id, 1500) AS key")
+    stored = HistoryTable(spark, str(tmp_path), "t", cluster_by=["key"]).append(rows)
+    assert_rows(stored, rows.collect())
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 500
+
+
 def test_an_upsert_writes_only_its_own_rows_and_compaction_bounds_the_folders(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "TIER_PARTS", 3)
     keyed, columns = KeyedTable(spark, str(tmp_path), "t", ["key"]), "key int, value string"
