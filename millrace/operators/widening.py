@@ -2,30 +2,36 @@
 
 Whole numbers widen to larger ones and then to double, as floats do, and dates widen to timestamps at
 midnight. Two of these steps keep only some values, so for them every value is checked.
+
+Decimals gain digits on either side of the point, and take in whole numbers. Structs gain fields.
+The parts of structs, arrays and maps widen too, but only by steps that keep every value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millrace.functions.names import quoted
 
 # The next wider type of each type that has one.
 WIDER = {
-    "tinyint": "smallint",
-    "smallint": "int",
-    "int": "bigint",
-    "bigint": "double",
-    "float": "double",
-    "date": "timestamp_ntz",
+    T.ByteType(): T.ShortType(),
+    T.ShortType(): T.IntegerType(),
+    T.IntegerType(): T.LongType(),
+    T.LongType(): T.DoubleType(),
+    T.FloatType(): T.DoubleType(),
+    T.DateType(): T.TimestampNTZType(),
 }
 # Whether a value survives a step. The largest bigint is rounded up, though casting back would hide that.
 _SURVIVES = {
-    ("bigint", "double"): "{0} = try_cast(double({0}) AS BIGINT) AND {0} < 9223372036854775807",
-    ("date", "timestamp_ntz"): "abs(bigint(unix_date({0}))) <= 106751991",
+    (T.LongType(), T.DoubleType()): "{0} = try_cast(double({0}) AS BIGINT) AND {0} < 9223372036854775807",
+    (T.DateType(), T.TimestampNTZType()): "abs(bigint(unix_date({0}))) <= 106751991",
 }
+# The most digits of a decimal, and the fewest of one that Parquet reads a whole number of 32 or of 64 bits into.
+_MOST_DIGITS, _INT_DIGITS, _LONG_DIGITS = 38, 10, 20
 
 
 class Conflict(NamedTuple):
@@ -45,33 +51,88 @@ class RefusedLoad(ValueError):
         self.conflicts = list(conflicts)
 
 
-def common_type(first: str, second: str) -> str | None:
+def common_type(first: T.DataType, second: T.DataType) -> T.DataType | None:
     """The narrowest type that both widen to, if any. A column of nothing but untyped nulls fits every type."""
-    if "void" in (first, second):
-        return second if first == "void" else first
+    match first, second:
+        case (T.NullType(), other) | (other, T.NullType()):
+            return other
+        case (T.DecimalType(), T.DecimalType() | T.IntegralType()) | (T.IntegralType(), T.DecimalType()):
+            whole, scale = map(max, _digits(first), _digits(second))
+            return T.DecimalType(whole + scale, scale) if whole + scale <= _MOST_DIGITS else None
+        case T.ArrayType(), T.ArrayType():
+            element = _common_part(first.elementType, second.elementType)
+            return None if element is None else T.ArrayType(element)
+        case T.MapType(), T.MapType():
+            parts = _common_part(first.keyType, second.keyType), _common_part(first.valueType, second.valueType)
+            return None if None in parts else T.MapType(*parts)
+        case T.StructType(), T.StructType():
+            return _common_struct(first, second)
     return next((kind for kind in _widenings(first) if kind in _widenings(second)), None)
 
 
-def needed_widenings(stored: DataFrame, load: DataFrame) -> dict[str, str]:
+def needed_widenings(stored: DataFrame, load: DataFrame) -> dict[str, T.DataType]:
     """The new type of each stored column that is too narrow for the load. Columns match by name.
 
     Raises ``RefusedLoad``, with every conflict, if types have no common one or a value of either side
     would change. A side is read only if one of its columns takes such a step, and only those columns.
     """
-    arriving = {name.lower(): kind for name, kind in load.dtypes}
-    pairs = {name: (kind, arriving.get(name.lower(), kind)) for name, kind in stored.dtypes}
+
+    def conflict(name: str, reason: str) -> Conflict:
+        return Conflict(name, *(kind.simpleString() for kind in pairs[name]), reason)
+
+    arriving = {name.lower(): kind for name, kind in column_types(load).items()}
+    pairs = {name: (kind, arriving.get(name.lower(), kind)) for name, kind in column_types(stored).items()}
     common = {name: common_type(*pair) for name, pair in pairs.items()}
-    conflicts = [Conflict(name, *pairs[name], "no type holds both") for name in pairs if common[name] is None]
+    conflicts = [conflict(name, "no type holds both") for name in pairs if common[name] is None]
     for side, (rows, whose) in enumerate([(stored, "a stored"), (load, "an arriving")]):
         tests = {name: test for name in pairs if (test := _SURVIVES.get((pairs[name][side], common[name])))}
         if tests:
             survive = rows.agg(*(F.every(F.expr(test.format(quoted(name)))) for name, test in tests.items())).first()
             lossy = (name for name, is_kept in zip(tests, survive) if is_kept is False)
-            conflicts += [Conflict(name, *pairs[name], f"{whose} value would change") for name in lossy]
+            conflicts += [conflict(name, f"{whose} value would change") for name in lossy]
     if conflicts:
         raise RefusedLoad(conflicts)
-    return {name: kind for name, kind in common.items() if kind != pairs[name][0]}
+    return {name: kind for name, kind in common.items() if kind.simpleString() != pairs[name][0].simpleString()}
+
+
+def column_types(rows: DataFrame) -> dict[str, T.DataType]:
+    """The type of each column."""
+    return {field.name: field.dataType for field in rows.schema}
+
+
+def widened(rows: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
+    """The table with those of the named columns that it has in these wider types. Fields of structs match by name."""
+    wanted = {name.lower(): kind for name, kind in types.items()}
+    fields = [T.StructField(name, wanted.get(name.lower(), kind)) for name, kind in column_types(rows).items()]
+    return rows.to(T.StructType(fields).toNullable())
+
+
+def needs_rewrite(stored: T.DataType, wider: T.DataType) -> bool:
+    """Whether files must be written again for this widening. Parquet's reader does all others as it reads."""
+    return (stored, wider) == (T.LongType(), T.DoubleType()) or '"void"' in stored.json()
+
+
+def _common_part(first: T.DataType, second: T.DataType) -> T.DataType | None:
+    common = common_type(first, second)
+    return None if (first, common) in _SURVIVES or (second, common) in _SURVIVES else common
+
+
+def _common_struct(first: T.StructType, second: T.StructType) -> T.StructType | None:
+    fields: dict[str, T.StructField] = {}
+    for field in (*first, *second):
+        known = fields.get(field.name.lower(), field)
+        if (kind := _common_part(known.dataType, field.dataType)) is None:
+            return None
+        fields[field.name.lower()] = T.StructField(known.name, kind)
+    return T.StructType(list(fields.values()))
+
+
+def _digits(kind: T.DataType) -> tuple[int, int]:
+    """The digits before and after the point."""
+    if isinstance(kind, T.DecimalType):
+        return kind.precision - kind.scale, kind.scale
+    return _LONG_DIGITS if kind == T.LongType() else _INT_DIGITS, 0
 
 
-def _widenings(kind: str) -> list[str]:
+def _widenings(kind: T.DataType) -> list[T.DataType]:
     return [kind, *_widenings(WIDER[kind])] if kind in WIDER else [kind]

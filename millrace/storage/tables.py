@@ -16,10 +16,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import AtomicType, DataType, StructField, StructType
 
 from millrace.frames import constant_table
 from millrace.functions.names import quoted
+from millrace.operators.widening import column_types, needed_widenings, needs_rewrite, widened
 from millrace.storage.paths import bytes_and_files, matching_paths, read_text, write_text
 
 logger = logging.getLogger(__name__)
@@ -181,6 +182,8 @@ class HistoryTable(_NumberedDatasets):
         """Store ``frame`` as this batch, or as the next, and return the batch as stored.
 
         A batch may bring new columns. Those that it lacks stay in the table, and are null in its rows.
+        Where the types differ, the column takes the wider, which from bigint to double rewrites the table
+        once. If any value would change, ``RefusedLoad`` is raised before anything is written.
         A batch that is stored already adds nothing.
         """
         return self.read([self._add(frame, batch)])
@@ -231,10 +234,29 @@ class HistoryTable(_NumberedDatasets):
             batch = max((part.last for part in parts), default=OPENING_BATCH) + 1
         if not self._holds(parts, batch):
             if stored := self._scan(map(self._folder, parts[-1:])):
+                if not set(frame.dtypes) <= set(stored.dtypes):
+                    types = self._make_room(frame, batch)
+                    frame, stored, home = widened(frame, types), widened(stored, types), self._contents().home
                 frame = frame.unionByName(stored.drop(*self.hidden).limit(0), allowMissingColumns=True)
             self._write(frame.withColumn(BATCH, F.lit(batch).cast("bigint")), home, batch)
         return batch
 
+    def _make_room(self, frame: DataFrame, batch: int) -> dict[str, DataType]:
+        """Prepare for a batch with other columns or types, and return the types that the stored columns then have."""
+        stored = self.read()
+        wider = needed_widenings(stored, frame)
+        gained = {name.lower() for name in frame.columns} - {name.lower() for name in stored.columns}
+        if any(self._needs_rewrite(stored.schema[name], kind) for name, kind in wider.items()):
+            self.compact(rewrite=lambda rows: widened(rows, wider))
+        elif (wider or gained) and batch < self.last_batch():
+            # The last part tells the table's columns. After any merge, even a late batch is the last.
+            smallest, *kept = sorted(self.parts(), key=lambda part: part.size)
+            self._merge([smallest], kept, None, FILE_BYTES)
+        return column_types(stored) | wider
+
+    def _needs_rewrite(self, column: StructField, wider: DataType) -> bool:
+        return needs_rewrite(column.dataType, wider)
+
     def _merge(self, merged: list[Part], kept: list[Part], rewrite: Rewrite | None, file_bytes: int, **layout) -> None:
         """The rows are written last, and the merge counts only once they are complete."""
         _, merges, parts = self._contents()

@@ -1,13 +1,18 @@
 """Appending loads whose column types change."""
 
 from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
 
 import pytest
+from pyspark.sql.types import DataType, DoubleType
 
+from millrace.operators.changes import INSERT, OPERATION, UPDATE
 from millrace.operators.widening import RefusedLoad, common_type, needed_widenings
+from millrace.plans.customers.jobs import REPLICA_TABLE, capture_snapshot
 from millrace.plans.loads.jobs import REFUSALS_TABLE, append_load
 from millrace.sinks import catalog
+from millrace.storage.keyed import KeyedTable
 from millrace.storage.tables import HistoryTable
 from tests.comparing import assert_rows
 
@@ -20,10 +25,27 @@ def append(spark, namespace, tmp_path):
     return lambda load, name="": append_load(spark, load=load, load_name=name, **places)
 
 
-def test_types_meet_in_the_narrowest_that_holds_both():
-    met = {("int", "smallint"): "int", ("float", "int"): "double", ("void", "date"): "date"}
-    assert all(common_type(a, b) == common_type(b, a) == common for (a, b), common in met.items())
-    assert common_type("string", "int") is common_type("date", "timestamp") is None
+@pytest.mark.parametrize(
+    "types",
+    [
+        ("int", "smallint", "int"),
+        ("float", "int", "double"),
+        ("void", "date", "date"),
+        ("decimal(5,3)", "decimal(6,1)", "decimal(8,3)"),
+        ("bigint", "decimal(3,2)", "decimal(22,2)"),
+        ("map<int,array<int>>", "map<bigint,array<float>>", "map<bigint,array<double>>"),
+        ("struct<a:bigint>", "struct<a:int,b:date>", "struct<a:bigint,b:date>"),
+        ("string", "int", None),
+        ("date", "timestamp", None),
+        ("decimal(38,0)", "decimal(2,1)", None),
+        ("decimal(3,2)", "double", None),
+        ("array<bigint>", "array<double>", None),
+        ("struct<a:int>", "struct<A:string>", None),
+    ],
+)
+def test_types_meet_in_the_narrowest_that_holds_both(spark, types):
+    first, second, common = (name and DataType.fromDDL(name) for name in types)
+    assert common_type(first, second) == common_type(second, first) == common
 
 
 @pytest.mark.parametrize(("value", "fits"), [(2**53, True), (2**53 + 1, False), (-(2**63), True), (2**63 - 1, False)])
@@ -31,7 +53,7 @@ def test_a_whole_number_must_be_exact_as_a_double_on_either_side(table, value, f
     whole, fractional = table("a bigint", (value,), (None,)), table("A double", (0.5,))
     for check in (partial(needed_widenings, whole, fractional), partial(needed_widenings, fractional, whole)):
         if fits:
-            assert set(check().values()) <= {"double"}
+            assert set(check().values()) <= {DoubleType()}
         else:
             pytest.raises(RefusedLoad, check).match("value would change")
 
@@ -71,3 +93,57 @@ def test_a_stopped_widening_loses_and_doubles_no_row(spark, table, append, names
     assert spark.catalog.tableExists(f"{namespace}.t{catalog._SUCCESSOR}")
     assert_rows(append(table("n double", (0.5,))), [(1.0,), (0.5,)])
     assert [own.name for own in spark.catalog.listTables(namespace)] == ["t"]
+
+
+@pytest.mark.parametrize("is_history", [False, True])
+def test_decimals_and_nested_columns_widen_without_a_copy(spark, table, append, tmp_path, is_history):
+    history = HistoryTable(spark, str(tmp_path), "history")
+    extend = (lambda load: history.append(load) and history.read()) if is_history else append
+    files = set(extend(table("`n.o` tinyint, parts array<struct<a: int>>", (1, [(2,)]))).inputFiles())
+    extend(table("`n.o` decimal(2,1), parts array<struct<b: string, a: bigint>>", (Decimal("0.5"), [("x", 2**40)])))
+    stored = extend(table("`n.o` bigint, parts array<struct<b: string>>", (2**62, [("y",)])))
+    assert files < set(stored.inputFiles())
+    assert stored.dtypes == [("n.o", "decimal(21,1)"), ("parts", "array<struct<a:bigint,b:string>>")]
+    assert dict(stored.collect()) == {1: [(2, None)], 0.5: [(2**40, "x")], 2**62: [(None, "y")]}
+
+
+def test_a_history_widens_or_refuses_and_stays_readable(spark, table, tmp_path, stop_once):
+    history = HistoryTable(spark, str(tmp_path), "t")
+    history.append(table("n bigint, zip string", (1, "007")).selectExpr("*", "NULL AS note"), 0)
+    stop_once(HistoryTable, "compact")
+    fraction = partial(history.append, table("n double, zip string, note string", (1.9, None, "x")), 1)
+    pytest.raises(RuntimeError, fraction).match("stopped")
+    assert_rows(history.read(), [(1.0, "007", None)])
+    fraction()
+    for load in (table("zip int", (7,)), table("n bigint", (2**53 + 1,))):
+        pytest.raises(RefusedLoad, history.append, load, 2)
+    history.append(table("n int", (3,)), 2)
+    assert_rows(history.numbered(), [(1.0, "007", None, 0), (1.9, None, "x", 1), (3.0, None, None, 2)])
+
+
+def test_a_late_batch_may_bring_new_columns_and_wider_types(spark, table, tmp_path):
+    history = HistoryTable(spark, str(tmp_path), "t")
+    history.append(table("n int", (1,)), 9)
+    history.append(table("n int, note string", (2, "late")), 5)
+    history.append(table("n bigint", (2**40,)), 3)
+    history.compact()
+    assert_rows(history.numbered(), [(1, None, 9), (2, "late", 5), (2**40, None, 3)])
+
+
+def test_a_key_is_still_found_after_it_has_widened(spark, table, tmp_path):
+    keyed, midnight = KeyedTable(spark, str(tmp_path), "t", ["seen"]), datetime(2025, 3, 9)
+    keyed.upsert(table("seen date, value string", (NOON.date(), "old")), 0)
+    keyed.upsert(table("seen timestamp_ntz, value string", (midnight, "new"), (NOON, "other")), 1)
+    assert_rows(keyed.current(), [(midnight, "new"), (NOON, "other")])
+
+
+def test_change_capture_follows_a_widened_source_and_goes_on_after_a_refused_snapshot(spark, table, tmp_path):
+    def capture(day: int, kind: str, *ages):
+        snapshot = table(f"seq bigint, age {kind}", *enumerate(ages))
+        return capture_snapshot(spark, snapshot=snapshot, run_time=datetime(2025, 1, day), tables_dir=str(tmp_path))
+
+    capture(1, "bigint", 30, 40)
+    pytest.raises(RefusedLoad, capture, 2, "string", "030", "forty")
+    log = capture(3, "double", 30.0, 40.5)
+    assert_rows(log.select("seq", "age", OPERATION), [(0, 30.0, INSERT), (1, 40.0, INSERT), (1, 40.5, UPDATE)])
+    assert_rows(KeyedTable(spark, str(tmp_path), REPLICA_TABLE, ["seq"]).current(), [(0, 30.0), (1, 40.5)])
