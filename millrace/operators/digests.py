@@ -20,7 +20,7 @@ from millrace.operators.merge import rows_of_keys
 from millrace.storage.formats import FORMATS
 from millrace.storage.scratch import materialize
 
-RANGE_NO = "range_no"
+RANGE_NO, IS_NEW = "range_no", "_is_new"
 
 
 class DigestDiff(NamedTuple):
@@ -69,6 +69,28 @@ def changed_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     return pick(by_key.agg(F.expr("sum(_hash0) != 0 OR sum(_hash1) != 0 AS _differs")).where("_differs"), keys)
 
 
+def changed_groups(old: DataFrame | None, new: DataFrame, keys: Sequence[str], ranges: Column) -> DataFrame:
+    """All rows that either table has of the ``changed_keys``, marked by ``IS_NEW``. Keys may repeat at will.
+
+    ``ranges`` must follow from the keys, and only keys of ranges that differ are shuffled. The tables are
+    read a second time only if one does. A column that one table lacks is null there.
+    """
+
+    def differing(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return rows_of_keys(rows, materialize(changed_keys(*old_and_new(rows), by)), by)
+
+    both = stack(new.withColumn(IS_NEW, F.lit(True)), old and old.withColumn(IS_NEW, F.lit(False)))
+    both = both.where(is_filled(keys))
+    if old is None:
+        return both
+    return differing(materialize(differing(both.withColumn("_range", ranges), ["_range"]).drop("_range")), keys)
+
+
+def old_and_new(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``changed_groups`` that came from each of its two tables."""
+    return groups.where(~F.col(IS_NEW)).drop(IS_NEW), groups.where(IS_NEW).drop(IS_NEW)
+
+
 def diff_by_digests(
     old: DataFrame | None, new: DataFrame, keys: Sequence[str], ranges: Column, old_digests: DataFrame | None = None
 ) -> DigestDiff:

@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegralType, StringType
 
 from millrace.functions.names import as_column
 from millrace.operators.bloom import BloomFilter
-from millrace.operators.columns import conform, pick
+from millrace.operators.columns import pick
 from millrace.operators.joins import lookup
 from millrace.operators.skew import salted_join
 
@@ -59,4 +59,9 @@ def not_yet_stored(incoming: DataFrame, stored: DataFrame | None, keys: Sequence
 
 def possibly_like(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``stored_like`` and those of some other keys, without a shuffle of the stored table."""
-    return BloomFilter.of(conform(incoming, pick(stored, keys).schema), keys).possible(stored, keys)
+    return key_filter(stored, incoming, keys).possible(stored, keys)
+
+
+def key_filter(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> BloomFilter:
+    """A filter of the incoming keys, in the types that the stored rows are tested in."""
+    return BloomFilter.of(incoming, [as_column(key.name).try_cast(key.dataType) for key in pick(stored, keys).schema])

@@ -63,7 +63,7 @@ class CrowdedKeys:
 
 def crowded_keys(frame: DataFrame, keys: Sequence[str]) -> CrowdedKeys:
     """The keys that would each fill half a shuffle partition or more. This reads the key columns once."""
-    if frame.isStreaming or _is_small(frame):
+    if frame.isStreaming or is_small(frame):
         return CrowdedKeys(keys, {})
     # The rollup's grand total is the largest count, so it comes first.
     counts = frame.sample(SAMPLED_SHARE, seed=0).select(_key_hash(keys).alias("key")).rollup("key").count()
@@ -81,7 +81,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
     ``rows`` should be cheap to read twice. Nothing is done if Spark will broadcast the table.
     """
-    if how not in _SALTABLE_JOINS or not _hash_alike(rows, table, keys) or _is_small(table):
+    if how not in _SALTABLE_JOINS or not _hash_alike(rows, table, keys) or is_small(table):
         return rows.join(table, list(keys), how)
     crowded = crowded_keys(rows, keys)
     return crowded.join(crowded.salt(rows), table, how)
@@ -103,6 +103,12 @@ def doubly_salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], h
     return salted_join(others, table.where(~crowded.holds()), keys, how).unionByName(turned)
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within the session's broadcast threshold."""
+    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _hash_alike(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> bool:
     """Whether the keys have the same types. An int and a bigint of equal value have different hashes."""
     row_types, table_types = ([data_type for _, data_type in pick(side, keys).dtypes] for side in (rows, table))
@@ -111,9 +117,3 @@ def _hash_alike(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> bool:
 
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(quoted, keys))
-
-
-def _is_small(frame: DataFrame) -> bool:
-    """Whether Spark's estimate of the size is within the session's broadcast threshold."""
-    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -2,6 +2,9 @@
 
 A refresh joins the new facts with the dimension, and the earlier facts only where their key's dimension
 rows have changed. Nothing else is joined or written again, and while no key changes no earlier fact is read.
+
+The dimension is stored by its changes too. They are found from digests of key ranges, and only the rows that
+some fact needs enter a join. So a refresh scans the dimension, but neither shuffles nor writes all of it.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.changes import copy_changes
-from millrace.operators.columns import stack
-from millrace.operators.digests import changed_keys
-from millrace.operators.merge import rows_of_keys
+from millrace.operators.columns import pick, stack
+from millrace.operators.digests import changed_groups, hash_ranges, old_and_new
+from millrace.operators.merge import possibly_like, rows_of_keys
+from millrace.operators.widening import column_types, needed_widenings, widened
 from millrace.storage.keyed import GroupedTable
 from millrace.storage.scratch import materialize
 from millrace.storage.tables import BATCH, HistoryTable, VersionedTable
 
+# The dimension is compared in this many ranges of keys, so a task shuffles at most as many digests.
+DIGEST_RANGES = 1 << 16
+
 
 class JoinView:
     """The stored result of ``join(facts, dimension)``, with all ``facts`` so far and a feed of its changes.
@@ -36,19 +43,21 @@ class JoinView:
         self.keys, self.join = list(keys), join
         self.facts = HistoryTable(spark, folder, name, cluster_by=keys)
         self.joined = GroupedTable(spark, folder, f"{name}_enriched", keys)
-        self._dimension = VersionedTable(spark, folder, f"{name}_dimension")
+        self.dimension = GroupedTable(spark, folder, f"{name}_dimension_rows", keys)
+        self._revisions = VersionedTable(spark, folder, f"{name}_revisions")
         self._feed = HistoryTable(spark, folder, f"{name}_changes")
 
     def refresh(self, facts: DataFrame, dimension: DataFrame, batch: int) -> None:
         """Add ``facts``, and bring all results up to the whole ``dimension`` as it is now.
 
         Batches must be numbered in rising order, and repeating one changes nothing. A batch counts once its
-        facts are stored. If it was stopped after that, the next call finishes it first.
+        facts are stored. If it was stopped after that, the next call finishes it first. Columns may come
+        and widen as in any ``HistoryTable``, and one that the dimension loses is null from then on.
         """
         self._finish()
         last = self.facts.last_batch()
         if last is None or batch > last:
-            self._dimension.publish(dimension, batch)
+            self._revisions.publish(self._revised(dimension), batch)
             self.facts.append(facts, batch)
             self._finish()
         elif not self.facts.has(batch):
@@ -63,18 +72,29 @@ class JoinView:
         feed = self._feed.numbered()
         return feed and feed.select(F.col(BATCH).alias(batch_name), "*").drop(BATCH)
 
+    def _revised(self, now: DataFrame) -> DataFrame:
+        """The earlier and the present rows of each key that has changed."""
+        if before := self.dimension.current():
+            types = column_types(before) | needed_widenings(before, now)
+            before, now = widened(before, types), widened(now, types)
+        return changed_groups(before, now, self.keys, hash_ranges(self.keys, DIGEST_RANGES))
+
     def _finish(self) -> None:
         batch, done = self.facts.last_batch(), self._feed.last_batch()
         if batch == done:
             return
-        arrived, now = self.facts.read([batch]), self._dimension.read(batch)
-        before = now if done is None else self._dimension.read(done)
-        changed = now.limit(0) if done is None else materialize(changed_keys(before, now, self.keys))
-        affected = arrived.limit(0)
-        if not changed.isEmpty():
+        arrived, revised = self.facts.read([batch]), self._revisions.read(batch)
+        before, after = old_and_new(revised)
+        changed, affected = pick(revised, self.keys).limit(0), arrived.limit(0)
+        if done is None:
+            self.dimension.replace(changed, after, batch)
+        elif not revised.isEmpty():
+            changed = pick(revised, self.keys).distinct()
+            self.dimension.replace(changed, after, batch)
             earlier = self.facts.numbered().where(F.col(BATCH) < batch).drop(BATCH)
             affected = materialize(rows_of_keys(earlier, changed, self.keys))
-        added = self.joined.replace(changed, self.join(stack(arrived, affected), now), batch)
+        needed = materialize(possibly_like(self.dimension.current(), arrived, self.keys))
+        added = self.joined.replace(changed, stack(self.join(arrived, needed), self.join(affected, after)), batch)
         self._feed.append(copy_changes(self.join(affected, before), added), batch)
         for history in (self.facts, self._feed):
             history.merge_tiers()

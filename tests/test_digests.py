@@ -71,6 +71,21 @@ def test_digests_ignore_the_order_of_columns_but_not_the_number_of_copies(table)
     assert_rows(changed_keys(rows, rows.union(rows.where("key IS DISTINCT FROM 1")), ["key"]), [(2,)])
 
 
+def test_changed_groups_come_whole_and_only_their_ranges_are_compared_by_key(spark, table, monkeypatch):
+    def compare_and_count(old, new, keys):
+        compared[keys[0]] = old.count()
+        return changed_keys(old, new, keys)
+
+    compared = {}
+    monkeypatch.setattr(digests, "changed_keys", compare_and_count)
+    old = spark.range(1_000).selectExpr("id AS key", "'x' AS value")
+    new = old.where("key != 5").union(table("key bigint, value string", (17, "x"), (2_000, "y"), (None, "y")))
+    before, after = digests.old_and_new(digests.changed_groups(old, new, ["key"], key_ranges("key", 10)))
+    assert_rows(before, [(5, "x"), (17, "x")])
+    assert_rows(after, [(17, "x"), (17, "x"), (2_000, "y")])
+    assert compared["key"] == 20
+
+
 def test_a_stopped_capture_is_finished_by_the_next_whatever_its_ranges(spark, table, tmp_path, stop_once):
     run = partial(jobs.capture_by_digests, spark, tables_dir=str(tmp_path))
     days = [datetime(2025, 1, day) for day in (1, 2)]

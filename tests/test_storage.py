@@ -17,6 +17,7 @@ from millrace.storage.keyed import GroupedTable, KeyedTable
 from millrace.storage.scratch import materialize, scratch_folder
 from millrace.storage.tables import HistoryTable, VersionedTable
 from tests.comparing import assert_rows
+from tests.plans import shuffled_rows
 
 
 def test_an_empty_version_differs_from_an_absent_one(spark, table, tmp_path):
@@ -136,6 +137,14 @@ def test_withdrawn_groups_are_gone_only_once_their_batch_is_complete(spark, tabl
     assert HistoryTable(spark, grouped.history.root, "withdrawn").read().isEmpty()
 
 
+def test_groups_that_were_never_withdrawn_are_not_shuffled(spark, table, tmp_path, as_if_huge):
+    grouped = GroupedTable(spark, str(tmp_path), "t", ["key"])
+    grouped.replace(table("key bigint"), spark.range(20_000).selectExpr("int(id div 10) AS key"), 0)
+    grouped.replace(table("key bigint", (7,), (2**40,)), table("key int", (7,)), 1)
+    assert grouped.current().count() == 19_991
+    assert shuffled_rows(grouped.current()) < 500
+
+
 def test_catching_up_skips_what_is_merged(spark, table, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), "t")
     inputs = [(number, table("a int", (number,))) for number in (1, 2, 3)]

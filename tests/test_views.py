@@ -8,8 +8,8 @@ import pytest
 
 from millrace.operators import merge
 from millrace.operators.joins import override_from
+from millrace.operators.widening import RefusedLoad
 from millrace.storage import tables
-from millrace.storage.keyed import GroupedTable
 from millrace.storage.tables import HistoryTable, VersionedTable
 from millrace.storage.views import JoinView
 from tests.comparing import assert_rows
@@ -33,7 +33,8 @@ def test_view_and_feed_are_right_after_every_batch_and_every_stop(view, table, m
     monkeypatch.setattr(merge, "LISTED_KEYS", 2)
     random, keys, values = Random(0), [*"aaaabcdef", None], ["x", "y", None]
     facts, dimension, before, feed = [], [], Counter(), []
-    stops = [(VersionedTable, "publish"), (HistoryTable, "append"), (GroupedTable, "replace"), None]
+    stops = [(VersionedTable, "publish"), (HistoryTable, "append")]
+    stops += [(view.dimension, "replace"), (view.joined, "replace"), None]
     for batch, stop in enumerate(stops):
         load = [(random.randrange(3), random.choice(keys), random.choice(values)) for _ in range(15)]
         dimension = dimension[2:] + [(random.choice(keys), random.choice(values)) for _ in range(4 - batch)]
@@ -74,3 +75,31 @@ def test_facts_of_unchanged_keys_are_neither_read_nor_written(spark, view, table
         refresh = partial(view.refresh, table(FACTS, (-1, "8", None)), dimension, batch)
         assert bytes_read(spark, refresh) < stored / 20
         assert view.joined.history.read([batch]).count() == written
+
+
+def test_of_a_large_dimension_only_changes_are_stored_and_needed_rows_joined(spark, view, table, tmp_path):
+    def join_and_count(facts, dimension):
+        joined_rows.append(dimension.count())
+        return override_from(facts, dimension, ["key"])
+
+    def stored_bytes() -> int:
+        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    joined_rows, view.join = [], join_and_count
+    dimension = spark.range(50_000).selectExpr("string(id) AS key", "IF(id = 8, 'x', sha1(string(id))) AS value")
+    view.refresh(table(FACTS, (1, "7", None)), dimension, 0)
+    first = stored_bytes()
+    view.refresh(table(FACTS, (2, "8", None)), dimension.selectExpr("key", "IF(key = '7', 'y', value) AS value"), 1)
+    assert stored_bytes() - first < first / 50
+    assert max(joined_rows) < 10
+    assert_rows(view.dimension.history.read([1]), [("7", "y")])
+    assert_rows(view.current(), [(1, "7", "y"), (2, "8", "x")])
+
+
+def test_the_dimension_may_lose_and_widen_columns_but_not_change_their_kind(view, table):
+    view.refresh(table(FACTS, (1, "a", "own")), table(f"{DIMENSION}, rate bigint", ("a", "x", 1)), 0)
+    pytest.raises(RefusedLoad, view.refresh, table(FACTS, (2, "a", None)), table("key string, rate string"), 1)
+    for batch in (1, 2):
+        view.refresh(table(FACTS), table("rate double, key string", (1.5, "a")), batch)
+    assert_rows(view.changes(), [(0, 1, "a", "x", 1.0, 1), (1, 1, "a", "x", 1.0, -1), (1, 1, "a", "own", 1.5, 1)])
+    assert view.dimension.history.last_batch() == 1
