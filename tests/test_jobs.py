@@ -102,6 +102,22 @@ def test_shoppers_without_new_events_are_only_renumbered(spark, table, tmp_path,
     (logs / "web_a.log.1").write_text(log_line("web", "2025-01-01T05:00:00Z", 1))
     assert_rows(run().select("user_id", "session"), [("6", 1), ("7", 2), ("7", 3), ("8", 4)])
     assert_rows(HistoryTable(spark, tables_dir, TAGGED_TABLE).read([0]).select("user_id"), [("7",), ("7",)])
+    pytest.raises(ValueError, run, growing=True).match("would double lines")
+
+
+def test_sessions_follow_a_file_that_grows_and_is_renamed(spark, tmp_path, tables_dir, stop_once):
+    (logs := tmp_path / "logs").mkdir()
+    times = ["05:00", "06:00", "05:30"]
+    first, second, late = (log_line("web", f"2025-01-01T{at}:00Z", no).strip() for no, at in enumerate(times))
+    run = partial(store_session_events, spark, log_dir=str(logs), tables_dir=tables_dir, growing=True)
+    (file := logs / "web_a.log.1").write_text(f"{first}\n{second}\n{late[:30]}")
+    assert_rows(run().select("session"), [(1,), (2,)])
+    file.rename(logs / "web_a.log.2").write_text(f"{first}\n{second}\n{late}\n")
+    for stop in [(VersionedTable, "publish"), (HistoryTable, "append")]:
+        stop_once(*stop)
+        pytest.raises(RuntimeError, run).match("stopped")
+    assert_rows(run().select("message", "session"), [(first, 1), (late, 1), (second, 1)])
+    pytest.raises(ValueError, run, growing=False).match("would double lines")
 
 
 def test_merging_the_same_logs_again_changes_nothing(spark, odd_data, tables_dir):
