@@ -88,6 +88,8 @@ class JoinView:
         changed, affected = pick(revised, self.keys).limit(0), arrived.limit(0)
         if done is None:
             self.dimension.replace(changed, after, batch)
+            # The whole dimension is new, but there is no earlier fact to join it with.
+            after = after.limit(0)
         elif not revised.isEmpty():
             changed = pick(revised, self.keys).distinct()
             self.dimension.replace(changed, after, batch)
