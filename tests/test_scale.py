@@ -13,12 +13,13 @@ from millrace.operators import bloom, ordering
 from millrace.operators.asof import as_of_join
 from millrace.operators.bloom import BloomFilter
 from millrace.operators.changes import change_history
-from millrace.operators.merge import not_yet_stored, stored_like
+from millrace.operators.merge import not_yet_stored, rows_of_keys, stored_like
 from millrace.operators.ordering import greatest_before, running_total
 from millrace.operators.sessions import activity_slots, number_sessions, tag_events
 from millrace.operators.skew import CrowdedKeys, crowded_keys, doubly_salted_join, salted_join
 from millrace.plans.logs.carts import reconcile_orders
 from millrace.plans.shoppers.sessions import SHOPPING
+from millrace.storage.scratch import materialize
 from tests.comparing import assert_rows
 from tests.odd_tables import log_line
 from tests.plans import largest_task_share, plan_of, shuffled_rows
@@ -47,6 +48,22 @@ def test_a_third_of_all_events_does_not_end_in_one_task(skewed_events, sessioniz
     assert_rows(spread, plainly)
 
 
+def test_events_of_ordinary_users_are_shuffled_once_to_be_tagged(skewed_events, as_if_huge):
+    ordinary = skewed_events.where("user_id <> 'guest'")
+    assert shuffled_rows(tag_events(ordinary, SHOPPING)) == ordinary.count()
+
+
+def test_rows_of_more_keys_than_are_broadcast_are_found_where_they_lie(spark, configure, monkeypatch):
+    # A small filter lets many other keys through.
+    monkeypatch.setattr(bloom, "FILTER_WORDS", 8)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    stored = spark.range(50_000).selectExpr("nullif(id div 10, 0) AS key", "id")
+    wanted = materialize(spark.range(100, 6_000).toDF("key"))
+    found = rows_of_keys(stored, wanted, ["key"])
+    assert shuffled_rows(found) < 500
+    assert_rows(found, stored.where("key >= 100").collect())
+
+
 def test_a_busy_users_window_holds_slots_and_not_events(skewed_events):
     slots_in_a_week = 7 * 24 * 60 // 31
     assert activity_slots(skewed_events, SHOPPING, {}).where("user_id = 'guest'").count() <= slots_in_a_week

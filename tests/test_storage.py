@@ -12,6 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from millrace.operators import bloom
 from millrace.storage import tables
 from millrace.storage.keyed import GroupedTable, KeyedTable
 from millrace.storage.scratch import materialize, scratch_folder
@@ -145,6 +146,21 @@ def test_groups_that_were_never_withdrawn_are_not_shuffled(spark, table, tmp_pat
     assert shuffled_rows(grouped.current()) < 500
 
 
+def test_withdrawing_most_groups_shuffles_none_of_their_rows(spark, table, tmp_path, configure, monkeypatch):
+    # A small filter lets the groups that stand through too.
+    monkeypatch.setattr(bloom, "FILTER_WORDS", 8)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    grouped = GroupedTable(spark, str(tmp_path), "t", ["key"])
+    first = spark.range(30_000).selectExpr("nullif(id div 6, 0) AS key", "0 AS run")
+    second, third = first.where("key >= 50").selectExpr("key", "1 AS run"), first.where("key >= 90")
+    grouped.replace(table("key bigint"), first, 0)
+    grouped.replace(spark.range(40, 5_000).toDF("key"), second, 1)
+    grouped.replace(spark.range(80, 5_000).selectExpr("nullif(id, 80) AS key"), third, 2)
+    assert shuffled_rows(grouped.current()) < 500
+    standing = first.where("key IS NULL OR key < 40").union(second.where("key <= 80")).union(third)
+    assert_rows(grouped.current(), standing.collect())
+
+
 def test_catching_up_skips_what_is_merged(spark, table, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), "t")
     inputs = [(number, table("a int", (number,))) for number in (1, 2, 3)]
