@@ -4,6 +4,7 @@ from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -105,6 +106,22 @@ def test_shoppers_without_new_events_are_only_renumbered(spark, table, tmp_path,
     pytest.raises(ValueError, run, growing=True).match("would double lines")
 
 
+def test_a_later_run_writes_raw_lines_only_to_its_tables_and_densely(spark, tmp_path, tables_dir):
+    def holding_lines(files: set[Path]) -> list[pq.FileMetaData]:
+        return [file for file in map(pq.read_metadata, files) if file.num_rows and "message" in file.schema.names]
+
+    (logs := tmp_path / "logs").mkdir()
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.rglob("part-*.parquet"))
+    for number, feed in enumerate(["web", "purchase"]):
+        (logs / f"{feed}_a.log.1").write_text(log_line(feed, f"2025-01-01T0{number}:00:00Z", number))
+        events = store_session_events(spark, log_dir=str(logs), tables_dir=tables_dir)
+    assert_rows(events.select("user_action", "timediff", "session"), [("web", None, 1), ("purchase", 60, 1)])
+    assert holding_lines(set(scratch.rglob("part-*.parquet")) - before) == []
+    stored = holding_lines(set(Path(tables_dir).rglob("part-*.parquet")))
+    assert {file.row_group(0).column(0).compression for file in stored} == {"ZSTD"}
+
+
 def test_sessions_follow_a_file_that_grows_and_is_renamed(spark, tmp_path, tables_dir, stop_once):
     (logs := tmp_path / "logs").mkdir()
     times = ["05:00", "06:00", "05:30"]
